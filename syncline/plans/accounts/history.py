@@ -75,15 +75,14 @@ def poll_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     polls = read_table(spark, input_dir, FETCHES).select(*ACCOUNT, "fetched_at")
     in_periods = match_as_of(polls, headers, ["origin"], "fetched_at", LISTING_ORDER).dropna(subset="listing_id")
 
-    def sightings(rows: DataFrame, due: bool, polled: bool) -> DataFrame:
-        return rows.select(*period, "username", F.lit(due).alias("due"), F.lit(polled).alias("polled"))
-
+    # The bare headers keep a listing in the result that has neither users nor polls.
     users = (
-        sightings(named_users(listings).where(has_url()), due=True, polled=False)
-        .unionByName(sightings(in_periods, due=False, polled=True))
+        named_users(listings)
+        .select(*period, "username", "element_no", has_url().alias("due"))
+        .unionByName(in_periods, allowMissingColumns=True)
         .unionByName(headers, allowMissingColumns=True)
         .groupBy(*period, "username")
-        .agg(F.bool_or("due").alias("due"), F.bool_or("polled").alias("polled"))
+        .agg(F.max_by("due", "element_no").eqNullSafe(True).alias("due"), (F.count("fetched_at") > 0).alias("polled"))
     )
     due, polled = F.col("due"), F.col("polled")
     return users.groupBy(*period).agg(

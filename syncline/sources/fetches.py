@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncline.functions.calls import is_usable
-from syncline.functions.text import byte_length, fingerprint
+from syncline.functions.text import byte_length, fingerprint, non_empty
 from syncline.operators.keyed import latest
 from syncline.sources.schemas import FETCH_ORDER
 
@@ -15,8 +15,9 @@ def read_contents(fetches: DataFrame) -> DataFrame:
 
 
 def fingerprint_contents(contents: DataFrame) -> DataFrame:
-    """Add the content's ``new_hash`` and ``n_bytes``; both are null without content."""
-    return contents.withColumns({"new_hash": fingerprint("content"), "n_bytes": byte_length("content")})
+    """Add the content's ``new_hash`` and ``n_bytes``; both are null where it is null or empty."""
+    text = non_empty("content")
+    return contents.withColumns({"new_hash": fingerprint(text), "n_bytes": byte_length(text)})
 
 
 def latest_contents(fetches: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ JOBS = (
     cycle.sync_until_stable,
     outbox.request_outbox,
     outbox.write_back_notes,
+    outbox.store_refusals,
+    outbox.stranded_documents,
     serve.sync_and_serve,
     backfill.sync_backfill,
     reset.rehearse_reset,
@@ -93,6 +95,7 @@ JOBS = (
     sync.account_contents,
     sync.listed_decisions,
     sync.pass_requests,
+    store.decoded_requests,
     store.store_after_creates,
     store.store_after_updates,
     store.store_after_deletes,

@@ -65,7 +65,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.epilog = f"The endpoint's secret is read from the environment variable {SECRET_VARIABLE}."
         elif name == "pace":
             command.add_argument("--interval-s", type=int, default=Pace.interval_s, help="default: %(default)s")
-            command.add_argument("--bytes-per-batch", type=int, default=Pace.bytes_per_batch, help="default: %(default)s")
+            command.add_argument(
+                "--bytes-per-batch", type=int, default=Pace.bytes_per_batch, help="default: %(default)s"
+            )
             command.add_argument("--once", action="store_true", help="work off what has landed, then stop")
         elif name in REQUIRED_OPTIONS or parameter.default is parameter.empty:
             command.add_argument(flag, type=parse, required=True)

@@ -21,7 +21,7 @@ def with_previous(observations: DataFrame, probe: DataFrame | None = None) -> Da
     previous = {f"previous_{name}": name for name in observations.columns if name not in ACCOUNT}
 
     def compare(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.neighbours(timeline.distinct(rows), previous)
+        return timeline.distinct(rows, previous)
 
     return along(observations, ACCOUNT, FETCH_ORDER, compare, probe)
 

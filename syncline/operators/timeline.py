@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SAMPLE_FRACTION = 0.01
-MIN_HOT_ROWS = 2_000
+MIN_HOT_ROWS = 20_000
 MIN_TASKS = 8
+MIN_ROWS_PER_TASK = 100_000
 SLICES_PER_TASK = 16
 MAX_SLICES = 16_384
 
 Named = Mapping[str, Column | str]
 _NOTHING: Named = MappingProxyType({})
+_SLICE_COLUMNS = ("_slice", "_seam", "_first", "_last", "_carry")
 
 
 @dataclass(frozen=True)
@@ -38,10 +40,10 @@ class Timeline:
         """The same order within finer groups."""
         return replace(self, keys=(*self.keys, *keys))
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows, which are those that share their key and their place in the order."""
+    def distinct(self, rows: DataFrame, previous: Named = _NOTHING) -> DataFrame:
+        """Drop repeats, which share their key and place, and add values of the distinct row before."""
         place = F.struct(*self.order)
-        marked = self.neighbours(rows, previous={"_place_before": place})
+        marked = self.neighbours(rows, {"_place_before": place, **previous})
         return marked.where(~place.eqNullSafe(F.col("_place_before"))).drop("_place_before")
 
     def neighbours(self, rows: DataFrame, previous: Named = _NOTHING, following: Named = _NOTHING) -> DataFrame:
@@ -78,7 +80,7 @@ class Timeline:
         numbered = self.running(bounded, sums={"run_no": F.col("_starts_run").cast("long")})
         return numbered.groupBy(*self.keys, "run_no", *state).agg(*aggregates)
 
-    def _window(self, *finer: Column | str) -> WindowSpec:
+    def _window(self, *finer: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
 
 
@@ -86,47 +88,54 @@ class Timeline:
 class SlicedTimeline(Timeline):
     """A timeline whose windows hold one slice of a key, or only the rows at the ends of its slices.
 
-    ``slice_no`` may be any expression that never decreases along the order.
+    ``slice_no`` may be any expression that never decreases along the order. The number of tasks is
+    fixed because a hot key's rows compress so well that Spark would merge their partitions again.
     """
 
     slice_no: Column
+    n_tasks: int = MIN_TASKS
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows on the map side first, since the copies of one row may be the hot group."""
-        return rows.distinct()
+    def distinct(self, rows: DataFrame, previous: Named = _NOTHING) -> DataFrame:
+        """Drop repeats on the map side first, since the copies of one row may be the hot group."""
+        return self.neighbours(rows.distinct(), previous) if previous else rows.distinct()
 
     def neighbours(self, rows: DataFrame, previous: Named = _NOTHING, following: Named = _NOTHING) -> DataFrame:
         """Find neighbours inside each slice, then let the rows at its ends look across the seam."""
         first, last = F.col("_first"), F.col("_last")
-        inside = self._sliced(rows, _shifted(previous, following, self._window("_slice")))
-        across = _shifted(previous, following, self._seam_window(first | last))
+        inside = self._in_slices(rows).withColumns(_shifted(previous, following, self._window("_slice")))
+        across = _shifted(previous, following, self._window("_seam"))
         ends = {**dict.fromkeys(previous, first), **dict.fromkeys(following, last)}
         mended = {name: F.when(end, across[name]).otherwise(F.col(name)) for name, end in ends.items()}
-        return inside.withColumns(mended).drop("_slice", "_first", "_last")
+        return self._gather_seams(inside, first | last).withColumns(mended).drop(*_SLICE_COLUMNS)
 
     def running(self, rows: DataFrame, sums: Named = _NOTHING, fills: Named = _NOTHING) -> DataFrame:
         """Accumulate inside each slice, then over the slices' last rows, and combine the two."""
-        carries = {name: f"_carried_{name}" for name in (*sums, *fills)}
         last = F.col("_last")
-        inside = self._sliced(rows, _accumulated(sums, fills, _so_far(self._window("_slice"))))
-        earlier_slices = self._seam_window(last).rowsBetween(Window.unboundedPreceding, -1)
+        inside = self._in_slices(rows).withColumns(_accumulated(sums, fills, _so_far(self._window("_slice"))))
+
+        earlier_slices = self._window("_seam").rowsBetween(Window.unboundedPreceding, -1)
         before = _accumulated({name: name for name in sums}, {name: name for name in fills}, earlier_slices)
-        whole_slice = Window.partitionBy(*self.keys, "_slice")
-        carried = inside.withColumns(
-            {carry: F.when(last, before[name]) for name, carry in carries.items()}
-        ).withColumns({carry: F.first(carry, ignorenulls=True).over(whole_slice) for carry in carries.values()})
-        totals = {name: F.coalesce(F.col(name) + F.col(carries[name]), name, carries[name]) for name in sums}
-        filled = {name: F.coalesce(name, carries[name]) for name in fills}
-        return carried.withColumns({**totals, **filled}).drop("_slice", "_first", "_last", *carries.values())
-
-    def _sliced(self, rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        carry = F.when(last, F.struct(*(value.alias(name) for name, value in before.items())))
+        at_ends = self._gather_seams(inside, last).withColumn("_carry", carry)
+
+        spread = F.first("_carry", ignorenulls=True).over(Window.partitionBy(*self.keys, "_slice"))
+        carried = at_ends.repartition(self.n_tasks, *self.keys, "_slice").withColumn("_carry", spread)
+        totals = {name: F.coalesce(F.col(name) + F.col(f"_carry.{name}"), name, f"_carry.{name}") for name in sums}
+        filled = {name: F.coalesce(name, f"_carry.{name}") for name in fills}
+        return carried.withColumns({**totals, **filled}).drop(*_SLICE_COLUMNS)
+
+    def _in_slices(self, rows: DataFrame) -> DataFrame:
+        """Spread the slices over the tasks and mark the first and last row of each."""
         window = self._window("_slice")
-        ends = {"_first": F.lag("_slice").over(window).isNull(), "_last": F.lead("_slice").over(window).isNull()}
-        return rows.withColumn("_slice", self.slice_no).withColumns({**ends, **columns})
+        sliced = rows.withColumn("_slice", self.slice_no).repartition(self.n_tasks, *self.keys, "_slice")
+        return sliced.withColumns(
+            {"_first": F.lag("_slice").over(window).isNull(), "_last": F.lead("_slice").over(window).isNull()}
+        )
 
-    def _seam_window(self, at_seam: Column) -> WindowSpec:
-        """Bring a key's seam rows together and leave every other row in its slice."""
-        return self._window(F.when(~at_seam, F.col("_slice")))
+    def _gather_seams(self, rows: DataFrame, at_seam: Column) -> DataFrame:
+        """Bring a key's seam rows together and leave every other row with its slice."""
+        regrouped = rows.withColumn("_seam", F.when(~at_seam, F.col("_slice")))
+        return regrouped.repartition(self.n_tasks, *self.keys, "_seam")
 
 
 def at_start(column: str) -> Column:
@@ -157,11 +166,12 @@ def along(
     hot = _hot_keys(probe, keys, tasks)
     if not hot:
         return analyse(rows, Timeline(keys, order))
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    n_slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
-    slice_no = _slice_number(probe.where(is_hot).select(*order), sum(hot.values()), n_slices)
+    is_hot, n_hot_rows = F.xxhash64(*keys).isin(list(hot)), sum(hot.values())
+    n_tasks = min(tasks, MIN_TASKS + int(n_hot_rows / MIN_ROWS_PER_TASK))
+    n_slices = min(SLICES_PER_TASK * n_tasks, MAX_SLICES)
+    slice_no = _slice_number(probe.where(is_hot).select(*order), n_hot_rows, n_slices)
     ordinary = analyse(rows.where(~is_hot), Timeline(keys, order))
-    return ordinary.unionByName(analyse(rows.where(is_hot), SlicedTimeline(keys, order, slice_no)))
+    return ordinary.unionByName(analyse(rows.where(is_hot), SlicedTimeline(keys, order, slice_no, n_tasks)))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, float]:

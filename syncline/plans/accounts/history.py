@@ -10,7 +10,7 @@ from syncline.operators.as_of import match_as_of
 from syncline.operators.keyed import lookup
 from syncline.operators.timeline import Timeline, along, at_end, at_start
 from syncline.sources.folders import staged
-from syncline.sources.listings import good_listings, named_users
+from syncline.sources.listings import HEADER, good_listings, named_users
 from syncline.sources.schemas import ACCOUNT, FETCHES, LISTING_ORDER, LISTINGS
 from syncline.sources.tables import Workspace, read_table
 
@@ -70,22 +70,21 @@ def poll_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     ``n_unexpected`` counts the usernames that were polled in that period without being due.
     """
     listings = staged(good_listings(read_table(spark, input_dir, LISTINGS)))
-    period = ("listing_id", "origin", "listed_at")
-    headers = listings.select(*period).distinct()
+    headers = listings.select(*HEADER).distinct()
     polls = read_table(spark, input_dir, FETCHES).select(*ACCOUNT, "fetched_at")
     in_periods = match_as_of(polls, headers, ["origin"], "fetched_at", LISTING_ORDER).dropna(subset="listing_id")
 
     # The bare headers keep a listing in the result that has neither users nor polls.
     users = (
         named_users(listings)
-        .select(*period, "username", "element_no", has_url().alias("due"))
+        .select(*HEADER, "username", "element_no", has_url().alias("due"))
         .unionByName(in_periods, allowMissingColumns=True)
         .unionByName(headers, allowMissingColumns=True)
-        .groupBy(*period, "username")
+        .groupBy(*HEADER, "username")
         .agg(F.max_by("due", "element_no").eqNullSafe(True).alias("due"), (F.count("fetched_at") > 0).alias("polled"))
     )
     due, polled = F.col("due"), F.col("polled")
-    return users.groupBy(*period).agg(
+    return users.groupBy(*HEADER).agg(
         F.count_if(due).alias("n_due"),
         F.count_if(due & polled).alias("n_polled"),
         F.count_if(due & ~polled).alias("n_missed"),

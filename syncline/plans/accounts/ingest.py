@@ -7,6 +7,7 @@ from syncline.functions.text import or_empty
 from syncline.operators.accounts import screen_accounts
 from syncline.operators.keyed import mark_found
 from syncline.plans.sync.passes import open_state
+from syncline.sources.folders import staged
 from syncline.sources.listings import (
     decode_listings,
     good_listings,
@@ -25,12 +26,12 @@ def listing_ingest(spark: SparkSession, input_dir: str, output_dir: str | None =
     Writes ``listing_rows``; failed and unreadable listings go to ``quarantined_listings``.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    with cached(decode_listings(workspace.read(LISTINGS).distinct())) as listings:
-        workspace.write("quarantined_listings", rejected_listings(listings))
-        rows = screen_accounts(read_accounts(listings)).select(
+    with cached(decode_listings(workspace.read(LISTINGS))) as decoded:
+        rows = screen_accounts(read_accounts(decoded.distinct())).select(
             "listing_id", "element_no", "origin", "listed_at", "username", "subscription_url", "note", "skip_reason"
         )
-        return workspace.write("listing_rows", rows)
+        rows, _ = workspace.write_together(listing_rows=rows, quarantined_listings=rejected_listings(decoded))
+    return rows
 
 
 def count_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,13 +64,9 @@ def merge_account_sources(spark: SparkSession, input_dir: str, output_dir: str |
         .otherwise("same")
     )
     accounts = workspace.read(ACCOUNTS).distinct().select(*ACCOUNT, values.alias("stored"))
-    with cached(latest_listings(good_listings(workspace.read(LISTINGS)))) as listings:
-        both = accounts.join(listed_users(listings).select(*ACCOUNT, values.alias("listed")), list(ACCOUNT), "full")
-        merged = (
-            mark_found(both, listings, ["origin"], "has_listing")
-            .withColumn("merged", F.coalesce(listed, stored))
-            .select(*ACCOUNT, "merged.*", change.alias("change"))
-        )
-        merged = workspace.write("account_changes", merged)
+    listings = staged(latest_listings(good_listings(workspace.read(LISTINGS))))
+    both = accounts.join(listed_users(listings).select(*ACCOUNT, values.alias("listed")), list(ACCOUNT), "full")
+    judged = mark_found(both, listings, ["origin"], "has_listing").withColumn("kept", F.coalesce(listed, stored))
+    merged = workspace.write("account_changes", judged.select(*ACCOUNT, "kept.*", change.alias("change")))
     workspace.write(ACCOUNTS.name, merged.select(ACCOUNTS.columns))
     return merged

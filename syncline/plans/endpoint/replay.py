@@ -32,8 +32,9 @@ def request_log_replay(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     routed = staged(routed_log(spark, input_dir, secret).distinct())
-    workspace.write("rejected_requests", rejected_requests(routed))
-    return workspace.write(DOCS.name, replay_requests(read_table(spark, store_dir or input_dir, DOCS), routed))
+    replayed = replay_requests(read_table(spark, store_dir or input_dir, DOCS), routed)
+    docs, _ = workspace.write_together(docs=replayed, rejected_requests=rejected_requests(routed))
+    return docs
 
 
 def documents_as_of(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncline.operators.store import build_responses, is_accepted, rejected_requests, route_requests
 from syncline.settings import EXAMPLE_LINK_BASE, EXAMPLE_SECRET
+from syncline.sources.folders import staged
 from syncline.sources.schemas import DOCS, RAW_REQUESTS
 from syncline.sources.tables import Workspace, cached, read_table
 from syncline.sources.wire import read_requests
@@ -19,9 +20,11 @@ def request_routing(
 ) -> DataFrame:
     """Split the log into the tables ``commands`` and ``rejected_requests``, neither holding a secret."""
     workspace = Workspace(spark, input_dir, output_dir)
-    with cached(routed_log(spark, input_dir, secret).distinct()) as routed:
-        commands = workspace.write("commands", routed.where(is_accepted()).drop("error"))
-        rejects = workspace.write("rejected_requests", rejected_requests(routed))
+    with cached(routed_log(spark, input_dir, secret)) as routed:
+        commands, rejects = workspace.write_together(
+            commands=routed.where(is_accepted()).drop("error").distinct(),
+            rejected_requests=rejected_requests(routed).distinct(),
+        )
     both = commands.unionByName(rejects, allowMissingColumns=True)
     return both.select("request_id", "seq", "route", "name", "doc_id", "content")
 
@@ -36,6 +39,5 @@ def request_log_responses(
 ) -> DataFrame:
     """Answer every request as the endpoint would, writing one JSON line each to ``responses``."""
     workspace = Workspace(spark, input_dir, output_dir)
-    with cached(routed_log(spark, input_dir, secret).drop("name", "content").distinct()) as routed:
-        responses = build_responses(routed, read_table(spark, input_dir, DOCS), link_base)
-        return workspace.write("responses", responses, "json")
+    routed = staged(routed_log(spark, input_dir, secret).drop("name", "content").distinct())
+    return workspace.write("responses", build_responses(routed, read_table(spark, input_dir, DOCS), link_base), "json")

@@ -63,7 +63,9 @@ def deliver_changes(
     step = next_step(workspace, "deliver")
     plan = step.write("plan", plan_pass(step))
     headers = {"Content-Type": "application/json"}
-    post = http_call(F.col("origin"), "POST", F.lit(store_url), headers, STORE_TIMEOUT_S, signed(request_body(), secret))
+    post = http_call(
+        F.col("origin"), "POST", F.lit(store_url), headers, STORE_TIMEOUT_S, signed(request_body(), secret)
+    )
     calls = build_requests(plan, cycle=F.lit(0)).withColumns(post).select(*ACCOUNT, *post)
     replies = step.write("store_replies", store(calls))
     outcomes = write_back_notes(plan, read_responses(replies), link_base)

@@ -44,7 +44,8 @@ def poll_panels(workspace: Workspace, credentials: DataFrame, network: Network)
     is fetched once and landed for each of them.
     """
     origins = workspace.read(ORIGINS)
-    answers = origins.select("origin").join(list_users(log_in(origins, credentials, network), network), "origin", "left")
+    logins = log_in(origins, credentials, network)
+    answers = origins.select("origin").join(list_users(logins, network), "origin", "left")
     answers = answers.withColumn("listed_at", F.coalesce("listed_at", F.current_timestamp()))
     listings = decode_listings(_land(workspace, LISTINGS, answers, ["listed_at", "origin"]))
 

@@ -18,8 +18,10 @@ def log_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     workspace = Workspace(spark, input_dir, output_dir)
     log_lines = workspace.read(LOG_LINES)
     invalid = parse_lines(log_lines).where(F.col("logged_at").isNull())
-    workspace.write("invalid_lines", invalid.select(LOG_LINES.columns).distinct())
-    return workspace.write("log_events", read_events(log_lines))
+    events, _ = workspace.write_together(
+        log_events=read_events(log_lines), invalid_lines=invalid.select(LOG_LINES.columns).distinct()
+    )
+    return events
 
 
 def log_troubleshooting(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Training a classifier on the past and scoring the polls held out after it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -19,34 +20,37 @@ SCORE_DIGITS = 4
 PRIOR_WEIGHT = 0.5
 
 
-def train_and_score(
-    workspace: Workspace,
-    name: str,
-    examples: DataFrame,
-    *,
-    label: str,
-    features: Sequence[str],
-    score: str,
-    holdout_start: datetime,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Target:
+    """What to predict: a name for the outputs, and the columns of the label, the score and the features."""
+
+    name: str
+    label: str
+    score: str
+    features: tuple[str, ...]
+
+
+def train_and_score(workspace: Workspace, target: Target, examples: DataFrame, holdout_start: datetime) -> DataFrame:
     """Fit a logistic regression on the examples before ``holdout_start`` and score the others.
 
     The model is saved under ``<name>_model`` and loaded again for scoring. ``<name>_scores`` gets
     the scores, and ``<name>_quality`` their quality and the model's path.
     """
-    on_grid = {feature: F.round(F.col(feature).cast("double") * STEPS_PER_UNIT) / STEPS_PER_UNIT for feature in features}
-    examples = staged(examples.withColumns(on_grid).select("fetch_id", *ACCOUNT, "fetched_at", label, *features))
-    held_out = F.col("fetched_at") >= instant(holdout_start)
+    label, features = target.label, target.features
+    on_grid = ((F.rint(F.col(name).cast("double") * STEPS_PER_UNIT) / STEPS_PER_UNIT).alias(name) for name in features)
+    held_out = (F.col("fetched_at") >= instant(holdout_start)).alias("held_out")
+    examples = staged(examples.select("fetch_id", *ACCOUNT, held_out, label, *on_grid))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
 
-    cells = assembler.transform(_weighted_cells(examples.where(~held_out), label, features))
-    model_path = workspace.new_folder(f"{name}_model")
+    cells = assembler.transform(_weighted_cells(examples.where(~F.col("held_out")), label, features))
+    model_path = workspace.new_folder(f"{target.name}_model")
     LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(cells).save(model_path)
 
-    scored = LogisticRegressionModel.load(model_path).transform(assembler.transform(examples.where(held_out)))
-    probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
-    scores = workspace.write(f"{name}_scores", scored.select("fetch_id", *ACCOUNT, label, probability.alias(score)))
-    workspace.write(f"{name}_quality", score_quality(scores, label, score).withColumn("model_path", F.lit(model_path)))
+    scored = LogisticRegressionModel.load(model_path).transform(assembler.transform(examples.where("held_out")))
+    score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS).alias(target.score)
+    scores = workspace.write(f"{target.name}_scores", scored.select("fetch_id", *ACCOUNT, label, score))
+    quality = score_quality(scores, label, target.score).withColumn("model_path", F.lit(model_path))
+    workspace.write(f"{target.name}_quality", quality)
     return scores
 
 

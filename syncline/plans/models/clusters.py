@@ -55,7 +55,9 @@ def _fit_centres(origins: DataFrame, n_clusters: int) -> list[Centre]:
     laid_out = points.repartition(n_points // POINTS_PER_TASK + 2, *SHARES).sortWithinPartitions(*SHARES)
     with cached(VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(laid_out)) as vectors:
         for seed in range(MAX_ATTEMPTS):
-            kmeans = KMeans(k=n_clusters, weightCol="weight", seed=seed, initSteps=2 + seed, maxIter=MAX_ITERATIONS, tol=1e-9)
+            kmeans = KMeans(
+                k=n_clusters, weightCol="weight", seed=seed, initSteps=2 + seed, maxIter=MAX_ITERATIONS, tol=1e-9
+            )
             model = kmeans.fit(vectors)
             if all(model.summary.clusterSizes):
                 return [tuple(centre.tolist()) for centre in model.clusterCenters()]

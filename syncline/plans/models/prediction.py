@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.calls import call_failed
@@ -10,46 +10,55 @@ from syncline.functions.text import digest
 from syncline.functions.times import MINUTE, micros_between
 from syncline.operators.polls import observe
 from syncline.operators.timeline import Timeline, along
-from syncline.plans.models.classifier import train_and_score
+from syncline.plans.models.classifier import Target, train_and_score
 from syncline.settings import EXAMPLE_HOLDOUT_START
 from syncline.sources.schemas import ACCOUNT, FETCH_ORDER, FETCHES
 from syncline.sources.tables import Workspace
 
-CHANGE_FEATURES = ("change_odds", "changed_last", "log_gap", "new_url")
-FAILURE_FEATURES = ("account_odds", "account_failed_last", "origin_odds", "origin_failed_last", "origin_failing_now")
+CHANGE = Target("change", "changed", "p_change", ("account_odds", "account_last", "log_gap", "new_url"))
+FAILURE = Target(
+    "failure", "failed", "p_fail", ("account_odds", "account_last", "origin_odds", "origin_last", "origin_failing")
+)
 
 # An origin's failure this recent is taken as a sign of an outage in progress.
 OUTAGE_SPAN = 10 * MINUTE
 
+# What a key's record starts from: changes and failures are both rare.
+PRIOR_YES, PRIOR_NO = 0.1, 1.0
+
 
 def change_prediction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, holdout_start: datetime = EXAMPLE_HOLDOUT_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    holdout_start: datetime = EXAMPLE_HOLDOUT_START,
 ) -> DataFrame:
     """Score how likely each held-out poll was to find a changed text, so such accounts can go first."""
     workspace = Workspace(spark, input_dir, output_dir)
     fetches = workspace.read(FETCHES)
     polls = observe(fetches, {"text": digest("content"), "url": F.xxhash64("url")})
     examples = along(polls, ACCOUNT, FETCH_ORDER, _change_examples, probe=fetches)
-    return train_and_score(
-        workspace, "change", examples, label="changed", features=CHANGE_FEATURES, score="p_change", holdout_start=holdout_start
-    )
+    return train_and_score(workspace, CHANGE, examples, holdout_start)
 
 
 def fetch_failure_prediction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, holdout_start: datetime = EXAMPLE_HOLDOUT_START
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    holdout_start: datetime = EXAMPLE_HOLDOUT_START,
 ) -> DataFrame:
     """Score how likely each held-out fetch was to fail, so that a pass can put off hopeless ones."""
     workspace = Workspace(spark, input_dir, output_dir)
     polls = workspace.read(FETCHES).select(*ACCOUNT, *FETCH_ORDER, call_failed().alias("failed"))
     examples = along(polls, ["origin"], FETCH_ORDER, _failure_examples)
-    return train_and_score(
-        workspace, "failure", examples, label="failed", features=FAILURE_FEATURES, score="p_fail", holdout_start=holdout_start
-    )
+    return train_and_score(workspace, FAILURE, examples, holdout_start)
 
 
 def _change_examples(polls: DataFrame, timeline: Timeline) -> DataFrame:
     before = F.col("before")
-    paired = timeline.neighbours(timeline.distinct(polls), previous={"before": F.struct("text", "url", "fetched_at")})
+    paired = timeline.distinct(polls, previous={"before": F.struct("text", "url", "fetched_at")})
     compared = paired.where(before.isNotNull()).select(
         *ACCOUNT,
         *FETCH_ORDER,
@@ -57,24 +66,21 @@ def _change_examples(polls: DataFrame, timeline: Timeline) -> DataFrame:
         (F.col("url") != before["url"]).alias("new_url"),
         F.log1p(micros_between(before["fetched_at"], "fetched_at") / MINUTE).alias("log_gap"),
     )
-    return _with_record(compared, timeline, "changed", odds="change_odds", last="changed_last")
+    return _with_record(compared, timeline, "changed", "account")
 
 
 def _failure_examples(polls: DataFrame, timeline: Timeline) -> DataFrame:
-    timed = timeline.neighbours(timeline.distinct(polls), previous={"origin_polled_at": "fetched_at"})
-    by_origin = _with_record(timed, timeline, "failed", odds="origin_odds", last="origin_failed_last")
-    by_account = _with_record(by_origin, timeline.within("username"), "failed", odds="account_odds", last="account_failed_last")
-    is_recent = micros_between("origin_polled_at", "fetched_at") <= OUTAGE_SPAN
-    return by_account.withColumn("origin_failing_now", F.col("origin_failed_last") & is_recent)
-
-
-def _with_record(rows: DataFrame, timeline: Timeline, label: str, odds: str, last: str) -> DataFrame:
-    """Add the key's record before each row: the smoothed log odds of ``label``, and its last value."""
-    shifted = timeline.neighbours(rows, previous={last: label})
-    counted = timeline.running(shifted, sums={"n_yes": _one_if(F.col(last)), "n_no": _one_if(~F.col(last))})
-    log_odds = F.log((F.col("n_yes") + 0.1) / (F.col("n_no") + 1))
-    return counted.withColumn(odds, log_odds).fillna({last: False}).drop("n_yes", "n_no")
-
-
-def _one_if(condition: Column) -> Column:
-    return F.when(condition, 1).otherwise(0)
+    by_origin = _with_record(timeline.distinct(polls), timeline, "failed", "origin")
+    by_account = _with_record(by_origin, timeline.within("username"), "failed", "account")
+    is_recent = micros_between("origin_last_at", "fetched_at") <= OUTAGE_SPAN
+    return by_account.withColumn("origin_failing", F.col("origin_last") & is_recent)
+
+
+def _with_record(rows: DataFrame, timeline: Timeline, label: str, prefix: str) -> DataFrame:
+    """Add the key's record of ``label`` before each row: ``<prefix>_odds``, ``_last`` and ``_last_at``."""
+    last = F.col(f"{prefix}_last")
+    shifted = timeline.neighbours(rows, previous={f"{prefix}_last": label, f"{prefix}_last_at": "fetched_at"})
+    tallies = {"n_yes": F.when(last, 1).otherwise(0), "n_no": F.when(~last, 1).otherwise(0)}
+    log_odds = F.log((F.col("n_yes") + PRIOR_YES) / (F.col("n_no") + PRIOR_NO))
+    record = {f"{prefix}_odds": log_odds, f"{prefix}_last": last.eqNullSafe(True)}
+    return timeline.running(shifted, sums=tallies).withColumns(record).drop(*tallies)

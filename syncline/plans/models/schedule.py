@@ -33,7 +33,9 @@ def adaptive_poll_schedule(
     workspace = Workspace(spark, input_dir, output_dir)
     accounts = staged(workspace.read(ACCOUNTS).select(*ACCOUNT, has_url().alias("has_url")).distinct())
     sizes = with_check_interval(accounts.groupBy("origin").count(), workspace.read(ORIGINS))
-    cycles = sizes.select("origin", (PAUSE_PER_ACCOUNT_S * F.col("count") + F.col("check_interval")).alias("fixed_interval_s"))
+    cycles = sizes.select(
+        "origin", (PAUSE_PER_ACCOUNT_S * F.col("count") + F.col("check_interval")).alias("fixed_interval_s")
+    )
     rated = lookup(accounts, cycles, ["origin"]).join(change_rates(workspace.read(FETCHES)), list(ACCOUNT), "left")
 
     fixed, rate = F.col("fixed_interval_s"), F.col("changes_per_day")

@@ -10,10 +10,10 @@ from syncline.operators.keyed import latest, lookup
 from syncline.operators.timeline import Timeline, along, at_end, at_start
 from syncline.plans.endpoint.routing import routed_log
 from syncline.settings import EXAMPLE_SECRET
-from syncline.sources.fetches import read_contents
+from syncline.sources.fetches import distinct_contents, read_contents
 from syncline.sources.folders import staged
 from syncline.sources.schemas import FETCH_ORDER, FETCHES
-from syncline.sources.tables import Workspace, cached, read_table
+from syncline.sources.tables import Workspace, read_table
 
 # 2**14 registers give a standard error of 0.8%; a sketch of few values stays small and exact.
 SKETCH_BITS = 14
@@ -32,18 +32,18 @@ def current_contents(spark: SparkSession, input_dir: str, output_dir: str | None
 
     place = F.struct(*FETCH_ORDER)
     usable = read_contents(fetches).select("url", "fetch_id", "fetched_at", "content")
-    with cached(latest(usable, ["url"], FETCH_ORDER)) as newest:
-        later = lookup(unusable, newest.select("url", place.alias("last_usable")), ["url"], "inner")
-        counts = later.where(place > F.col("last_usable")).groupBy("url").agg(F.count("*").alias("n_unusable_since"))
-        contents = newest.withColumn("new_hash", fingerprint("content")).join(counts, "url", "left")
-        return workspace.write("contents", contents.fillna({"n_unusable_since": 0}))
+    newest = staged(latest(usable, ["url"], FETCH_ORDER))
+    later = lookup(unusable, newest.select("url", place.alias("last_usable")), ["url"], "inner")
+    counts = later.where(place > F.col("last_usable")).groupBy("url").agg(F.count("*").alias("n_unusable_since"))
+    contents = newest.withColumn("new_hash", fingerprint("content")).join(counts, "url", "left")
+    return workspace.write("contents", contents.fillna({"n_unusable_since": 0}))
 
 
 def content_versions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compact the poll history into dated versions of each URL's text, one per run of equal bodies.
 
-    The archive is ``content_versions`` and ``version_texts``, which holds each text once under its
-    ``text_id``.
+    The archive is ``content_versions`` and ``version_texts``, which holds each ``content`` once under
+    its digest, ``text``.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     fetches = workspace.read(FETCHES)
@@ -51,7 +51,7 @@ def content_versions(spark: SparkSession, input_dir: str, output_dir: str | None
     def versions_of(polls: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.runs(
             timeline.distinct(polls),
-            ["text_id"],
+            ["text"],
             at_start("fetch_id").alias("fetch_id"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
@@ -60,14 +60,12 @@ def content_versions(spark: SparkSession, input_dir: str, output_dir: str | None
             following={"next_at": "fetched_at"},
         ).withColumnRenamed("run_no", "version")
 
-    text_id = digest("content").alias("text_id")
-    polls = read_contents(fetches).select("url", *FETCH_ORDER, text_id)
-    versions = workspace.write("content_versions", along(polls, ["url"], FETCH_ORDER, versions_of, probe=fetches))
-    openers = lookup(read_contents(fetches), versions, ["fetch_id"], "left_semi").select("content").distinct()
-    texts = workspace.write(
-        "version_texts", openers.select(text_id, fingerprint("content").alias("content_hash"), "content")
+    polls = read_contents(fetches).select("url", *FETCH_ORDER, digest("content").alias("text"))
+    versions, texts = workspace.write_together(
+        content_versions=along(polls, ["url"], FETCH_ORDER, versions_of, probe=fetches),
+        version_texts=distinct_contents(fetches).withColumn("content_hash", fingerprint("content")),
     )
-    return lookup(versions, texts, ["text_id"]).select(
+    return lookup(versions, texts, ["text"]).select(
         "url", "version", "content_hash", "first_seen", "last_seen", "replaced_at", "n_fetches"
     )
 
@@ -100,7 +98,10 @@ def distinct_contents_estimate(spark: SparkSession, input_dir: str, output_dir:
     """
     workspace = Workspace(spark, input_dir, output_dir)
     polls = read_contents(workspace.read(FETCHES)).select(
-        "origin", utc_day("fetched_at").alias("day"), F.xxhash64("content").alias("text"), F.xxhash64("url").alias("url")
+        "origin",
+        utc_day("fetched_at").alias("day"),
+        F.xxhash64("content").alias("text"),
+        F.xxhash64("url").alias("url"),
     )
     sketches = polls.groupBy("origin", "day").agg(
         F.hll_sketch_agg("text", SKETCH_BITS).alias("texts"), F.hll_sketch_agg("url", SKETCH_BITS).alias("urls")

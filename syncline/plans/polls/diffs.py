@@ -53,5 +53,9 @@ def content_line_diffs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _text_changes(fetches: DataFrame) -> DataFrame:
-    """The polls whose ``content`` is not their ``previous_content``; only these are split into lines."""
+    """The polls whose ``content`` is not their ``previous_content``; only these are split into lines.
+
+    The texts go through the shuffle by account, where an account's repeats compress to little. That
+    moves fewer bytes than comparing digests and joining both texts back in.
+    """
     return poll_history(fetches, content=F.col("content")).where(differs("content"))

@@ -38,7 +38,10 @@ def fetch_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     The quantiles come from mergeable summaries and are off by at most 1/2000 of the values in rank.
     """
     polls = read_table(spark, input_dir, FETCHES).select(
-        "fetch_id", "origin", F.col("elapsed_ms").cast("long"), F.when(is_usable(), byte_length("body")).alias("body_bytes")
+        "fetch_id",
+        "origin",
+        F.col("elapsed_ms").cast("long"),
+        F.when(is_usable(), byte_length("body")).alias("body_bytes"),
     )
     values = polls.distinct().unpivot("origin", ["elapsed_ms", "body_bytes"], "measure", "value").dropna()
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)

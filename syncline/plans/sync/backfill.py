@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.calls import is_usable
-from syncline.functions.text import fingerprint
+from syncline.functions.text import digest, fingerprint
 from syncline.operators.accounts import extract_state
 from syncline.operators.changes import was_written
 from syncline.operators.keyed import lookup, mark_found
 from syncline.operators.timeline import Timeline, along
 from syncline.plans.sync.passes import SyncPass, open_state
 from syncline.settings import EXAMPLE_LINK_BASE
-from syncline.sources.folders import staged
+from syncline.sources.fetches import distinct_contents
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCH_ORDER, FETCHES
 
 POLL_OUTCOMES = ("skipped", "created", "unchanged", "updated", "update_failed")
@@ -31,7 +31,7 @@ def sync_backfill(
     polls = workspace.write("poll_outcomes", judge_polls(fetches, accounts, workspace.read(DOCS)))
     totals = polls.groupBy(*ACCOUNT).agg(
         *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in POLL_OUTCOMES),
-        F.max(F.when(was_written(), F.struct(*FETCH_ORDER, "new_hash"))).alias("last_write"),
+        F.max(F.when(was_written(), F.struct(*FETCH_ORDER, "new_hash", "text"))).alias("last_write"),
     )
     totalled = accounts.join(totals, list(ACCOUNT), "left").fillna(0, COUNTS)
     outcomes = SyncPass(workspace).run(_plan_last_writes(totalled, fetches), link_base)
@@ -47,10 +47,13 @@ def judge_polls(fetches: DataFrame, accounts: DataFrame, docs: DataFrame) -> Dat
     new_hash, previous_hash = F.col("new_hash"), F.col("previous_hash")
 
     def look_back(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        once = timeline.distinct(rows).withColumn("usable", new_hash.isNotNull())
-        return timeline.within("usable").neighbours(once, previous={"previous_hash": new_hash})
+        marked = rows.withColumn("usable", new_hash.isNotNull())
+        return timeline.within("usable").distinct(marked, previous={"previous_hash": new_hash})
 
-    hashed = fetches.select(*ACCOUNT, *FETCH_ORDER, F.when(is_usable(), fingerprint("body")).alias("new_hash"))
+    content = F.when(is_usable(), F.col("body"))
+    hashed = fetches.select(
+        *ACCOUNT, *FETCH_ORDER, fingerprint(content).alias("new_hash"), digest(content).alias("text")
+    )
     starts = mark_found(accounts.select(*ACCOUNT, "doc_id", "old_hash"), docs, ["doc_id"], "in_store")
     polls = lookup(along(hashed, ACCOUNT, FETCH_ORDER, look_back), starts, ACCOUNT, "inner")
 
@@ -62,7 +65,7 @@ def judge_polls(fetches: DataFrame, accounts: DataFrame, docs: DataFrame) -> Dat
         .when(dangling, "update_failed")
         .otherwise("updated")
     )
-    return polls.select(*ACCOUNT, *FETCH_ORDER, "new_hash", outcome.alias("outcome"))
+    return polls.select(*ACCOUNT, *FETCH_ORDER, "new_hash", "text", outcome.alias("outcome"))
 
 
 def _plan_last_writes(totalled: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -71,7 +74,4 @@ def _plan_last_writes(totalled: DataFrame, fetches: DataFrame) -> DataFrame:
     plan = totalled.select("*", "last_write.*").withColumns(
         {"decision": decision.otherwise("unchanged"), "seq": F.unix_micros("fetched_at")}
     )
-    plan = staged(plan.drop("last_write"))
-    wanted = plan.select("fetch_id").dropna()
-    texts = lookup(fetches.select("fetch_id", F.col("body").alias("content")), wanted, ["fetch_id"], "left_semi")
-    return lookup(plan, texts.distinct(), ["fetch_id"])
+    return lookup(plan.drop("last_write"), distinct_contents(fetches), ["text"])

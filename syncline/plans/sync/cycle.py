@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from syncline.functions.notes import named_doc_id, noted_hash
 from syncline.functions.text import or_empty
-from syncline.operators.changes import plan_changes, was_written
+from syncline.operators.changes import plan_changes, settle_changes, was_written
 from syncline.operators.keyed import mark_found
 from syncline.plans.accounts.ingest import count_users
 from syncline.plans.sync.passes import OUTCOMES, SyncPass, open_state, plan_pass
@@ -41,8 +41,7 @@ def sync_cycle(
     workspace = open_state(spark, input_dir, output_dir)
     listings = staged(decode_listings(latest_listings(workspace.read(LISTINGS))))
     rejects = rejected_listings(listings).unionByName(rejected_elements(listings), allowMissingColumns=True)
-    workspace.write("quarantined_listings", rejects)
-    workspace.write("user_counts", count_users(listings, workspace.read(ORIGINS)))
+    workspace.write_together(quarantined_listings=rejects, user_counts=count_users(listings, workspace.read(ORIGINS)))
     accounts = _with_stored_notes(workspace, listed_users(listings))
     outcomes = SyncPass(workspace).run(plan_pass(workspace, accounts), link_base)
     return outcomes.select(*ACCOUNT, "outcome", F.col("doc_id").alias("old_doc_id"), "new_hash", "note")
@@ -80,7 +79,7 @@ def sync_resume_after_stop(
     old_notes = workspace.read(ACCOUNTS).select(*ACCOUNT, F.col("note").alias("old_note")).distinct()
     old_docs = workspace.read(DOCS)
     stopped = SyncPass(workspace)
-    stopped.record(plan_pass(workspace), link_base)
+    stopped.record(settle_changes(plan_pass(workspace), old_docs, link_base))
     stopped.write_documents()
 
     restarted = open_state(spark, input_dir, workspace.output_dir)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.operators import changes
-from syncline.operators.keyed import latest
+from syncline.operators.accounts import named_documents
+from syncline.operators.keyed import latest, lookup
 from syncline.plans.sync.passes import open_state, plan_pass
 from syncline.settings import EXAMPLE_LINK_BASE
 from syncline.sources.fetches import latest_fingerprints
 from syncline.sources.folders import staged
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, FETCHES, ORIGINS, REPLIES, REPLY_ORDER
-from syncline.sources.tables import Workspace
+from syncline.sources.tables import Workspace, read_table
 from syncline.sources.wire import read_responses, request_body
 
 
@@ -35,9 +36,35 @@ def write_back_notes(
     Any other account keeps its note, and so is tried again. Writes ``reply_outcomes`` and ``accounts``.
     """
     workspace = open_state(spark, input_dir, output_dir)
+    outcomes = workspace.write("reply_outcomes", _answered_pass(workspace, link_base))
+    workspace.write(ACCOUNTS.name, outcomes.select(ACCOUNTS.columns))
+    return outcomes.select(*ACCOUNT, "outcome", "note")
+
+
+def store_refusals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each origin's replies that were not ok by their reason, to tell quotas from outages."""
+    refused = read_responses(read_table(spark, input_dir, REPLIES)).where(~F.col("ok")).distinct()
+    return refused.groupBy("origin", F.coalesce("error", F.lit("no reason given")).alias("reason")).agg(
+        F.count("*").alias("n_replies"),
+        F.count_distinct("username").alias("n_accounts"),
+        F.min("replied_at").alias("first_at"),
+        F.max("replied_at").alias("last_at"),
+    )
+
+
+def stranded_documents(spark: SparkSession, input_dir: str, *, link_base: str = EXAMPLE_LINK_BASE) -> DataFrame:
+    """Find documents that the remote store says it created, and that no note names after write-back.
+
+    A create that was sent again, or was not due, leaves one behind, public and never updated.
+    """
+    workspace = Workspace(spark, input_dir)
+    created = read_responses(workspace.read(REPLIES)).where(F.col("ok") & F.col("doc_id").isNotNull())
+    unnamed = lookup(created, named_documents(_answered_pass(workspace, link_base)), ["doc_id"], "left_anti")
+    return unnamed.groupBy("doc_id", *ACCOUNT).agg(F.min("replied_at").alias("created_at"))
+
+
+def _answered_pass(workspace: Workspace, link_base: str) -> DataFrame:
     fingerprints = latest_fingerprints(workspace.read(FETCHES))
     plan = changes.plan_changes(workspace.read(ACCOUNTS), workspace.read(ORIGINS), fingerprints)
     responses = read_responses(latest(workspace.read(REPLIES), ACCOUNT, REPLY_ORDER))
-    outcomes = workspace.write("reply_outcomes", changes.write_back_notes(plan, responses, link_base))
-    workspace.write(ACCOUNTS.name, outcomes.select(ACCOUNTS.columns))
-    return outcomes.select(*ACCOUNT, "outcome", "note")
+    return changes.write_back_notes(plan, responses, link_base)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from syncline.operators.accounts import upsert_accounts
 from syncline.operators.changes import build_requests, plan_changes, settle_changes, was_written
 from syncline.operators.store import apply_writes
-from syncline.settings import require
 from syncline.sources.fetches import latest_contents
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCHES, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace
@@ -44,24 +43,25 @@ class SyncPass:
 
     def run(self, plan: DataFrame, link_base: str) -> DataFrame:
         """Carry out ``plan`` and return its outcomes, with the new notes."""
-        outcomes = self.record(plan, link_base)
+        outcomes = self.record(settle_changes(plan, self._step.read(DOCS), link_base))
         self.finish()
         return outcomes
 
-    def record(self, plan: DataFrame, link_base: str) -> DataFrame:
+    def record(self, outcomes: DataFrame) -> DataFrame:
         """Write each account's outcome and new note, keeping the text only where it is to be stored."""
-        require(link_base=link_base)
-        outcomes = settle_changes(plan, self._step.read(DOCS), link_base)
-        return self._step.write(OUTCOMES.name, outcomes.withColumn("content", F.when(was_written(), F.col("content"))))
+        to_store = F.when(was_written(), F.col("content"))
+        return self._step.write(OUTCOMES.name, outcomes.withColumn("content", to_store))
 
-    def write_documents(self) -> None:
-        """Merge the recorded creates and updates into ``docs``, unless that is done."""
-        requests = build_requests(self._workspace.stored(OUTCOMES).where(was_written()), F.col("cycle"))
-        self._step.write(DOCS.name, apply_writes(self._step.read(DOCS), requests))
+    def write_documents(self, commands: DataFrame | None = None) -> DataFrame:
+        """Merge the pass's ``commands``, by default made from its record, into ``docs``."""
+        if commands is None:
+            commands = build_requests(self._workspace.stored(OUTCOMES).where(was_written()), F.col("cycle"))
+        return self._step.write(DOCS.name, apply_writes(self._step.read(DOCS), commands))
 
     def finish(self) -> None:
-        """Write the documents and then the notes. Stored accounts outside the pass are kept."""
-        self.write_documents()
+        """Write what is left: the documents, and then the notes. Stored accounts outside the pass are kept."""
+        if not self._step.wrote(DOCS.name):
+            self.write_documents()
         accounts = upsert_accounts(self._step.stored(ACCOUNTS), self._workspace.stored(OUTCOMES))
         self._step.write(ACCOUNTS.name, accounts)
 

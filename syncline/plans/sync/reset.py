@@ -43,8 +43,10 @@ def clear_notes(
         named_doc_id("note").alias("released_doc_id"),
     )
     cleared = workspace.write("cleared_notes", reset_notes(users))
-    workspace.write(ACCOUNTS.name, upsert_accounts(workspace.stored(ACCOUNTS), cleared))
-    workspace.write("cleared_per_origin", cleared.groupBy("origin").agg(F.count("*").alias("n_cleared")))
+    workspace.write_together(
+        accounts=upsert_accounts(workspace.stored(ACCOUNTS), cleared),
+        cleared_per_origin=cleared.groupBy("origin").agg(F.count("*").alias("n_cleared")),
+    )
     return cleared
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from syncline.functions.notes import named_doc_id
 from syncline.operators.changes import build_requests, write_back_notes
 from syncline.operators.keyed import lookup
-from syncline.operators.store import apply_writes, build_responses, publish_docs, route_requests, store_stamp
-from syncline.plans.sync.passes import next_step, open_state, plan_pass
+from syncline.operators.store import build_responses, publish_docs, route_requests, store_stamp
+from syncline.plans.sync.passes import SyncPass, open_state, plan_pass
 from syncline.settings import EXAMPLE_LINK_BASE, EXAMPLE_SECRET, require
-from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, REQUEST_ORDER
-from syncline.sources.tables import cached
+from syncline.sources.folders import staged
+from syncline.sources.schemas import ACCOUNT, DOCS, REQUEST_ORDER
 from syncline.sources.wire import read_requests, request_body, signed
 
 
@@ -25,26 +25,27 @@ def sync_and_serve(
     """Run a pass through the endpoint's wire format, publish the store, and see what each link serves.
 
     ``is_current`` tells whether that is the account's own text; it is null for skipped accounts.
-    Writes ``plan``, ``requests``, ``docs``, ``responses``, ``accounts`` and ``published``; run
-    again after a stop, it goes on with the first of them that is missing.
+    Writes ``requests``, ``responses``, ``outcomes``, ``docs``, ``accounts`` and ``published``.
     """
     require(link_base=link_base, secret=secret)
-    step = next_step(open_state(spark, input_dir, output_dir), "serve")
-    old_docs = step.read(DOCS)
-    plan = step.write("plan", plan_pass(step))
-    bodies = build_requests(plan, store_stamp(old_docs)).select(*ACCOUNT, *REQUEST_ORDER, request_body().alias("body"))
-    requests = step.write("requests", bodies)
+    workspace = open_state(spark, input_dir, output_dir)
+    old_docs = workspace.read(DOCS)
+    plan = staged(plan_pass(workspace).withColumn("cycle", store_stamp(old_docs)))
+    bodies = build_requests(plan, F.col("cycle")).select(*ACCOUNT, *REQUEST_ORDER, request_body().alias("body"))
+    requests = workspace.write("requests", bodies)
 
     posted = requests.select(*REQUEST_ORDER, signed("body", secret).alias("body"))
-    with cached(route_requests(read_requests(posted), secret)) as routed:
-        docs = step.write(DOCS.name, apply_writes(old_docs, routed))
-        responses = step.write("responses", build_responses(routed, old_docs, link_base), "json")
+    routed = staged(route_requests(read_requests(posted), secret))
+    responses = workspace.write("responses", build_responses(routed, old_docs, link_base), "json")
 
+    sync_pass = SyncPass(workspace)
     answers = responses.join(requests.select("request_id", *ACCOUNT), "request_id")
-    accounts = step.write(ACCOUNTS.name, write_back_notes(plan, answers, link_base).select(ACCOUNTS.columns))
-    published = step.write("published", publish_docs(docs, link_base))
+    outcomes = sync_pass.record(write_back_notes(plan, answers, link_base))
+    docs = sync_pass.write_documents(routed)
+    sync_pass.finish()
+    published = workspace.write("published", publish_docs(docs, link_base))
 
-    links = accounts.select(*ACCOUNT, named_doc_id("note").alias("doc_id"))
+    links = outcomes.select(*ACCOUNT, named_doc_id("note").alias("doc_id"))
     served = lookup(links, published.select("doc_id", F.col("content").alias("served")), ["doc_id"])
     is_current = F.when(F.col("content").isNotNull(), F.col("served").eqNullSafe(F.col("content")))
     compared = served.join(plan.select(*ACCOUNT, "content"), list(ACCOUNT))

@@ -1,23 +1 @@
-WITH answers AS (
-  SELECT origin, username,
-         CASE WHEN status NOT BETWEEN 400 AND 599 AND json_valid(body) THEN body END AS answer
-  FROM replies
-  QUALIFY row_number() OVER (PARTITION BY origin, username ORDER BY replied_at DESC, reply_id DESC) = 1
-), acknowledged AS (
-  SELECT *,
-         coalesce(doc_id, nullif(answer ->> '$.doc_id', '')) AS written_id,
-         decision IN ('create', 'update') AND (answer -> '$.ok')::VARCHAR = 'true'
-           AND written_id IS NOT NULL AS ok
-  FROM planned LEFT JOIN answers USING (origin, username)
-)
-SELECT origin, username,
-       CASE WHEN ok THEN decision || 'd'
-            WHEN decision IN ('create', 'update') THEN decision || '_failed'
-            WHEN decision = 'unchanged' THEN decision
-            ELSE 'skipped' END AS outcome,
-       CASE WHEN ok
-            THEN coalesce(CASE WHEN decision = 'create' THEN nullif(answer ->> '$.doc_link', '') END,
-                          'https://docs.example.com/document/d/' || written_id || '/export?format=txt')
-                 || '&h=' || new_hash || '#' || username
-            ELSE note END AS note
-FROM acknowledged
+SELECT origin, username, outcome, note FROM written_back

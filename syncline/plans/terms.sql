@@ -57,6 +57,29 @@ settled AS (
               ELSE 'skipped' END AS outcome
   FROM (SELECT *, (FROM stamp) AS stamp FROM planned)
 ),
+answers AS (
+  SELECT DISTINCT *,
+         status IS NULL OR status BETWEEN 400 AND 599 AS failed,
+         CASE WHEN NOT failed AND json_valid(body) THEN body END AS answer,
+         (answer -> '$.ok')::VARCHAR IS NOT DISTINCT FROM 'true' AS ok,
+         nullif(answer ->> '$.doc_id', '') AS given_id,
+         nullif(answer ->> '$.doc_link', '') AS given_link
+  FROM replies
+),
+written_back AS (
+  SELECT origin, username,
+         decision IN ('create', 'update') AND ok AND coalesce(doc_id, given_id) IS NOT NULL AS acknowledged,
+         CASE WHEN acknowledged THEN decision || 'd'
+              WHEN decision IN ('create', 'update') THEN decision || '_failed'
+              WHEN decision = 'unchanged' THEN decision
+              ELSE 'skipped' END AS outcome,
+         coalesce(CASE WHEN decision = 'create' THEN given_link END,
+                  'https://docs.example.com/document/d/' || coalesce(doc_id, given_id) || '/export?format=txt') AS link,
+         CASE WHEN acknowledged THEN link || '&h=' || new_hash || '#' || username ELSE planned.note END AS note
+  FROM planned LEFT JOIN (
+    FROM answers QUALIFY row_number() OVER (PARTITION BY origin, username ORDER BY replied_at DESC, reply_id DESC) = 1
+  ) USING (origin, username)
+),
 judged_listings AS (
   SELECT DISTINCT listing_id, origin, listed_at,
          CASE WHEN json_valid(body) THEN body END -> '$.users' AS users,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncline.functions.calls import is_usable
-from syncline.functions.text import byte_length, fingerprint, non_empty
+from syncline.functions.text import byte_length, digest, fingerprint, non_empty
 from syncline.operators.keyed import latest
 from syncline.sources.schemas import FETCH_ORDER
 
@@ -20,6 +20,11 @@ def fingerprint_contents(contents: DataFrame) -> DataFrame:
     return contents.withColumns({"new_hash": fingerprint(text), "n_bytes": byte_length(text)})
 
 
+def distinct_contents(fetches: DataFrame) -> DataFrame:
+    """Each usable ``content`` once, with its digest as ``text``. Repeats are dropped before the shuffle."""
+    return read_contents(fetches).select("content").distinct().withColumn("text", digest("content"))
+
+
 def latest_contents(fetches: DataFrame) -> DataFrame:
     """``content``, ``new_hash`` and ``n_bytes`` of each ``url`` whose latest fetch is usable.
 

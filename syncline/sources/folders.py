@@ -24,6 +24,11 @@ class Version:
     path: str
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside a single process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under the shared one that the cluster names.
 
@@ -31,7 +36,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if not is_local(spark):
             raise MissingSetting(f"{SHARED_FOLDER_SETTING} must name a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="syncline-"))
         shared = spark.sparkContext.getCheckpointDir()

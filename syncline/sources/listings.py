@@ -8,6 +8,7 @@ from syncline.operators.keyed import latest
 from syncline.sources.decoding import STRICT_JSON, decode_object
 from syncline.sources.schemas import LISTING_ORDER
 
+HEADER = ("listing_id", "origin", "listed_at")
 USER_FIELDS = "username string, subscription_url string, note string"
 
 
@@ -15,20 +16,19 @@ def decode_listings(listings: DataFrame) -> DataFrame:
     """Add ``listing_state`` (``failed``, ``unreadable`` or ``ok``) and ``users``.
 
     ``users`` is null unless the listing is ok. It holds each element as JSON text, so that a bad
-    element cannot spoil its siblings.
+    element cannot spoil its siblings. ``body`` is kept only where it could not be used.
     """
-    decoded = decode_object(listings, F.when(~call_failed(), F.col("body")), "users array<string>", "answer")
-    users = F.col("answer.users")
+    body, users = F.col("body"), F.col("answer.users")
+    decoded = decode_object(listings, F.when(~call_failed(), body), "users array<string>", "answer")
     state = F.when(call_failed(), "failed").when(users.isNull(), "unreadable").otherwise("ok")
     return decoded.withColumns(
-        {"listing_state": state, "users": _without_strings(users, F.col("body"))}
+        {"listing_state": state, "users": _without_strings(users, body), "body": F.when(users.isNull(), body)}
     ).drop("answer")
 
 
 def good_listings(listings: DataFrame) -> DataFrame:
-    """``listing_id``, ``origin``, ``listed_at`` and ``users`` of the listings that are ok."""
-    decoded = decode_listings(listings)
-    return decoded.where(F.col("listing_state") == "ok").select("listing_id", "origin", "listed_at", "users")
+    """The header and ``users`` of the listings that are ok."""
+    return decode_listings(listings).where(F.col("listing_state") == "ok").select(*HEADER, "users")
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:
@@ -63,27 +63,15 @@ def current_users(listings: DataFrame) -> DataFrame:
 
 
 def rejected_listings(decoded: DataFrame) -> DataFrame:
-    """The failed and unreadable listings with their ``reason`` and raw ``payload``, for quarantine."""
-    return decoded.where(F.col("listing_state") != "ok").select(
-        "listing_id",
-        "origin",
-        "listed_at",
-        F.col("listing_state").alias("reason"),
-        F.col("body").alias("payload"),
-    )
+    """The distinct failed and unreadable listings with their ``reason`` and raw ``payload``, for quarantine."""
+    bad = decoded.where(F.col("listing_state") != "ok")
+    return bad.select(*HEADER, F.col("listing_state").alias("reason"), F.col("body").alias("payload")).distinct()
 
 
 def rejected_elements(decoded: DataFrame) -> DataFrame:
     """The elements without a username, in the shape of :func:`rejected_listings` plus ``element_no``."""
-    nameless = read_accounts(decoded).where(F.col("username").isNull())
-    return nameless.select(
-        "listing_id",
-        "origin",
-        "listed_at",
-        F.lit("no_username").alias("reason"),
-        F.col("element").alias("payload"),
-        "element_no",
-    )
+    bad = read_accounts(decoded).where(F.col("username").isNull())
+    return bad.select(*HEADER, F.lit("no_username").alias("reason"), F.col("element").alias("payload"), "element_no")
 
 
 def _without_strings(users: Column, body: Column) -> Column:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A line reads "2025-03-03 08:53:34,754 [INFO] event: detail"; the detail is optional.
-HEADER_PATTERN = r"\A\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d,\d{3} \[(INFO|ERROR)\] "
+HEADER_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d,\d{3} \[(?:INFO|ERROR)\] "
 TIME_WIDTH = len("2025-03-03 08:53:34,754")
+HEADER_END = "] "
 DETAIL_SEPARATOR = ": "
 
 SERVICE_STARTED = "service started"
@@ -14,12 +15,13 @@ USERS_LISTED = "users listed"
 
 def parse_lines(log_lines: DataFrame) -> DataFrame:
     """Add ``logged_at``, ``level``, ``event`` and ``detail``; an invalid line has no ``logged_at``."""
-    line, level, message = F.col("line"), F.col("level"), F.col("message")
+    line, message = F.col("line"), F.col("message")
     utc_text = F.concat(F.replace(F.substring(line, 1, TIME_WIDTH), F.lit(","), F.lit(".")), F.lit("Z"))
-    headed = log_lines.withColumn("level", F.regexp_extract(line, HEADER_PATTERN, 1)).withColumns(
+    headed = log_lines.withColumns(
         {
-            "logged_at": F.when(level != "", utc_text.try_cast("timestamp")),
-            "message": F.substr(line, F.length(level) + TIME_WIDTH + len(" [] ") + 1),
+            "logged_at": F.when(line.rlike(HEADER_PATTERN), utc_text.try_cast("timestamp")),
+            "level": F.substring_index(F.substring_index(line, HEADER_END, 1), "[", -1),
+            "message": F.substr(line, F.instr(line, HEADER_END) + len(HEADER_END)),
         }
     )
     separator_at = F.instr(message, DETAIL_SEPARATOR)

@@ -33,7 +33,12 @@ _ANSWER_TYPES = pa.schema(
 
 
 def http_call(
-    server: Column, method: str, url: Column, headers: Mapping[str, Column | str], timeout_s: int, payload: Column | None = None
+    server: Column,
+    method: str,
+    url: Column,
+    headers: Mapping[str, Column | str],
+    timeout_s: int,
+    payload: Column | None = None,
 ) -> dict[str, Column]:
     """The columns of a call. Calls with the same ``server`` share one pace."""
     return {

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,6 +103,13 @@ class Workspace:
         """Replace a table by ``rows`` and return them as read back from it."""
         return self._add_version(name, rows, is_delta=False, file_format=file_format)
 
+    def write_together(self, **tables: DataFrame) -> list[DataFrame]:
+        """:meth:`write` several tables at the same time, where their order does not matter."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            in_session = inheritable_thread_target(self.spark)
+            writes = [pool.submit(in_session(self.write), name, rows) for name, rows in tables.items()]
+        return [write.result() for write in writes]
+
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, or take out those for which ``removed`` holds.
 

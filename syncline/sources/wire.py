@@ -38,16 +38,17 @@ def read_requests(raw_requests: DataFrame) -> DataFrame:
 def read_responses(replies: DataFrame) -> DataFrame:
     """Replace ``status`` and ``body`` by ``ok``, ``doc_id``, ``doc_link`` and ``error``.
 
-    A failed call and an unreadable body are simply not ok.
+    A failed call and an unreadable body are not ok, and say so in ``error``.
     """
     decoded = decode_object(replies, F.when(~call_failed(), F.col("body")), RESPONSE_FIELDS, "answer")
     answer = F.col("answer")
+    trouble = F.when(call_failed(), "call failed").when(answer.isNull(), "unreadable reply")
     return decoded.withColumns(
         {
             "ok": answer["ok"].eqNullSafe(True),
             "doc_id": non_empty(answer["doc_id"]),
             "doc_link": non_empty(answer["doc_link"]),
-            "error": answer["error"],
+            "error": F.coalesce(trouble, answer["error"]),
         }
     ).drop("answer", "status", "body")
 

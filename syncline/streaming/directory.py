@@ -32,8 +32,7 @@ def account_directory_stream(
     ``quarantined_listings`` and remove nobody, and a late one never overrides a newer one.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    decoded = decode_listings(read_stream(workspace, LISTINGS, pace))
-    listings = decoded.withColumn("body", F.when(F.col("users").isNull(), F.col("body")))
+    listings = decode_listings(read_stream(workspace, LISTINGS, pace))
     start_stream(workspace, listings, ARRIVED, _merge_listings, pace).awaitTermination()
     return workspace.stored(DIRECTORY).drop("listing_id")
 
@@ -41,7 +40,7 @@ def account_directory_stream(
 def _merge_listings(step: Workspace, batch: DataFrame) -> None:
     """Merge the batch's sightings with the entries of the origins that it has a good listing for."""
     arrived = step.write(ARRIVED, batch)
-    step.upsert(QUARANTINE, rejected_listings(arrived).distinct())
+    step.upsert(QUARANTINE, rejected_listings(arrived))
     headers = arrived.where(F.col("listing_state") == "ok").select(LAST_LISTINGS.columns)
     origins = headers.select("origin").distinct()
     known_headers = step.stored(LAST_LISTINGS).join(origins, "origin", "left_semi")

@@ -11,7 +11,9 @@ from syncline.sources.tables import Workspace
 from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
 OBSERVATIONS = TableSpec(
-    "observations", "fetch_id bigint, origin string, username string, fetched_at timestamp, new_hash string", FETCH_ORDER
+    "observations",
+    "fetch_id bigint, origin string, username string, fetched_at timestamp, new_hash string",
+    FETCH_ORDER,
 )
 FEED = TableSpec("change_feed", f"{OBSERVATIONS.schema}, decision string", ("fetch_id",))
 

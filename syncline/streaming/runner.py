@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from syncline.settings import DEFAULT_CHECK_INTERVAL_S
+from syncline.sources.folders import is_local
 from syncline.sources.schemas import TableSpec
 from syncline.sources.tables import Workspace
 
@@ -61,7 +62,7 @@ def start_stream(
 
     trigger = {"availableNow": True} if pace.interval_s is None else {"processingTime": f"{pace.interval_s} seconds"}
     writer = rows.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    with _defaults(workspace.spark, STATE_SETTINGS):
+    with _state_settings(workspace.spark):
         return writer.option("checkpointLocation", f"{workspace.output_dir}/checkpoints/{table}").start()
 
 
@@ -71,8 +72,14 @@ def maintain(workspace: Workspace, aggregate: DataFrame, spec: TableSpec, pace:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open; a query keeps those it was started with."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session leaves open; a query keeps those it was started with.
+
+    Every shuffle partition gets a state store of its own, so a local session has one per core.
+    """
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     left_open = [key for key in settings if spark.conf.get(key, None) is None]
     for key in left_open:
         spark.conf.set(key, settings[key])

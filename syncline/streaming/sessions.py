@@ -77,6 +77,8 @@ def _revise_sessions(step: Workspace, batch: DataFrame) -> None:
     origins = step.upsert(ACTIVITY, batch).select("origin").distinct()
     sessions = join_slots(step.at_step(None).stored(ACTIVITY).join(origins, "origin", "left_semi"))
     known = step.stored(SESSIONS).join(origins, "origin", "left_semi")
-    compared = sessions.join(known.select(*SESSIONS.keys, F.col("n_lines").alias("n_known")), list(SESSIONS.keys), "full")
+    compared = sessions.join(
+        known.select(*SESSIONS.keys, F.col("n_lines").alias("n_known")), list(SESSIONS.keys), "full"
+    )
     n_lines = F.col("n_lines")
     step.upsert(SESSIONS, compared.where(~n_lines.eqNullSafe(F.col("n_known"))), removed=n_lines.isNull())

@@ -8,28 +8,47 @@ import random
 
 from tests.support import at, link_to, made_by, note_for, request, short_hash
 
-ORIGINS = ["a", "a_b", "a-b", "a/b", "é", "😀", "￮", "retired"]
-USERNAMES = ["u", "U", "u ", "", "b_u", "b/u", 'q"\\', "x#1", "😀", "￮", "ş\n", "a: b", "&h=ff", "7", "v", "w"]
+ORIGINS = ["a", "a_b", "a-b", "a/b", "é", "😀", "\uffee", "retired"]
+USERNAMES = ["u", "U", "u ", "", "b_u", "b/u", 'q"\\', "x#1", "😀", "\uffee", "ş\n", "a: b", "&h=ff", "7", "v", "w"]
 DOC_IDS = ["D1", "d1", "D_2", "D-3", "404", made_by("r3"), *(f"X{number}" for number in range(34))]
 # Two different texts with the same short hash.
 COLLIDING = ["c47957cad71f", "6b78496a656a"]
-TEXTS = ["a\nb\n", "b\na\n", " a\r\n\tb\n\n", "a\na\nb", "a\nb\nb", " ", "\n", 'ş😀"\\ ', *COLLIDING]
+TEXTS = ["a\nb\n", "b\na\n", " a\r\n\tb\n\n", "a\na\nb", "a\nb\nb", " ", "\n", 'ş😀"\\\u2028', *COLLIDING]
 STATUSES = [200] * 12 + [204, 399, 600, None, 400, 403, 403, 599]
+ACTIONS = ["create", "update", "update", "update", "delete", "CREATE", "", None]
 BROKEN_JSON = [None, "", " ", "null", "7", "[]", '"x"', "{", "{'ok': true}", "<html>", '{"users": []} x', "{}{}"]
 LOG_MESSAGES = [
     *["[INFO] service started: x"] * 6,
     *(f"[INFO] users listed: {count}" for count in ("0", "3", "12", "007", "1234567890", "٣", "3\n")),
     "[INFO] users listed",
     "[ERROR] users listed: 5",
-    *(f"[INFO] {action} {stage}: {name}" for action in ("create", "update") for stage in ("started", "done") for name in ("u", "a: b", "")),
+    *(
+        f"[INFO] {action} {stage}: {name}"
+        for action in ("create", "update")
+        for stage in ("started", "done")
+        for name in ("u", "a: b", "")
+    ),
     "[INFO] create started",
     "[INFO] ",
     "[INFO] two\nlines: here",
-    *(f"[ERROR] {error}" for error in ("login failed: 401", "fetch failed: 403 from x", "fetch failed", "create failed: u", "settings incomplete")),
+    "[ERROR] login failed: 401",
+    "[ERROR] fetch failed: 403 from x",
+    "[ERROR] fetch failed",
+    "[ERROR] create failed: u",
+    "[ERROR] settings incomplete",
     "[WARN] unknown level",
     "[INFO]",
 ]
-BAD_LINES = [None, "", "no header", *(f"{time},000 [INFO] users listed: 1" for time in ("2025-02-30 10:00:00", "2025-03-06 25:00:00", "2025-03-06 10:00:60", "2025-3-6 10:00:00", " 2025-03-06 10:00:00"))]
+BAD_LINES = [
+    None,
+    "",
+    "no header",
+    "2025-02-30 10:00:00,000 [INFO] users listed: 1",
+    "2025-03-06 25:00:00,000 [INFO] users listed: 1",
+    "2025-03-06 10:00:60,000 [INFO] users listed: 1",
+    "2025-3-6 10:00:00,000 [INFO] users listed: 1",
+    " 2025-03-06 10:00:00,000 [INFO] users listed: 1",
+]
 
 
 def odd_tables(seed):
@@ -63,7 +82,9 @@ def _pick(chance, values):
 
 
 def _time(chance):
-    return at(chance.choice([-3, -1, 0, 0, 0.5, 2]) * 86400 + chance.randrange(12) * 75 + chance.choice([0, 0, 0.000999]))
+    return at(
+        chance.choice([-3, -1, 0, 0, 0.5, 2]) * 86400 + chance.randrange(12) * 75 + chance.choice([0, 0, 0.000999])
+    )
 
 
 def _base_url(origin):
@@ -71,7 +92,9 @@ def _base_url(origin):
 
 
 def _subscription_url(chance, username):
-    return chance.choice([f"/s/{username}"] * 6 + ["https://hot.example/s", "https://hot.example/s", "s", "//x", "", None])
+    return chance.choice(
+        [f"/s/{username}"] * 6 + ["https://hot.example/s", "https://hot.example/s", "s", "//x", "", None]
+    )
 
 
 def _note(chance, username):
@@ -90,7 +113,11 @@ def _document(chance, doc_id):
 
 def _listing(chance, listing_id):
     users = [
-        {"username": name, "subscription_url": _pick(chance, [f"/s/{name}", "/s/u", "", None]), "note": _note(chance, name)}
+        {
+            "username": name,
+            "subscription_url": _pick(chance, [f"/s/{name}", "/s/u", "", None]),
+            "note": _note(chance, name),
+        }
         for name in chance.choices(USERNAMES, k=chance.randrange(14))
     ]
     users += chance.sample([None, 7, "gone", [], {}, {"username": 7}, {"note": "x"}, '{"username": "quoted"}'], 2)
@@ -102,20 +129,28 @@ def _listing(chance, listing_id):
 
 
 def _fetch(chance, fetch_id):
-    origin, username = (ORIGINS[0], USERNAMES[0]) if chance.random() < 0.2 else (_pick(chance, ORIGINS), chance.choice(USERNAMES))
+    is_hot = chance.random() < 0.2
+    origin, username = (ORIGINS[0], USERNAMES[0]) if is_hot else (_pick(chance, ORIGINS), chance.choice(USERNAMES))
     url = _pick(chance, ["https://hot.example/s", *[f"{_base_url(origin)}/s/{username}"] * 20, "s", ""])
     body = _pick(chance, [*TEXTS, f"only for {origin} {username}", "", None])
-    return fetch_id, origin, username, url, _time(chance), chance.choice(STATUSES), _pick(chance, [None, *range(900)]), body
+    fetched_at, status, elapsed_ms = _time(chance), chance.choice(STATUSES), _pick(chance, [None, *range(900)])
+    return fetch_id, origin, username, url, fetched_at, status, elapsed_ms, body
 
 
 def _request(chance, number, fetches):
     _, origin, username, _, fetched_at, _, _, text = chance.choice(fetches)
     target = _pick(chance, [*DOC_IDS[:8], *(made_by(f"r{early}") for early in range(20)), 404, "gone", "", None])
-    fields = {"username": _pick(chance, [f"{origin}_{username}"] * 3 + ["plain", "", None]), "doc_id": target, "content": text}
-    action = "create" if number < 15 else chance.choice(["create", "update", "update", "update", "delete", "CREATE", "", None])
+    fields = {
+        "username": _pick(chance, [f"{origin}_{username}"] * 3 + ["plain", "", None]),
+        "doc_id": target,
+        "content": text,
+    }
+    action = "create" if number < 15 else chance.choice(ACTIONS)
     body = request(action, **{name: value for name, value in fields.items() if chance.random() < 0.9})
     if chance.random() < 0.15:
-        body = chance.choice([*BROKEN_JSON, "{}", *(request(action, secret=guess) for guess in ("", "x", 1, "1", None))])
+        body = chance.choice(
+            [*BROKEN_JSON, "{}", *(request(action, secret=guess) for guess in ("", "x", 1, "1", None))]
+        )
     received_at = at((fetched_at - at()).total_seconds() + chance.choice([-1, 0, 0.0015, 60, 75, 75.000001]))
     return f"r{number}", chance.randrange(-20, 200), received_at, body
 

@@ -35,15 +35,28 @@ def test_a_report_is_written_under_its_name(spark, odd_dir, output_dir):
 
 def test_options_and_the_secret_reach_the_job(spark, input_dir, output_dir, monkeypatch):
     monkeypatch.setenv(SECRET_VARIABLE, "hush")
-    log = [(f"r{second}", second, at(second), request("create", secret="hush", content=str(second))) for second in (1, 2)]
+    log = [
+        (f"r{second}", second, at(second), request("create", secret="hush", content=str(second))) for second in (1, 2)
+    ]
     land_tables(input_dir, raw_requests=log)
     main(["documents_as_of", "--input", input_dir, "--output", output_dir, "--restore-time", "2025-03-06T00:00:02"])
     assert rows_of(written(spark, output_dir, "restored_docs"), "content") == [("1",)]
 
 
 def test_the_service_runs_every_minute_unless_told_to_stop(spark, odd_dir, output_dir):
-    arguments = ["sync_service_stream", "--input", odd_dir, "--output", output_dir, "--link-base", "https://own.example"]
+    arguments = [
+        "sync_service_stream",
+        "--input",
+        odd_dir,
+        "--output",
+        output_dir,
+        "--link-base",
+        "https://own.example",
+    ]
     defaults = build_parser().parse_args(arguments)
     assert (defaults.interval_s, defaults.once) == (60, False)
     main([*arguments, "--once"])
-    assert any(note and note.startswith("https://own.example/") for (note,) in rows_of(read_table(spark, output_dir, ACCOUNTS), "note"))
+    assert any(
+        note and note.startswith("https://own.example/")
+        for (note,) in rows_of(read_table(spark, output_dir, ACCOUNTS), "note")
+    )

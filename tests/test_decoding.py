@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from syncline.operators.accounts import screen_accounts
 from syncline.sources.decoding import decode_object
 from syncline.sources.listings import decode_listings, listed_users, read_accounts
@@ -14,7 +12,9 @@ from tests.support import at, rows_of
 
 
 def decoded(spark, bodies):
-    frame = decode_object(spark.createDataFrame([(body,) for body in bodies], "body string"), "body", "a string", "value")
+    frame = decode_object(
+        spark.createDataFrame([(body,) for body in bodies], "body string"), "body", "a string", "value"
+    )
     return {row.body: row.value and tuple(row.value) for row in frame.collect()}
 
 
@@ -27,7 +27,7 @@ def test_anything_but_one_strict_object_is_refused(spark):
         *(None, "", " ", "null", "42", '"a"', "[]", '[{"a":"x"}]'),
         *('{"a":"x"', '{"a":"x",}', "{'a':'x'}", '{a:"x"}', '{"a":01}', '{"b":NaN}', '{"a":"\t"}', '{"b":"\\q"}'),
         *('{"a":"x"} junk', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}}', '{"a":"x"}]', '{"a":"x"}]}', '{"a":"x"},'),
-        *('﻿{"a":"x"}', '{"a":"x"} // comment', '{"a":"x","b":{"c":}}'),
+        *('\ufeff{"a":"x"}', '{"a":"x"} // comment', '{"a":"x","b":{"c":}}'),
     ]
     assert decoded(spark, bodies) == dict.fromkeys(bodies)
 
@@ -49,7 +49,14 @@ def test_fields_are_read_as_text(spark):
 
 
 def test_a_bad_element_spoils_no_sibling(spark):
-    users = [{"username": "a"}, 5, None, [{"username": "b"}], '{"username": "c"}', {"username": 7, "subscription_url": "/s"}]
+    users = [
+        {"username": "a"},
+        5,
+        None,
+        [{"username": "b"}],
+        '{"username": "c"}',
+        {"username": 7, "subscription_url": "/s"},
+    ]
     rows = screen_accounts(read_accounts(listing(spark, json.dumps({"users": users}))))
     assert rows_of(rows, "element_no", "username", "skip_reason") == [
         (0, "a", "skip_no_url"),
@@ -70,7 +77,7 @@ def test_a_failed_listing_is_not_read(spark):
 
 
 def test_requests_survive_the_wire(spark):
-    content = ' "\\\r\n\0 😀' + "long line " * 300_000
+    content = ' "\\\r\n\0\u2028😀' + "long line " * 300_000
     sent = [("create", 'o_"x"', None, content), ("update", None, "D1", " ")]
     requests = spark.createDataFrame(sent, "action string, name string, doc_id string, content string")
     received = read_requests(requests.select(signed(request_body(), 'made"up').alias("body")))

@@ -6,7 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from syncline.operators.store import build_responses, replay_requests, route_requests
-from syncline.plans.endpoint.replay import document_versions, documents_as_of, request_log_compaction, request_log_replay
+from syncline.plans.endpoint.replay import (
+    document_versions,
+    documents_as_of,
+    request_log_compaction,
+    request_log_replay,
+)
 from syncline.plans.endpoint.routing import request_log_responses, request_routing
 from syncline.settings import EXAMPLE_LINK_BASE, EXAMPLE_SECRET
 from syncline.sources.schemas import DOCS, RAW_REQUESTS
@@ -90,7 +95,8 @@ def test_the_compacted_log_rebuilds_the_same_store(spark, odd_dir, input_dir, ou
     assert compacted.columns == RAW_REQUESTS.columns
     assert compacted.count() == kept.count() < read_table(spark, odd_dir, RAW_REQUESTS).count() / 2
     land_tables(input_dir, raw_requests=rows_of(compacted))
-    assert rows_of(request_log_replay(spark, input_dir, store_dir=odd_dir)) == rows_of(request_log_replay(spark, odd_dir))
+    rebuilt = request_log_replay(spark, input_dir, store_dir=odd_dir)
+    assert rows_of(rebuilt) == rows_of(request_log_replay(spark, odd_dir))
 
 
 def test_revisions_keep_their_texts_and_any_time_can_be_restored(spark, input_dir, output_dir):

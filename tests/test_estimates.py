@@ -16,7 +16,16 @@ USABLE = "status NOT BETWEEN 400 AND 599 AND body <> ''"
 def crowded_dir(tmp_path_factory):
     """One origin with enough distinct values for the estimates to be inexact."""
     fetches = [
-        (number, "big", "u", f"url {number % 30_011}", at(number * 9), 200, number**2 % 99_991, f"text {number % 50_021}")
+        (
+            number,
+            "big",
+            "u",
+            f"url {number % 30_011}",
+            at(number * 9),
+            200,
+            number**2 % 99_991,
+            f"text {number % 50_021}",
+        )
         for number in range(60_000)
     ]
     accounts = [("big", f"u{number}", None, note_for(f"D{number}", "noted", "u")) for number in range(12_000)]

@@ -61,7 +61,8 @@ def test_note_forms(spark):
 
 def test_a_new_link_base_is_taken_literally(spark):
     cases = {
-        "http://a:1/document/d/X https://b/other https://c/document/d/Y": "$1\\/document/d/X https://b/other $1\\/document/d/Y",
+        "http://a:1/document/d/X https://c/document/d/Y": "$1\\/document/d/X $1\\/document/d/Y",
+        "https://b/other/document/d/X": "https://b/other/document/d/X",
         "HTTP://a/document/d/X": "HTTP://a/document/d/X",
         None: None,
     }
@@ -83,7 +84,7 @@ def test_titles(spark):
 
 
 def test_request_ids_are_distinct_and_sort_like_accounts(spark):
-    accounts = [("a", ""), ("a", "b/c"), ("a", "￮"), ("a", "😀"), ("a-", "a"), ("a/b", "c"), ("ab", "")]
+    accounts = [("a", ""), ("a", "b/c"), ("a", "\uffee"), ("a", "😀"), ("a-", "a"), ("a/b", "c"), ("ab", "")]
     frame = spark.createDataFrame(accounts, "origin string, username string")
     ids = [row[0] for row in frame.select(names.account_request_id(F.lit(7))).collect()]
     assert ids == sorted(set(ids))

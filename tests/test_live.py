@@ -66,8 +66,14 @@ def test_polling_lands_every_answer_and_calls_each_url_once(spark, credentials,
     servers = Servers(tmp_path)
     workspace = Workspace(spark, land_tables(input_dir, origins=ORIGINS), output_dir)
     report = poll_panels(workspace, credentials, PacedNetwork(servers, pause_s=0))
-    assert rows_of(report.drop("listing_id")) == [("down", "failed", 0, 0, 0), ("locked", "failed", 0, 0, 0), ("up", "ok", 4, 3, 2)]
-    assert servers.calls("GET") == [(f"https://up.example/{path}", 15, None) for path in ("api/users", "shared", "slow")]
+    assert rows_of(report.drop("listing_id")) == [
+        ("down", "failed", 0, 0, 0),
+        ("locked", "failed", 0, 0, 0),
+        ("up", "ok", 4, 3, 2),
+    ]
+    assert servers.calls("GET") == [
+        (f"https://up.example/{path}", 15, None) for path in ("api/users", "shared", "slow")
+    ]
     assert [timeout_s for _, timeout_s, _ in servers.calls("POST")] == [10] * 3
     assert rows_of(read_table(spark, output_dir, FETCHES), "username", "status", "body") == [
         ("a", 200, "text for Mozilla/5.0"),
@@ -106,7 +112,11 @@ def test_delivery_retries_what_failed_and_nothing_else(spark, credentials, input
     assert deliver(Servers(tmp_path, takes_notes=False)) == [("a b/#+", "created", True), refused]
     assert deliver(servers) == [("a b/#+", "unchanged", False), refused]
 
-    posted = [(json.loads(payload)["action"], timeout_s) for url, timeout_s, payload in servers.calls("POST") if "store" in url]
+    posted = [
+        (json.loads(payload)["action"], timeout_s)
+        for url, timeout_s, payload in servers.calls("POST")
+        if "store" in url
+    ]
     assert posted == [("create", 60), ("update", 60), ("update", 60)]
     puts = [(url, json.loads(payload)) for url, _, payload in servers.calls("PUT")]
     assert puts == [("https://up.example/api/user/a%20b%2F%23%2B", {"note": note_for("N1", "text", "a b/#+")})] * 2
@@ -114,7 +124,9 @@ def test_delivery_retries_what_failed_and_nothing_else(spark, credentials, input
 
 def test_calls_to_one_server_keep_their_pause(spark, tmp_path):
     url = F.concat(F.lit("https://up.example/"), "id")
-    calls = spark.range(8).withColumns({"host": F.col("id") % 2, **http_call(F.col("id") % 2, "GET", url, {"A": "b"}, 1)})
+    calls = spark.range(8).withColumns(
+        {"host": F.col("id") % 2, **http_call(F.col("id") % 2, "GET", url, {"A": "b"}, 1)}
+    )
     answers = rows_of(PacedNetwork(Servers(tmp_path), pause_s=0.2, connections=1)(calls), "host", "called_at")
     for host in (0, 1):
         times = sorted(called_at for server, called_at in answers if server == host)
@@ -131,7 +143,8 @@ def test_the_transport_returns_error_answers_and_keeps_tokens_from_redirects(mon
         raise urllib.error.HTTPError(request.full_url, 403, "Forbidden", headers, io.BytesIO("é".encode("latin-1")))
 
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert UrlTransport()("PUT", "https://up.example", {"Authorization": "Bearer T", "Accept": "x"}, "ş", 7) == (403, "é")
+    answer = UrlTransport()("PUT", "https://up.example", {"Authorization": "Bearer T", "Accept": "x"}, "ş", 7)
+    assert answer == (403, "é")
 
 
 @pytest.mark.parametrize("url", ["file:///etc/hostname", "ftp://up.example/x", "no scheme"])

@@ -41,11 +41,15 @@ def change_labels(fetches):
 
 def area_under_curve(scored):
     negatives = sorted(score for label, score in scored if not label)
-    wins = [bisect.bisect_left(negatives, score) + bisect.bisect_right(negatives, score) for label, score in scored if label]
+    wins = [
+        bisect.bisect_left(negatives, score) + bisect.bisect_right(negatives, score) for label, score in scored if label
+    ]
     return sum(wins) / (2 * len(wins) * len(negatives))
 
 
-@pytest.mark.parametrize(("job", "name", "floor"), [(change_prediction, "change", 0.75), (fetch_failure_prediction, "failure", 0.7)])
+@pytest.mark.parametrize(
+    ("job", "name", "floor"), [(change_prediction, "change", 0.75), (fetch_failure_prediction, "failure", 0.7)]
+)
 def test_held_out_quality(spark, sample_dir, output_dir, job, name, floor):
     scored = [row[3:] for row in rows_of(job(spark, sample_dir, output_dir))]
     quality = written(spark, output_dir, f"{name}_quality").first()
@@ -54,7 +58,9 @@ def test_held_out_quality(spark, sample_dir, output_dir, job, name, floor):
     assert quality.auc >= floor
 
 
-@pytest.mark.parametrize(("job", "labels_of"), [(change_prediction, change_labels), (fetch_failure_prediction, failure_labels)])
+@pytest.mark.parametrize(
+    ("job", "labels_of"), [(change_prediction, change_labels), (fetch_failure_prediction, failure_labels)]
+)
 def test_a_score_ignores_its_own_outcome_and_later_polls(spark, odd_rows, odd_dir, input_dir, request, job, labels_of):
     scores = {row[0]: row[3:] for row in rows_of(job(spark, odd_dir))}
     assert {fetch_id: label for fetch_id, (label, _) in scores.items()} == labels_of(odd_rows["fetches"])
@@ -83,7 +89,9 @@ def test_every_origin_is_nearest_to_its_own_centre(spark, request, output_dir, t
     members = defaultdict(list)
     for _, *point, cluster in origins:
         members[cluster].append(point)
-    centres = {cluster: [statistics.mean(axis) for axis in zip(*points, strict=True)] for cluster, points in members.items()}
+    centres = {
+        cluster: [statistics.mean(axis) for axis in zip(*points, strict=True)] for cluster, points in members.items()
+    }
     assert sorted(centres) == [0, 1, 2, 3]
     for _, *point, cluster in origins:
         assert math.dist(point, centres[cluster]) <= min(math.dist(point, centre) for centre in centres.values()) + 0.01

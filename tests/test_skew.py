@@ -62,13 +62,17 @@ def test_runs(timeline, rows, histories):
         runs = [(value, [place for place, _ in run]) for value, run in groupby(history, lambda row: row[1])]
         starts = [places[0] for _, places in runs] + [None]
         expected += [(key, no, value, places[0], len(places), starts[no]) for no, (value, places) in enumerate(runs, 1)]
-    result = timeline.runs(rows, ["value"], at_start("place"), F.count("*"), at_end("next"), following={"next": "place"})
+    result = timeline.runs(
+        rows, ["value"], at_start("place"), F.count("*"), at_end("next"), following={"next": "place"}
+    )
     assert Counter(rows_of(result)) == Counter(expected)
 
 
 def test_a_hot_key_is_found_and_sliced_even_at_one_instant(spark):
     third = F.col("id") % 3 == 0
-    rows = spark.range(90_000).select(F.when(third, -1).otherwise(F.col("id")).alias("key"), F.lit(at()).alias("at"), "id")
+    rows = spark.range(90_000).select(
+        F.when(third, -1).otherwise(F.col("id")).alias("key"), F.lit(at()).alias("at"), "id"
+    )
 
     def window_sizes(part, timeline):
         sliced = isinstance(timeline, SlicedTimeline)

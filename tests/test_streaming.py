@@ -18,7 +18,17 @@ from syncline.streaming.provenance import create_provenance_stream
 from syncline.streaming.runner import Pace
 from syncline.streaming.service import sync_service_stream, sync_stream
 from syncline.streaming.sessions import service_sessions_stream
-from tests.support import LANDED, assert_as_stated, at, land, land_tables, made_by, request, rows_of, stop_before_writing
+from tests.support import (
+    LANDED,
+    assert_as_stated,
+    at,
+    land,
+    land_tables,
+    made_by,
+    request,
+    rows_of,
+    stop_before_writing,
+)
 
 FILE_BY_FILE = Pace(interval_s=None, bytes_per_batch=1)
 
@@ -36,7 +46,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "followed", "last_table"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
-def test_shuffled_batches_and_a_stop_mid_batch(spark, odd_rows, input_dir, output_dir, monkeypatch, job, followed, last_table):
+def test_shuffled_batches_and_a_stop_mid_batch(
+    spark, odd_rows, input_dir, output_dir, monkeypatch, job, followed, last_table
+):
     def land_third(number):
         for name in followed:
             land(input_dir, LANDED[name], odd_rows[name][number::3])
@@ -90,7 +102,9 @@ def test_an_update_waits_for_its_create(spark, input_dir, output_dir):
 
 
 def test_the_service_picks_up_accounts_and_keeps_one_current_document_each(spark, input_dir, output_dir):
-    land_tables(input_dir, origins=[("o", "https://o", None)], accounts=[("o", "u", "/s", None)], fetches=[poll(2, "A")])
+    land_tables(
+        input_dir, origins=[("o", "https://o", None)], accounts=[("o", "u", "/s", None)], fetches=[poll(2, "A")]
+    )
     sync_service_stream(spark, input_dir, output_dir)
     land(input_dir, FETCHES, [poll(3, "B"), poll(4, "bad row", url=None)])
     sync_service_stream(spark, input_dir, output_dir)

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from syncline.functions.notes import named_doc_id
 from syncline.operators.accounts import extract_state, reset_notes, resolve_urls, union_origins
@@ -98,7 +97,9 @@ def test_decisions(spark):
         ("i", "/s", "abc", "/document/d/D1?h=900150983cd24f"): "update",
         ("j", "/s", "abc", "/document/d/D1?h=900150983cd2#other"): "unchanged",
     }
-    accounts = spark.createDataFrame(list(cases), "username string, subscription_url string, content string, note string")
+    accounts = spark.createDataFrame(
+        list(cases), "username string, subscription_url string, content string, note string"
+    )
     decided = classify_changes(fingerprint_contents(extract_state(accounts)))
     assert [row.decision for row in decided.collect()] == list(cases.values())
 
@@ -197,7 +198,11 @@ def test_the_outbox_holds_each_request_once(spark, two_origins, output_dir):
 
 def test_unacknowledged_writes_stay_in_the_outbox(spark, two_origins, output_dir):
     answers = [("east", '{"ok": true, "doc_id": "N1"}'), ("west", '{"ok": true}')]
-    land(two_origins, REPLIES, [(number, origin, "ali", at(), 200, body) for number, (origin, body) in enumerate(answers)])
+    land(
+        two_origins,
+        REPLIES,
+        [(number, origin, "ali", at(), 200, body) for number, (origin, body) in enumerate(answers)],
+    )
     write_back_notes(spark, two_origins, output_dir)
     acknowledged = ("east", "ali", "/ali", note_for("N1", "east text", "ali"))
     assert rows_of(read_table(spark, output_dir, ACCOUNTS)) == [acknowledged, *USERS[1:]]

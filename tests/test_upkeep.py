@@ -51,7 +51,8 @@ def test_retired_origins_lose_their_accounts_and_documents(spark, odd_dir, odd_r
 def test_repaired_links_serve_their_own_text(spark, odd_dir, odd_rows, output_dir):
     repaired = having(broken_link_repair(spark, odd_dir, output_dir), outcome="recreated")
     docs = read_table(spark, output_dir, DOCS)
-    serving = repaired.join(docs, named_doc_id("note") == docs["doc_id"]).where(fingerprint("content") == F.col("new_hash"))
+    named = repaired.join(docs, named_doc_id("note") == docs["doc_id"])
+    serving = named.where(fingerprint("content") == F.col("new_hash"))
     assert 0 < repaired.count() == serving.count() == docs.count() - len(odd_rows["docs"])
     rewritten = read_table(spark, output_dir, ACCOUNTS).subtract(read_table(spark, odd_dir, ACCOUNTS))
     assert rows_of(rewritten, *ACCOUNT, "note") == rows_of(repaired, *ACCOUNT, "note")
@@ -66,7 +67,9 @@ def test_recovered_notes_are_merged_and_nothing_else(spark, sample_dir, output_d
 
 def test_moving_links_keeps_the_sync_state(spark, odd_dir, output_dir):
     link_base_migration(spark, odd_dir, output_dir, new_base="https://new.example")
-    before, after = (extract_state(read_table(spark, folder, ACCOUNTS)).drop("note") for folder in (odd_dir, output_dir))
+    before, after = (
+        extract_state(read_table(spark, folder, ACCOUNTS)).drop("note") for folder in (odd_dir, output_dir)
+    )
     assert rows_of(after) == rows_of(before.distinct())
     again = link_base_migration(spark, odd_dir, output_dir, new_base="https://new.example")
     assert set(rows_of(again, "n_moved")) == {(0,)}
@@ -99,7 +102,7 @@ def test_every_fetch_is_archived_or_set_aside(spark, odd_dir, odd_rows, output_d
     bodies = {fetch[0]: fetch[-1] for fetch in odd_rows["fetches"]}
     current_contents(spark, odd_dir, output_dir)
     content_versions(spark, odd_dir, output_dir)
-    archive = written(spark, output_dir, "content_versions").join(written(spark, output_dir, "version_texts"), "text_id")
+    archive = written(spark, output_dir, "content_versions").join(written(spark, output_dir, "version_texts"), "text")
     versions = rows_of(archive, "fetch_id", "content", "n_fetches")
     assert all(content == bodies[fetch_id] for fetch_id, content, _ in versions)
     n_set_aside = written(spark, output_dir, "unusable_fetches").count()

@@ -26,6 +26,7 @@ MAX_SLICES = 16_384
 
 Named = Mapping[str, Column | str]
 _NOTHING: Named = MappingProxyType({})
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _SLICE_COLUMNS = ("_slice", "_seam", "_first", "_last", "_carry")
 
 
@@ -193,8 +194,8 @@ def _slice_number(places: DataFrame, n_rows: float, n_slices: int) -> Column:
     """
     place = F.struct(*places.columns)
     sample = places.sample(min(1.0, n_slices / n_rows), seed=0).limit(2 * n_slices)
-    as_json = sample.agg(F.to_json(F.collect_set(place))).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema)))
+    as_json = sample.agg(F.to_json(F.collect_set(place), _EXACT_TIMES)).first()[0]
+    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema), _EXACT_TIMES))
     strides = [2**power for power in reversed(range((2 * n_slices).bit_length()))]
     return F.aggregate(
         F.lit(strides),

@@ -85,7 +85,7 @@ def _candidates(lost: DataFrame, docs: DataFrame, fetches: DataFrame) -> DataFra
     many accounts claiming it are counted rather than paired.
     """
     text = digest("content").alias("text")
-    seen = lookup(read_contents(fetches).select(*ACCOUNT, text), lost, ACCOUNT, "left_semi").distinct()
+    seen = lookup(read_contents(fetches).select(*ACCOUNT, text).distinct(), lost, ACCOUNT, "left_semi")
     claims = seen.groupBy("text", document_title(qualified_name()).alias("title")).agg(
         F.count("*").alias("n_claims"), F.min(F.struct(*ACCOUNT)).alias("account")
     )

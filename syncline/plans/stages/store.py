@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from syncline.operators.store import apply_creates, apply_deletes, apply_updates
 from syncline.plans.endpoint.routing import routed_log
 from syncline.settings import EXAMPLE_SECRET
-from syncline.sources.schemas import DOCS, RAW_REQUESTS, REQUEST_ORDER
+from syncline.sources.schemas import DOCS, RAW_REQUESTS
 from syncline.sources.tables import read_table
 from syncline.sources.wire import read_requests
 
@@ -13,7 +13,7 @@ from syncline.sources.wire import read_requests
 def decoded_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show what each distinct request asked for, whether or not it was allowed to, without its secret."""
     requests = read_requests(read_table(spark, input_dir, RAW_REQUESTS))
-    return requests.select(*REQUEST_ORDER, "parse_error", "action", "name", "doc_id", "content").distinct()
+    return requests.select("request_id", "seq", "parse_error", "action", "name", "doc_id", "content").distinct()
 
 
 def store_after_creates(spark: SparkSession, input_dir: str, *, secret: str = EXAMPLE_SECRET) -> DataFrame:

@@ -71,7 +71,7 @@ def test_runs(timeline, rows, histories):
 def test_a_hot_key_is_found_and_sliced_even_at_one_instant(spark):
     third = F.col("id") % 3 == 0
     rows = spark.range(90_000).select(
-        F.when(third, -1).otherwise(F.col("id")).alias("key"), F.lit(at()).alias("at"), "id"
+        F.when(third, -1).otherwise(F.col("id")).alias("key"), F.lit(at(0.000123)).alias("at"), "id"
     )
 
     def window_sizes(part, timeline):

@@ -109,4 +109,5 @@ JOBS = (
     provenance.create_provenance_stream,
     polling.live_panel_poll,
     delivery.live_store_delivery,
+    delivery.live_note_reset,
 )

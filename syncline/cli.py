@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from syncline.catalog import JOBS
-from syncline.plans.sync.reset import NotConfirmed
 from syncline.session import build_session
 from syncline.settings import MissingSetting, require
 from syncline.sources.tables import Workspace
@@ -32,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = _settings(args)
         spark = build_session(args.master)
         result = args.job(spark, **settings)
-    except (MissingSetting, NotConfirmed) as refusal:
+    except MissingSetting as refusal:
         parser.error(str(refusal))
     if args.output_dir and "output_dir" not in settings:
         result = Workspace(spark, args.input_dir, args.output_dir).write(args.job.__name__, result)

@@ -7,29 +7,22 @@ from pyspark.sql import functions as F
 
 from syncline.operators.timeline import Timeline, along
 
-_ORDER = ("_at", "_is_row", "_tie")
-
 
 def match_as_of(
     rows: DataFrame, marks: DataFrame, keys: Sequence[str], at: str, mark_order: tuple[str, str]
 ) -> DataFrame:
-    """Add to each row the time and id of its key's latest mark at or before ``at``, else nulls.
+    """Add to each distinct row the time and id of its key's latest mark at or before ``at``, else nulls.
 
     ``mark_order`` names the marks' time and id columns. Marks and rows are merged into one timeline
     in which each mark is carried forward, so the work is a sort however many could match.
     """
     mark_at, mark_id = mark_order
-    placed_marks = marks.select(
-        *keys,
-        F.col(mark_at).alias("_at"),
-        F.lit(False).alias("_is_row"),
-        F.col(mark_id).alias("_tie"),
-        F.struct(*mark_order).alias("_mark"),
-    )
-    placed_rows = rows.withColumns({"_at": F.col(at), "_is_row": F.lit(True), "_tie": F.xxhash64(*rows.columns)})
-
-    def carry_forward(merged: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.running(merged, fills={"_match": "_mark"})
-
-    matched = along(placed_rows.unionByName(placed_marks, allowMissingColumns=True), keys, _ORDER, carry_forward)
-    return matched.where("_is_row").select(*rows.columns, "_match.*")
+    placed_marks = marks.select(*keys, F.col(mark_at).alias(at), F.lit(False).alias("_is_row"), mark_id)
+    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(placed_marks, allowMissingColumns=True)
+    order = [at, "_is_row", mark_id, *(name for name in rows.columns if name not in (*keys, at))]
+    mark = F.when(~F.col("_is_row"), F.struct(F.col(at).alias(mark_at), mark_id))
+
+    def carry_forward(part: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.running(timeline.distinct(part), fills={"_match": mark})
+
+    return along(merged, keys, order, carry_forward).where("_is_row").select(*rows.columns, "_match.*")

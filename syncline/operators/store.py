@@ -134,6 +134,13 @@ def apply_writes(docs: DataFrame, commands: DataFrame) -> DataFrame:
     return apply_updates(apply_creates(docs, commands), commands).select(DOCS.columns)
 
 
+def written_documents(docs: DataFrame, commands: DataFrame) -> DataFrame:
+    """Only the documents that :func:`apply_writes` would add or change. No old text is read."""
+    targets = commands.where(F.col("action") == "update").select("doc_id").distinct()
+    without_text = docs.withColumn("content", F.lit(None).cast("string"))
+    return apply_writes(without_text.join(targets, "doc_id", "left_semi"), commands)
+
+
 def replay_requests(docs: DataFrame, routed: DataFrame) -> DataFrame:
     """The store after distinct routed requests, as if they were applied one by one in log order."""
     commands = effective_commands(routed, docs)

@@ -1,19 +1,44 @@
 """Delivering a pass to a remote document store, and its notes to the panels."""
 
+from dataclasses import dataclass, field, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncline.operators.changes import build_requests, was_written, write_back_notes
+from syncline.operators.accounts import merge_notes, reset_notes, upsert_accounts
+from syncline.operators.changes import build_requests, plan_changes, was_written, write_back_notes
 from syncline.operators.keyed import mark_found
-from syncline.plans.live.panels import CREDENTIALS, log_in, put_notes
-from syncline.plans.sync.passes import next_step, open_state, plan_pass
-from syncline.settings import EXAMPLE_LINK_BASE, PAUSE_PER_ACCOUNT_S, STORE_TIMEOUT_S, require
+from syncline.plans.live.panels import Panels, reach_panels
+from syncline.plans.live.polling import poll_panels
+from syncline.plans.sync.passes import next_step, open_state
+from syncline.settings import PAUSE_PER_ACCOUNT_S, STORE_TIMEOUT_S, require, require_confirmation
+from syncline.sources.fetches import latest_contents
+from syncline.sources.listings import decode_listings, listed_users
 from syncline.sources.remote import Network, PacedNetwork, UrlTransport, http_call
-from syncline.sources.schemas import ACCOUNT, ACCOUNTS, ORIGINS, TableSpec
-from syncline.sources.tables import Workspace, read_table
+from syncline.sources.schemas import ACCOUNT, ACCOUNTS, FETCHES, TableSpec
+from syncline.sources.tables import Workspace
 from syncline.sources.wire import read_responses, request_body, signed
 
-UNDELIVERED = TableSpec("undelivered_notes", "origin string, username string", ACCOUNT)
+UNDELIVERED = TableSpec("undelivered_notes", "origin string, username string, note string", ACCOUNT)
+
+
+@dataclass(frozen=True)
+class RemoteStore:
+    """A document endpoint and the network that reaches it."""
+
+    url: str
+    secret: str = field(repr=False)
+    link_base: str
+    network: Network
+
+    def __post_init__(self) -> None:
+        require(store_url=self.url, secret=self.secret, link_base=self.link_base)
+
+    def post(self, requests: DataFrame) -> DataFrame:
+        """The raw reply to each account's request. Every origin posts at its own pace."""
+        headers, payload = {"Content-Type": "application/json"}, signed(request_body(), self.secret)
+        post = http_call(F.col("origin"), "POST", F.lit(self.url), headers, STORE_TIMEOUT_S, payload)
+        return self.network(requests.withColumns(post).select(*ACCOUNT, *post))
 
 
 def live_store_delivery(
@@ -24,34 +49,53 @@ def live_store_delivery(
     credentials_dir: str,
     store_url: str,
     secret: str,
-    link_base: str = EXAMPLE_LINK_BASE,
+    link_base: str,
+    poll_first: bool = False,
     pause_s: float = PAUSE_PER_ACCOUNT_S,
     verify_tls: bool = True,
 ) -> DataFrame:
     """Post a pass's writes to the store at ``store_url``, and put the acknowledged notes on the panels.
 
-    ``verify_tls`` concerns the panels; the store's certificate is always checked.
+    The pass is over the account table and the landed fetches. With ``poll_first`` it is over what
+    the panels list and serve right now, and needs no table but ``origins``. ``verify_tls`` concerns
+    the panels; the store's certificate is always checked.
     """
-    return deliver_changes(
-        open_state(spark, input_dir, output_dir),
-        read_table(spark, credentials_dir, CREDENTIALS),
-        store=PacedNetwork(UrlTransport(), pause_s),
-        panels=PacedNetwork(UrlTransport(verify_tls), pause_s),
-        store_url=store_url,
-        secret=secret,
-        link_base=link_base,
-    )
+    store = RemoteStore(store_url, secret, link_base, PacedNetwork(UrlTransport(), pause_s))
+    panels = reach_panels(spark, input_dir, credentials_dir, pause_s, verify_tls)
+    workspace = open_state(spark, input_dir, output_dir)
+    if poll_first:
+        listings, fetches = poll_panels(workspace, panels)
+        return deliver_changes(workspace, listed_users(listings), fetches, store, panels)
+    return deliver_changes(workspace, workspace.read(ACCOUNTS), workspace.read(FETCHES), store, panels)
 
 
-def deliver_changes(
-    workspace: Workspace,
-    credentials: DataFrame,
+def live_note_reset(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
     *,
-    store: Network,
-    panels: Network,
-    store_url: str,
-    secret: str,
-    link_base: str,
+    credentials_dir: str,
+    origin: str | None = None,
+    confirm: bool = False,
+    verify_tls: bool = True,
+) -> DataFrame:
+    """Blank the notes on the panel of one origin, or on all, after saving them to ``notes_before_reset``.
+
+    Nothing is called or written without ``confirm``. ``note_kept`` marks the users whose panel
+    refused; running the job again tries those again.
+    """
+    require_confirmation(confirm)
+    panels = reach_panels(spark, input_dir, credentials_dir, pause_s=0, verify_tls=verify_tls)
+    if origin is not None:
+        panels = replace(panels, origins=panels.origins.where(F.col("origin") == origin))
+    workspace = Workspace(spark, input_dir, output_dir)
+    users = workspace.write("notes_before_reset", listed_users(decode_listings(panels.list_users())))
+    refused = workspace.write("notes_not_reset", panels.put_notes(reset_notes(users)))
+    return mark_found(users, refused, ACCOUNT, "note_kept").select(*ACCOUNT, "note_kept")
+
+
+def deliver_changes(
+    workspace: Workspace, accounts: DataFrame, fetches: DataFrame, store: RemoteStore, panels: Panels
 ) -> DataFrame:
     """Run one pass against a remote store, and return each account's outcome and note.
 
@@ -59,20 +103,17 @@ def deliver_changes(
     take is ``note_pending``: the next pass sends the note alone, and makes no second document.
     Replies are stored before they are used, so a restart does not post again what they answer.
     """
-    require(store_url=store_url, secret=secret, link_base=link_base)
     step = next_step(workspace, "deliver")
-    plan = step.write("plan", plan_pass(step))
-    headers = {"Content-Type": "application/json"}
-    post = http_call(
-        F.col("origin"), "POST", F.lit(store_url), headers, STORE_TIMEOUT_S, signed(request_body(), secret)
+    overdue = step.stored(UNDELIVERED)
+    current = merge_notes(accounts, overdue)
+    plan = step.write("plan", plan_changes(current, panels.origins, latest_contents(fetches)))
+    replies = step.write("store_replies", store.post(build_requests(plan, cycle=F.lit(0))))
+    outcomes = step.write(
+        "reply_outcomes", write_back_notes(plan.drop("content"), read_responses(replies), store.link_base)
     )
-    calls = build_requests(plan, cycle=F.lit(0)).withColumns(post).select(*ACCOUNT, *post)
-    replies = step.write("store_replies", store(calls))
-    outcomes = write_back_notes(plan, read_responses(replies), link_base)
-
-    owed = mark_found(outcomes, step.stored(UNDELIVERED), ACCOUNT, "overdue").where(was_written() | F.col("overdue"))
-    logins = log_in(step.read(ORIGINS).join(owed.select("origin").distinct(), "origin"), credentials, panels)
-    undelivered = owed.join(put_notes(owed, logins, panels), list(ACCOUNT), "left_anti")
-    pending = step.write(UNDELIVERED.name, undelivered.select(*ACCOUNT))
-    step.write(ACCOUNTS.name, outcomes.select(ACCOUNTS.columns))
+
+    owed = mark_found(outcomes, overdue, ACCOUNT, "is_overdue").where(was_written() | F.col("is_overdue"))
+    outside_pass = overdue.join(outcomes, list(ACCOUNT), "left_anti")
+    pending = step.write(UNDELIVERED.name, panels.put_notes(owed).unionByName(outside_pass))
+    step.write(ACCOUNTS.name, upsert_accounts(step.stored(ACCOUNTS), outcomes))
     return mark_found(outcomes, pending, ACCOUNT, "note_pending").select(*ACCOUNT, "outcome", "note", "note_pending")

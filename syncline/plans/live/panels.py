@@ -1,50 +1,75 @@
 """The panels' admin API, as tables of calls."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.calls import call_failed
 from syncline.operators.keyed import lookup
 from syncline.settings import FETCH_TIMEOUT_S, PANEL_TIMEOUT_S
 from syncline.sources.decoding import decode_object
-from syncline.sources.remote import Network, http_call
-from syncline.sources.schemas import ACCOUNT, TableSpec
+from syncline.sources.remote import Network, PacedNetwork, UrlTransport, http_call
+from syncline.sources.schemas import ACCOUNT, ORIGINS, TableSpec
+from syncline.sources.tables import read_table
 
 CREDENTIALS = TableSpec("credentials", "origin string, admin_username string, admin_password string", ("origin",))
 
-# The panel's routes for logging in, listing all users and changing one.
+# The panel's routes for logging in, listing all users and changing one, and the client that polls
+# pose as, since a panel chooses a subscription's format by it.
 LOGIN_PATH = "/api/admin/token"
 USERS_PATH = "/api/users"
 USER_PATH = "/api/user/"
+USER_AGENT = "Mozilla/5.0"
+
+
+@dataclass(frozen=True)
+class Panels:
+    """The panels of ``origins``, the credentials for them, and the network that reaches them."""
 
+    origins: DataFrame
+    credentials: DataFrame
+    network: Network
 
-def log_in(origins: DataFrame, credentials: DataFrame, network: Network) -> DataFrame:
-    """``origin``, ``base_url`` and ``token`` of the panels that accept their credentials.
+    def list_users(self) -> DataFrame:
+        """Each panel's raw listing; one whose login fails gets a listing without an answer."""
+        listing = http_call(F.col("origin"), "GET", _panel_url(USERS_PATH), _authorised(), FETCH_TIMEOUT_S)
+        answers = self.network(self._log_in(self.origins).withColumns(listing).select("origin", *listing))
+        listed_at = F.coalesce("called_at", F.current_timestamp()).alias("listed_at")
+        return self.origins.join(answers, "origin", "left").select("origin", listed_at, "status", "body")
 
-    Tokens serve one job and are never written to a table.
-    """
-    form = F.format_string("username=%s&password=%s", F.url_encode("admin_username"), F.url_encode("admin_password"))
-    headers = {"Content-Type": "application/x-www-form-urlencoded"}
-    login = http_call(F.col("origin"), "POST", _panel_url(LOGIN_PATH), headers, PANEL_TIMEOUT_S, form)
-    calls = origins.join(credentials, "origin").withColumns(login).select("origin", "base_url", *login)
-    granted = decode_object(network(calls).where(~call_failed()), "body", "access_token string", "grant")
-    return granted.select("origin", "base_url", F.col("grant.access_token").alias("token")).dropna()
+    def fetch_texts(self, accounts: DataFrame) -> DataFrame:
+        """One fetch of its ``url`` per account. A URL that several share is called once."""
+        host = F.try_parse_url("url", F.lit("HOST"))
+        fetch = http_call(host, "GET", F.col("url"), {"User-Agent": USER_AGENT}, FETCH_TIMEOUT_S)
+        answers = self.network(accounts.select("url").distinct().withColumns(fetch))
+        return lookup(accounts, answers, ["url"]).withColumnRenamed("called_at", "fetched_at")
 
+    def put_notes(self, notes: DataFrame) -> DataFrame:
+        """Write each account's ``note`` to its panel, and return the notes that were not taken."""
+        url = F.concat(_panel_url(USER_PATH), F.replace(F.url_encode("username"), F.lit("+"), F.lit("%20")))
+        headers = {**_authorised(), "Content-Type": "application/json"}
+        put = http_call(F.col("origin"), "PUT", url, headers, PANEL_TIMEOUT_S, F.to_json(F.struct("note")))
+        logins = self._log_in(self.origins.join(notes.select("origin").distinct(), "origin"))
+        answers = self.network(lookup(notes, logins, ["origin"], "inner").withColumns(put).select(*ACCOUNT, *put))
+        return notes.join(answers.where(~call_failed()), list(ACCOUNT), "left_anti").select(*ACCOUNT, "note")
 
-def list_users(logins: DataFrame, network: Network) -> DataFrame:
-    """Each panel's raw answer to the call for all its users."""
-    listing = http_call(F.col("origin"), "GET", _panel_url(USERS_PATH), _authorised(), FETCH_TIMEOUT_S)
-    answers = network(logins.withColumns(listing).select("origin", *listing))
-    return answers.select("origin", F.col("called_at").alias("listed_at"), "status", "body")
+    def _log_in(self, origins: DataFrame) -> DataFrame:
+        """The ``token`` of each panel that accepts its credentials. Tokens are never written to a table."""
+        form = F.format_string(
+            "username=%s&password=%s", F.url_encode("admin_username"), F.url_encode("admin_password")
+        )
+        headers = {"Content-Type": "application/x-www-form-urlencoded"}
+        login = http_call(F.col("origin"), "POST", _panel_url(LOGIN_PATH), headers, PANEL_TIMEOUT_S, form)
+        calls = origins.join(self.credentials, "origin").withColumns(login).select("origin", "base_url", *login)
+        granted = decode_object(self.network(calls).where(~call_failed()), "body", "access_token string", "grant")
+        return granted.select("origin", "base_url", F.col("grant.access_token").alias("token")).dropna()
 
 
-def put_notes(notes: DataFrame, logins: DataFrame, network: Network) -> DataFrame:
-    """Write each account's ``note`` to its panel, and return the accounts for which that worked."""
-    url = F.concat(_panel_url(USER_PATH), F.replace(F.url_encode("username"), F.lit("+"), F.lit("%20")))
-    headers = {**_authorised(), "Content-Type": "application/json"}
-    put = http_call(F.col("origin"), "PUT", url, headers, PANEL_TIMEOUT_S, F.to_json(F.struct("note")))
-    calls = lookup(notes, logins, ["origin"], "inner").withColumns(put).select(*ACCOUNT, *put)
-    return network(calls).where(~call_failed()).select(*ACCOUNT)
+def reach_panels(spark: SparkSession, input_dir: str, credentials_dir: str, pause_s: float, verify_tls: bool) -> Panels:
+    """The configured origins' panels, over the real network."""
+    origins, credentials = read_table(spark, input_dir, ORIGINS), read_table(spark, credentials_dir, CREDENTIALS)
+    return Panels(origins, credentials, PacedNetwork(UrlTransport(verify_tls), pause_s))
 
 
 def _panel_url(path: str) -> Column:

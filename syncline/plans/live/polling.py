@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from syncline.functions.calls import is_usable
 from syncline.operators.accounts import resolve_urls
-from syncline.operators.keyed import lookup
 from syncline.operators.timeline import Timeline, along
-from syncline.plans.accounts.ingest import count_users
-from syncline.plans.live.panels import CREDENTIALS, list_users, log_in
-from syncline.settings import FETCH_TIMEOUT_S, PAUSE_PER_ACCOUNT_S
+from syncline.plans.live.panels import Panels, reach_panels
+from syncline.settings import PAUSE_PER_ACCOUNT_S
 from syncline.sources.folders import staged
 from syncline.sources.listings import decode_listings, listed_users
-from syncline.sources.remote import Network, PacedNetwork, UrlTransport, http_call
-from syncline.sources.schemas import ACCOUNT, FETCHES, LISTINGS, ORIGINS, TableSpec
-from syncline.sources.tables import Workspace, read_table
-
-# Panels choose a subscription's format by the client, so polls always name the same one.
-USER_AGENT = "Mozilla/5.0"
+from syncline.sources.schemas import ACCOUNT, FETCHES, LISTINGS, TableSpec
+from syncline.sources.tables import Workspace
 
 
 def live_panel_poll(
@@ -32,32 +26,22 @@ def live_panel_poll(
     verify_tls: bool = True,
 ) -> DataFrame:
     """Log in to every panel, list its users and fetch their texts, landing ``listings`` and ``fetches``."""
-    credentials = read_table(spark, credentials_dir, CREDENTIALS)
-    network = PacedNetwork(UrlTransport(verify_tls), pause_s)
-    return poll_panels(Workspace(spark, input_dir, output_dir), credentials, network)
-
+    panels = reach_panels(spark, input_dir, credentials_dir, pause_s, verify_tls)
+    return poll_report(*poll_panels(Workspace(spark, input_dir, output_dir), panels))
 
-def poll_panels(workspace: Workspace, credentials: DataFrame, network: Network) -> DataFrame:
-    """Poll every configured origin once, and report what each listed and how many texts it gave.
 
-    An origin whose login fails lands a listing without an answer. A URL that several accounts share
-    is fetched once and landed for each of them.
-    """
-    origins = workspace.read(ORIGINS)
-    logins = log_in(origins, credentials, network)
-    answers = origins.select("origin").join(list_users(logins, network), "origin", "left")
-    answers = answers.withColumn("listed_at", F.coalesce("listed_at", F.current_timestamp()))
-    listings = decode_listings(_land(workspace, LISTINGS, answers, ["listed_at", "origin"]))
+def poll_panels(workspace: Workspace, panels: Panels) -> tuple[DataFrame, DataFrame]:
+    """Poll every panel once, and return the decoded listings and the fetches that were landed."""
+    listings = decode_listings(_land(workspace, LISTINGS, panels.list_users(), ["listed_at", "origin"]))
+    due = staged(resolve_urls(listed_users(listings), panels.origins).select(*ACCOUNT, "url").dropna())
+    return listings, _land(workspace, FETCHES, panels.fetch_texts(due), ["fetched_at", *ACCOUNT])
 
-    due = staged(resolve_urls(listed_users(listings), origins).select(*ACCOUNT, "url").dropna())
-    host = F.try_parse_url("url", F.lit("HOST"))
-    fetch = http_call(host, "GET", F.col("url"), {"User-Agent": USER_AGENT}, FETCH_TIMEOUT_S)
-    texts = network(due.select("url").distinct().withColumns(fetch)).withColumnRenamed("called_at", "fetched_at")
-    fetches = _land(workspace, FETCHES, lookup(due, texts, ["url"]), ["fetched_at", *ACCOUNT])
 
+def poll_report(listings: DataFrame, fetches: DataFrame) -> DataFrame:
+    """What each origin of one poll listed, and how many of its fetches brought a text."""
     counts = fetches.groupBy("origin").agg(F.count("*").alias("n_fetches"), F.count_if(is_usable()).alias("n_usable"))
-    report = count_users(listings, origins).withColumnRenamed("n", "n_users").join(counts, "origin", "left")
-    return report.fillna({"n_fetches": 0, "n_usable": 0})
+    listed = listings.select("origin", "listing_id", "listing_state", F.array_size("users").alias("n_users"))
+    return listed.join(counts, "origin", "left").fillna(0, ["n_users", "n_fetches", "n_usable"])
 
 
 def _land(workspace: Workspace, spec: TableSpec, answers: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from syncline.operators.accounts import upsert_accounts
 from syncline.operators.changes import build_requests, plan_changes, settle_changes, was_written
-from syncline.operators.store import apply_writes
+from syncline.operators.store import apply_writes, written_documents
 from syncline.sources.fetches import latest_contents
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCHES, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace
@@ -52,11 +52,18 @@ class SyncPass:
         to_store = F.when(was_written(), F.col("content"))
         return self._step.write(OUTCOMES.name, outcomes.withColumn("content", to_store))
 
-    def write_documents(self, commands: DataFrame | None = None) -> DataFrame:
-        """Merge the pass's ``commands``, by default made from its record, into ``docs``."""
+    def write_documents(self, commands: DataFrame | None = None) -> None:
+        """Merge the pass's ``commands``, by default made from its record, into ``docs``.
+
+        The first pass into a folder writes the whole store; later ones only what they change.
+        """
         if commands is None:
             commands = build_requests(self._workspace.stored(OUTCOMES).where(was_written()), F.col("cycle"))
-        return self._step.write(DOCS.name, apply_writes(self._step.read(DOCS), commands))
+        docs = self._step.read(DOCS)
+        if self._workspace.versions(DOCS.name):
+            self._step.upsert(DOCS, written_documents(docs, commands))
+        else:
+            self._step.write(DOCS.name, apply_writes(docs, commands))
 
     def finish(self) -> None:
         """Write what is left: the documents, and then the notes. Stored accounts outside the pass are kept."""

@@ -8,15 +8,11 @@ from syncline.functions.text import or_empty
 from syncline.operators.accounts import linked_accounts, reset_notes, upsert_accounts
 from syncline.operators.keyed import lookup
 from syncline.plans.sync.passes import SyncPass, open_state, plan_pass
-from syncline.settings import EXAMPLE_LINK_BASE
+from syncline.settings import EXAMPLE_LINK_BASE, require_confirmation
 from syncline.sources.listings import decode_listings, latest_listings, listed_users
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, LISTINGS
 
 
-class NotConfirmed(RuntimeError):
-    """A job that destroys notes was started without confirmation."""
-
-
 def clear_notes(
     spark: SparkSession,
     input_dir: str,
@@ -31,8 +27,7 @@ def clear_notes(
     listing is bad is not reset. Writes ``cleared_notes``, ``accounts`` and ``cleared_per_origin``;
     documents stay as they are.
     """
-    if not confirm:
-        raise NotConfirmed("blanking notes cannot be undone and must be confirmed")
+    require_confirmation(confirm)
     workspace = open_state(spark, input_dir, output_dir)
     listings = workspace.read(LISTINGS)
     if origin is not None:

@@ -41,9 +41,9 @@ def sync_and_serve(
     sync_pass = SyncPass(workspace)
     answers = responses.join(requests.select("request_id", *ACCOUNT), "request_id")
     outcomes = sync_pass.record(write_back_notes(plan, answers, link_base))
-    docs = sync_pass.write_documents(routed)
+    sync_pass.write_documents(routed)
     sync_pass.finish()
-    published = workspace.write("published", publish_docs(docs, link_base))
+    published = workspace.write("published", publish_docs(workspace.read(DOCS), link_base))
 
     links = outcomes.select(*ACCOUNT, named_doc_id("note").alias("doc_id"))
     served = lookup(links, published.select("doc_id", F.col("content").alias("served")), ["doc_id"])

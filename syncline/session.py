@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Polled texts repeat, so Parquet shrinks them about twentyfold: input splits are sized for what
@@ -16,14 +15,19 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# These are read when Spark starts. Jobs build many small plans, so generated code is worth caching
+# and recording the Python call site of every expression is not.
+AT_START = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, unless the cluster or ``options`` set them."""
-    conf = SparkConf().setAppName("syncline").set("spark.ui.enabled", "false")
-    conf.setAll(list((options or {}).items()))
-    if master:
-        conf.setMaster(master)
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("syncline").config(map={**AT_START, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED.items():
         if not chosen.contains(key):

@@ -24,8 +24,18 @@ class MissingSetting(ValueError):
     """A job was started without a setting that it needs."""
 
 
+class NotConfirmed(MissingSetting):
+    """A job that destroys notes was started without confirmation."""
+
+
 def require(**settings: object) -> None:
     """Refuse to go on, naming every one of ``settings`` that is unset or empty."""
     missing = [name for name, value in settings.items() if value is None or value == ""]
     if missing:
         raise MissingSetting(f"settings incomplete: {', '.join(missing)}")
+
+
+def require_confirmation(confirm: bool) -> None:
+    """Refuse to blank notes unless that was explicitly confirmed."""
+    if confirm is not True:
+        raise NotConfirmed("blanking notes drops their links and free text, and must be confirmed")

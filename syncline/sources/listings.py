@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from syncline.functions.calls import call_failed
 from syncline.operators.keyed import latest
 from syncline.sources.decoding import STRICT_JSON, decode_object
-from syncline.sources.schemas import LISTING_ORDER
+from syncline.sources.schemas import ACCOUNT, ACCOUNTS, LISTING_ORDER
 
 HEADER = ("listing_id", "origin", "listed_at")
 USER_FIELDS = "username string, subscription_url string, note string"
@@ -53,8 +53,9 @@ def named_users(decoded: DataFrame) -> DataFrame:
 
 
 def listed_users(decoded: DataFrame) -> DataFrame:
-    """One row per listing and username; where a name is repeated the last element wins."""
-    return latest(named_users(decoded), ["listing_id", "username"], ["element_no"]).drop("element_no")
+    """The accounts in one listing per origin; where a username is repeated the last element wins."""
+    users = named_users(decoded).select(*ACCOUNTS.columns, "element_no")
+    return latest(users, ACCOUNT, ["element_no"]).drop("element_no")
 
 
 def current_users(listings: DataFrame) -> DataFrame:

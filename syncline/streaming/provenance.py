@@ -65,7 +65,7 @@ def _match_creates(step: Workspace, batch: DataFrame) -> None:
         return lookup(events, others.select(*_SUBJECT).distinct(), _SUBJECT, "left_semi")
 
     reopened = concerning(earlier.where(~is_poll), arrived.where(is_poll))
-    creates = arrived.where(~is_poll).unionByName(reopened).distinct()
+    creates = arrived.where(~is_poll).unionByName(reopened)
     polls = concerning(arrived.unionByName(earlier).where(is_poll), creates).select(
         *_SUBJECT, F.col("at").alias("fetched_at"), F.col("id").try_cast("long").alias("fetch_id")
     )

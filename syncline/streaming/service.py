@@ -10,7 +10,7 @@ from syncline.functions.notes import named_doc_id, noted_hash
 from syncline.operators.accounts import merge_notes, resolve_urls
 from syncline.operators.changes import attach_contents, build_requests, plan_changes, settle_changes, was_written
 from syncline.operators.keyed import latest, mark_found
-from syncline.operators.store import apply_writes
+from syncline.operators.store import written_documents
 from syncline.plans.sync.passes import open_state
 from syncline.settings import EXAMPLE_LINK_BASE, require
 from syncline.sources.fetches import fingerprint_contents, read_contents
@@ -78,8 +78,7 @@ def _sync_batch(step: Workspace, batch: DataFrame, link_base: str) -> None:
     changed = step.write("batch_outcomes", _unlike_stored(outcomes, stored))
 
     written = attach_contents(changed.where(was_written()), contents.select("url", "content"))
-    updated_docs = docs.join(changed.where(was_written()).select("doc_id").distinct(), "doc_id", "left_semi")
-    step.upsert(DOCS, apply_writes(updated_docs, build_requests(written, F.col("cycle"))))
+    step.upsert(DOCS, written_documents(docs, build_requests(written, F.col("cycle"))))
     step.upsert(ACCOUNTS, changed)
 
 

@@ -14,20 +14,19 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from syncline.plans.live.delivery import deliver_changes
-from syncline.plans.live.panels import CREDENTIALS
-from syncline.plans.live.polling import poll_panels
-from syncline.settings import EXAMPLE_LINK_BASE
+from syncline.plans.live import delivery, panels
+from syncline.plans.live.polling import live_panel_poll
+from syncline.settings import EXAMPLE_LINK_BASE, NotConfirmed
 from syncline.sources.remote import PacedNetwork, UrlTransport, http_call
-from syncline.sources.schemas import FETCHES, LISTINGS
-from syncline.sources.tables import Workspace, read_table
-from tests.support import at, land_tables, link_to, note_for, rows_of
+from syncline.sources.schemas import FETCHES, LISTINGS, ORIGINS
+from syncline.sources.tables import read_table
+from tests.support import Stop, at, land, land_tables, link_to, note_for, rows_of, stop_before_writing
 
 PASSWORD = "made up&ş"
-ORIGINS = [(name, f"https://{name}.example", None) for name in ("up", "locked", "down")]
+STORE = {"store_url": "https://store.example/exec", "secret": "hush", "link_base": EXAMPLE_LINK_BASE}
 
 
-@dataclass(frozen=True)
+@dataclass
 class Servers:
     """Plays the panels and the store, and leaves one file per call for the test to read."""
 
@@ -56,16 +55,29 @@ class Servers:
         logged = (json.loads(path.read_text()) for path in self.log_dir.glob("*.call"))
         return sorted(tuple(call[1:]) for call in logged if call[0] == method)
 
+    def store_actions(self):
+        return [json.loads(payload)["action"] for url, _, payload in self.calls("POST") if url == STORE["store_url"]]
+
+
+@pytest.fixture
+def servers(tmp_path, monkeypatch):
+    stand_in = Servers(tmp_path)
+    for module in (panels, delivery):
+        monkeypatch.setattr(module, "UrlTransport", lambda verify_tls=True: stand_in)
+    return stand_in
+
 
 @pytest.fixture
-def credentials(spark):
-    return spark.createDataFrame([(origin[0], "admin", PASSWORD) for origin in ORIGINS], CREDENTIALS.schema)
+def run(spark, servers, input_dir, output_dir):
+    """Run a live job on three origins: one that works, one that refuses the login, and one that is down."""
+    names = ("up", "locked", "down")
+    land(input_dir, ORIGINS, [(name, f"https://{name}.example", None) for name in names])
+    land(input_dir, panels.CREDENTIALS, [(name, "admin", PASSWORD) for name in names])
+    return lambda job, **options: job(spark, input_dir, output_dir, credentials_dir=input_dir, **options)
 
 
-def test_polling_lands_every_answer_and_calls_each_url_once(spark, credentials, input_dir, output_dir, tmp_path):
-    servers = Servers(tmp_path)
-    workspace = Workspace(spark, land_tables(input_dir, origins=ORIGINS), output_dir)
-    report = poll_panels(workspace, credentials, PacedNetwork(servers, pause_s=0))
+def test_polling_lands_every_answer_and_calls_each_url_once(spark, servers, run, output_dir):
+    report = run(live_panel_poll, pause_s=0)
     assert rows_of(report.drop("listing_id")) == [
         ("down", "failed", 0, 0, 0),
         ("locked", "failed", 0, 0, 0),
@@ -81,47 +93,50 @@ def test_polling_lands_every_answer_and_calls_each_url_once(spark, credentials,
         ("c", None, None),
     ]
 
-    poll_panels(workspace, credentials, PacedNetwork(servers, pause_s=0))
+    run(live_panel_poll, pause_s=0)
     for spec in (LISTINGS, FETCHES):
         assert rows_of(read_table(spark, output_dir, spec), *spec.keys) == [(number,) for number in range(1, 7)]
 
 
-def test_delivery_retries_what_failed_and_nothing_else(spark, credentials, input_dir, output_dir, tmp_path):
+def test_delivery_retries_what_failed_and_nothing_else(servers, run, input_dir):
     land_tables(
         input_dir,
-        origins=ORIGINS,
         accounts=[("up", "a b/#+", "/s", None), ("up", "refused", "/s", link_to("gone"))],
         fetches=[(1, "up", "any", "https://up.example/s", at(), 200, 1, "text")],
     )
 
-    def deliver(servers):
-        network = PacedNetwork(servers, pause_s=0)
-        outcomes = deliver_changes(
-            Workspace(spark, input_dir, output_dir),
-            credentials,
-            store=network,
-            panels=network,
-            store_url="https://store.example/exec",
-            secret="hush",
-            link_base=EXAMPLE_LINK_BASE,
-        )
-        return rows_of(outcomes, "username", "outcome", "note_pending")
-
-    servers = Servers(tmp_path)
-    refused = ("refused", "update_failed", False)
-    assert deliver(Servers(tmp_path, takes_notes=False)) == [("a b/#+", "created", True), refused]
-    assert deliver(servers) == [("a b/#+", "unchanged", False), refused]
+    def deliver(takes_notes):
+        servers.takes_notes = takes_notes
+        return rows_of(run(delivery.live_store_delivery, pause_s=0, **STORE), "username", "outcome", "note_pending")
 
-    posted = [
-        (json.loads(payload)["action"], timeout_s)
-        for url, timeout_s, payload in servers.calls("POST")
-        if "store" in url
-    ]
-    assert posted == [("create", 60), ("update", 60), ("update", 60)]
+    refused = ("refused", "update_failed", False)
+    assert deliver(takes_notes=False) == [("a b/#+", "created", True), refused]
+    assert deliver(takes_notes=True) == [("a b/#+", "unchanged", False), refused]
+    assert servers.store_actions() == ["create", "update", "update"]
+    assert {timeout_s for url, timeout_s, _ in servers.calls("POST") if url == STORE["store_url"]} == {60}
     puts = [(url, json.loads(payload)) for url, _, payload in servers.calls("PUT")]
     assert puts == [("https://up.example/api/user/a%20b%2F%23%2B", {"note": note_for("N1", "text", "a b/#+")})] * 2
 
 
+def test_a_whole_live_pass_posts_nothing_twice_after_a_stop(servers, run, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_writing(patch, "undelivered_notes")
+        run(delivery.live_store_delivery, poll_first=True, pause_s=0, **STORE)
+    outcomes = run(delivery.live_store_delivery, poll_first=True, pause_s=0, **STORE)
+    assert [row[2] for row in rows_of(outcomes)] == ["created", "created", "skipped", "skipped"]
+    assert servers.store_actions() == ["create", "create"]
+    assert len(servers.calls("PUT")) == 2
+
+
+def test_a_live_reset_blanks_every_listed_note_once_confirmed(servers, run):
+    with pytest.raises(NotConfirmed):
+        run(delivery.live_note_reset)
+    assert servers.calls("POST") == []
+    assert rows_of(run(delivery.live_note_reset, origin="up", confirm=True)) == [("up", name, False) for name in "abcd"]
+    assert [url for url, _, _ in servers.calls("POST")] == ["https://up.example/api/admin/token"] * 2
+    assert servers.calls("PUT") == [(f"https://up.example/api/user/{name}", 10, '{"note":""}') for name in "abcd"]
+
+
 def test_calls_to_one_server_keep_their_pause(spark, tmp_path):
     url = F.concat(F.lit("https://up.example/"), "id")
     calls = spark.range(8).withColumns(

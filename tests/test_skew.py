@@ -106,7 +106,7 @@ def test_as_of_takes_the_latest_mark_not_after_the_row(spark):
     rows = [(chance.choice(keys), at(chance.randrange(35))) for _ in range(200)]
     expected = [
         (key, time, *max((mark[1:] for mark in marks if mark[0] == key and mark[1] <= time), default=(None, None)))
-        for key, time in rows
+        for key, time in set(rows)
     ]
     matched = match_as_of(
         spark.createDataFrame(rows, "key string, time timestamp"),

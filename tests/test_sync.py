@@ -11,9 +11,9 @@ from syncline.plans.documents.upkeep import orphan_document_cleanup
 from syncline.plans.sync.backfill import sync_backfill
 from syncline.plans.sync.cycle import sync_cycle, sync_document_store
 from syncline.plans.sync.outbox import request_outbox, write_back_notes
-from syncline.plans.sync.reset import NotConfirmed, clear_notes, reset_and_resync
+from syncline.plans.sync.reset import clear_notes, reset_and_resync
 from syncline.plans.sync.serve import sync_and_serve
-from syncline.settings import MissingSetting
+from syncline.settings import MissingSetting, NotConfirmed
 from syncline.sources.fetches import fingerprint_contents
 from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LISTINGS, ORIGINS, REPLIES
 from syncline.sources.tables import read_table

@@ -5,6 +5,7 @@ A job's options are its keyword arguments, and its help is its docstring.
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -27,6 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and show the first rows of its result."""
     parser = build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("syncline").setLevel(logging.INFO)
     try:
         settings = _settings(args)
         spark = build_session(args.master)

@@ -1,5 +1,7 @@
 """Document links, and the sync state that is kept in an account's free-text note."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ def noted_hash(note: Column | str) -> Column:
 def doc_link(doc_id: Column | str, link_base: str) -> Column:
     """The public link under which a document's text is served."""
     require(link_base=link_base)
+    if re.search(f"{DOC_ID_PATTERN}|{HASH_PATTERN}", link_base):
+        raise ValueError(f"the link base {link_base!r} would be read back from notes as a document id or a hash")
     return F.concat(F.lit(link_base + DOCUMENT_PATH), doc_id, F.lit(EXPORT_PATH))
 
 

@@ -69,8 +69,8 @@ def merge_notes(accounts: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def upsert_accounts(accounts: DataFrame, newer: DataFrame) -> DataFrame:
-    """The accounts in ``newer``, and those of ``accounts`` that it does not have."""
-    kept = accounts.join(newer, list(ACCOUNT), "left_anti")
+    """The accounts in ``newer``, and the distinct ones of ``accounts`` that it does not have."""
+    kept = accounts.join(newer, list(ACCOUNT), "left_anti").distinct()
     return newer.select(ACCOUNTS.columns).unionByName(kept.select(ACCOUNTS.columns))
 
 

@@ -9,6 +9,7 @@ from syncline.operators.keyed import mark_found
 from syncline.plans.sync.passes import open_state
 from syncline.sources.folders import staged
 from syncline.sources.listings import (
+    count_users,
     decode_listings,
     good_listings,
     latest_listings,
@@ -36,14 +37,9 @@ def listing_ingest(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def count_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count each configured origin's users as its latest listing reports them, before any screening."""
-    newest = decode_listings(latest_listings(read_table(spark, input_dir, LISTINGS)))
-    return count_users(newest, read_table(spark, input_dir, ORIGINS))
-
-
-def count_users(newest: DataFrame, origins: DataFrame) -> DataFrame:
-    """The state and length of each origin's decoded listing; ``n`` is 0 unless it has one that is ok."""
-    counts = newest.select("origin", "listing_id", "listing_state", F.array_size("users").cast("long").alias("n"))
-    return origins.select("origin").join(counts, "origin", "left").fillna({"listing_state": "none", "n": 0})
+    counts = count_users(decode_listings(latest_listings(read_table(spark, input_dir, LISTINGS))))
+    origins = read_table(spark, input_dir, ORIGINS).select("origin")
+    return origins.join(counts, "origin", "left").fillna({"listing_state": "none", "n": 0})
 
 
 def merge_account_sources(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

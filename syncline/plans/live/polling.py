@@ -11,9 +11,9 @@ from syncline.operators.timeline import Timeline, along
 from syncline.plans.live.panels import Panels, reach_panels
 from syncline.settings import PAUSE_PER_ACCOUNT_S
 from syncline.sources.folders import staged
-from syncline.sources.listings import decode_listings, listed_users
+from syncline.sources.listings import count_users, decode_listings, listed_users
 from syncline.sources.schemas import ACCOUNT, FETCHES, LISTINGS, TableSpec
-from syncline.sources.tables import Workspace
+from syncline.sources.tables import Workspace, append_landed, read_landed
 
 
 def live_panel_poll(
@@ -40,19 +40,20 @@ def poll_panels(workspace: Workspace, panels: Panels) -> tuple[DataFrame, DataFr
 def poll_report(listings: DataFrame, fetches: DataFrame) -> DataFrame:
     """What each origin of one poll listed, and how many of its fetches brought a text."""
     counts = fetches.groupBy("origin").agg(F.count("*").alias("n_fetches"), F.count_if(is_usable()).alias("n_usable"))
-    listed = listings.select("origin", "listing_id", "listing_state", F.array_size("users").alias("n_users"))
-    return listed.join(counts, "origin", "left").fillna(0, ["n_users", "n_fetches", "n_usable"])
+    listed = count_users(listings).withColumnRenamed("n", "n_users")
+    return listed.join(counts, "origin", "left").fillna(0, ["n_fetches", "n_usable"])
 
 
 def _land(workspace: Workspace, spec: TableSpec, answers: DataFrame, order: Sequence[str]) -> DataFrame:
     """Append answers to a landed table, numbered on from its greatest id, and return them."""
     (id_name,) = spec.keys
-    last_id = workspace.landed(spec).select(F.max(id_name)).first()[0] or 0
+    spark, folder = workspace.spark, workspace.output_dir
+    last_id = read_landed(spark, folder, spec, missing_ok=True).select(F.max(id_name)).first()[0] or 0
 
     def number(rows: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.running(rows, sums={"number": F.lit(1)})
 
     # Staging first makes the calls once, however often the answers are read.
     numbered = along(staged(answers.withColumn("last_id", F.lit(last_id))), ["last_id"], order, number)
-    workspace.land(spec, numbered.withColumn(id_name, F.col("last_id") + F.col("number")))
-    return workspace.landed(spec).where(F.col(id_name) > last_id)
+    append_landed(folder, spec, numbered.withColumn(id_name, F.col("last_id") + F.col("number")))
+    return read_landed(spark, folder, spec).where(F.col(id_name) > last_id)

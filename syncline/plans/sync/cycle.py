@@ -10,12 +10,12 @@ from syncline.functions.notes import named_doc_id, noted_hash
 from syncline.functions.text import or_empty
 from syncline.operators.changes import plan_changes, settle_changes, was_written
 from syncline.operators.keyed import mark_found
-from syncline.plans.accounts.ingest import count_users
 from syncline.plans.sync.passes import OUTCOMES, SyncPass, open_state, plan_pass
 from syncline.settings import EXAMPLE_LINK_BASE, require
 from syncline.sources.fetches import latest_contents
 from syncline.sources.folders import staged
 from syncline.sources.listings import (
+    count_users,
     decode_listings,
     latest_listings,
     listed_users,
@@ -41,7 +41,7 @@ def sync_cycle(
     workspace = open_state(spark, input_dir, output_dir)
     listings = staged(decode_listings(latest_listings(workspace.read(LISTINGS))))
     rejects = rejected_listings(listings).unionByName(rejected_elements(listings), allowMissingColumns=True)
-    workspace.write_together(quarantined_listings=rejects, user_counts=count_users(listings, workspace.read(ORIGINS)))
+    workspace.write_together(quarantined_listings=rejects, user_counts=count_users(listings))
     accounts = _with_stored_notes(workspace, listed_users(listings))
     outcomes = SyncPass(workspace).run(plan_pass(workspace, accounts), link_base)
     return outcomes.select(*ACCOUNT, "outcome", F.col("doc_id").alias("old_doc_id"), "new_hash", "note")

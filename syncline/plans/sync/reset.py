@@ -39,7 +39,7 @@ def clear_notes(
     )
     cleared = workspace.write("cleared_notes", reset_notes(users))
     workspace.write_together(
-        accounts=upsert_accounts(workspace.stored(ACCOUNTS), cleared),
+        accounts=upsert_accounts(workspace.read(ACCOUNTS, missing_ok=True), cleared),
         cleared_per_origin=cleared.groupBy("origin").agg(F.count("*").alias("n_cleared")),
     )
     return cleared

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from syncline.settings import MissingSetting
@@ -56,9 +57,8 @@ def staged(rows: DataFrame) -> DataFrame:
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return [status.getPath().toString() for status in found]
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def complete_versions(spark: SparkSession, table_dir: str) -> list[Version]:
@@ -75,3 +75,14 @@ def next_version(table_dir: str, versions: list[Version], step: str, is_delta: b
     number = versions[-1].number + 1 if versions else 1
     name = f"{number:08d}-{'delta' if is_delta else 'full'}-{step}-{uuid.uuid4().hex[:8]}"
     return Version(number, is_delta, step, f"{table_dir}/{name}")
+
+
+def discard_version(spark: SparkSession, version: Version) -> None:
+    """Remove the folder of a version that this run wrote."""
+    file_system, path = _locate(spark, version.path)
+    file_system.delete(path, True)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -36,6 +36,12 @@ def latest_listings(listings: DataFrame) -> DataFrame:
     return latest(listings, ["origin"], LISTING_ORDER)
 
 
+def count_users(decoded: DataFrame) -> DataFrame:
+    """Each listing's state and the length ``n`` of its user array, which is 0 unless it is ok."""
+    n_users = F.coalesce(F.array_size("users"), F.lit(0)).cast("long")
+    return decoded.select("origin", "listing_id", "listing_state", n_users.alias("n"))
+
+
 def read_accounts(decoded: DataFrame) -> DataFrame:
     """One row per element of ``users``, with ``element_no``, its text and its three fields.
 

@@ -8,10 +8,13 @@ previous version in force. A table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from copy import copy
 from functools import reduce
 
 from pyspark import inheritable_thread_target
@@ -20,24 +23,41 @@ from pyspark.sql import functions as F
 
 from syncline.operators.keyed import latest
 from syncline.settings import require
-from syncline.sources.folders import Version, complete_versions, find_paths, next_version, scratch_folder
+from syncline.sources.folders import (
+    Version,
+    complete_versions,
+    discard_version,
+    find_paths,
+    next_version,
+    scratch_folder,
+)
 from syncline.sources.schemas import TableSpec
 
 MAX_DELTAS = 16
 
+_log = logging.getLogger(__name__)
+
 _REMOVED = "_removed"
 _NO_STEP = "run"
 
 
-def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a landed or written table with its declared schema."""
+def read_table(spark: SparkSession, folder: str, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
+    """Read a landed or written table with its declared schema. With ``missing_ok``, none is no rows."""
     versions = complete_versions(spark, f"{folder}/{spec.name}")
-    return _assemble(spark, spec, versions) if versions else read_landed(spark, folder, spec)
+    return _assemble(spark, spec, versions) if versions else read_landed(spark, folder, spec, missing_ok)
 
 
-def read_landed(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
     """Read a landed table with its declared schema, whatever has been written since."""
-    return spark.read.schema(spec.schema).parquet(f"{folder}/{spec.name}.parquet")
+    path = f"{folder}/{spec.name}.parquet"
+    if missing_ok and not find_paths(spark, path):
+        return empty_table(spark, spec)
+    return spark.read.schema(spec.schema).parquet(path)
+
+
+def append_landed(folder: str, spec: TableSpec, rows: DataFrame) -> None:
+    """Add ``rows`` to a landed table, where streams can follow it."""
+    rows.select(spec.columns).write.mode("append").parquet(f"{folder}/{spec.name}.parquet")
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -62,13 +82,12 @@ class Workspace:
     same output folder build on each other's tables.
     """
 
-    def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, step: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.input_dir = input_dir
         self.output_dir = scratch_folder(spark) if output_dir is None else output_dir
-        self.step = step
+        self.step: str | None = None
+        self._own_versions: dict[str, list[Version]] = defaultdict(list)
         require(input_dir=self.input_dir, output_dir=self.output_dir)
 
     def at_step(self, step: str | None) -> Workspace:
@@ -77,7 +96,9 @@ class Workspace:
         It reads tables as they were before the step and writes each at most once, so running a step
         again after a stop does just what is left. ``None`` gives back the view of everything.
         """
-        return Workspace(self.spark, self.input_dir, self.output_dir, step)
+        view = copy(self)
+        view.step = step
+        return view
 
     def versions(self, name: str) -> list[Version]:
         """The complete versions of a table in the output folder, oldest first."""
@@ -87,12 +108,12 @@ class Workspace:
         """Whether this step has written the table."""
         return any(version.step == self.step for version in self.versions(name))
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
         """The table as last written to the output folder, else as found in the input folder."""
         versions = self._earlier_versions(spec)
         if versions:
             return _assemble(self.spark, spec, versions)
-        return read_table(self.spark, self.input_dir, spec)
+        return read_table(self.spark, self.input_dir, spec, missing_ok)
 
     def stored(self, spec: TableSpec) -> DataFrame:
         """The table as last written to the output folder, else no rows."""
@@ -124,20 +145,20 @@ class Workspace:
         if not self.versions(spec.name):
             self.write(spec.name, self.read(spec))
 
-    def land(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Append ``rows`` to a landed table in the output folder, where streams can follow it."""
-        rows.select(spec.columns).write.mode("append").parquet(f"{self.output_dir}/{spec.name}.parquet")
-
-    def landed(self, spec: TableSpec) -> DataFrame:
-        """All rows landed in the output folder so far."""
-        if find_paths(self.spark, f"{self.output_dir}/{spec.name}.parquet"):
-            return read_landed(self.spark, self.output_dir, spec)
-        return empty_table(self.spark, spec)
-
     def new_folder(self, name: str) -> str:
         """An unused path under ``name`` in the output folder, for what is not a table."""
         return f"{self.output_dir}/{name}/{uuid.uuid4().hex}"
 
+    def discard_superseded(self) -> None:
+        """Free the space of versions that this run wrote and has since replaced twice.
+
+        The generation in between stays, for readers that are still on it.
+        """
+        for own in self._own_versions.values():
+            full = [version for version in own if not version.is_delta]
+            while len(full) >= 2 and own[0] < full[-2]:
+                discard_version(self.spark, own.pop(0))
+
     def _earlier_versions(self, spec: TableSpec) -> list[Version]:
         return [version for version in self.versions(spec.name) if version.step != self.step]
 
@@ -147,15 +168,15 @@ class Workspace:
         if len(_in_force(versions)) > MAX_DELTAS and versions[-1].step != self.step:
             self.at_step(None).write(spec.name, _assemble(self.spark, spec, versions))
 
-    def _add_version(
-        self, name: str, rows: DataFrame, is_delta: bool, file_format: str = "parquet"
-    ) -> DataFrame:
+    def _add_version(self, name: str, rows: DataFrame, is_delta: bool, file_format: str = "parquet") -> DataFrame:
         versions = self.versions(name)
         version = next((done for done in versions if done.step == self.step), None)
         if version is None:
             version = next_version(f"{self.output_dir}/{name}", versions, self.step or _NO_STEP, is_delta)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.format(file_format).save(version.path)
+            self._own_versions[name].append(version)
+            _log.info("wrote %s", version.path)
         return self.spark.read.schema(rows.schema).format(file_format).load(version.path)
 
 

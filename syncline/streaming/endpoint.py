@@ -7,7 +7,6 @@ from syncline.functions.names import CREATED_ID_PATTERN
 from syncline.operators.keyed import lookup, mark_found
 from syncline.operators.store import new_document, rejected_requests, route_requests, with_targets
 from syncline.settings import EXAMPLE_SECRET
-from syncline.sources.folders import staged
 from syncline.sources.schemas import DOCS, RAW_REQUESTS, REQUEST_ORDER, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.sources.wire import read_requests
@@ -59,7 +58,8 @@ def _apply_batch(step: Workspace, batch: DataFrame) -> None:
 
     stored = step.stored(TRACKED_DOCS)
     made = _new_documents(arrived.where(F.col("action") == "create")).join(stored, "doc_id", "left_anti")
-    targets = staged(stored.join(arrived.select("doc_id").distinct(), "doc_id", "left_semi").unionByName(made))
+    named = stored.join(arrived.select("doc_id").distinct(), "doc_id", "left_semi")
+    targets = step.write("batch_targets", named.unionByName(made))
 
     new_edits = arrived.where(F.col("action") != "create").select(*WAITING.columns, F.lit(False).alias("waited"))
     edits = new_edits.unionByName(step.stored(WAITING).withColumn("waited", F.lit(True)))

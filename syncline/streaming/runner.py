@@ -54,6 +54,7 @@ def start_stream(
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        workspace.discard_superseded()
         step = workspace.at_step(f"{table}.{batch_id}")
         if step.wrote(table):
             # Stateful operators commit their state only if the batch is consumed.

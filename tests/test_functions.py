@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from syncline.functions import calls, names, notes, text, times
@@ -45,6 +46,12 @@ def test_a_written_note_gives_its_state_back_whatever_the_username(spark):
     assert_maps(spark, state_of, dict.fromkeys(usernames, ("D1", "0123456789ab", "canonical")))
 
 
+@pytest.mark.parametrize("link_base", ["", "https://x/document/d/all", "https://x/?h=1"])
+def test_a_link_base_that_would_corrupt_the_state_is_refused(link_base):
+    with pytest.raises(ValueError):
+        notes.doc_link("doc_id", link_base)
+
+
 def test_note_forms(spark):
     own = note_for("D1", "abc", "ali")
     cases = {

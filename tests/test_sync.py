@@ -215,6 +215,11 @@ def test_a_reset_writes_nothing_unless_confirmed(spark, two_origins, tmp_path):
     assert not (tmp_path / "untouched").exists()
 
 
+def test_resetting_one_origin_keeps_the_other_landed_accounts(spark, two_origins, output_dir):
+    clear_notes(spark, two_origins, output_dir, origin="east", confirm=True)
+    assert rows_of(read_table(spark, output_dir, ACCOUNTS)) == [("east", "ali", "/ali", ""), *USERS[1:]]
+
+
 def test_after_resetting_one_origin_only_its_users_get_new_documents(spark, two_origins, output_dir):
     sync_cycle(spark, two_origins, output_dir)
     clear_notes(spark, two_origins, output_dir, origin="west", confirm=True)

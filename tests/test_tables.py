@@ -62,6 +62,15 @@ def test_upserts_and_removals_survive_compaction(spark, workspace, monkeypatch):
     assert sum(not version.is_delta for version in workspace.versions(PAIRS.name)) > 1
 
 
+def test_a_run_discards_only_its_own_superseded_versions(spark, workspace, input_dir, output_dir):
+    rows = workspace.read(PAIRS)
+    Workspace(spark, input_dir, output_dir).write(PAIRS.name, rows)
+    for number in range(4):
+        workspace.at_step(f"batch{number}").write(PAIRS.name, rows)
+    workspace.discard_superseded()
+    assert [version.step for version in workspace.versions(PAIRS.name)] == ["run", "batch2", "batch3"]
+
+
 def cluster_session(shared):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": shared}, sparkContext=context)

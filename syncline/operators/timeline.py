@@ -56,22 +56,15 @@ class Timeline:
         return rows.withColumns(_accumulated(sums, fills, _so_far(self._window())))
 
     def runs(
-        self,
-        rows: DataFrame,
-        state: Sequence[str],
-        *aggregates: Column,
-        previous: Named = _NOTHING,
-        following: Named = _NOTHING,
+        self, rows: DataFrame, state: Sequence[str], *aggregates: Column, following: Named = _NOTHING
     ) -> DataFrame:
         """Aggregate each longest run of rows with equal ``state``; ``run_no`` counts from 1 per key.
 
-        Aggregates can pick a run's ends with :func:`at_start` and :func:`at_end`. There the
-        ``previous`` and ``following`` columns describe the rows just outside the run.
+        Aggregates can pick a run's ends with :func:`at_start` and :func:`at_end`. At the end, the
+        ``following`` columns describe the first row of the next run.
         """
         current = F.struct(*state)
-        marked = self.neighbours(
-            rows, {"_state_before": current, **previous}, {"_state_after": current, **following}
-        )
+        marked = self.neighbours(rows, {"_state_before": current}, {"_state_after": current, **following})
         bounded = marked.withColumns(
             {
                 "_starts_run": ~current.eqNullSafe(F.col("_state_before")),
@@ -89,11 +82,12 @@ class Timeline:
 class SlicedTimeline(Timeline):
     """A timeline whose windows hold one slice of a key, or only the rows at the ends of its slices.
 
-    ``slice_no`` may be any expression that never decreases along the order. The number of tasks is
-    fixed because a hot key's rows compress so well that Spark would merge their partitions again.
+    A slice starts at each of ``cuts``: ascending places in the order, written as JSON objects. The
+    number of tasks is fixed because a hot key's rows compress so well that Spark would merge their
+    partitions again.
     """
 
-    slice_no: Column
+    cuts: tuple[str, ...]
     n_tasks: int = MIN_TASKS
 
     def distinct(self, rows: DataFrame, previous: Named = _NOTHING) -> DataFrame:
@@ -125,10 +119,25 @@ class SlicedTimeline(Timeline):
         filled = {name: F.coalesce(name, f"_carry.{name}") for name in fills}
         return carried.withColumns({**totals, **filled}).drop(*_SLICE_COLUMNS)
 
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before the row.
+
+        This is a binary search with one projection per level, which Spark compiles; each level
+        settles one more bit of the number.
+        """
+        place, so_far = F.struct(*self.order), F.col("_slice")
+        places_type = ArrayType(rows.select(*self.order).schema)
+        rows = rows.withColumn("_slice", F.lit(0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), places_type, _EXACT_TIMES), so_far)
+            rows = rows.withColumn("_slice", 2 * so_far + F.when(pivot <= place, 1).otherwise(0))
+        return rows
+
     def _in_slices(self, rows: DataFrame) -> DataFrame:
         """Spread the slices over the tasks and mark the first and last row of each."""
         window = self._window("_slice")
-        sliced = rows.withColumn("_slice", self.slice_no).repartition(self.n_tasks, *self.keys, "_slice")
+        sliced = self.number_slices(rows).repartition(self.n_tasks, *self.keys, "_slice")
         return sliced.withColumns(
             {"_first": F.lag("_slice").over(window).isNull(), "_last": F.lead("_slice").over(window).isNull()}
         )
@@ -170,9 +179,9 @@ def along(
     is_hot, n_hot_rows = F.xxhash64(*keys).isin(list(hot)), sum(hot.values())
     n_tasks = min(tasks, MIN_TASKS + int(n_hot_rows / MIN_ROWS_PER_TASK))
     n_slices = min(SLICES_PER_TASK * n_tasks, MAX_SLICES)
-    slice_no = _slice_number(probe.where(is_hot).select(*order), n_hot_rows, n_slices)
+    cuts = _sample_cuts(probe.where(is_hot).select(*order), n_hot_rows, n_slices)
     ordinary = analyse(rows.where(~is_hot), Timeline(keys, order))
-    return ordinary.unionByName(analyse(rows.where(is_hot), SlicedTimeline(keys, order, slice_no, n_tasks)))
+    return ordinary.unionByName(analyse(rows.where(is_hot), SlicedTimeline(keys, order, cuts, n_tasks)))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, float]:
@@ -187,21 +196,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, flo
     return {key: n_rows for key, n_rows in largest.items() if n_rows > total / tasks}
 
 
-def _slice_number(places: DataFrame, n_rows: float, n_slices: int) -> Column:
-    """An expression that counts, by binary search, the sampled cut points at or before a row.
+def _sample_cuts(places: DataFrame, n_rows: float, n_slices: int) -> tuple[str, ...]:
+    """About ``n_slices`` random places, and at most twice as many, in ascending order.
 
-    Cut points are whole places in the order, so bursts and equal times are split like anything else.
+    They are whole places rather than times, so bursts and equal times are split like anything else.
     """
-    place = F.struct(*places.columns)
     sample = places.sample(min(1.0, n_slices / n_rows), seed=0).limit(2 * n_slices)
-    as_json = sample.agg(F.to_json(F.collect_set(place), _EXACT_TIMES)).first()[0]
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema), _EXACT_TIMES))
-    strides = [2**power for power in reversed(range((2 * n_slices).bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda count, stride: F.when(F.get(cuts, count + stride - 1) <= place, count + stride).otherwise(count),
-    )
+    ascending = F.sort_array(F.collect_set(F.struct(*places.columns)))
+    return tuple(sample.agg(F.transform(ascending, lambda place: F.to_json(place, _EXACT_TIMES))).first()[0])
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

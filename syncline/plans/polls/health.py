@@ -7,7 +7,9 @@ from syncline.functions.calls import FORBIDDEN, fetch_result, is_usable
 from syncline.functions.text import byte_length
 from syncline.functions.times import HOUR, SECOND, micros_between, utc_day, whole
 from syncline.operators.accounts import has_url
+from syncline.operators.keyed import lookup
 from syncline.operators.timeline import Timeline, along, at_end, at_start
+from syncline.sources.folders import staged
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, FETCH_ORDER, FETCHES
 from syncline.sources.tables import read_table
 
@@ -57,58 +59,52 @@ def fetch_outages(spark: SparkSession, input_dir: str, *, min_fetches: int = 3)
 
     ``recovered_at`` is the time of the usable fetch that ended one, null while it lasts.
     """
-    stretches = _stretches(read_table(spark, input_dir, FETCHES))
-    return stretches.where(~F.col("usable") & (F.col("n_fetches") >= min_fetches)).select(
-        "first_fetch_id",
-        *ACCOUNT,
-        "started_at",
-        F.col("ended_at").alias("last_failed_at"),
-        "n_fetches",
-        "n_forbidden",
-        F.col("followed_at").alias("recovered_at"),
-    )
-
-
-def stale_accounts(spark: SparkSession, input_dir: str, *, max_age_hours: int = 48) -> DataFrame:
-    """List the accounts with a URL and no usable fetch within ``max_age_hours`` of the newest fetch.
-
-    ``n_tries_since`` counts their fetches since the last usable one; 0 means they are not being polled.
-    """
-    fetches = read_table(spark, input_dir, FETCHES)
-    usable = F.col("usable")
-    last_stretches = _stretches(fetches).where(F.col("followed_at").isNull())
-    standing = last_stretches.select(
-        *ACCOUNT,
-        F.when(usable, F.col("ended_at")).otherwise(F.col("preceded_at")).alias("last_usable_at"),
-        F.when(~usable, F.col("n_fetches")).alias("n_tries_since"),
-    )
-    age = micros_between("last_usable_at", fetches.select(F.max("fetched_at")).scalar())
-    accounts = read_table(spark, input_dir, ACCOUNTS).where(has_url()).select(*ACCOUNT).distinct()
-    return (
-        accounts.join(standing, list(ACCOUNT), "left")
-        .where(F.col("last_usable_at").isNull() | (age > max_age_hours * HOUR))
-        .select(*ACCOUNT, "last_usable_at", whole(age, SECOND).alias("age_s"), "n_tries_since")
-        .fillna({"n_tries_since": 0})
-    )
-
-
-def _stretches(fetches: DataFrame) -> DataFrame:
-    """Each account's alternating runs of usable and unusable fetches, with the times around them."""
 
-    def runs_of(polls: DataFrame, timeline: Timeline) -> DataFrame:
+    def stretches(polls: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.runs(
             timeline.distinct(polls),
             ["usable"],
             at_start("fetch_id").alias("first_fetch_id"),
-            at_start("previous_at").alias("preceded_at"),
             F.min("fetched_at").alias("started_at"),
-            F.max("fetched_at").alias("ended_at"),
-            at_end("next_at").alias("followed_at"),
+            F.max("fetched_at").alias("last_failed_at"),
             F.count("*").alias("n_fetches"),
             F.count_if(F.col("status") == FORBIDDEN).alias("n_forbidden"),
-            previous={"previous_at": "fetched_at"},
+            at_end("next_at").alias("recovered_at"),
             following={"next_at": "fetched_at"},
         )
 
+    fetches = read_table(spark, input_dir, FETCHES)
     polls = fetches.select(*ACCOUNT, *FETCH_ORDER, "status", is_usable().alias("usable"))
-    return along(polls, ACCOUNT, FETCH_ORDER, runs_of)
+    return (
+        along(polls, ACCOUNT, FETCH_ORDER, stretches)
+        .where(~F.col("usable") & (F.col("n_fetches") >= min_fetches))
+        .select("first_fetch_id", *ACCOUNT, "started_at", "last_failed_at", "n_fetches", "n_forbidden", "recovered_at")
+    )
+
+
+def stale_accounts(spark: SparkSession, input_dir: str, *, max_age_hours: int = 48) -> DataFrame:
+    """List the accounts with a URL and no usable fetch within ``max_age_hours`` of the newest fetch.
+
+    ``n_tries_since`` counts their fetches since the last usable one; 0 means they are not being polled.
+    """
+    fetches = read_table(spark, input_dir, FETCHES)
+    place, last_usable = F.struct(*FETCH_ORDER), F.col("last_usable")
+    successes = fetches.where(is_usable()).groupBy(*ACCOUNT).agg(F.max(place).alias("last_usable"))
+    accounts = read_table(spark, input_dir, ACCOUNTS).where(has_url()).select(*ACCOUNT).distinct()
+    stale = staged(
+        accounts.join(successes, list(ACCOUNT), "left")
+        .withColumn("age", micros_between(last_usable["fetched_at"], fetches.select(F.max("fetched_at")).scalar()))
+        .where(last_usable.isNull() | (F.col("age") > max_age_hours * HOUR))
+    )
+    tries = (
+        lookup(fetches.where(~is_usable()), stale, ACCOUNT, "inner")
+        .where(last_usable.isNull() | (place > last_usable))
+        .groupBy(*ACCOUNT)
+        .agg(F.count_distinct("fetch_id").alias("n_tries"))
+    )
+    return stale.join(tries, list(ACCOUNT), "left").select(
+        *ACCOUNT,
+        last_usable["fetched_at"].alias("last_usable_at"),
+        whole(F.col("age"), SECOND).alias("age_s"),
+        F.coalesce("n_tries", F.lit(0)).alias("n_tries_since"),
+    )

@@ -18,13 +18,14 @@ from syncline.sources.wire import read_responses, request_body
 def request_outbox(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the changes that a pass finds into the requests to send, without the secret.
 
-    ``outbox`` gets one JSON body per line. It holds what is due now and replaces the last outbox,
-    so running a pass again adds no request.
+    ``outbox`` gets one JSON body per line. It holds what is due now, and is written anew only if
+    that has changed, so running a pass again adds no request.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     requests = changes.build_requests(plan_pass(workspace), cycle=F.lit(0))
     outbox = staged(requests.drop("request_id", "seq")).withColumn("body", request_body())
-    workspace.write("outbox", outbox.select("body"), "text")
+    checksum = outbox.select(F.hex(F.bit_xor(F.xxhash64(*ACCOUNT, "body")))).first()[0]
+    workspace.at_step(f"due{checksum or 0}").write("outbox", outbox.select("body"), "text")
     return outbox
 
 

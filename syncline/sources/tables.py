@@ -105,8 +105,8 @@ class Workspace:
         return complete_versions(self.spark, f"{self.output_dir}/{name}")
 
     def wrote(self, name: str) -> bool:
-        """Whether this step has written the table."""
-        return any(version.step == self.step for version in self.versions(name))
+        """Whether the table's newest version is this step's."""
+        return self._ends_with_step(self.versions(name))
 
     def read(self, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
         """The table as last written to the output folder, else as found in the input folder."""
@@ -159,19 +159,24 @@ class Workspace:
             while len(full) >= 2 and own[0] < full[-2]:
                 discard_version(self.spark, own.pop(0))
 
+    def _ends_with_step(self, versions: list[Version]) -> bool:
+        return bool(versions) and versions[-1].step == self.step
+
     def _earlier_versions(self, spec: TableSpec) -> list[Version]:
-        return [version for version in self.versions(spec.name) if version.step != self.step]
+        versions = self.versions(spec.name)
+        return versions[:-1] if self._ends_with_step(versions) else versions
 
     def _compact(self, spec: TableSpec) -> None:
         """Fold a long tail of deltas into a full version, to keep reads short."""
         versions = self.versions(spec.name)
-        if len(_in_force(versions)) > MAX_DELTAS and versions[-1].step != self.step:
+        if len(_in_force(versions)) > MAX_DELTAS and not self._ends_with_step(versions):
             self.at_step(None).write(spec.name, _assemble(self.spark, spec, versions))
 
     def _add_version(self, name: str, rows: DataFrame, is_delta: bool, file_format: str = "parquet") -> DataFrame:
         versions = self.versions(name)
-        version = next((done for done in versions if done.step == self.step), None)
-        if version is None:
+        if self._ends_with_step(versions):
+            version = versions[-1]
+        else:
             version = next_version(f"{self.output_dir}/{name}", versions, self.step or _NO_STEP, is_delta)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.format(file_format).save(version.path)

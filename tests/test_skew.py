@@ -1,5 +1,6 @@
 """The operators for hot keys agree with brute force, and do spread such keys."""
 
+import json
 import random
 from collections import Counter
 from itertools import accumulate, groupby
@@ -17,10 +18,11 @@ SCHEMA = "key string, place int, value int"
 
 
 @pytest.fixture(params=[None, 1, 7, 1000], ids=["whole", "one_row_slices", "short_slices", "one_slice"])
-def timeline(request, spark):
+def timeline(request):
     if request.param is None:
         return Timeline(("key",), ("place",))
-    return SlicedTimeline(("key",), ("place",), F.floor(F.col("place") / request.param))
+    cuts = range(request.param, 200, request.param)
+    return SlicedTimeline(("key",), ("place",), tuple(json.dumps({"place": place}) for place in cuts))
 
 
 @pytest.fixture(scope="module")
@@ -75,8 +77,9 @@ def test_a_hot_key_is_found_and_sliced_even_at_one_instant(spark):
     )
 
     def window_sizes(part, timeline):
-        sliced = isinstance(timeline, SlicedTimeline)
-        return part.groupBy("key", (timeline.slice_no if sliced else F.lit(0)).alias("slice")).count()
+        if isinstance(timeline, SlicedTimeline):
+            return timeline.number_slices(part).groupBy("key", "_slice").count().drop("_slice")
+        return part.groupBy("key").count()
 
     sizes = along(rows, ["key"], ["at", "id"], window_sizes)
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()

@@ -18,11 +18,11 @@ ORDERED_BY_KEY = [
     "content_line_diffs",
     "content_versions",
     "crash_loops",
+    "create_provenance_stream",
     "cycle_periods",
     "document_versions",
     "fetch_outages",
     "poll_coverage",
-    "stale_accounts",
     "sync_backfill",
     "unfinished_writes",
 ]

@@ -15,6 +15,7 @@ from syncline.plans.sync.reset import clear_notes, reset_and_resync
 from syncline.plans.sync.serve import sync_and_serve
 from syncline.settings import MissingSetting, NotConfirmed
 from syncline.sources.fetches import fingerprint_contents
+from syncline.sources.folders import complete_versions
 from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LISTINGS, ORIGINS, REPLIES
 from syncline.sources.tables import read_table
 from tests.support import Stop, at, land, land_tables, link_to, note_for, rows_of, stop_before_writing, written
@@ -188,6 +189,7 @@ def test_in_a_backfill_the_later_poll_wins_a_contested_document(spark, input_dir
 def test_the_outbox_holds_each_request_once(spark, two_origins, output_dir):
     request_outbox(spark, two_origins, output_dir)
     request_outbox(spark, two_origins, output_dir)
+    assert len(complete_versions(spark, f"{output_dir}/outbox")) == 1
     assert [json.loads(line) for (line,) in rows_of(written(spark, output_dir, "outbox", "text"))] == [
         {"action": "create", "username": "east_ali", "content": "east text"},
         {"action": "create", "username": "west_ali", "content": "west text"},

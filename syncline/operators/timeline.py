@@ -17,8 +17,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+# A key with fewer rows than the minimum is no burden to a task, whatever its share.
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
+
+# Random cuts give uneven slices, so each task gets several. The cuts become part of the plan, which
+# is why their number is bounded.
 MIN_TASKS = 8
 MIN_ROWS_PER_TASK = 100_000
 SLICES_PER_TASK = 16

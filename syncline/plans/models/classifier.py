@@ -15,6 +15,7 @@ from syncline.sources.folders import staged
 from syncline.sources.schemas import ACCOUNT
 from syncline.sources.tables import Workspace
 
+# Features are snapped to a grid of this many steps per unit, so that examples can be counted by cell.
 STEPS_PER_UNIT = 2
 SCORE_DIGITS = 4
 PRIOR_WEIGHT = 0.5

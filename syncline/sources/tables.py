@@ -33,6 +33,7 @@ from syncline.sources.folders import (
 )
 from syncline.sources.schemas import TableSpec
 
+# A table with this many deltas is rewritten whole before it takes another.
 MAX_DELTAS = 16
 
 _log = logging.getLogger(__name__)
@@ -67,7 +68,10 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several tables are written from them."""
+    """Keep ``rows`` on the executors while several tables are written from them.
+
+    This suits rows that come straight from a scan; shuffled ones are better staged.
+    """
     rows.persist()
     try:
         yield rows

@@ -8,20 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from syncline.operators.keyed import lookup
-from syncline.sources.folders import staged
+from syncline.sources.folders import Stage, staged
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, stage: Stage = staged) -> DataFrame:
     """Map each ``node`` of a two-column edge table to the ``root``, or least node, of its component.
 
     Roots themselves get no row. Neighbours are only ever aggregated, never gathered, so a node of
-    any degree is safe.
+    any degree is safe. Every step's links are written with ``stage``.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = staged(links.where(F.col("node") != F.col("root")).distinct())
+    links = stage(links.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(links):
-        links = staged(_small_star(_large_star(links)))
+        links = stage(_small_star(_large_star(links)))
     return links
 
 

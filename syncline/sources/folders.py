@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -12,6 +14,9 @@ from syncline.settings import MissingSetting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _VERSION_NAME = re.compile(r"(\d+)-(full|delta)-(.*)-[0-9a-f]{8}")
 
 
@@ -49,10 +54,17 @@ def staged(rows: DataFrame) -> DataFrame:
 
     Later stages read columns from Parquet, with known sizes, and lose nothing with an executor.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stage_at(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`staged` for intermediate tables, which are removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _stage_at(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        _remove(spark, folder)
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -79,7 +91,23 @@ def next_version(table_dir: str, versions: list[Version], step: str, is_delta: b
 
 def discard_version(spark: SparkSession, version: Version) -> None:
     """Remove the folder of a version that this run wrote."""
-    file_system, path = _locate(spark, version.path)
+    _remove(spark, version.path)
+
+
+def _stage_at(rows: DataFrame, path: str) -> DataFrame:
+    """Write and reread ``rows``. Nothing needs their shuffle files afterwards, so Spark may free them."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = _locate(spark, own_folder)
     file_system.delete(path, True)
 
 

@@ -1,11 +1,28 @@
 """Each corpus operator applied, with its production settings, to a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncline.llm.decontamination import find_contamination
+from syncline.llm.line_chunks import dedup_line_chunks
 from syncline.llm.near_duplicates import similarity_classes
+from syncline.llm.page_archives import archive_pages, archived_pages
 from syncline.llm.ppm import score_texts
+from syncline.llm.quality import judge_quality
 from syncline.llm.repeated_passages import remove_repeated_passages
+from syncline.llm.secret_scan import PATTERNS, scan_secrets
+from syncline.llm.tokenization import encode_texts
+from syncline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from syncline.llm.warc import read_archives
+from syncline.sources.folders import scratch_folder
+
+URL_RULES = (
+    Rule(ALLOW, "com"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -13,6 +30,36 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFra
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's secrets: the patterns' matches counted and digested, and all spans listed."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return scan_secrets(read_corpus_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and which."""
+    docs, benchmark = (read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("item_ids").cast("long").alias("n_items"),
+        "n_matched_tokens",
+        "reparameterised",
+        F.array_join(F.col("item_ids").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def repeated_passage_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
     cut = remove_repeated_passages(read_corpus_table(spark, input_dir, "documents"))
@@ -35,3 +82,35 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = score_texts(read_corpus_table(spark, input_dir, "documents"), trains=~held_out)
     return scores.withColumn("trains", ~F.col("trains")).withColumnRenamed("trains", "held_out")
+
+
+def line_deduplicated_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's text without the chunks of lines that came earlier in the corpus."""
+    return dedup_line_chunks(read_corpus_table(spark, input_dir, "documents"))
+
+
+def archive_round_trip(spark: SparkSession, input_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive every page, by default in shared scratch space, and describe each record as read back."""
+    archive_dir = archive_dir or scratch_folder(spark)
+    archive_pages(read_corpus_table(spark, input_dir, "pages"), archive_dir)
+    return archived_pages(read_archives(spark, archive_dir))
+
+
+def token_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the bytes that they decode to."""
+    return encode_texts(read_corpus_table(spark, input_dir, "documents"), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each page's URL judged by :data:`URL_RULES`, or else by the models that they train."""
+    return judge_urls(read_corpus_table(spark, input_dir, "pages"), URL_RULES)
+
+
+def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it is kept, and how unusual it is for its language and source."""
+    return judge_quality(read_corpus_table(spark, input_dir, "documents")).drop("n_capitals", "n_non_letters")

@@ -6,18 +6,15 @@ A job's options are its keyword arguments, and its help is its docstring.
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from syncline.catalog import JOBS
 from syncline.session import build_session
-from syncline.settings import MissingSetting, require
+from syncline.settings import SECRET_VARIABLE, MissingSetting, endpoint_secret, require
 from syncline.sources.tables import Workspace
 from syncline.streaming.runner import Pace
 
-SECRET_VARIABLE = "SYNCLINE_SECRET"
-
 # Their defaults in Python belong to the example deployment, so here they have to be given.
 REQUIRED_OPTIONS = ("link_base", "new_base", "restore_time", "holdout_start")
 
@@ -86,7 +83,6 @@ def _settings(args: argparse.Namespace) -> dict[str, object]:
     if "pace" in parameters:
         settings["pace"] = Pace(None if args.once else args.interval_s, args.bytes_per_batch)
     if "secret" in parameters:
-        settings["secret"] = os.environ.get(SECRET_VARIABLE)
-        require(**{SECRET_VARIABLE: settings["secret"]})
+        settings["secret"] = endpoint_secret(None)
     require(**settings)
     return settings

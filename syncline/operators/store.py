@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from syncline.functions.names import created_doc_id, document_title
 from syncline.functions.notes import doc_link
 from syncline.operators.keyed import latest, lookup
-from syncline.settings import require
+from syncline.settings import endpoint_secret
 from syncline.sources.schemas import DOCS, REQUEST_ORDER
 
 ACTIONS = ("create", "update", "delete")
@@ -43,18 +43,17 @@ def store_stamp(docs: DataFrame) -> Column:
     return docs.select(F.coalesce(F.bit_xor(share), F.lit(0))).scalar()
 
 
-def request_route(secret: str) -> Column:
+def request_route(secret: str | None) -> Column:
     """The route of a decoded request: its action, or the first reason to reject it."""
-    require(secret=secret)
     return (
         F.when(F.col("parse_error").isNotNull(), F.col("parse_error"))
-        .when(~F.col("secret").eqNullSafe(secret), "unauthorized")
+        .when(~F.col("secret").eqNullSafe(endpoint_secret(secret)), "unauthorized")
         .when(F.col("action").isin(*ACTIONS), F.col("action"))
         .otherwise("unknown_action")
     )
 
 
-def route_requests(requests: DataFrame, secret: str) -> DataFrame:
+def route_requests(requests: DataFrame, secret: str | None) -> DataFrame:
     """Add ``route`` and ``error`` to decoded requests, drop the secret, and blank what rejects carry."""
     route = F.col("route")
     unknown = F.concat(F.lit(UNKNOWN_ACTION_TEXT), F.coalesce("action", F.lit(ABSENT_ACTION)))

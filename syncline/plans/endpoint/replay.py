@@ -11,7 +11,7 @@ from syncline.operators.keyed import lookup
 from syncline.operators.store import effective_commands, is_accepted, rejected_requests, replay_requests
 from syncline.operators.timeline import Timeline, along
 from syncline.plans.endpoint.routing import routed_log
-from syncline.settings import EXAMPLE_RESTORE_TIME, EXAMPLE_SECRET
+from syncline.settings import EXAMPLE_RESTORE_TIME
 from syncline.sources.folders import staged
 from syncline.sources.schemas import DOCS, RAW_REQUESTS, REQUEST_ORDER
 from syncline.sources.tables import Workspace, read_table
@@ -23,7 +23,7 @@ def request_log_replay(
     output_dir: str | None = None,
     *,
     store_dir: str | None = None,
-    secret: str = EXAMPLE_SECRET,
+    secret: str | None = None,
 ) -> DataFrame:
     """Apply the log to the store in ``store_dir``, by default the input folder, and write ``docs``.
 
@@ -43,7 +43,7 @@ def documents_as_of(
     output_dir: str | None = None,
     *,
     restore_time: datetime = EXAMPLE_RESTORE_TIME,
-    secret: str = EXAMPLE_SECRET,
+    secret: str | None = None,
 ) -> DataFrame:
     """Restore the store from the requests received before ``restore_time``, as ``restored_docs``.
 
@@ -62,7 +62,7 @@ def documents_as_of(
 
 
 def request_log_compaction(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, secret: str = EXAMPLE_SECRET
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, secret: str | None = None
 ) -> DataFrame:
     """Shrink the log to each document's create, last update and first delete.
 
@@ -84,7 +84,7 @@ def request_log_compaction(
 
 
 def document_versions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, secret: str = EXAMPLE_SECRET
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, secret: str | None = None
 ) -> DataFrame:
     """Number each document's revisions, one per request that took effect on it.
 

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from syncline.operators.store import build_responses, is_accepted, rejected_requests, route_requests
-from syncline.settings import EXAMPLE_LINK_BASE, EXAMPLE_SECRET
+from syncline.settings import EXAMPLE_LINK_BASE
 from syncline.sources.folders import staged
 from syncline.sources.schemas import DOCS, RAW_REQUESTS
 from syncline.sources.tables import Workspace, cached, read_table
 from syncline.sources.wire import read_requests
 
 
-def routed_log(spark: SparkSession, input_dir: str, secret: str) -> DataFrame:
+def routed_log(spark: SparkSession, input_dir: str, secret: str | None) -> DataFrame:
     """The log's requests with their routes. Repeats remain, to be dropped once rows are narrow."""
     return route_requests(read_requests(read_table(spark, input_dir, RAW_REQUESTS)), secret)
 
 
 def request_routing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, secret: str = EXAMPLE_SECRET
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, secret: str | None = None
 ) -> DataFrame:
     """Split the log into the tables ``commands`` and ``rejected_requests``, neither holding a secret."""
     workspace = Workspace(spark, input_dir, output_dir)
@@ -34,7 +34,7 @@ def request_log_responses(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    secret: str = EXAMPLE_SECRET,
+    secret: str | None = None,
     link_base: str = EXAMPLE_LINK_BASE,
 ) -> DataFrame:
     """Answer every request as the endpoint would, writing one JSON line each to ``responses``."""

@@ -8,7 +8,6 @@ from syncline.functions.text import byte_length, digest, or_empty
 from syncline.functions.times import MINUTE, start_of, utc_day
 from syncline.operators.store import request_route
 from syncline.plans.endpoint.routing import routed_log
-from syncline.settings import EXAMPLE_SECRET
 from syncline.sources.folders import staged
 from syncline.sources.schemas import RAW_REQUESTS, REQUEST_ORDER
 from syncline.sources.tables import read_table
@@ -17,7 +16,7 @@ from syncline.sources.wire import read_requests
 ALL_ROUTES = "all"
 
 
-def store_daily_load(spark: SparkSession, input_dir: str, *, secret: str = EXAMPLE_SECRET) -> DataFrame:
+def store_daily_load(spark: SparkSession, input_dir: str, *, secret: str | None = None) -> DataFrame:
     """Total the requests, their bytes and their busiest minute per UTC day and route, and for ``all``."""
     requests = read_requests(read_table(spark, input_dir, RAW_REQUESTS)).select(
         "request_id",
@@ -37,7 +36,7 @@ def store_daily_load(spark: SparkSession, input_dir: str, *, secret: str = EXAMP
 
 
 def hot_documents(
-    spark: SparkSession, input_dir: str, *, one_in: int = 200, secret: str = EXAMPLE_SECRET
+    spark: SparkSession, input_dir: str, *, one_in: int = 200, secret: str | None = None
 ) -> DataFrame:
     """Find the ids that take at least one in ``one_in`` of all update requests, known to the store or not.
 
@@ -50,7 +49,7 @@ def hot_documents(
     return totalled.where(F.col("est_updates") * one_in >= F.col("n_total"))
 
 
-def repeated_creates(spark: SparkSession, input_dir: str, *, secret: str = EXAMPLE_SECRET) -> DataFrame:
+def repeated_creates(spark: SparkSession, input_dir: str, *, secret: str | None = None) -> DataFrame:
     """Find names that got several documents: the trace of lost replies, failed note writes and resets."""
     creates = routed_log(spark, input_dir, secret).where(F.col("route") == "create")
     place = F.struct(*REQUEST_ORDER)

@@ -9,7 +9,6 @@ from syncline.functions.times import MILLISECOND, micros_between, utc_day, whole
 from syncline.operators.keyed import latest, lookup
 from syncline.operators.timeline import Timeline, along, at_end, at_start
 from syncline.plans.endpoint.routing import routed_log
-from syncline.settings import EXAMPLE_SECRET
 from syncline.sources.fetches import distinct_contents, read_contents
 from syncline.sources.folders import staged
 from syncline.sources.schemas import FETCH_ORDER, FETCHES
@@ -118,7 +117,7 @@ def distinct_contents_estimate(spark: SparkSession, input_dir: str, output_dir:
 
 
 def publish_lag(
-    spark: SparkSession, input_dir: str, *, goal_ms: int = 60_000, secret: str = EXAMPLE_SECRET
+    spark: SparkSession, input_dir: str, *, goal_ms: int = 60_000, secret: str | None = None
 ) -> DataFrame:
     """Measure how long a text takes from its first fetch to the first request that carries it.
 

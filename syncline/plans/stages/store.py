@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncline.operators.store import apply_creates, apply_deletes, apply_updates
 from syncline.plans.endpoint.routing import routed_log
-from syncline.settings import EXAMPLE_SECRET
 from syncline.sources.schemas import DOCS, RAW_REQUESTS
 from syncline.sources.tables import read_table
 from syncline.sources.wire import read_requests
@@ -16,16 +15,16 @@ def decoded_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return requests.select("request_id", "seq", "parse_error", "action", "name", "doc_id", "content").distinct()
 
 
-def store_after_creates(spark: SparkSession, input_dir: str, *, secret: str = EXAMPLE_SECRET) -> DataFrame:
+def store_after_creates(spark: SparkSession, input_dir: str, *, secret: str | None = None) -> DataFrame:
     """Show the snapshot together with every logged create's document as it was first made."""
     return apply_creates(read_table(spark, input_dir, DOCS), routed_log(spark, input_dir, secret).distinct())
 
 
-def store_after_updates(spark: SparkSession, input_dir: str, *, secret: str = EXAMPLE_SECRET) -> DataFrame:
+def store_after_updates(spark: SparkSession, input_dir: str, *, secret: str | None = None) -> DataFrame:
     """Show the snapshot's documents with the content of their last logged update."""
     return apply_updates(read_table(spark, input_dir, DOCS), routed_log(spark, input_dir, secret))
 
 
-def store_after_deletes(spark: SparkSession, input_dir: str, *, secret: str = EXAMPLE_SECRET) -> DataFrame:
+def store_after_deletes(spark: SparkSession, input_dir: str, *, secret: str | None = None) -> DataFrame:
     """Show the snapshot's documents, with those trashed that a logged delete names."""
     return apply_deletes(read_table(spark, input_dir, DOCS), routed_log(spark, input_dir, secret))

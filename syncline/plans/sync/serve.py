@@ -8,7 +8,7 @@ from syncline.operators.changes import build_requests, write_back_notes
 from syncline.operators.keyed import lookup
 from syncline.operators.store import build_responses, publish_docs, route_requests, store_stamp
 from syncline.plans.sync.passes import SyncPass, open_state, plan_pass
-from syncline.settings import EXAMPLE_LINK_BASE, EXAMPLE_SECRET, require
+from syncline.settings import EXAMPLE_LINK_BASE, endpoint_secret, require
 from syncline.sources.folders import staged
 from syncline.sources.schemas import ACCOUNT, DOCS, REQUEST_ORDER
 from syncline.sources.wire import read_requests, request_body, signed
@@ -20,14 +20,15 @@ def sync_and_serve(
     output_dir: str | None = None,
     *,
     link_base: str = EXAMPLE_LINK_BASE,
-    secret: str = EXAMPLE_SECRET,
+    secret: str | None = None,
 ) -> DataFrame:
     """Run a pass through the endpoint's wire format, publish the store, and see what each link serves.
 
     ``is_current`` tells whether that is the account's own text; it is null for skipped accounts.
     Writes ``requests``, ``responses``, ``outcomes``, ``docs``, ``accounts`` and ``published``.
     """
-    require(link_base=link_base, secret=secret)
+    require(link_base=link_base)
+    secret = endpoint_secret(secret)
     workspace = open_state(spark, input_dir, output_dir)
     old_docs = workspace.read(DOCS)
     plan = staged(plan_pass(workspace).withColumn("cycle", store_stamp(old_docs)))

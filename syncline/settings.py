@@ -1,12 +1,14 @@
 """Settings shared by the jobs."""
 
+import os
 from datetime import UTC, datetime
 
+SECRET_VARIABLE = "SYNCLINE_SECRET"
+
 # Values of the example deployment. Jobs default to them when called from Python; the command line
 # never does.
 EXAMPLE_LINK_BASE = "https://docs.example.com"
 EXAMPLE_MIRROR_BASE = "https://mirror.example.org"
-EXAMPLE_SECRET = "fixture"
 EXAMPLE_RESTORE_TIME = datetime(2025, 3, 6, 12, tzinfo=UTC)
 EXAMPLE_HOLDOUT_START = datetime(2025, 3, 8, tzinfo=UTC)
 
@@ -35,6 +37,13 @@ def require(**settings: object) -> None:
         raise MissingSetting(f"settings incomplete: {', '.join(missing)}")
 
 
+def endpoint_secret(given: str | None) -> str:
+    """The endpoint's secret: as given, else from the environment. There is no default."""
+    secret = os.environ.get(SECRET_VARIABLE) if given is None else given
+    require(**{f"secret (or {SECRET_VARIABLE})": secret})
+    return secret
+
+
 def require_confirmation(confirm: bool) -> None:
     """Refuse to blank notes unless that was explicitly confirmed."""
     if confirm is not True:

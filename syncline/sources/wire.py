@@ -61,8 +61,3 @@ def request_body() -> Column:
 def signed(body: Column | str, secret: str) -> Column:
     """A body made by :func:`request_body` with the secret added, ready to be sent."""
     return F.concat(F.lit(f'{{"secret":{json.dumps(secret)},'), F.substr(body, F.lit(2)))
-
-
-def response_body() -> Column:
-    """A response row as JSON, without its null fields."""
-    return F.to_json(F.struct("ok", "doc_id", "doc_link", "error"), _WITHOUT_NULLS)

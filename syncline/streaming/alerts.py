@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from syncline.functions.calls import call_failed
 from syncline.functions.times import HOUR, start_of
 from syncline.operators.store import is_accepted, request_route
-from syncline.settings import EXAMPLE_SECRET
 from syncline.sources.schemas import FETCHES, RAW_REQUESTS, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.sources.wire import read_requests
@@ -54,7 +53,7 @@ def rejected_requests_stream(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    secret: str = EXAMPLE_SECRET,
+    secret: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Count rejected requests per UTC hour and reason, kept in ``rejected_request_counts``.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from syncline.functions.names import CREATED_ID_PATTERN
 from syncline.operators.keyed import lookup, mark_found
 from syncline.operators.store import new_document, rejected_requests, route_requests, with_targets
-from syncline.settings import EXAMPLE_SECRET
 from syncline.sources.schemas import DOCS, RAW_REQUESTS, REQUEST_ORDER, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.sources.wire import read_requests
@@ -35,7 +34,7 @@ def request_endpoint_stream(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    secret: str = EXAMPLE_SECRET,
+    secret: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Apply each request once to ``docs``, with the result of applying them all in log order.

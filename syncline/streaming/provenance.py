@@ -9,7 +9,7 @@ from syncline.functions.times import MILLISECOND, SECOND, micros_between, whole
 from syncline.operators.as_of import match_as_of
 from syncline.operators.keyed import lookup
 from syncline.operators.store import route_requests
-from syncline.settings import EXAMPLE_SECRET, FETCH_TIMEOUT_S, STORE_TIMEOUT_S
+from syncline.settings import FETCH_TIMEOUT_S, STORE_TIMEOUT_S
 from syncline.sources.fetches import read_contents
 from syncline.sources.schemas import FETCH_ORDER, FETCHES, RAW_REQUESTS, TableSpec
 from syncline.sources.tables import Workspace
@@ -33,7 +33,7 @@ def create_provenance_stream(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    secret: str = EXAMPLE_SECRET,
+    secret: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Keep, in ``create_provenance``, each create with the latest poll that could have caused it.

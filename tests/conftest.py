@@ -8,8 +8,14 @@ import pytest
 import syncline
 from syncline.operators import timeline
 from syncline.session import build_session
+from syncline.settings import SECRET_VARIABLE
 from tests.odd_tables import odd_tables
-from tests.support import land_tables
+from tests.support import SECRET, land_tables
+
+
+@pytest.fixture(autouse=True)
+def secret_in_environment(monkeypatch):
+    monkeypatch.setenv(SECRET_VARIABLE, SECRET)
 
 
 @pytest.fixture(scope="session")

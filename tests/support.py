@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from syncline.settings import EXAMPLE_SECRET
 from syncline.sources import schemas
 from syncline.sources.folders import complete_versions
 from syncline.sources.tables import Workspace
 from syncline.statements import statement_of
 
+# The made-up secret of the sample tables.
+SECRET = "fixture"
+
 LANDED = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, schemas.TableSpec)}
 
 _ARROW_TYPES = {
@@ -49,7 +51,7 @@ def note_for(doc_id, text, username):
 
 
 def request(action, **fields):
-    return json.dumps({"secret": EXAMPLE_SECRET, "action": action, **fields})
+    return json.dumps({"secret": SECRET, "action": action, **fields})
 
 
 def land(folder, spec, rows):

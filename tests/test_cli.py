@@ -2,8 +2,9 @@
 
 import pytest
 
-from syncline.cli import SECRET_VARIABLE, build_parser, main
+from syncline.cli import build_parser, main
 from syncline.plans.sync.preview import sync_plan
+from syncline.settings import SECRET_VARIABLE
 from syncline.sources.schemas import ACCOUNTS
 from syncline.sources.tables import read_table
 from tests.support import assert_as_stated, at, land_tables, request, rows_of, written

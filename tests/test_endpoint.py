@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,11 +14,11 @@ from syncline.plans.endpoint.replay import (
     request_log_replay,
 )
 from syncline.plans.endpoint.routing import request_log_responses, request_routing
-from syncline.settings import EXAMPLE_LINK_BASE, EXAMPLE_SECRET
+from syncline.settings import EXAMPLE_LINK_BASE, SECRET_VARIABLE, MissingSetting
 from syncline.sources.schemas import DOCS, RAW_REQUESTS
 from syncline.sources.tables import read_table
 from syncline.sources.wire import read_requests
-from tests.support import at, land_tables, link_to, made_by, request, rows_of, written
+from tests.support import SECRET, at, land_tables, link_to, made_by, request, rows_of, written
 
 SNAPSHOT = [("D1", "one", None, None, False), (made_by("r0"), "made before", "old", "private", True)]
 
@@ -49,7 +50,7 @@ def test_replay_equals_applying_requests_one_by_one(spark, drawn):
         answered_ok.add((request_id,))
 
     raw = [(name, seq, at(), request(action, doc_id=target, content=text)) for seq, name, action, target, text in log]
-    routed = route_requests(read_requests(spark.createDataFrame(raw, RAW_REQUESTS.schema)), EXAMPLE_SECRET).checkpoint()
+    routed = route_requests(read_requests(spark.createDataFrame(raw, RAW_REQUESTS.schema)), SECRET).checkpoint()
     docs = spark.createDataFrame(SNAPSHOT, DOCS.schema).checkpoint()
     assert {row[0]: row[1:] for row in rows_of(replay_requests(docs, routed), "doc_id", "content", "trashed")} == store
     assert set(rows_of(build_responses(routed, docs, EXAMPLE_LINK_BASE).where("ok"), "request_id")) == answered_ok
@@ -81,6 +82,12 @@ def test_no_routed_table_holds_a_secret(spark, input_dir, output_dir):
     assert "hush" not in repr(rows_of(commands) + rows_of(rejects))
 
 
+def test_there_is_no_default_secret(spark, odd_dir, monkeypatch):
+    monkeypatch.delenv(SECRET_VARIABLE)
+    with pytest.raises(MissingSetting, match="secret"):
+        request_routing(spark, odd_dir)
+
+
 def test_replaying_a_log_over_its_result_adds_no_document(spark, odd_dir, output_dir):
     once = request_log_replay(spark, odd_dir, output_dir)
     twice = request_log_replay(spark, odd_dir, output_dir, store_dir=output_dir)

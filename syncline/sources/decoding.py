@@ -1,5 +1,7 @@
 """Strict decoding of JSON objects against a declared schema."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,15 @@ def decode_object(rows: DataFrame, body: Column | str, fields: str, into: str) -
     """Add the struct column ``into``, null unless ``body`` is exactly one strict JSON object.
 
     ``fields`` is the DDL of the fields to read; a string field takes any other value as its JSON
-    text. ``from_json`` alone would accept text after the object, so the body is parsed inside an
-    envelope whose end is only reached if nothing follows it.
+    text. ``from_json`` alone would accept text after the object, so the body is parsed as the middle
+    of an array of three. Its neighbours hold a random seal, which a body that breaks out cannot forge.
     """
-    enveloped = F.concat(F.lit('{"found":['), body, F.lit('],"complete":true}'))
-    schema = f"found array<struct<{fields}>>, complete boolean, corrupt string"
+    seal = uuid.uuid4().hex
+    enveloped = F.concat(F.lit(f'{{"found":[{{"seal":"{seal}"}},'), body, F.lit(f',{{"seal":"{seal}"}}]}}'))
+    schema = f"found array<struct<{fields}, seal string>>, corrupt string"
     # Filters are not pushed through a generator, so each body is parsed once however often it is used.
     parsed = rows.withColumn(into, F.explode(F.array(F.from_json(enveloped, schema, STRICT_JSON))))
-    envelope = F.col(into)
-    is_one_value = envelope["corrupt"].isNull() & envelope["complete"] & (F.size(envelope["found"]) == 1)
-    return parsed.withColumn(into, F.when(is_one_value, F.get(envelope["found"], 0)))
+    found = F.col(into)["found"]
+    is_sealed = (F.size(found) == 3) & (F.get(found, 0)["seal"] == seal) & (F.get(found, 2)["seal"] == seal)
+    is_one_value = F.col(into)["corrupt"].isNull() & is_sealed
+    return parsed.withColumn(into, F.when(is_one_value, F.get(found, 1).dropFields("seal")))

@@ -11,6 +11,8 @@ from syncline.sources.schemas import ACCOUNT, ACCOUNTS, LISTING_ORDER
 HEADER = ("listing_id", "origin", "listed_at")
 USER_FIELDS = "username string, subscription_url string, note string"
 
+_QUOTED_BRACE = r'"(\{|\\u007[bB])'
+
 
 def decode_listings(listings: DataFrame) -> DataFrame:
     """Add ``listing_state`` (``failed``, ``unreadable`` or ``ok``) and ``users``.
@@ -82,13 +84,11 @@ def rejected_elements(decoded: DataFrame) -> DataFrame:
 
 
 def _without_strings(users: Column, body: Column) -> Column:
-    """Null the elements that are JSON strings, whose unquoted text could pass for an object.
+    """Null the elements that are JSON strings whose unquoted text could pass for an object.
 
-    Telling them apart takes a second parse, made only where some string starts with a brace.
+    They are those that start otherwise once a space is put between every quote and a brace after it.
+    That takes a second parse, made only where there is such a brace.
     """
-    typed = F.from_json(body, "users array<variant>", STRICT_JSON)["users"]
-    masked = F.zip_with(
-        users, typed, lambda text, value: F.when(F.schema_of_variant(value) != "STRING", text)
-    )
-    suspect = body.contains('"{') | body.contains('"\\u007')
-    return F.coalesce(F.when(suspect, masked), users)
+    spaced = F.from_json(F.regexp_replace(body, _QUOTED_BRACE, '" {'), "users array<string>", STRICT_JSON)["users"]
+    masked = F.zip_with(users, spaced, lambda text, other: F.when(text.startswith("{") == other.startswith("{"), text))
+    return F.when(body.contains('"{') | body.contains('"\\u007'), masked).otherwise(users)

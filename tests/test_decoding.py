@@ -32,6 +32,20 @@ def test_anything_but_one_strict_object_is_refused(spark):
     assert decoded(spark, bodies) == dict.fromkeys(bodies)
 
 
+def test_a_body_cannot_break_out_of_its_envelope(spark):
+    suffixes = ['],"x":[1', '],"complete":true} junk', ',{"seal":"guess"}]}', '],"found":[{},{"a":"y"}', ',{"b":[1']
+    bodies = ['{"a":"x"}' + suffix for suffix in suffixes] + ['{"a":"\t,"b":1}']
+    assert decoded(spark, bodies) == dict.fromkeys(bodies)
+    assert rows_of(listing(spark, '{"users":[{"username":"a"}]}],"x":[1'), "listing_state") == [("unreadable",)]
+    sent = spark.createDataFrame([(200, '{"ok":true,"action":"delete"}],"x":[1')], "status int, body string")
+    assert rows_of(read_responses(sent), "ok") + rows_of(read_requests(sent), "action") == [(False,), (None,)]
+
+
+def test_a_string_never_passes_for_a_user(spark):
+    body = r'{"users": [{"username": "x", "username": "{a"}, "{\"username\":\"ghost\"}", "\u007B\"username\":1}"]}'
+    assert rows_of(read_accounts(listing(spark, body)), "element_no", "username") == [(0, "{a"), (1, None), (2, None)]
+
+
 def test_fields_are_read_as_text(spark):
     cases = {
         ' \n{"a": "x", "other": [1]}\r\n': ("x",),

@@ -8,7 +8,7 @@ from syncline.functions.notes import doc_link, synced_note
 from syncline.operators.accounts import extract_state, resolve_urls, screen_accounts
 from syncline.operators.keyed import lookup, mark_found
 from syncline.operators.store import store_stamp
-from syncline.sources.schemas import ACCOUNT
+from syncline.sources.schemas import ACCOUNT, FETCH_ORDER
 
 
 def needs_write() -> Column:
@@ -51,15 +51,15 @@ def plan_changes(accounts: DataFrame, origins: DataFrame, contents: DataFrame) -
 def build_requests(plan: DataFrame, cycle: Column) -> DataFrame:
     """One request per account that needs a write; the same ``cycle`` gives the same request ids.
 
-    Requests for one document apply in the order of the plan's ``seq``, if it has one, and then in
-    that of their accounts.
+    Requests for one document apply in the order of their fetches, if the plan names those, and then
+    in that of their accounts.
     """
     creates = F.col("decision") == "create"
-    seq = F.col("seq") if "seq" in plan.columns else F.lit(0)
+    seq = F.struct(*FETCH_ORDER) if "fetch_id" in plan.columns else F.lit(0).cast("long")
     return plan.where(needs_write()).select(
         *ACCOUNT,
         account_request_id(cycle).alias("request_id"),
-        seq.cast("long").alias("seq"),
+        seq.alias("seq"),
         F.col("decision").alias("action"),
         F.when(creates, qualified_name()).alias("name"),
         F.when(~creates, F.col("doc_id")).alias("doc_id"),
@@ -90,12 +90,14 @@ def foresee_outcomes(plan: DataFrame, docs: DataFrame) -> DataFrame:
     return mark_found(plan, docs, ["doc_id"], "in_store").withColumn("outcome", outcome).drop("in_store")
 
 
-def settle_changes(plan: DataFrame, docs: DataFrame, link_base: str) -> DataFrame:
+def settle_changes(plan: DataFrame, docs: DataFrame, link_base: str, cycle: Column | None = None) -> DataFrame:
     """Add ``outcome`` and renew ``note`` for a pass that writes to the table ``docs``.
 
-    ``cycle`` is added too: with it, :func:`build_requests` makes the documents that the notes name.
+    ``cycle``, by default the store's stamp, is added too: with it, :func:`build_requests` makes the
+    documents that the notes name. Only texts that need a write are carried on.
     """
-    outcomes = foresee_outcomes(plan, docs).withColumn("cycle", store_stamp(docs))
+    trimmed = plan.withColumn("content", F.when(needs_write(), F.col("content")))
+    outcomes = foresee_outcomes(trimmed, docs).withColumn("cycle", store_stamp(docs) if cycle is None else cycle)
     new_id = created_doc_id(account_request_id(F.col("cycle")))
     return _renew_notes(outcomes, doc_link(new_id, link_base), link_base)
 

@@ -115,5 +115,5 @@ def deliver_changes(
     owed = mark_found(outcomes, overdue, ACCOUNT, "is_overdue").where(was_written() | F.col("is_overdue"))
     outside_pass = overdue.join(outcomes, list(ACCOUNT), "left_anti")
     pending = step.write(UNDELIVERED.name, panels.put_notes(owed).unionByName(outside_pass))
-    step.write(ACCOUNTS.name, upsert_accounts(step.stored(ACCOUNTS), outcomes))
+    step.write(ACCOUNTS.name, upsert_accounts(step.read(ACCOUNTS, missing_ok=True), outcomes))
     return mark_found(outcomes, pending, ACCOUNT, "note_pending").select(*ACCOUNT, "outcome", "note", "note_pending")

@@ -71,7 +71,5 @@ def judge_polls(fetches: DataFrame, accounts: DataFrame, docs: DataFrame) -> Dat
 def _plan_last_writes(totalled: DataFrame, fetches: DataFrame) -> DataFrame:
     """The one pass that does what all the polls did: it stores the text of each ``last_write``."""
     decision = F.when(F.col("n_created") > 0, "create").when(F.col("n_updated") > 0, "update")
-    plan = totalled.select("*", "last_write.*").withColumns(
-        {"decision": decision.otherwise("unchanged"), "seq": F.unix_micros("fetched_at")}
-    )
+    plan = totalled.select("*", "last_write.*").withColumn("decision", decision.otherwise("unchanged"))
     return lookup(plan.drop("last_write"), distinct_contents(fetches), ["text"])

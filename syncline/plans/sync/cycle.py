@@ -23,7 +23,7 @@ from syncline.sources.listings import (
     rejected_listings,
 )
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCHES, LISTINGS, ORIGINS, TableSpec
-from syncline.sources.tables import Workspace
+from syncline.sources.tables import Workspace, read_landed
 
 LISTED_ACCOUNTS = TableSpec("listed_accounts", ACCOUNTS.schema, ACCOUNT)
 
@@ -125,12 +125,15 @@ def sync_until_stable(
 def _with_stored_notes(workspace: Workspace, users: DataFrame) -> DataFrame:
     """Record the listed users, and give them the notes of earlier passes that the panel has yet to get.
 
-    A listed note that changed since the last pass was edited on the panel, and stands.
+    A listed note that changed since the last pass was edited on the panel, and stands. So does
+    one listed for the first time, unless a job has rewritten the note that the account was landed with.
     """
     last_listed = workspace.stored(LISTED_ACCOUNTS).select(*ACCOUNT, or_empty("note").alias("last_listed"))
     stored = workspace.stored(ACCOUNTS).select(*ACCOUNT, F.col("note").alias("stored_note"))
+    landed = read_landed(workspace.spark, workspace.input_dir, ACCOUNTS, missing_ok=True)
+    stored = stored.join(landed.select(*ACCOUNT, F.col("note").alias("landed_note")).distinct(), list(ACCOUNT), "left")
     listed = workspace.upsert(LISTED_ACCOUNTS, users)
     known = listed.join(last_listed, list(ACCOUNT), "left").join(stored, list(ACCOUNT), "left")
-    edited = F.col("last_listed") != or_empty("note")
+    edited = F.coalesce(F.col("last_listed") != or_empty("note"), F.col("stored_note") == F.col("landed_note"))
     note = F.when(edited, F.col("note")).otherwise(F.coalesce("stored_note", "note"))
     return known.withColumn("note", note).select(ACCOUNTS.columns)

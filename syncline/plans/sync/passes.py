@@ -18,7 +18,7 @@ from syncline.sources.tables import Workspace
 OUTCOMES = TableSpec(
     "outcomes",
     f"{ACCOUNTS.schema}, decision string, outcome string, doc_id string, new_hash string, "
-    "cycle bigint, seq bigint, content string",
+    "cycle bigint, fetched_at timestamp, fetch_id bigint, content string",
     ACCOUNT,
 )
 
@@ -66,10 +66,10 @@ class SyncPass:
             self._step.write(DOCS.name, apply_writes(docs, commands))
 
     def finish(self) -> None:
-        """Write what is left: the documents, and then the notes. Stored accounts outside the pass are kept."""
+        """Write what is left: the documents, and then the notes. Accounts outside the pass are kept."""
         if not self._step.wrote(DOCS.name):
             self.write_documents()
-        accounts = upsert_accounts(self._step.stored(ACCOUNTS), self._workspace.stored(OUTCOMES))
+        accounts = upsert_accounts(self._step.read(ACCOUNTS, missing_ok=True), self._workspace.stored(OUTCOMES))
         self._step.write(ACCOUNTS.name, accounts)
 
 

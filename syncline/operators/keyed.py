@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# Narrow columns that tell rows apart, in the tables that have them.
+_ROW_NAMES = ("origin", "username", "request_id", "fetch_id")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``table``, which has one row per key.
@@ -14,10 +17,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Adaptive execution splits a hot partition, or broadcasts a side that it has measured to be
     small, only if both sides come straight from a shuffle. A table that was just grouped by the key
     would not. Joining on the key's hash as well gives each side a shuffle of its own, and lets the
-    sort compare numbers instead of URLs that all begin alike.
+    sort compare numbers instead of URLs that all begin alike. A row with a null key matches nothing
+    wherever it goes, so such rows are spread by their own names.
     """
     key_hash = F.xxhash64(*keys)
-    hashed_rows, hashed_table = rows.withColumn(_KEY_HASH, key_hash), table.withColumn(_KEY_HASH, key_hash)
+    own_hash = F.xxhash64(*keys, *(name for name in _ROW_NAMES if name in rows.columns))
+    row_hash = F.when(F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys)), own_hash).otherwise(key_hash)
+    hashed_rows, hashed_table = rows.withColumn(_KEY_HASH, row_hash), table.withColumn(_KEY_HASH, key_hash)
     return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 

@@ -141,9 +141,31 @@ def written_documents(docs: DataFrame, commands: DataFrame) -> DataFrame:
 
 
 def replay_requests(docs: DataFrame, routed: DataFrame) -> DataFrame:
-    """The store after distinct routed requests, as if they were applied one by one in log order."""
-    commands = effective_commands(routed, docs)
-    return apply_deletes(apply_updates(apply_creates(docs, routed), commands), commands)
+    """The store after distinct routed requests, as if they were applied one by one in log order.
+
+    Only a document's last command of each kind matters: if that comes before its create, all do.
+    """
+    command = F.struct(F.struct(*REQUEST_ORDER).alias("place"), "name", "content")
+    commands = with_targets(routed.where(is_accepted())).where(F.col("doc_id").isNotNull())
+    last = commands.groupBy("doc_id").agg(*(F.max(F.when(F.col("action") == a, command)).alias(a) for a in ACTIONS))
+    is_stored = F.col("is_stored").isNotNull()
+
+    def takes_effect(action: str) -> Column:
+        return F.col(action).isNotNull() & (is_stored | (F.col(f"{action}.place") > F.col("create.place")))
+
+    def at_first(column: str, if_new: Column | str | bool) -> Column:
+        return F.when(is_stored, F.col(column)).otherwise(if_new)
+
+    merged = docs.withColumn("is_stored", F.lit(True)).join(last, "doc_id", "full")
+    return merged.where(is_stored | F.col("create").isNotNull()).select(
+        "doc_id",
+        at_first("title", document_title("create.name")).alias("title"),
+        F.when(takes_effect("update"), F.col("update.content"))
+        .otherwise(at_first("content", F.col("create.content")))
+        .alias("content"),
+        at_first("sharing", SHARED).alias("sharing"),
+        (takes_effect("delete") | at_first("trashed", False)).alias("trashed"),
+    )
 
 
 def build_responses(routed: DataFrame, docs: DataFrame, link_base: str) -> DataFrame:

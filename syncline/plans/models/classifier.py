@@ -15,9 +15,8 @@ from syncline.sources.folders import staged
 from syncline.sources.schemas import ACCOUNT
 from syncline.sources.tables import Workspace
 
-# Features are snapped to a grid of this many steps per unit, so that examples can be counted by cell.
-STEPS_PER_UNIT = 2
-SCORE_DIGITS = 4
+MAX_TRAINING_ROWS = 1_000_000
+HISTOGRAM_DIGITS = 4
 PRIOR_WEIGHT = 0.5
 
 
@@ -31,24 +30,27 @@ class Target:
     features: tuple[str, ...]
 
 
-def train_and_score(workspace: Workspace, target: Target, examples: DataFrame, holdout_start: datetime) -> DataFrame:
-    """Fit a logistic regression on the examples before ``holdout_start`` and score the others.
+def train_and_score(
+    workspace: Workspace, target: Target, examples: DataFrame, holdout_start: datetime, max_training_rows: int
+) -> DataFrame:
+    """Fit a logistic regression on the examples before ``holdout_start`` and score all the others.
 
+    Of more than ``max_training_rows`` examples, about that many are drawn by the hash of their id.
     The model is saved under ``<name>_model`` and loaded again for scoring. ``<name>_scores`` gets
     the scores, and ``<name>_quality`` their quality and the model's path.
     """
     label, features = target.label, target.features
-    on_grid = ((F.rint(F.col(name).cast("double") * STEPS_PER_UNIT) / STEPS_PER_UNIT).alias(name) for name in features)
+    values = (F.col(name).cast("double") for name in features)
     held_out = (F.col("fetched_at") >= instant(holdout_start)).alias("held_out")
-    examples = staged(examples.select("fetch_id", *ACCOUNT, held_out, label, *on_grid))
+    examples = staged(examples.select("fetch_id", *ACCOUNT, held_out, label, *values))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
 
-    cells = assembler.transform(_weighted_cells(examples.where(~F.col("held_out")), label, features))
+    training = assembler.transform(_training_rows(examples.where("NOT held_out"), label, features, max_training_rows))
     model_path = workspace.new_folder(f"{target.name}_model")
-    LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(cells).save(model_path)
+    LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4).fit(training).save(model_path)
 
     scored = LogisticRegressionModel.load(model_path).transform(assembler.transform(examples.where("held_out")))
-    score = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS).alias(target.score)
+    score = vector_to_array(F.col("probability"))[1].alias(target.score)
     scores = workspace.write(f"{target.name}_scores", scored.select("fetch_id", *ACCOUNT, label, score))
     quality = score_quality(scores, label, target.score).withColumn("model_path", F.lit(model_path))
     workspace.write(f"{target.name}_quality", quality)
@@ -58,10 +60,10 @@ def train_and_score(workspace: Workspace, target: Target, examples: DataFrame, h
 def score_quality(scores: DataFrame, label: str, score: str) -> DataFrame:
     """One row with the area under the ROC curve, null without both classes, and the Brier score.
 
-    Scores are rounded, so the ordered part runs over a histogram of at most 10,001 rows.
+    Both are taken from a histogram of the scores, so the ordered part runs over at most 10,001 rows.
     """
     positives, negatives, value = F.col("positives"), F.col("negatives"), F.col("value")
-    histogram = scores.groupBy(F.round(score, SCORE_DIGITS).alias("value")).agg(
+    histogram = scores.groupBy(F.round(score, HISTOGRAM_DIGITS).alias("value")).agg(
         F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
     )
     outranked = F.sum(negatives).over(Window.orderBy(value)) - negatives / 2
@@ -74,13 +76,14 @@ def score_quality(scores: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def _weighted_cells(examples: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
-    """Collapse equal examples into weighted rows, so that the fit iterates on the grid and not the history.
+def _training_rows(examples: DataFrame, label: str, features: Sequence[str], max_rows: int) -> DataFrame:
+    """The bounded sample, in one partition and a fixed order, so that a rerun fits the very same model.
 
     Half an example of each class is added, which keeps the fit defined where a class is missing.
     """
-    cells = examples.groupBy(*features, F.col(label).cast("double").alias("label")).agg(F.count("*").alias("weight"))
+    drawn = examples.where(F.pmod(F.xxhash64("fetch_id"), F.lit(max(examples.count(), 1))) < max_rows)
+    rows = drawn.select(*features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight"))
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         *(F.lit(0.0) for _ in features), F.col("id").cast("double"), F.lit(PRIOR_WEIGHT)
     )
-    return staged(cells.union(prior))
+    return rows.union(prior).repartition(1).sortWithinPartitions(rows.columns)

@@ -10,7 +10,7 @@ from syncline.functions.text import digest
 from syncline.functions.times import MINUTE, micros_between
 from syncline.operators.polls import observe
 from syncline.operators.timeline import Timeline, along
-from syncline.plans.models.classifier import Target, train_and_score
+from syncline.plans.models.classifier import MAX_TRAINING_ROWS, Target, train_and_score
 from syncline.settings import EXAMPLE_HOLDOUT_START
 from syncline.sources.schemas import ACCOUNT, FETCH_ORDER, FETCHES
 from syncline.sources.tables import Workspace
@@ -33,13 +33,14 @@ def change_prediction(
     output_dir: str | None = None,
     *,
     holdout_start: datetime = EXAMPLE_HOLDOUT_START,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Score how likely each held-out poll was to find a changed text, so such accounts can go first."""
     workspace = Workspace(spark, input_dir, output_dir)
     fetches = workspace.read(FETCHES)
     polls = observe(fetches, {"text": digest("content"), "url": F.xxhash64("url")})
     examples = along(polls, ACCOUNT, FETCH_ORDER, _change_examples, probe=fetches)
-    return train_and_score(workspace, CHANGE, examples, holdout_start)
+    return train_and_score(workspace, CHANGE, examples, holdout_start, max_training_rows)
 
 
 def fetch_failure_prediction(
@@ -48,12 +49,13 @@ def fetch_failure_prediction(
     output_dir: str | None = None,
     *,
     holdout_start: datetime = EXAMPLE_HOLDOUT_START,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Score how likely each held-out fetch was to fail, so that a pass can put off hopeless ones."""
     workspace = Workspace(spark, input_dir, output_dir)
     polls = workspace.read(FETCHES).select(*ACCOUNT, *FETCH_ORDER, call_failed().alias("failed"))
     examples = along(polls, ["origin"], FETCH_ORDER, _failure_examples)
-    return train_and_score(workspace, FAILURE, examples, holdout_start)
+    return train_and_score(workspace, FAILURE, examples, holdout_start, max_training_rows)
 
 
 def _change_examples(polls: DataFrame, timeline: Timeline) -> DataFrame:

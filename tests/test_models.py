@@ -54,8 +54,9 @@ def test_held_out_quality(spark, sample_dir, output_dir, job, name, floor):
     scored = [row[3:] for row in rows_of(job(spark, sample_dir, output_dir))]
     quality = written(spark, output_dir, f"{name}_quality").first()
     assert quality.n_examples == len(scored) > 2000
-    assert quality.auc == pytest.approx(area_under_curve(scored))
-    assert quality.auc >= floor
+    assert quality.auc == pytest.approx(area_under_curve([(label, round(score, 4)) for label, score in scored]))
+    assert min(quality.auc, area_under_curve(scored)) >= floor
+    assert any(score != round(score, 4) for _, score in scored)
 
 
 @pytest.mark.parametrize(

@@ -1,14 +1,16 @@
 """The panels' admin API, as tables of calls."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.calls import call_failed
 from syncline.operators.keyed import lookup
-from syncline.settings import FETCH_TIMEOUT_S, PANEL_TIMEOUT_S
+from syncline.settings import FETCH_TIMEOUT_S, PANEL_TIMEOUT_S, TOKEN_LIFETIME_S
 from syncline.sources.decoding import decode_object
+from syncline.sources.folders import staged
 from syncline.sources.remote import Network, PacedNetwork, UrlTransport, http_call
 from syncline.sources.schemas import ACCOUNT, ORIGINS, TableSpec
 from syncline.sources.tables import read_table
@@ -30,6 +32,7 @@ class Panels:
     origins: DataFrame
     credentials: DataFrame
     network: Network
+    notes_per_login: int
 
     def list_users(self) -> DataFrame:
         """Each panel's raw listing; one whose login fails gets a listing without an answer."""
@@ -46,7 +49,18 @@ class Panels:
         return lookup(accounts, answers, ["url"]).withColumnRenamed("called_at", "fetched_at")
 
     def put_notes(self, notes: DataFrame) -> DataFrame:
-        """Write each account's ``note`` to its panel, and return the notes that were not taken."""
+        """Write each account's ``note`` to its panel, and return the notes that were not taken.
+
+        An origin's notes go out in rounds of about ``notes_per_login``, each with a fresh token.
+        """
+        sizes = notes.groupBy("origin").agg(F.ceil(F.count("*") / self.notes_per_login).alias("n_rounds"))
+        dealt = lookup(notes, sizes, ["origin"]).withColumn("round", F.pmod(F.xxhash64("username"), "n_rounds"))
+        dealt = staged(dealt.select(*ACCOUNT, "note", "round"))
+        rounds = range((dealt.agg(F.max("round")).first()[0] or 0) + 1)
+        refused = [staged(self._put_after_login(dealt.where(F.col("round") == number))) for number in rounds]
+        return reduce(DataFrame.unionByName, refused)
+
+    def _put_after_login(self, notes: DataFrame) -> DataFrame:
         url = F.concat(_panel_url(USER_PATH), F.replace(F.url_encode("username"), F.lit("+"), F.lit("%20")))
         headers = {**_authorised(), "Content-Type": "application/json"}
         put = http_call(F.col("origin"), "PUT", url, headers, PANEL_TIMEOUT_S, F.to_json(F.struct("note")))
@@ -69,7 +83,8 @@ class Panels:
 def reach_panels(spark: SparkSession, input_dir: str, credentials_dir: str, pause_s: float, verify_tls: bool) -> Panels:
     """The configured origins' panels, over the real network."""
     origins, credentials = read_table(spark, input_dir, ORIGINS), read_table(spark, credentials_dir, CREDENTIALS)
-    return Panels(origins, credentials, PacedNetwork(UrlTransport(verify_tls), pause_s))
+    notes_per_login = max(int(TOKEN_LIFETIME_S / (pause_s + PANEL_TIMEOUT_S)), 1)
+    return Panels(origins, credentials, PacedNetwork(UrlTransport(verify_tls), pause_s), notes_per_login)
 
 
 def _panel_url(path: str) -> Column:

@@ -21,6 +21,9 @@ PANEL_TIMEOUT_S = 10
 FETCH_TIMEOUT_S = 15
 STORE_TIMEOUT_S = 60
 
+# How long a panel's token is used before logging in again.
+TOKEN_LIFETIME_S = 3000
+
 
 class MissingSetting(ValueError):
     """A job was started without a setting that it needs."""

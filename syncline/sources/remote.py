@@ -10,7 +10,9 @@ import ssl
 import time
 import urllib.error
 import urllib.request
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cache
@@ -78,13 +80,14 @@ class UrlTransport:
 class PacedNetwork:
     """A network that sends each server one call per ``pause_s`` on average, over a few connections.
 
-    A task takes its servers in turn, so the pauses of all of them overlap. A call that gets no
-    answer has a null status and fails nothing. A task that Spark runs again repeats its calls.
+    Each connection has a thread, up to ``threads`` per task, so a dead server holds up no other. A call
+    that gets no answer has a null status and fails nothing. A task that Spark runs again repeats its calls.
     """
 
     transport: Transport
     pause_s: float
     connections: int = 4
+    threads: int = 256
 
     def __call__(self, calls: DataFrame) -> DataFrame:
         lane = ("server", "_connection")
@@ -100,14 +103,20 @@ class PacedNetwork:
 
     def _answer(self, batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
         free_at: dict[tuple[str, int], float] = {}
-        for batch in batches:
-            answers = []
-            for call in batch.to_pylist():
-                lane = (call["server"], call["_connection"])
+
+        def work_off(lane: tuple[str, int], queue: list[dict]) -> None:
+            for call in queue:
                 time.sleep(max(0.0, free_at.get(lane, 0.0) - time.monotonic()))
-                answers.append(self._send(call))
+                call.update(self._send(call))
                 free_at[lane] = time.monotonic() + self.pause_s * self.connections
-            answered = pa.RecordBatch.from_pylist(answers, _ANSWER_TYPES)
+
+        for batch in batches:
+            calls, queues = batch.to_pylist(), defaultdict(list)
+            for call in calls:
+                queues[call["server"], call["_connection"]].append(call)
+            with ThreadPoolExecutor(self.threads) as pool:
+                list(pool.map(work_off, queues, queues.values()))
+            answered = pa.RecordBatch.from_pylist(calls, _ANSWER_TYPES)
             yield pa.record_batch([*batch.select(kept).columns, *answered.columns], [*kept, *_ANSWER_TYPES.names])
 
     def _send(self, call: dict) -> dict:

@@ -3,6 +3,7 @@
 import email.message
 import io
 import json
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -137,6 +138,23 @@ def test_a_live_reset_blanks_every_listed_note_once_confirmed(servers, run):
     assert servers.calls("PUT") == [(f"https://up.example/api/user/{name}", 10, '{"note":""}') for name in "abcd"]
 
 
+def test_a_long_run_of_notes_logs_in_again(servers, run, monkeypatch):
+    monkeypatch.setattr(panels, "TOKEN_LIFETIME_S", 10)
+    assert rows_of(run(delivery.live_note_reset, origin="up", confirm=True), "note_kept") == [(False,)] * 4
+    assert len(servers.calls("PUT")) == 4 and len(servers.calls("POST")) > 2
+
+
+def test_a_slow_server_holds_up_no_other(spark):
+    def slow(*call):
+        time.sleep(1)
+        return 200, ""
+
+    calls = spark.range(40).withColumns(http_call(F.col("id"), "GET", F.lit("https://up.example"), {"A": "b"}, 1))
+    answers = PacedNetwork(slow, pause_s=0)(calls).groupBy(F.spark_partition_id())
+    spreads = rows_of(answers.agg((F.max("called_at") - F.min("called_at")).alias("spread")), "spread")
+    assert all(spread.total_seconds() < 1 for (spread,) in spreads)
+
+
 def test_calls_to_one_server_keep_their_pause(spark, tmp_path):
     url = F.concat(F.lit("https://up.example/"), "id")
     calls = spark.range(8).withColumns(

@@ -89,6 +89,12 @@ def next_version(table_dir: str, versions: list[Version], step: str, is_delta: b
     return Version(number, is_delta, step, f"{table_dir}/{name}")
 
 
+def version_bytes(spark: SparkSession, version: Version) -> int:
+    """The size of a version's files."""
+    file_system, path = _locate(spark, version.path)
+    return file_system.getContentSummary(path).getLength()
+
+
 def discard_version(spark: SparkSession, version: Version) -> None:
     """Remove the folder of a version that this run wrote."""
     _remove(spark, version.path)

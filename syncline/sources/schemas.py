@@ -16,11 +16,18 @@ class TableSpec:
     """A table's name, its flat DDL schema, and the columns that identify a row.
 
     In landed tables a row may be repeated; rows with equal keys are then equal throughout.
+    Streams look rows up by the first key, unless ``sought_by`` names another column.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
+    sought_by: str | None = None
+
+    @property
+    def lookup_column(self) -> str:
+        """The column by which streams look rows up, and by which they sort the files."""
+        return self.sought_by or self.keys[0]
 
     @property
     def columns(self) -> list[str]:

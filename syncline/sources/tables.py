@@ -11,17 +11,17 @@ from __future__ import annotations
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import copy
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncline.operators.keyed import latest
+from syncline.operators.keyed import latest, lookup
 from syncline.settings import require
 from syncline.sources.folders import (
     Version,
@@ -30,16 +30,20 @@ from syncline.sources.folders import (
     find_paths,
     next_version,
     scratch_folder,
+    version_bytes,
 )
 from syncline.sources.schemas import TableSpec
 
-# A table with this many deltas is rewritten whole before it takes another.
+# A table with this many deltas has its newest ones folded together before it takes another.
 MAX_DELTAS = 16
+# Up to this many looked-up values become a filter of the scan. More would touch most pages anyway.
+MAX_FILTER_VALUES = 256
 
 _log = logging.getLogger(__name__)
 
 _REMOVED = "_removed"
 _NO_STEP = "run"
+_FOLD_STEP = "fold."
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
@@ -124,16 +128,31 @@ class Workspace:
         versions = self._earlier_versions(spec)
         return _assemble(self.spark, spec, versions) if versions else empty_table(self.spark, spec)
 
+    def matching(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
+        """The :meth:`stored` rows whose lookup column has a value that occurs in that column of ``wanted``.
+
+        Files are sorted by this column, so for a small batch Parquet skips nearly all of them.
+        """
+        column = spec.lookup_column
+        if not self._earlier_versions(spec):
+            return empty_table(self.spark, spec)
+        values = wanted.select(column).dropna().distinct()
+        few = [row[0] for row in values.limit(MAX_FILTER_VALUES + 1).collect()]
+        if len(few) > MAX_FILTER_VALUES:
+            return lookup(self.stored(spec), values, [column], "left_semi").select(spec.columns)
+        return self.stored(spec).where(F.col(column).isin(few))
+
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table by ``rows`` and return them as read back from it."""
         return self._add_version(name, rows, is_delta=False, file_format=file_format)
 
     def write_together(self, **tables: DataFrame) -> list[DataFrame]:
         """:meth:`write` several tables at the same time, where their order does not matter."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            in_session = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_session(self.write), name, rows) for name, rows in tables.items()]
-        return [write.result() for write in writes]
+        return self._together([partial(self.write, name, rows) for name, rows in tables.items()])
+
+    def upsert_together(self, *changes: tuple) -> list[DataFrame]:
+        """:meth:`upsert` with each of these tuples of arguments at the same time."""
+        return self._together([partial(self.upsert, *arguments) for arguments in changes])
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: Column | None = None) -> DataFrame:
         """Insert or replace ``rows``, one per key, or take out those for which ``removed`` holds.
@@ -141,13 +160,14 @@ class Workspace:
         Only these rows are written. Returns those that remain, as read back.
         """
         changes = rows.select(*spec.columns, (F.lit(False) if removed is None else removed).alias(_REMOVED))
+        changes = changes.sortWithinPartitions(spec.lookup_column)
         self._compact(spec)
         return self._add_version(spec.name, changes, is_delta=True).where(~F.col(_REMOVED)).drop(_REMOVED)
 
-    def adopt(self, spec: TableSpec) -> None:
+    def adopt(self, spec: TableSpec, missing_ok: bool = False) -> None:
         """Copy a table from the input folder, unless the output folder has it, so that it can take upserts."""
         if not self.versions(spec.name):
-            self.write(spec.name, self.read(spec))
+            self.write(spec.name, self.read(spec, missing_ok).sortWithinPartitions(spec.lookup_column))
 
     def new_folder(self, name: str) -> str:
         """An unused path under ``name`` in the output folder, for what is not a table."""
@@ -159,9 +179,15 @@ class Workspace:
         The generation in between stays, for readers that are still on it.
         """
         for own in self._own_versions.values():
-            full = [version for version in own if not version.is_delta]
-            while len(full) >= 2 and own[0] < full[-2]:
-                discard_version(self.spark, own.pop(0))
+            last_rewrite = max((at for at, mine in enumerate(own) if _oldest_in(mine) < mine.number), default=0)
+            for version in set(own[:last_rewrite]) - set(_in_force(own[:last_rewrite])):
+                discard_version(self.spark, version)
+                own.remove(version)
+
+    def _together(self, writes: list[Callable[[], DataFrame]]) -> list[DataFrame]:
+        with ThreadPoolExecutor(len(writes)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
+        return [write.result() for write in running]
 
     def _ends_with_step(self, versions: list[Version]) -> bool:
         return bool(versions) and versions[-1].step == self.step
@@ -171,10 +197,21 @@ class Workspace:
         return versions[:-1] if self._ends_with_step(versions) else versions
 
     def _compact(self, spec: TableSpec) -> None:
-        """Fold a long tail of deltas into a full version, to keep reads short."""
+        """Fold the newest versions of a long tail into one, to keep reads short.
+
+        An older version joins them only once they are half its size. A row is therefore rewritten a
+        logarithmic number of times, and small batches leave a large table alone.
+        """
         versions = self.versions(spec.name)
-        if len(_in_force(versions)) > MAX_DELTAS and not self._ends_with_step(versions):
-            self.at_step(None).write(spec.name, _assemble(self.spark, spec, versions))
+        older, tail = _in_force(versions)[:-2], _in_force(versions)[-2:]
+        if len(older + tail) <= MAX_DELTAS or self._ends_with_step(versions):
+            return
+        sizes = {version: version_bytes(self.spark, version) for version in older + tail}
+        while older and sizes[older[-1]] <= 2 * sum(map(sizes.get, tail)):
+            tail.insert(0, older.pop())
+        rows = _overlay(self.spark, spec, tail) if older else _assemble(self.spark, spec, tail)
+        fold = self.at_step(f"{_FOLD_STEP}{_oldest_in(tail[0])}")
+        fold._add_version(spec.name, rows.sortWithinPartitions(spec.lookup_column), is_delta=bool(older))
 
     def _add_version(self, name: str, rows: DataFrame, is_delta: bool, file_format: str = "parquet") -> DataFrame:
         versions = self.versions(name)
@@ -189,21 +226,35 @@ class Workspace:
         return self.spark.read.schema(rows.schema).format(file_format).load(version.path)
 
 
+def _oldest_in(version: Version) -> int:
+    """The number of the oldest version that this one stands for."""
+    if version.step.startswith(_FOLD_STEP) and version.is_delta:
+        return int(version.step.removeprefix(_FOLD_STEP))
+    return version.number if version.is_delta else 0
+
+
 def _in_force(versions: list[Version]) -> list[Version]:
-    """The newest full version, if there is one, and the deltas after it."""
-    start = max((index for index, version in enumerate(versions) if not version.is_delta), default=0)
-    return versions[start:]
+    """The versions for which no later one stands, oldest first."""
+    needed = []
+    for version in reversed(versions):
+        if not needed or version.number < _oldest_in(needed[0]):
+            needed.insert(0, version)
+    return needed
 
 
-def _assemble(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> DataFrame:
-    """The current rows of a written table. Only the rows of later deltas are grouped by key."""
+def _overlay(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> DataFrame:
+    """Each key's newest row or removal in ``versions``. Only the rows after the first are grouped by key."""
     reader = spark.read.schema(f"{spec.schema}, {_REMOVED} boolean")
-    base, *deltas = _in_force(versions)
+    base, *deltas = versions
     rows = reader.parquet(base.path)
-    if deltas:
-        numbered = (reader.parquet(delta.path).withColumn("_number", F.lit(delta.number)) for delta in deltas)
-        changes = latest(reduce(DataFrame.unionByName, numbered), spec.keys, ["_number"]).drop("_number")
-        rows = rows.join(changes, list(spec.keys), "left_anti").unionByName(changes)
-    if deltas or base.is_delta:
-        rows = rows.where(~F.col(_REMOVED).eqNullSafe(True))
-    return rows.select(spec.columns)
+    if not deltas:
+        return rows
+    numbered = (reader.parquet(delta.path).withColumn("_number", F.lit(delta.number)) for delta in deltas)
+    changes = latest(reduce(DataFrame.unionByName, numbered), spec.keys, ["_number"]).drop("_number")
+    return rows.join(changes, list(spec.keys), "left_anti").unionByName(changes)
+
+
+def _assemble(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> DataFrame:
+    """The current rows of a written table."""
+    rows = _overlay(spark, spec, _in_force(versions))
+    return (rows.where(~F.col(_REMOVED).eqNullSafe(True)) if versions[-1].is_delta else rows).select(spec.columns)

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
 from syncline.settings import MissingSetting
 from syncline.sources import tables
-from syncline.sources.folders import scratch_folder
+from syncline.sources.folders import scratch_folder, scratch_space, staged
 from syncline.sources.schemas import TableSpec
 from syncline.sources.tables import Workspace, read_table
 from tests.support import land, rows_of
@@ -62,6 +63,30 @@ def test_upserts_and_removals_survive_compaction(spark, workspace, monkeypatch):
     assert sum(not version.is_delta for version in workspace.versions(PAIRS.name)) > 1
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, workspace, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
+    workspace.write(PAIRS.name, spark.range(50_000).selectExpr("CAST(id AS string) AS key", "CAST(id AS int) AS value"))
+    for number in range(6):
+        changes = pairs(spark, **{str(number): None, "new": number})
+        workspace.at_step(f"batch{number}").upsert(PAIRS, changes, removed=F.col("value").isNull())
+        workspace.discard_superseded()
+    versions = workspace.versions(PAIRS.name)
+    assert [version.number for version in versions if not version.is_delta] == [1] and len(versions) <= 5
+
+    wanted = pairs(spark, **dict.fromkeys(["0", "5", "6", "new", "unknown"], 0))
+    assert rows_of(workspace.matching(PAIRS, wanted)) == [("6", 6), ("new", 5)]
+    monkeypatch.setattr(tables, "MAX_FILTER_VALUES", 1)
+    assert rows_of(workspace.matching(PAIRS, wanted)) == [("6", 6), ("new", 5)]
+
+
+def test_scratch_space_removes_its_own_tables_only(spark):
+    with scratch_space(spark) as stage:
+        brief = stage(spark.range(3))
+        lasting = staged(brief)
+    assert not any(Path(urlsplit(file).path).exists() for file in brief.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_run_discards_only_its_own_superseded_versions(spark, workspace, input_dir, output_dir):
     rows = workspace.read(PAIRS)
     Workspace(spark, input_dir, output_dir).write(PAIRS.name, rows)

@@ -9,7 +9,7 @@ from syncline.plans.models import clusters, prediction, schedule
 from syncline.plans.polls import changes, contents, diffs, health
 from syncline.plans.stages import store, sync
 from syncline.plans.sync import backfill, cycle, outbox, preview, reset, serve
-from syncline.streaming import alerts, directory, endpoint, feed, provenance, service, sessions
+from syncline.streaming import alerts, directory, endpoint, feed, listed, provenance, service, sessions
 
 JOBS = (
     preview.sync_plan,
@@ -39,6 +39,7 @@ JOBS = (
     traffic.repeated_creates,
     ingest.listing_ingest,
     ingest.count_accounts,
+    ingest.stack_account_exports,
     ingest.merge_account_sources,
     history.account_churn,
     history.account_history,
@@ -100,6 +101,7 @@ JOBS = (
     store.store_after_updates,
     store.store_after_deletes,
     service.sync_service_stream,
+    listed.sync_from_listings_stream,
     endpoint.request_endpoint_stream,
     feed.change_feed_stream,
     directory.account_directory_stream,

@@ -1,6 +1,6 @@
 """Operators on tables of accounts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +74,7 @@ def upsert_accounts(accounts: DataFrame, newer: DataFrame) -> DataFrame:
     return newer.select(ACCOUNTS.columns).unionByName(kept.select(ACCOUNTS.columns))
 
 
-def union_origins(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack the servers' own user tables, keyed by origin. A username on two stays two accounts."""
-    tagged = (users.withColumn("origin", F.lit(origin)) for origin, users in exports.items())
-    return reduce(DataFrame.unionByName, (users.select(ACCOUNTS.columns) for users in tagged))
+def union_origins(exports: Iterable[DataFrame]) -> DataFrame:
+    """Stack user exports, each labelled with its ``origin``, without repeats. A username on two stays two accounts."""
+    stacked = reduce(DataFrame.unionByName, (users.select(ACCOUNTS.columns) for users in exports))
+    return stacked.where(F.col("username").isNotNull()).distinct()

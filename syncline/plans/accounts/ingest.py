@@ -1,12 +1,17 @@
-"""Loading raw listings into account tables."""
+"""Loading raw listings and user exports into account tables."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from syncline.functions.names import qualified_name
 from syncline.functions.text import or_empty
-from syncline.operators.accounts import screen_accounts
+from syncline.operators.accounts import resolve_urls, screen_accounts, union_origins, upsert_accounts
 from syncline.operators.keyed import mark_found
 from syncline.plans.sync.passes import open_state
+from syncline.settings import require
+from syncline.sources.exports import read_export, read_export_folders
 from syncline.sources.folders import staged
 from syncline.sources.listings import (
     count_users,
@@ -42,6 +47,30 @@ def count_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     return origins.join(counts, "origin", "left").fillna({"listing_state": "none", "n": 0})
 
 
+def stack_account_exports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    exports: Mapping[str, str] | None = None,
+    *,
+    exports_dir: str | None = None,
+) -> DataFrame:
+    """Stack the servers' own user exports into ``accounts``, and return that with each ``url`` and store ``name``.
+
+    ``exports`` maps server names to paths, and ``exports_dir`` holds a folder ``origin=NAME`` per server;
+    give either or both. An exported account replaces the one in the output folder and others there stay,
+    so stacking the same exports again adds no row.
+    """
+    require(exports_dir=exports_dir or exports or None)
+    workspace = open_state(spark, input_dir, output_dir)
+    labelled = [read_export(spark, path, origin) for origin, path in (exports or {}).items()]
+    labelled += [read_export_folders(spark, exports_dir)] if exports_dir else []
+    known = read_table(spark, workspace.output_dir, ACCOUNTS, missing_ok=True)
+    accounts = workspace.write(ACCOUNTS.name, upsert_accounts(known, union_origins(labelled)))
+    located = resolve_urls(accounts, workspace.read(ORIGINS))
+    return located.select(*ACCOUNTS.columns, "url", qualified_name().alias("name"))
+
+
 def merge_account_sources(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert each origin's last good listing into the account table, deleting nobody.
 

@@ -18,12 +18,14 @@ QUARANTINE = TableSpec(
     ("request_id",),
 )
 WAITING = TableSpec(
-    "waiting_requests", "request_id string, seq bigint, action string, doc_id string, content string", ("request_id",)
+    "waiting_requests",
+    "request_id string, seq bigint, action string, doc_id string, content string",
+    ("doc_id", "request_id"),
 )
-# The document table, with where in the log each document was created and last given its content.
-TRACKED_DOCS = TableSpec(
-    DOCS.name,
-    f"{DOCS.schema}, n_applied bigint, last_seq bigint, "
+# Where in the log each document was created and last given its content. Other jobs write ``docs``, but not this.
+PROGRESS = TableSpec(
+    "document_progress",
+    "doc_id string, n_applied bigint, last_seq bigint, "
     "created_seq bigint, created_request_id string, written_seq bigint, written_request_id string",
     DOCS.keys,
 )
@@ -40,29 +42,28 @@ def request_endpoint_stream(
     """Apply each request once to ``docs``, with the result of applying them all in log order.
 
     An update or delete that overtakes its document's create is held in ``waiting_requests`` until
-    that arrives. Rejects go to ``rejected_requests``. A batch writes only the documents it touches.
+    that arrives. Rejects go to ``rejected_requests``. A batch reads and writes only the documents it names.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     workspace.adopt(DOCS)
     routed = route_requests(read_requests(read_stream(workspace, RAW_REQUESTS, pace)), secret)
     requests = with_targets(routed.dropDuplicates(["request_id"]))
     start_stream(workspace, requests, ARRIVED, _apply_batch, pace).awaitTermination()
-    docs = workspace.stored(TRACKED_DOCS).fillna({"n_applied": 0})
+    docs = workspace.stored(DOCS).join(workspace.stored(PROGRESS), "doc_id", "left").fillna({"n_applied": 0})
     return docs.select("doc_id", "content", "trashed", "n_applied", "last_seq")
 
 
 def _apply_batch(step: Workspace, batch: DataFrame) -> None:
     arrived = step.write(ARRIVED, batch)
-    step.upsert(QUARANTINE, rejected_requests(arrived))
-
-    stored = step.stored(TRACKED_DOCS)
+    stored = step.matching(DOCS, arrived)
     made = _new_documents(arrived.where(F.col("action") == "create")).join(stored, "doc_id", "left_anti")
-    named = stored.join(arrived.select("doc_id").distinct(), "doc_id", "left_semi")
+    named = stored.join(step.matching(PROGRESS, arrived), "doc_id", "left")
     targets = step.write("batch_targets", named.unionByName(made))
 
     new_edits = arrived.where(F.col("action") != "create").select(*WAITING.columns, F.lit(False).alias("waited"))
-    edits = new_edits.unionByName(step.stored(WAITING).withColumn("waited", F.lit(True)))
-    step.upsert(TRACKED_DOCS, _apply_edits(targets, edits))
+    edits = new_edits.unionByName(step.matching(WAITING, targets).withColumn("waited", F.lit(True)))
+    applied = _apply_edits(targets, edits)
+    step.upsert_together((DOCS, applied), (PROGRESS, applied), (QUARANTINE, rejected_requests(arrived)))
 
     # Only an id of the kind that creates make is worth waiting for.
     hopeful = mark_found(edits.where(F.col("doc_id").rlike(CREATED_ID_PATTERN)), targets, ["doc_id"], "exists")
@@ -72,7 +73,7 @@ def _apply_batch(step: Workspace, batch: DataFrame) -> None:
 def _new_documents(creates: DataFrame) -> DataFrame:
     places = {f"{event}_{name}": F.col(name) for event in ("created", "written") for name in REQUEST_ORDER}
     tracked = creates.withColumns({**new_document(), **places, "n_applied": F.lit(1), "last_seq": F.col("seq")})
-    return tracked.select(TRACKED_DOCS.columns)
+    return tracked.select(*DOCS.columns, *PROGRESS.columns[1:])
 
 
 def _apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.text import fingerprint
-from syncline.operators.keyed import latest, lookup, mark_found
+from syncline.functions.times import DAY
+from syncline.operators.keyed import lookup
 from syncline.operators.polls import observe, with_previous, write_decision
 from syncline.sources.schemas import ACCOUNT, FETCH_ORDER, FETCHES, TableSpec
 from syncline.sources.tables import Workspace
+from syncline.streaming.history import History, day_number
 from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
-OBSERVATIONS = TableSpec(
+ARRIVED = "arrived_observations"
+OBSERVATIONS = History(
     "observations",
-    "fetch_id bigint, origin string, username string, fetched_at timestamp, new_hash string",
-    FETCH_ORDER,
+    "origin string, username string, fetched_at timestamp, fetch_id bigint, new_hash string",
+    "fetched_at",
 )
+# Each account's latest observation, and the days on which it has any.
+HEADS = TableSpec("last_observations", f"{OBSERVATIONS.schema}, days array<int>", ACCOUNT)
 FEED = TableSpec("change_feed", f"{OBSERVATIONS.schema}, decision string", ("fetch_id",))
 
 
@@ -23,34 +28,47 @@ def change_feed_stream(
 ) -> DataFrame:
     """Keep, in ``change_feed``, the polls at which an account's fingerprint was new or had changed.
 
-    A late poll takes its place in time order and may add, change or withdraw rows. For that, every
-    poll's fingerprint is kept in ``observations``.
+    A poll on time is compared with its account's row in ``last_observations``. A late one takes its place
+    in time order and may add, change or withdraw rows; for it, up to three days of ``observations`` are read.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     observations = observe(read_stream(workspace, FETCHES, pace), {"new_hash": fingerprint("content")})
-    start_stream(workspace, observations, OBSERVATIONS.name, _revise_feed, pace).awaitTermination()
+    start_stream(workspace, observations, ARRIVED, _revise_feed, pace).awaitTermination()
     return workspace.stored(FEED).select("fetch_id", *ACCOUNT, "decision", "new_hash")
 
 
 def _revise_feed(step: Workspace, batch: DataFrame) -> None:
-    """Judge again each account's polls from its earliest new one on.
+    """Judge the batch's polls, and each earlier-seen poll that now follows one of them."""
+    arrived = step.write(ARRIVED, batch)
+    dated = arrived.withColumn("day", day_number("fetched_at"))
+    summaries = dated.groupBy(*ACCOUNT).agg(
+        F.max(F.struct(*FETCH_ORDER, "new_hash")).alias("newest"), F.collect_set("day").alias("new_days")
+    )
+    heads = step.matching(HEADS, arrived).join(summaries, list(ACCOUNT), "left_semi")
+    around_late = OBSERVATIONS.during(step, _days_around_late_polls(dated, heads))
+    known = heads.drop("days").unionByName(lookup(around_late, summaries, ACCOUNT, "left_semi"))
 
-    The account's last feed row before that point holds the fingerprint in force, so older
-    observations are not read.
-    """
-    arrived = step.upsert(OBSERVATIONS, batch.distinct())
-    place = F.struct(*FETCH_ORDER)
-    reopened = place >= F.col("since")
-    starts = arrived.groupBy(*ACCOUNT).agg(F.min(place).alias("since"))
-
-    recent = step.stored(OBSERVATIONS).where(F.col("fetched_at") >= arrived.select(F.min("fetched_at")).scalar())
-    overtaken = lookup(recent, starts, ACCOUNT, "inner").where(reopened).drop("since")
-    feed = lookup(step.stored(FEED), starts, ACCOUNT, "inner")
-    anchors = latest(feed.where(~reopened).select(OBSERVATIONS.columns), ACCOUNT, FETCH_ORDER)
-
-    to_judge = arrived.unionByName(overtaken).withColumn("is_anchor", F.lit(False))
-    history = with_previous(to_judge.unionByName(anchors.withColumn("is_anchor", F.lit(True))))
-    judged = history.where(~F.col("is_anchor")).withColumn("decision", write_decision())
-    is_change = F.col("decision").isNotNull()
-    revised = mark_found(judged, feed.where(reopened), ["fetch_id"], "in_feed").where(is_change | F.col("in_feed"))
-    step.upsert(FEED, revised, removed=~is_change)
+    marked = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
+    polls = with_previous(marked.groupBy(arrived.columns).agg(F.max("is_new").alias("is_new")), probe=marked)
+    judged = polls.where("is_new OR previous_is_new").withColumn("decision", write_decision())
+    # A poll after the account's last known one cannot be in the feed yet, so it needs no withdrawal.
+    last_known = heads.select(F.max("fetched_at")).scalar()
+    revised = judged.where(F.col("decision").isNotNull() | (F.col("fetched_at") <= last_known))
+
+    advanced = summaries.join(heads, list(ACCOUNT), "left").select(
+        *ACCOUNT,
+        F.inline(F.array(F.greatest("newest", F.struct(*FETCH_ORDER, "new_hash")))),
+        F.array_union("new_days", F.coalesce("days", "new_days")).alias("days"),
+    )
+    OBSERVATIONS.append(step, arrived)
+    step.upsert_together((HEADS, advanced), (FEED, revised, F.col("decision").isNull()))
+
+
+def _days_around_late_polls(polls: DataFrame, heads: DataFrame) -> DataFrame:
+    """Spans that hold both neighbours of every late poll: its day, and its account's nearest on either side."""
+    firsts = polls.groupBy(*ACCOUNT, "day").agg(F.min(F.struct(*FETCH_ORDER)).alias("first"))
+    late = firsts.join(heads, list(ACCOUNT)).where(F.col("first") <= F.struct(*FETCH_ORDER))
+    before = F.array_max(F.filter("days", lambda day: day < F.col("day")))
+    after = F.array_min(F.filter("days", lambda day: day > F.col("day")))
+    days = late.select(F.explode(F.array_compact(F.array(before, "day", after))).alias("day"))
+    return days.select((F.col("day") * DAY).alias("start"), ((F.col("day") + 1) * DAY - 1).alias("end"))

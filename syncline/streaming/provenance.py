@@ -14,15 +14,15 @@ from syncline.sources.fetches import read_contents
 from syncline.sources.schemas import FETCH_ORDER, FETCHES, RAW_REQUESTS, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.sources.wire import read_requests
+from syncline.streaming.history import History
 from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
 MAX_LAG = (FETCH_TIMEOUT_S + STORE_TIMEOUT_S) * SECOND
 
 _SUBJECT = ("text", "name")
 
-EVENTS = TableSpec(
-    "polls_and_creates", "at timestamp, is_poll boolean, id string, name string, text binary", ("at", "is_poll", "id")
-)
+ARRIVED = "arrived_polls_and_creates"
+EVENTS = History("polls_and_creates", "at timestamp, is_poll boolean, id string, name string, text binary", "at")
 PROVENANCE = TableSpec(
     "create_provenance", "request_id string, name string, fetch_id bigint, lag_ms bigint", ("request_id",)
 )
@@ -49,16 +49,16 @@ def create_provenance_stream(
     creates = requests.where(F.col("route") == "create").select(
         "received_at", F.lit(False), "request_id", "name", digest("content")
     )
-    events = polls.union(creates).toDF(*EVENTS.columns)
-    start_stream(workspace, events, EVENTS.name, _match_creates, pace).awaitTermination()
+    events = polls.union(creates).toDF("at", "is_poll", "id", "name", "text")
+    start_stream(workspace, events, ARRIVED, _match_creates, pace).awaitTermination()
     return workspace.stored(PROVENANCE)
 
 
 def _match_creates(step: Workspace, batch: DataFrame) -> None:
     """Match the batch's creates, and the earlier ones for which it brings a poll."""
-    arrived = step.upsert(EVENTS, batch.distinct())
-    horizon = arrived.select(F.timestamp_micros(F.unix_micros(F.min("at")) - MAX_LAG)).scalar()
-    earlier = step.stored(EVENTS).where(F.col("at") >= horizon)
+    arrived, at = step.write(ARRIVED, batch.distinct()), F.unix_micros("at")
+    # A poll reopens the creates up to one lag after it, whose other polls lie within a lag of it too.
+    earlier = EVENTS.during(step, arrived.select((at - MAX_LAG).alias("start"), (at + MAX_LAG).alias("end")))
     is_poll = F.col("is_poll")
 
     def concerning(events: DataFrame, others: DataFrame) -> DataFrame:
@@ -76,4 +76,5 @@ def _match_creates(step: Workspace, batch: DataFrame) -> None:
         F.when(lag <= MAX_LAG, F.col("fetch_id")).alias("fetch_id"),
         F.when(lag <= MAX_LAG, whole(lag, MILLISECOND)).alias("lag_ms"),
     )
+    EVENTS.append(step, arrived)
     step.upsert(PROVENANCE, matches)

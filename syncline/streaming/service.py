@@ -1,39 +1,60 @@
-"""The always-on sync service: documents and notes kept in step with a stream of fetches."""
+"""The always-on sync service: documents and notes kept in step with a stream of fetches.
 
-from functools import partial
+All its state is a maximum or a disjunction over the fetches seen, so it is the same however they are
+batched or ordered. An account is a *writer* once any fetch of its URL has differed from its note. A
+document holds the text of the latest fetch of any of its writers.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncline.functions.notes import named_doc_id, noted_hash
-from syncline.operators.accounts import merge_notes, resolve_urls
-from syncline.operators.changes import attach_contents, build_requests, plan_changes, settle_changes, was_written
+from syncline.functions.text import digest, fingerprint
+from syncline.operators.accounts import extract_state, resolve_urls, upsert_accounts
+from syncline.operators.changes import attach_contents, build_requests, classify_changes, settle_changes, was_written
 from syncline.operators.keyed import latest, mark_found
-from syncline.operators.store import written_documents
+from syncline.operators.store import store_stamp, written_documents
 from syncline.plans.sync.passes import open_state
 from syncline.settings import EXAMPLE_LINK_BASE, require
-from syncline.sources.fetches import fingerprint_contents, read_contents
+from syncline.sources.fetches import read_contents
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCH_ORDER, FETCHES, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace, read_landed
-from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
+from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream, watch_tables, watched_paths
 
+_PLACE = "fetched_at timestamp, fetch_id bigint"
+
+# Each URL's latest usable fetch, and whether its fetches have had more than one hash.
 CONTENTS = TableSpec(
-    "live_contents", "url string, fetch_id bigint, fetched_at timestamp, content string, new_hash string", ("url",)
+    "live_contents", f"url string, {_PLACE}, content string, new_hash string, varied boolean", ("url",)
+)
+# Each account's resolved URL, its URL and note as last seen in the input, and the document that it came with.
+SUBSCRIBERS = TableSpec(
+    "subscribers",
+    "origin string, username string, url string, input_url string, input_note string, old_doc_id string, "
+    "is_writer boolean",
+    ACCOUNT,
+    sought_by="url",
 )
+# The fetch whose text each document holds, and the digest of that text.
+SOURCES = TableSpec(
+    "document_sources", f"doc_id string, {_PLACE}, origin string, username string, text binary", ("doc_id",)
+)
+ARRIVED, OUTCOMES = "arrived_contents", "batch_outcomes"
 
 
 def sync_stream(workspace: Workspace, link_base: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Start the service, which by default looks for new fetches every 60 seconds.
+    """Start the service, which by default looks for new fetches and accounts every 60 seconds.
 
-    Each batch runs a pass over the landed account table, read anew, against the newest usable text
-    of every URL, so an account added later is synced from texts that came before it. Only what
-    changed is written: ``live_contents``, ``batch_outcomes``, ``docs`` and last ``accounts``.
+    A batch plans only the accounts whose URL it brings news of. All accounts are planned after a start,
+    and when the input's accounts or origins change, so a new account is synced from texts that came
+    before it. Only what changed is written, ``docs`` before ``accounts``.
     """
     require(link_base=link_base)
     workspace.adopt(DOCS)
-    contents = read_contents(read_stream(workspace, FETCHES, pace)).select("url", *FETCH_ORDER, "content").dropna()
-    return start_stream(workspace, contents, CONTENTS.name, partial(_sync_batch, link_base=link_base), pace)
+    contents = read_contents(read_stream(workspace, FETCHES, pace)).select("url", *FETCH_ORDER, "content")
+    rows = contents.unionByName(watch_tables(workspace, ACCOUNTS, ORIGINS), allowMissingColumns=True)
+    return start_stream(workspace, rows, ARRIVED, _Service(workspace, link_base).sync_batch, pace)
 
 
 def sync_service_stream(
@@ -52,51 +73,121 @@ def sync_service_stream(
     workspace = open_state(spark, input_dir, output_dir)
     sync_stream(workspace, link_base, pace).awaitTermination()
 
-    started = _roster(workspace).withColumn("doc_id", named_doc_id("note"))
-    accounts = resolve_urls(merge_notes(started, workspace.stored(ACCOUNTS)), workspace.read(ORIGINS))
+    accounts = workspace.stored(SUBSCRIBERS).join(workspace.stored(ACCOUNTS), list(ACCOUNT))
     accounts = attach_contents(accounts, workspace.stored(CONTENTS))
+    stored_ids = workspace.stored(DOCS).select(F.col("doc_id").alias("old_doc_id"))
     link_state = (
         F.when(F.col("in_store"), "existing")
-        .when(F.col("doc_id").isNotNull(), "dangling")
+        .when(F.col("old_doc_id").isNotNull(), "dangling")
         .when(named_doc_id("note").isNotNull(), "new")
         .otherwise("none")
     )
-    return mark_found(accounts, workspace.stored(DOCS), ["doc_id"], "in_store").select(
+    return mark_found(accounts, stored_ids, ["old_doc_id"], "in_store").select(
         *ACCOUNT,
-        F.col("doc_id").alias("old_doc_id"),
+        "old_doc_id",
         link_state.alias("link_state"),
         noted_hash("note").alias("note_hash"),
         F.col("fetch_id").alias("last_fetch_id"),
     )
 
 
-def _sync_batch(step: Workspace, batch: DataFrame, link_base: str) -> None:
-    contents = _advance_contents(step, batch)
-    docs, stored = step.stored(DOCS), step.stored(ACCOUNTS)
-    plan = plan_changes(merge_notes(_roster(step), stored), step.read(ORIGINS), contents.drop("content"))
-    outcomes = settle_changes(plan.withColumn("seq", F.unix_micros("fetched_at")), docs, link_base)
-    changed = step.write("batch_outcomes", _unlike_stored(outcomes, stored))
+class _Service:
+    """One run of the service. New ids derive from the store's stamp at its start, and from the batch."""
+
+    def __init__(self, workspace: Workspace, link_base: str):
+        self._link_base = link_base
+        self._stamp = workspace.spark.range(1, numPartitions=1).select(store_stamp(workspace.stored(DOCS))).first()[0]
+        self._reconciled: set[str] | None = None
+
+    def sync_batch(self, step: Workspace, batch: DataFrame) -> None:
+        """Advance the contents, record the outcomes of the accounts that this concerns, and write those out."""
+        advanced = _advance_contents(step, batch.drop("path").dropna())
+        inputs, is_rerun = watched_paths(step, ACCOUNTS, ORIGINS), step.wrote(OUTCOMES)
+        if inputs == self._reconciled:
+            plan = _plan(_subscribers_of(step, advanced), advanced)
+            docs = step.matching(DOCS, plan)
+        else:
+            plan, docs = _plan(_reconcile(step), step.at_step(None).stored(CONTENTS)), step.stored(DOCS)
+        cycle = F.xxhash64(F.lit(self._stamp), F.lit(step.step))
+        _write_out(step, step.write(OUTCOMES, settle_changes(plan, docs, self._link_base, cycle)))
+        self._reconciled = None if is_rerun else inputs
+
+
+def _advance_contents(step: Workspace, fetches: DataFrame) -> DataFrame:
+    """Store and return the contents of the URLs for which the batch has a later fetch, or a first variation."""
+    hashed = fetches.withColumn("new_hash", fingerprint("content"))
+    fetch = F.struct(*FETCH_ORDER, "new_hash", "content")
+    offered = hashed.groupBy(F.xxhash64("url"), "url").agg(
+        F.max(fetch).alias("offered"), (F.min("new_hash") != F.max("new_hash")).alias("varies")
+    )
+    offered = step.write(ARRIVED, offered.select("url", "offered", "varies"))
+    known = step.matching(CONTENTS, offered).select("url", fetch.alias("known"), F.col("varied").alias("had_varied"))
+    varied = F.col("varies") | F.col("had_varied") | (F.col("offered.new_hash") != F.col("known.new_hash"))
+    merged = offered.join(known, "url", "left").withColumn("varied", varied.eqNullSafe(True))
+    news = merged.where("known IS NULL OR offered > known OR varied != had_varied")
+    return step.upsert(CONTENTS, news.select("url", "varied", F.inline(F.array(F.greatest("offered", "known")))))
 
-    written = attach_contents(changed.where(was_written()), contents.select("url", "content"))
-    step.upsert(DOCS, written_documents(docs, build_requests(written, F.col("cycle"))))
-    step.upsert(ACCOUNTS, changed)
 
+def _subscribers_of(step: Workspace, contents: DataFrame) -> DataFrame:
+    """The stored accounts that have one of these URLs."""
+    subscribers = step.matching(SUBSCRIBERS, contents)
+    accounts = subscribers.join(step.matching(ACCOUNTS, subscribers), list(ACCOUNT))
+    return accounts.withColumn("before", _state())
 
-def _advance_contents(step: Workspace, batch: DataFrame) -> DataFrame:
-    """Store the batch's texts that are newer than their URL's known one, and return all that are known."""
-    place = F.struct(*FETCH_ORDER)
-    known = step.stored(CONTENTS).select("url", place.alias("known"))
-    offered = latest(batch, ["url"], FETCH_ORDER).join(known, "url", "left")
-    step.upsert(CONTENTS, fingerprint_contents(offered.where(F.col("known").isNull() | (place > F.col("known")))))
-    return step.at_step(None).stored(CONTENTS)
 
+def _reconcile(step: Workspace) -> DataFrame:
+    """All accounts: as stored, with the input's additions and with the URLs and notes that changed there.
 
-def _roster(workspace: Workspace) -> DataFrame:
-    """The landed accounts; a row without an origin or a username cannot be synced and is passed over."""
-    return read_landed(workspace.spark, workspace.input_dir, ACCOUNTS).dropna(subset=list(ACCOUNT)).distinct()
+    The input is the landed table and what jobs have written over it. A row without an origin or a
+    username cannot be synced and is passed over.
+    """
+    given = read_landed(step.spark, step.input_dir, ACCOUNTS, missing_ok=True)
+    given = upsert_accounts(given, Workspace(step.spark, step.input_dir, step.input_dir).stored(ACCOUNTS))
+    given = given.dropna(subset=list(ACCOUNT)).select(*ACCOUNT, F.struct("subscription_url", "note").alias("given"))
+    stored = step.stored(ACCOUNTS).join(step.stored(SUBSCRIBERS), list(ACCOUNT), "left").withColumn("before", _state())
+    is_known = F.col("is_writer").isNotNull()
+
+    def current(field: str, last_seen: str) -> Column:
+        changed = is_known & F.col("given").isNotNull() & ~F.col(f"given.{field}").eqNullSafe(F.col(last_seen))
+        return F.when(F.col("before").isNull() | changed, F.col(f"given.{field}")).otherwise(F.col(field))
+
+    values = {"subscription_url": current("subscription_url", "input_url"), "note": current("note", "input_note")}
+    merged = stored.join(given, list(ACCOUNT), "full").withColumns(values).drop("url")
+    is_as_before = F.struct(*values) == F.struct(*(f"before.{field}" for field in values))
+    return resolve_urls(merged, step.read(ORIGINS)).withColumns(
+        {
+            "input_url": F.col("given.subscription_url"),
+            "input_note": F.col("given.note"),
+            "old_doc_id": F.when(is_known, F.col("old_doc_id")).otherwise(named_doc_id("note")),
+            "is_writer": is_known & F.col("is_writer") & is_as_before,
+        }
+    )
 
 
-def _unlike_stored(accounts: DataFrame, stored: DataFrame) -> DataFrame:
-    values = F.struct("subscription_url", "note")
-    compared = accounts.join(stored.select(*ACCOUNT, values.alias("stored")), list(ACCOUNT), "left")
-    return compared.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+def _state() -> Column:
+    return F.struct("subscription_url", "note", *SUBSCRIBERS.columns[2:])
+
+
+def _plan(accounts: DataFrame, contents: DataFrame) -> DataFrame:
+    """Classify the accounts. A writer offers its latest text even if that is the one in its note."""
+    plan = classify_changes(attach_contents(extract_state(accounts.drop("given")), contents))
+    offers = (F.col("decision") == "unchanged") & (F.col("is_writer") | F.col("varied"))
+    return plan.withColumn("decision", F.when(offers, "update").otherwise(F.col("decision")))
+
+
+def _write_out(step: Workspace, outcomes: DataFrame) -> None:
+    """Give each document the latest offer, unless it holds a later fetch of another account; then write the notes."""
+    order = (*FETCH_ORDER, *ACCOUNT)
+    offers = outcomes.where(was_written()).withColumn("doc_id", named_doc_id("note"))
+    best = latest(offers.select("doc_id", *order, "decision", "cycle", "content"), ["doc_id"], order)
+    held = step.matching(SOURCES, offers).select("doc_id", F.struct(*order).alias("held"), F.col("text").alias("old"))
+    won = best.join(held, "doc_id", "left").withColumn("text", digest("content"))
+    is_own = F.struct(*ACCOUNT) == F.struct("held.origin", "held.username")
+    won = won.where(F.col("held").isNull() | (F.struct(*order) > F.col("held")) | is_own)
+    commands = build_requests(won.where(~F.col("text").eqNullSafe(F.col("old"))), F.col("cycle"))
+
+    changed = outcomes.withColumn("is_writer", F.col("is_writer") | was_written())
+    changed = changed.where(~_state().eqNullSafe(F.col("before")))
+    documents = written_documents(step.matching(DOCS, offers), commands)
+    step.upsert_together((DOCS, documents), (SOURCES, won), (SUBSCRIBERS, changed))
+    step.upsert(ACCOUNTS, changed)

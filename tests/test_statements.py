@@ -4,6 +4,7 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import syncline
 from syncline.catalog import JOBS
@@ -35,7 +36,14 @@ def test_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name, capsys):
+def test_on_sample_tables(spark, sample_dir, name, capsys, monkeypatch):
+    start_writer = DataFrameWriter.__init__
+
+    def explain_first(writer, frame):
+        frame.explain()
+        start_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_first)
     result = STATED[name](spark, sample_dir)
     result.explain()
     assert not UNSCALABLE.search(capsys.readouterr().out)

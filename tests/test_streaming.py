@@ -1,19 +1,24 @@
 """Streams give the stated result whatever the batching and arrival order, across stops and restarts."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from syncline.functions.notes import named_doc_id, noted_hash
 from syncline.functions.text import fingerprint
+from syncline.plans.accounts.ingest import merge_account_sources
+from syncline.plans.documents.upkeep import orphan_document_cleanup
 from syncline.settings import EXAMPLE_LINK_BASE
 from syncline.sources import tables
-from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LOG_LINES, RAW_REQUESTS
+from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LISTINGS, LOG_LINES, RAW_REQUESTS
 from syncline.sources.tables import Workspace, read_table
 from syncline.streaming.alerts import fetch_failure_windows_stream, rejected_requests_stream
 from syncline.streaming.directory import account_directory_stream
 from syncline.streaming.endpoint import WAITING, request_endpoint_stream
 from syncline.streaming.feed import change_feed_stream
+from syncline.streaming.listed import sync_from_listings_stream
 from syncline.streaming.provenance import create_provenance_stream
 from syncline.streaming.runner import Pace
 from syncline.streaming.service import sync_service_stream, sync_stream
@@ -24,10 +29,14 @@ from tests.support import (
     at,
     land,
     land_tables,
+    link_to,
     made_by,
+    note_for,
     request,
     rows_of,
+    short_hash,
     stop_before_writing,
+    written,
 )
 
 FILE_BY_FILE = Pace(interval_s=None, bytes_per_batch=1)
@@ -42,7 +51,16 @@ STREAMS = [
     (create_provenance_stream, ["fetches", "raw_requests"], "create_provenance"),
     (request_endpoint_stream, ["raw_requests"], "waiting_requests"),
     (sync_service_stream, ["fetches"], "accounts"),
+    (sync_from_listings_stream, ["listings", "fetches"], "accounts"),
 ]
+OLD_DOC = ("D1", "one", "old", "link_view", False)
+
+
+def written_state(spark, folder):
+    """The written documents and what each note leads to, without the ids that a run is free to choose."""
+    docs, accounts = (read_table(spark, folder, spec, missing_ok=True) for spec in (DOCS, ACCOUNTS))
+    linked = accounts.withColumns({"doc_id": named_doc_id("note"), "note": F.regexp_replace("note", r"/d/d\w{32}", "")})
+    return rows_of(docs.drop("doc_id")), rows_of(linked.join(docs, "doc_id", "left").drop("doc_id"))
 
 
 @pytest.mark.parametrize(("job", "followed", "last_table"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
@@ -64,12 +82,20 @@ def test_shuffled_batches_and_a_stop_mid_batch(
     job(spark, input_dir, output_dir, pace=FILE_BY_FILE)
     land_third(2)
     assert_as_stated(job, job(spark, input_dir, output_dir, pace=FILE_BY_FILE), input_dir)
+    if Workspace(spark, input_dir, output_dir).versions(DOCS.name):
+        job(spark, input_dir, f"{output_dir}-at-once")
+        assert written_state(spark, output_dir) == written_state(spark, f"{output_dir}-at-once")
 
 
 def poll(fetch_id, text, status=200, url="https://o/s"):
     return fetch_id, "o", "u", url, at(fetch_id), status, 1, text
 
 
+def listing(number, **users):
+    elements = [{"username": name, "subscription_url": url, "note": note} for name, (url, note) in users.items()]
+    return number, "o", at(number), 200, json.dumps({"users": elements})
+
+
 def test_a_late_poll_adds_changes_and_withdraws_feed_rows(spark, input_dir, output_dir):
     def feed_after(*polls):
         land(input_dir, FETCHES, polls)
@@ -109,14 +135,58 @@ def test_the_service_picks_up_accounts_and_keeps_one_current_document_each(spark
     land(input_dir, FETCHES, [poll(3, "B"), poll(4, "bad row", url=None)])
     sync_service_stream(spark, input_dir, output_dir)
     land(input_dir, ACCOUNTS, [("o", "joined later", "/s", ""), ("o", None, "/s", "bad row")])
-    land(input_dir, FETCHES, [poll(1, "late and outdated")])
+    assert rows_of(sync_service_stream(spark, input_dir, output_dir), "link_state") == [("new",), ("new",)]
 
     service = sync_stream(Workspace(spark, input_dir, output_dir), EXAMPLE_LINK_BASE, Pace(interval_s=1))
-    service.processAllAvailable()
-    assert service.isActive
-    service.stop()
+    try:
+        land(input_dir, FETCHES, [poll(1, "late and outdated"), poll(5, "C", url="https://o/own")])
+        service.processAllAvailable()
+        land(input_dir, LISTINGS, [listing(1, merged=("/own", None))])
+        merge_account_sources(spark, input_dir, input_dir)
+        service.processAllAvailable()
+        assert read_table(spark, output_dir, DOCS).count() == 3
+        land(input_dir, FETCHES, [poll(6, "D", url="https://o/own")])
+        service.processAllAvailable()
+        assert service.isActive
+    finally:
+        service.stop()
+    assert rows_of(written(spark, output_dir, "batch_outcomes"), "username", "outcome") == [("merged", "updated")]
 
     docs, accounts = read_table(spark, output_dir, DOCS), read_table(spark, output_dir, ACCOUNTS)
-    assert rows_of(docs, "title", "content") == [("joined_later", "B"), ("u", "B")]
+    assert rows_of(docs, "title", "content") == [("joined_later", "B"), ("merged", "D"), ("u", "B")]
     in_step = (named_doc_id("note") == F.col("doc_id")) & (noted_hash("note") == fingerprint("content"))
-    assert rows_of(accounts.join(docs, in_step), "username", "title") == [("joined later", "joined_later"), ("u", "u")]
+    owners = rows_of(accounts.join(docs, in_step), "username", "title")
+    assert owners == [("joined later", "joined_later"), ("merged", "merged"), ("u", "u")]
+
+
+def test_an_older_fetch_never_overrides_a_newer_one_in_a_shared_document(spark, input_dir, output_dir):
+    accounts = [("o", name, name, link_to("D1")) for name in "ab"]
+    land_tables(input_dir, accounts=accounts, docs=[OLD_DOC], fetches=[poll(100, "newer", url="a")])
+    sync_service_stream(spark, input_dir, output_dir)
+    land(input_dir, FETCHES, [poll(1, "older", url="b")])
+    hashes = rows_of(sync_service_stream(spark, input_dir, output_dir), "username", "note_hash")
+    assert hashes == [("a", short_hash("newer")), ("b", short_hash("older"))]
+    assert rows_of(read_table(spark, output_dir, DOCS), "content") == [("newer",)]
+
+
+def test_the_endpoint_keeps_its_order_when_another_job_writes_the_store(spark, input_dir, output_dir):
+    def update(seq):
+        return f"r{seq}", seq, at(), request("update", doc_id="D1", content=f"seq{seq}")
+
+    request_endpoint_stream(spark, land_tables(input_dir, docs=[OLD_DOC], raw_requests=[update(9)]), output_dir)
+    orphan_document_cleanup(spark, input_dir, output_dir)
+    land(input_dir, RAW_REQUESTS, [update(2)])
+    assert rows_of(request_endpoint_stream(spark, input_dir, output_dir)) == [("D1", "seq9", True, 2, 9)]
+
+
+def test_listings_lead_the_service_and_a_late_one_undoes_writes(spark, input_dir, output_dir):
+    def state_after(*listings):
+        land(input_dir, LISTINGS, listings)
+        (account,) = rows_of(sync_from_listings_stream(spark, input_dir, output_dir))
+        return *account[2:5], account[6], rows_of(read_table(spark, output_dir, DOCS), "title", "content")
+
+    fetches = [poll(15, "A", url="s"), poll(25, "B", url="t"), poll(26, "stale", url="s"), poll(35, "C", url="t")]
+    land_tables(input_dir, docs=[OLD_DOC], fetches=fetches)
+    linked, blanked, removed = listing(10, u=("s", note_for("D1", "old", "u"))), listing(20, u=("t", "")), listing(30)
+    assert state_after(linked, blanked, removed) == (False, 1, 1, "B", [("one", "A"), ("u", "B")])
+    assert state_after(listing(12), listing(22)) == (False, 0, 0, None, [("one", "old")])

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from syncline.functions.notes import named_doc_id
-from syncline.operators.accounts import extract_state, reset_notes, resolve_urls, union_origins
+from syncline.operators.accounts import extract_state, reset_notes, resolve_urls
 from syncline.operators.changes import classify_changes
+from syncline.plans.accounts.ingest import stack_account_exports
 from syncline.plans.documents.upkeep import orphan_document_cleanup
 from syncline.plans.sync.backfill import sync_backfill
 from syncline.plans.sync.cycle import sync_cycle, sync_document_store
@@ -119,9 +120,15 @@ def test_urls_are_resolved_by_plain_concatenation(spark):
     assert rows_of(resolve_urls(accounts, origins)) == expected
 
 
-def test_origins_are_stacked_apart_and_reset_apart(spark):
-    users = spark.createDataFrame([("kept", "ali", "/s")], "note string, username string, subscription_url string")
-    accounts = union_origins({"east": users, "west": users})
+def test_origins_are_stacked_apart_and_reset_apart(spark, two_origins, output_dir, tmp_path):
+    users = spark.createDataFrame([("kept", "ali", "/s")] * 2, "note string, username string, subscription_url string")
+    for folder in ("exports/origin=west", "elsewhere"):
+        users.write.parquet(f"{tmp_path}/{folder}")
+    stack_account_exports(spark, two_origins, output_dir, {"east": f"{tmp_path}/elsewhere"})
+    for _ in range(2):
+        stacked = stack_account_exports(spark, two_origins, output_dir, exports_dir=f"{tmp_path}/exports")
+        assert rows_of(stacked, "url", "name") == [("https://east/s", "east_ali"), ("https://west/s", "west_ali")]
+    accounts = read_table(spark, output_dir, ACCOUNTS)
     assert rows_of(reset_notes(accounts, "west")) == [("east", "ali", "/s", "kept"), ("west", "ali", "/s", "")]
 
 
@@ -147,6 +154,17 @@ def test_notes_outlast_a_failed_listing_but_not_an_edit_on_the_panel(spark, two_
     assert (texts["west/ali"], texts["west/failing"]) == ("west text", "east text")
 
 
+def test_a_first_cycle_keeps_the_accounts_of_an_origin_that_is_down(spark, input_dir, output_dir):
+    user = ("west", "u", "/u", link_to("D2"))
+    land_tables(input_dir, accounts=[user], docs=OLD_DOCS, listings=[(1, "west", at(), 502, None)])
+    assert rows_of(sync_cycle(spark, input_dir, output_dir)) == []
+    assert rows_of(read_table(spark, output_dir, ACCOUNTS)) == [user]
+    assert ("D2", "kept") in rows_of(orphan_document_cleanup(spark, input_dir, output_dir), "doc_id", "action")
+
+    land(input_dir, LISTINGS, [listing_of(2, "west", [(*user[:3], "edited since")])])
+    assert rows_of(sync_cycle(spark, input_dir, output_dir), "note") == [("edited since",)]
+
+
 def test_a_cycle_refuses_missing_settings(spark, two_origins, output_dir):
     with pytest.raises(MissingSetting, match="link_base"):
         sync_cycle(spark, two_origins, output_dir, link_base="")
@@ -179,9 +197,10 @@ def test_a_backfill_stores_each_last_write(spark, two_origins, output_dir):
     assert_synced_once(spark, output_dir)
 
 
-def test_in_a_backfill_the_later_poll_wins_a_contested_document(spark, input_dir, output_dir):
+@pytest.mark.parametrize(("fetch_id", "second"), [(1, 2), (3, 1)])
+def test_in_a_backfill_the_later_poll_wins_a_contested_document(spark, input_dir, output_dir, fetch_id, second):
     accounts = [("o", name, "/s", link_to("D2")) for name in "az"]
-    fetches = [(1, "o", "a", "u", at(2), 200, 1, "later"), (2, "o", "z", "u", at(1), 200, 1, "earlier")]
+    fetches = [(fetch_id, "o", "a", "u", at(second), 200, 1, "later"), (2, "o", "z", "u", at(1), 200, 1, "earlier")]
     sync_backfill(spark, land_tables(input_dir, accounts=accounts, fetches=fetches, docs=OLD_DOCS), output_dir)
     assert texts_behind_notes(spark, output_dir) == {"o/a": "later", "o/z": "later"}
 

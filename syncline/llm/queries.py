@@ -107,10 +107,24 @@ def token_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each page's URL judged by :data:`URL_RULES`, or else by the models that they train."""
+    """Each page's URL judged by the five URL rules, or else by the models that they train."""
     return judge_urls(read_corpus_table(spark, input_dir, "pages"), URL_RULES)
 
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and how unusual it is for its language and source."""
     return judge_quality(read_corpus_table(spark, input_dir, "documents")).drop("n_capitals", "n_non_letters")
+
+
+REPORTS = (
+    secret_report,
+    contamination_report,
+    repeated_passage_report,
+    near_duplicate_classes,
+    language_model_scores,
+    line_deduplicated_texts,
+    archive_round_trip,
+    token_report,
+    url_verdicts,
+    quality_report,
+)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
 
 # A token is a word, a number, a sign of a unit, or one Chinese or Japanese character. Punctuation is skipped.
-_TOKEN = r"[[\p{L}\p{M}]&&[^぀-鿿]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°぀-鿿]"
+_TOKEN = r"[[\p{L}\p{M}]&&[^\x{3040}-\x{9FFF}]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°\x{3040}-\x{9FFF}]"
 _CAPITALISED = r"^\p{Lu}\p{Ll}"
 
 # English number words.

@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 
 SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sé", "vo", "ni", "dra", "pe", "shi", "gu"]
-ODD_TEXTS = [None, "", " \t\n", "x", "Ünï 😀 çödé joined too", "\x00\x01 a\x0bb\x0cc\r\nd", "\n\n\n"]
+ODD_TEXTS = [None, "", " \t\n", "x", "Ünï 😀 çödé\xa0joined\N{EM SPACE}too", "\x00\x01 a\x0bb\x0cc\r\nd", "\n\n\n"]
 
 
 def documents(spark, rows, n_partitions=3, **more):

@@ -1,5 +1,7 @@
 """Exporting the documents that their links serve."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from syncline.functions.text import byte_length
@@ -10,6 +12,9 @@ from syncline.sources.tables import Workspace
 
 # The formats that give every text back byte for byte and keep null apart from empty.
 EXPORT_FORMATS = ("parquet", "json", "orc")
+EXPORTS = "published"
+
+_log = logging.getLogger(__name__)
 
 
 def publish_documents(
@@ -22,10 +27,19 @@ def publish_documents(
 ) -> DataFrame:
     """Export every shared, untrashed document under its link to ``published``, and read it back.
 
-    Each export replaces the last, so a document that was trashed or made private drops out.
+    Each export is a folder of its own that supersedes the last, so a document that was trashed or made
+    private drops out. Earlier exports still hold it; they are named in a warning, to be expired.
     """
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"file_format must be one of {', '.join(EXPORT_FORMATS)}")
-    workspace = Workspace(spark, input_dir, output_dir)
-    published = workspace.write("published", publish_docs(workspace.read(DOCS), link_base), file_format)
+    published = export_documents(Workspace(spark, input_dir, output_dir), link_base, file_format)
     return published.withColumn("n_bytes", byte_length("content"))
+
+
+def export_documents(workspace: Workspace, link_base: str, file_format: str = "parquet") -> DataFrame:
+    """Write a new export and return it as read back. A job never removes what an earlier run wrote."""
+    published = workspace.write(EXPORTS, publish_docs(workspace.read(DOCS), link_base), file_format)
+    *superseded, current = (version.path for version in workspace.versions(EXPORTS))
+    if superseded:
+        _log.warning("serve %s, and expire the exports that it supersedes: %s", current, ", ".join(superseded))
+    return published

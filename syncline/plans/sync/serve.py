@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from syncline.functions.notes import named_doc_id
 from syncline.operators.changes import build_requests, write_back_notes
 from syncline.operators.keyed import lookup
-from syncline.operators.store import build_responses, publish_docs, route_requests, store_stamp
+from syncline.operators.store import build_responses, route_requests, store_stamp
+from syncline.plans.documents.publish import export_documents
 from syncline.plans.sync.passes import SyncPass, open_state, plan_pass
 from syncline.settings import EXAMPLE_LINK_BASE, endpoint_secret, require
 from syncline.sources.folders import staged
@@ -44,7 +45,7 @@ def sync_and_serve(
     outcomes = sync_pass.record(write_back_notes(plan, answers, link_base))
     sync_pass.write_documents(routed)
     sync_pass.finish()
-    published = workspace.write("published", publish_docs(workspace.read(DOCS), link_base))
+    published = export_documents(workspace, link_base)
 
     links = outcomes.select(*ACCOUNT, named_doc_id("note").alias("doc_id"))
     served = lookup(links, published.select("doc_id", F.col("content").alias("served")), ["doc_id"])

@@ -16,7 +16,7 @@ from syncline.sources.folders import scratch_space, staged
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_non_letters")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 # A text's coordinates, each with the least standard deviation that a group is granted in it. Roots and the
 # logarithm even out the noise of counts.
@@ -25,8 +25,9 @@ _COORDINATES = {
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.03,
     "sqrt(n_non_letters / word_chars)": 0.05,
-    "n_repeat_words / n_words": 0.06,
-    "n_dup_lines / n_lines": 0.08,
+    "n_stutters / n_words": 0.04,
+    "n_repeat_words / n_words": 0.1,
+    "n_dup_lines / n_lines": 0.1,
 }
 
 
@@ -44,7 +45,7 @@ class QualityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     false_alarm_rate: float = 1e-5
-    noisy_words: int = 30
+    noisy_words: int = 50
     min_group_size: int = 100
 
 
@@ -90,7 +91,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _count(docs: DataFrame) -> DataFrame:
-    """Each document's ``key``, ``lang``, ``source``, :data:`COUNTS` and ``n_lines``, counting lines with a word."""
+    """Each document's ``key``, ``lang``, ``source``, and what its coordinates are made of."""
     split = docs.select(
         document_key().alias("key"),
         *(F.col(name).cast("string") for name in ("lang", "source")),
@@ -106,6 +107,7 @@ def _count(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _n_repeat_words(F.col("words")),
         "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
         "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_stutters": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
         "n_lines": F.size("lines"),
     }
     return split.select("key", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items()))

@@ -113,7 +113,7 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and how unusual it is for its language and source."""
-    return judge_quality(read_corpus_table(spark, input_dir, "documents")).drop("n_capitals", "n_non_letters")
+    return judge_quality(read_corpus_table(spark, input_dir, "documents"))
 
 
 REPORTS = (

@@ -36,7 +36,7 @@ def test_counts_and_fixed_limits(spark):
     rows = [*enumerate(texts), (None, texts[11]), (12, texts[12])]
     docs = documents(spark, rows, lang=[None] * len(rows), source=[None] * len(rows))
     judged = judge_quality(with_clashing_columns(docs, "words", "group", "kept", "key"))
-    assert rows_of(judged, "doc_id", *COUNTS[:5], "base_failed") == in_order(brute_force(*row) for row in rows)
+    assert rows_of(judged, "doc_id", *COUNTS, "base_failed") == in_order(brute_force(*row) for row in rows)
     assert judged.where("kept IS NULL OR base_failed AND kept").isEmpty()
 
 
@@ -69,8 +69,7 @@ def test_estimates_ignore_a_fifth_of_outliers(spark):
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, sample_dir):
     labelled = quality_report(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     counts = Counter(rows_of(labelled.where("NOT base_failed"), "quality", "kept"))
-    assert counts[1, False] <= 0.01 * counts[1, True]
-    assert counts[0, True] <= 0.1 * counts[0, False]
+    assert counts.keys() == {(1, True), (0, False)}
 
 
 def test_no_rows(spark):

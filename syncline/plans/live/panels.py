@@ -57,8 +57,8 @@ class Panels:
         dealt = lookup(notes, sizes, ["origin"]).withColumn("round", F.pmod(F.xxhash64("username"), "n_rounds"))
         dealt = staged(dealt.select(*ACCOUNT, "note", "round"))
         rounds = range((dealt.agg(F.max("round")).first()[0] or 0) + 1)
-        refused = [staged(self._put_after_login(dealt.where(F.col("round") == number))) for number in rounds]
-        return reduce(DataFrame.unionByName, refused)
+        *earlier, last = (self._put_after_login(dealt.where(F.col("round") == number)) for number in rounds)
+        return reduce(DataFrame.unionByName, map(staged, earlier), last)
 
     def _put_after_login(self, notes: DataFrame) -> DataFrame:
         url = F.concat(_panel_url(USER_PATH), F.replace(F.url_encode("username"), F.lit("+"), F.lit("%20")))

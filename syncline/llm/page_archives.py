@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import let
+from syncline.llm.findings import join_findings
 from syncline.llm.warc import CHUNK_BYTES, header, write_archives
 from syncline.operators.keyed import lookup
 from syncline.sources.folders import scratch_space, staged
@@ -41,7 +42,7 @@ def archive_pages(
     with scratch_space(pages.sparkSession) as stage:
         groups = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("identity")
         shared = groups.agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
-        records = lookup(rows, stage(shared.drop("n")), ["identity"])
+        records = join_findings(rows, stage(shared.drop("n")), "left", "identity")
         return write_archives(_chunks(records, date, chunk_bytes), folder, in_order=True)
 
 

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from syncline.settings import MissingSetting
 
@@ -89,6 +90,12 @@ def next_version(table_dir: str, versions: list[Version], step: str, is_delta: b
     return Version(number, is_delta, step, f"{table_dir}/{name}")
 
 
+def version_number() -> Column:
+    """The number of the version from whose files a row is being read."""
+    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+    return F.substring_index(folder_and_file, "-", 1).cast("long")
+
+
 def version_bytes(spark: SparkSession, version: Version) -> int:
     """The size of a version's files."""
     file_system, path = _locate(spark, version.path)

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import copy
-from functools import partial, reduce
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +31,7 @@ from syncline.sources.folders import (
     next_version,
     scratch_folder,
     version_bytes,
+    version_number,
 )
 from syncline.sources.schemas import TableSpec
 
@@ -249,8 +250,8 @@ def _overlay(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> D
     rows = reader.parquet(base.path)
     if not deltas:
         return rows
-    numbered = (reader.parquet(delta.path).withColumn("_number", F.lit(delta.number)) for delta in deltas)
-    changes = latest(reduce(DataFrame.unionByName, numbered), spec.keys, ["_number"]).drop("_number")
+    numbered = reader.parquet(*(delta.path for delta in deltas)).withColumn("_number", version_number())
+    changes = latest(numbered, spec.keys, ["_number"]).drop("_number")
     return rows.join(changes, list(spec.keys), "left_anti").unionByName(changes)
 
 

@@ -49,6 +49,20 @@ def test_every_stage_takes_effect(spark, input_dir):
     assert decoded == {doc_id: text.encode() for doc_id, text in enumerate([*clean, line])}
 
 
+@pytest.mark.parametrize(("stage", "n_kept"), list(zip(dict(corpus_pipeline.STAGES).values(), [0, 9, 7, 9, 9])))
+def test_every_stage_takes_odd_rows(spark, input_dir, stage, n_kept):
+    land(spark, input_dir, [*enumerate(ODD_TEXTS), (None, "x"), (3, "x")], [(None, None)])
+    assert len(stage(spark, queries.read_corpus_table(spark, input_dir, "documents"), input_dir).collect()) == n_kept
+
+
+@pytest.mark.parametrize("report", queries.REPORTS)
+def test_every_report_takes_tables_of_nulls(spark, input_dir, report):
+    land(spark, input_dir, [(None, None)] * 2, [(None, None)])
+    pages = documents(spark, [(None, None)] * 2, url=[None] * 2).toDF("page_id", "html", "url")
+    pages.write.parquet(f"{input_dir}/pages.parquet")
+    assert [row[0] for row in report(spark, input_dir).collect()] == [None, None]
+
+
 @pytest.mark.parametrize("n_texts", [0, 3])
 def test_a_whole_run(spark, input_dir, n_texts):
     texts = [prose(random.Random(n), 8) for n in range(n_texts)]

@@ -54,7 +54,7 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 4, parcel_bytes: i
     rows = id_and_text(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
     with scratch_space(docs.sparkSession) as stage:
         parcels = Parcels.pack(rows, stage, parcel_bytes)
-        tallies = stage(parcels.tally(partial(_training_keys, order=order)))
+        tallies = parcels.tally(partial(_training_keys, order=order))
         counts = stage(totals(tallies))
         words, paths = counts.where("key < 0"), counts.where("key >= 0")
         n_tokens, n_types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()

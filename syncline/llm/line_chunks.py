@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import keyed_rows, let
+from syncline.llm.findings import join_findings
 from syncline.operators.keyed import lookup
 from syncline.sources.folders import scratch_space, staged
 
@@ -72,7 +73,8 @@ def _with_remainders(docs: DataFrame, min_bytes: int) -> DataFrame:
 
     rows, text = keyed_rows(docs), F.col("row.text")
     remainder = F.when(F.col("numbers").isNull(), text).otherwise(let(line_chunks(text), without_repeats))
-    return lookup(rows, _repeats(rows.select("key", text), min_bytes), ["key"]).withColumn("remainder", remainder)
+    repeats = _repeats(rows.select("key", text), min_bytes)
+    return join_findings(rows, repeats, "left").withColumn("remainder", remainder)
 
 
 def _repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
@@ -90,7 +92,7 @@ def _repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
         recurring = hashes.groupBy("hash").count().where("count > 1")
         suspects = lookup(hashes, recurring, ["hash"], "left_semi").groupBy("key").agg(numbers)
         picked = F.inline(let(own_chunks, numbered)).alias("number", "chunk")
-        candidates = stage(lookup(texts, stage(suspects), ["key"], "inner").select("key", picked))
+        candidates = stage(join_findings(texts, stage(suspects), "inner").select("key", picked))
 
         firsts = candidates.groupBy("chunk").agg(F.min(place).alias("first"))
         later = lookup(candidates, firsts, ["chunk"], "inner").where(place != F.col("first"))

@@ -2,8 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from syncline.llm import findings
 from syncline.llm.line_chunks import dedup_line_chunks, drop_repeated_chunks, line_chunks
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 from tests.support import evaluate, rows_of
@@ -30,7 +32,9 @@ def test_chunks_rebuild_the_text_and_resist_shifts(spark):
     assert set(chunked[0][1:-1]) <= set(chunked[1])
 
 
-def test_later_copies_of_a_chunk_go(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [0, findings.MAX_BROADCAST_BYTES])
+def test_later_copies_of_a_chunk_go(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(findings, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     rng = random.Random(2)
     block, line = prose(rng, 25), prose(rng, 1)
     texts = [f"{prose(rng, n)}\n{block}\n{prose(rng, 2)}" for n in range(1, 6)] + ["\n".join([prose(rng, 30)] * 2)]

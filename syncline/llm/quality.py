@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import document_key, keyed_rows, let, whole_text, window_hashes
+from syncline.llm.findings import join_findings
 from syncline.llm.mcd import chi_squared_quantile, fit_mcd, squared_distance
 from syncline.operators.keyed import lookup
 from syncline.sources.folders import scratch_space, staged
@@ -65,7 +66,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 def keep_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, with all their columns."""
     rejected = _verdicts(docs, rules).where(~F.col("kept")).select("key").distinct()
-    return lookup(keyed_rows(docs), rejected, ["key"], "left_anti").select("row.*")
+    return join_findings(keyed_rows(docs), rejected, "left_anti").select("row.*")
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:

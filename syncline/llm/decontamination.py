@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import document_key, keyed_rows, let, whole_text, window_hashes
+from syncline.llm.findings import join_findings
 from syncline.llm.templates import PLACEHOLDERS, template_of, tokens_of
 from syncline.operators.keyed import lookup
 from syncline.sources.folders import Stage, scratch_space, staged
@@ -50,7 +51,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     null id contaminates without being listed. Repeated rows get the same result, and repeated items count
     once. Other columns are ignored. No documents give no rows, and no items leave every document clean.
     """
-    rows = lookup(docs.select(document_key().alias("key")), _leaks(docs, benchmark, matching), ["key"])
+    rows = join_findings(docs.select(document_key().alias("key")), _leaks(docs, benchmark, matching), "left")
     return rows.select(
         "key.doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
@@ -62,7 +63,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    return lookup(keyed_rows(docs), _leaks(docs, benchmark, matching), ["key"], "left_anti").select("row.*")
+    return join_findings(keyed_rows(docs), _leaks(docs, benchmark, matching), "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -71,7 +72,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     with scratch_space(docs.sparkSession) as stage:
         forms = stage(_item_forms(benchmark, matching))
         aligned = stage(_align(texts, forms, matching, stage))
-        places = _consistent_alignments(_with_tokens(aligned, texts, forms), matching)
+        places = _consistent_alignments(_with_tokens(aligned, texts, forms, stage), matching)
         matches = places.groupBy("key", "form").agg(
             F.count_distinct("place").alias("n_matched"), F.bool_or("changed").alias("changed")
         )
@@ -116,15 +117,15 @@ def _align(texts: DataFrame, forms: DataFrame, matching: Matching, stage: Stage)
     return hits.select("key", "form", (F.col("position") - F.col("first")).alias("shift"), place).distinct()
 
 
-def _with_tokens(aligned: DataFrame, texts: DataFrame, forms: DataFrame) -> DataFrame:
+def _with_tokens(aligned: DataFrame, texts: DataFrame, forms: DataFrame, stage: Stage) -> DataFrame:
     """Add the item's and the document's value at each place, and drop places where only the hashes agreed."""
 
     def pick(tokens: Column) -> Column:
         return F.transform("positions", lambda position: F.get(tokens, position))
 
     placed = aligned.withColumn("position", F.col("shift") + F.col("place"))
-    wanted = placed.groupBy("key").agg(F.collect_set("position").alias("positions"))
-    picked = lookup(texts, wanted, ["key"], "inner").withColumn("tokens", let(tokens_of(F.col("text")), pick))
+    wanted = stage(placed.groupBy("key").agg(F.collect_set("position").alias("positions")))
+    picked = join_findings(texts, wanted, "inner").withColumn("tokens", let(tokens_of(F.col("text")), pick))
     zipped = F.arrays_zip("positions", template_of(F.col("tokens")), "tokens")
     found = picked.select("key", F.inline(zipped).alias("position", "kind", "found")).distinct()
     places = F.sequence(F.lit(0), F.size("tokens") - 1)

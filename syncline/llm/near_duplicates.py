@@ -119,7 +119,7 @@ def _profiles(parcels: Parcels, similarity: Similarity) -> DataFrame:
 
 def _links(nodes: DataFrame, similarity: Similarity, count_links: bool, block_shingles: int, stage: Stage) -> DataFrame:
     """Rows of ``node``, ``root`` and ``n_links`` that connect exactly what the join's links connect."""
-    compare = partial(_compare_tiles, nodes, similarity=similarity)
+    compare = partial(_compare_tiles, nodes, similarity=similarity, count_links=count_links)
     postings = nodes.select("node", F.explode("signatures").alias("signature"))
     holders = postings.groupBy("signature").agg(F.min("node").alias("leader"), F.count("*").alias("n_holders"))
     shared = lookup(postings, holders.where("n_holders > 1"), ["signature"], "inner")
@@ -185,15 +185,17 @@ def _seats(visits: DataFrame, home: Column, host: Column) -> DataFrame:
     return visits.select("node", tile.alias("tile"), side.alias("side"))
 
 
-def _compare_tiles(nodes: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per tile and linked node: the ``root`` of its class in the tile, and its ``n_links`` there."""
+def _compare_tiles(nodes: DataFrame, seats: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per tile and linked node: the ``root`` of its class in the tile and, if counted, its ``n_links`` there."""
 
     def compare(tile: pa.Table) -> pa.Table:
         ids, sides, n_copies = (tile[name].to_numpy() for name in ("node", "side", "n_copies"))
         verifier = Verifier(tile["text"], tile["signatures"], similarity)
         roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
         for one in range(1, len(ids)):
-            if len(partners := verifier.linked(one, np.flatnonzero(sides[:one] == -sides[one]))):
+            others = np.flatnonzero(sides[:one] == -sides[one])
+            partners = verifier.linked(one, others) if count_links else verifier.reaching(one, others, roots[others])
+            if len(partners):
                 joined = np.append(roots[partners], roots[one])
                 roots[np.isin(roots, joined)] = joined.min()
                 n_links[one] += n_copies[partners].sum()

@@ -130,9 +130,20 @@ class Verifier:
     def linked(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the ``others`` that share a signature with text ``one`` and prove similar to it."""
         sizes = self._shingles.sizes
-        others = others[self._reaches(np.minimum(sizes[others], sizes[one]), sizes[others] + sizes[one])]
+        others = others[self._is_similar(np.minimum(sizes[others], sizes[one]), sizes[others] + sizes[one])]
         others = others[self._signatures.overlaps(one, others) > 0]
-        return others[self._reaches(self._shingles.overlaps(one, others), sizes[others] + sizes[one])]
+        return others[self._is_similar(self._shingles.overlaps(one, others), sizes[others] + sizes[one])]
 
-    def _reaches(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    def reaching(self, one: int, others: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Some of the :meth:`linked` texts, at least one of each of their ``classes``.
+
+        The rest of a class is looked at only if its first member is not linked.
+        """
+        is_first = np.zeros(len(others), bool)
+        is_first[np.unique(classes, return_index=True)[1]] = True
+        found = self.linked(one, others[is_first])
+        rest = others[~is_first & ~np.isin(classes, classes[np.searchsorted(others, found)])]
+        return np.append(found, self.linked(one, rest)) if len(rest) else found
+
+    def _is_similar(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return overlap * self._ratio.denominator >= (both_sizes - overlap) * self._ratio.numerator

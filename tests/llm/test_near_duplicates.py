@@ -68,9 +68,9 @@ def test_small_blocks_and_frequent_classes_change_nothing(spark, corpus, count_l
 def test_a_large_class_is_not_compared_with_itself_block_by_block(spark, monkeypatch):
     original, seats, compare = words(random.Random(6), 80), [], near_duplicates._compare_tiles
 
-    def counting(nodes, tiles, similarity):
+    def counting(nodes, tiles, **settings):
         seats.append(tiles.count())
-        return compare(nodes, tiles, similarity)
+        return compare(nodes, tiles, **settings)
 
     monkeypatch.setattr(near_duplicates, "_compare_tiles", counting)
     rows = [(n, " ".join([*original, str(n)])) for n in range(3000)]

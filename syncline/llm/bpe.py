@@ -19,14 +19,20 @@ from pathlib import Path
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
+from syncline.llm.arrays import Texts, is_space
+
 # The pieces that are encoded separately, as published with the GPT-2 vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1 << 20
 
 # The pattern always splits where white space begins, whatever stands further away.
 _SAFE_CUT = r"(?<=\S)(?=\s)"
+_LAST_BYTES_OF_SPACES = [space.encode()[-1] for space in regex.findall(r"\s", "".join(map(chr, range(0x3001))))]
+_MAY_END_SPACE = np.isin(np.arange(256), _LAST_BYTES_OF_SPACES)
 _MEMO_ENTRIES = 400_000
 
 
@@ -94,7 +100,23 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._split(text))), np.int32)
+        return np.frombuffer(self._pack(text), np.int32)
+
+    def encode_all(self, texts: Texts) -> pa.ListArray:
+        """The ids of many texts.
+
+        They are cut where white space begins, and each distinct word is encoded once. In sorted order,
+        neighbouring words ask for the same pairs of tokens, which are then still in the processor's cache.
+        """
+        is_cut = np.zeros(len(texts.data) + 1, bool)
+        is_cut[1:-1] = is_space(texts.data[1:]) & ~_MAY_END_SPACE[texts.data[:-1]]
+        is_cut[texts.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        packed = [self._pack(word.decode()) for word in words.dictionary.take(order).to_numpy(zero_copy_only=False)]
+        ids = Texts.of(pa.array(packed, pa.binary()).take(np.argsort(order)).take(words.indices))
+        return pa.ListArray.from_arrays(ids.offsets[np.searchsorted(cuts, texts.offsets)] // 4, ids.data.view(np.int32))
 
     def reencode(self, old_ids: np.ndarray, text: str) -> np.ndarray:
         """The ids of ``text``, from those of an earlier version. Only the words around the change are encoded."""
@@ -129,6 +151,9 @@ class Encoder:
             n_bytes -= self._lengths[token]
         return ids[::-1]
 
+    def _pack(self, text: str) -> bytes:
+        return b"".join(map(self._packed_ids.__getitem__, self._split(text)))
+
     def _encode_piece(self, text: str) -> bytes:
         piece = text.encode()
         ids = [self._ids[piece]] if piece in self._ids else self.ids_of_prefix(self.extend([], piece), len(piece))

@@ -9,13 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from syncline.llm.arrays import bounded_slices, offsets_of
+from syncline.llm.arrays import Texts, bounded_slices, offsets_of
 from syncline.llm.bpe import Encoder, Vocabulary
 from syncline.llm.columns import id_and_text
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
 _IDS = "doc_id long, ids array<int>"
 
 
@@ -33,7 +33,7 @@ def encode_texts(docs: DataFrame, ranks_path: str | None = None, decode: bool =
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, tokens = Encoder(vocabulary()), pa.array(vocabulary().tokens, pa.binary())
         for batch in bounded_slices(batches, _SLICE_BYTES):
-            ids = _id_lists([encoder.encode(text) for text in batch["text"].to_pylist()])
+            ids = encoder.encode_all(Texts.of(batch["text"]))
             encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
             yield encoded.append_column("decoded", _decode(ids, tokens)) if decode else encoded
 
@@ -52,7 +52,8 @@ def reencode_texts(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
         for batch in bounded_slices(batches, _SLICE_BYTES):
             versions = zip(batch["ids"], batch["text"].to_pylist(), strict=True)
             ids = [encoder.reencode(old_ids.values.to_numpy(), text) for old_ids, text in versions]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _id_lists(ids)})
+            lists = pa.ListArray.from_arrays(offsets_of([len(row) for row in ids]), np.concatenate(ids))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": lists})
 
     old_ids = F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
     return id_and_text(docs, old_ids).mapInArrow(reencode_batches, _IDS)
@@ -78,10 +79,6 @@ def _shared_vocabulary(rows: DataFrame, ranks_path: str | None) -> Callable[[],
     return lambda: Vocabulary(*shared.value)
 
 
-def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_of([len(row) for row in ids]), np.concatenate(ids))
-
-
 def _decode(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
     flat = ids.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)

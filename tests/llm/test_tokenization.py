@@ -6,11 +6,13 @@ import random
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from syncline.llm.arrays import Texts
 from syncline.llm.bpe import SPLIT_PATTERN, Encoder, Vocabulary
 from syncline.llm.tokenization import DEFAULT_RANKS, decode_ids, encode_texts, reencode_texts
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
@@ -32,7 +34,9 @@ def tokenizers(name=DEFAULT_RANKS):
 @given(TRICKY | st.text(st.characters(exclude_categories=["Cs", "Cn"])))
 def test_ids_are_those_of_tiktoken(name, text):
     encoder, library = tokenizers(name)
-    assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+    expected = library.encode_ordinary(text)
+    assert encoder.encode(text).tolist() == expected
+    assert encoder.encode_all(Texts.of(pa.array([text, "", text]))).to_pylist() == [expected, [], expected]
 
 
 def test_a_table_holds_every_prefix_and_survives_appends_and_edits():

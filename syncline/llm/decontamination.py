@@ -4,16 +4,21 @@ Documents and items are reduced to templates (:mod:`syncline.llm.templates`), an
 windows are joined. The windows that a document and an item share at one shift form an *alignment*. It
 counts if its tokens are really equal and its slots were refilled consistently: what was one value in
 the item is one value in the document. Everything here is Spark SQL.
+
+A *bare* window, all placeholders, would pair every table of numbers with every item that lists some. So
+it starts an alignment only where its values are equal too, and otherwise just extends one.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import document_key, keyed_rows, let, whole_text, window_hashes
 from syncline.llm.findings import join_findings
-from syncline.llm.templates import PLACEHOLDERS, template_of, tokens_of
+from syncline.llm.templates import is_placeholder, template_of, tokens_of
 from syncline.operators.keyed import lookup
 from syncline.sources.folders import Stage, scratch_space, staged
 
@@ -102,23 +107,52 @@ def _item_forms(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _align(texts: DataFrame, forms: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
-    """Each ``place`` of a ``form`` that lies in a window which a document has ``shift`` tokens further on."""
+    """Each ``place`` of a ``form`` that a document may have ``shift`` tokens further on.
+
+    It ``is_shared`` if it lies in a window that both have; the others lie in the form's bare windows.
+    """
     widths = [row.width for row in forms.select("width").distinct().collect()] or [matching.window]
-    own_hashes = F.coalesce(*(F.when(F.col("width") == n, window_hashes(F.col("template"), n)) for n in widths))
-    index = stage(forms.select("form", "width", F.posexplode(own_hashes).alias("first", "hash")))
-    if index.count() <= matching.max_broadcast_windows:
-        index = F.broadcast(index)
-
-    template = let(tokens_of(F.col("text")), template_of)
-    by_width = let(template, lambda tokens: F.array(*(window_hashes(tokens, n) for n in widths)))
-    hashed = texts.select("key", F.explode(by_width).alias("hashes"))
+    windows = stage(_item_windows(forms, widths))
+    index = F.broadcast(windows) if windows.count() <= matching.max_broadcast_windows else windows
+
+    def by_width(tokens: Column) -> Column:
+        return let(template_of(tokens), lambda template: F.array(*(_window_keys(tokens, template, n) for n in widths)))
+
+    hashed = texts.select("key", F.explode(let(tokens_of(F.col("text")), by_width)).alias("hashes"))
     hits = hashed.select("key", F.posexplode("hashes").alias("position", "hash")).join(index, "hash")
     place = F.explode(F.sequence("first", F.col("first") + F.col("width") - 1)).alias("place")
-    return hits.select("key", "form", (F.col("position") - F.col("first")).alias("shift"), place).distinct()
+    shared = stage(hits.select("key", "form", (F.col("position") - F.col("first")).alias("shift"), place).distinct())
+    bare = windows.where("is_bare").select("form", place).distinct()
+    extensions = lookup(shared.drop("place").distinct(), bare, ["form"], "inner").withColumn("is_shared", F.lit(False))
+    places = shared.withColumn("is_shared", F.lit(True)).unionByName(extensions)
+    return places.groupBy(shared.columns).agg(F.bool_or("is_shared").alias("is_shared"))
+
+
+def _item_windows(forms: DataFrame, widths: list[int]) -> DataFrame:
+    """The ``first`` place, ``width`` and ``hash`` of each window of a ``form``, and whether it ``is_bare``."""
+    tokens, template, width = F.col("tokens"), F.col("template"), F.col("width")
+    keys = F.coalesce(*(F.when(width == n, _window_keys(tokens, template, n)) for n in widths))
+    is_bare = F.coalesce(*(F.when(width == n, _is_bare(template, F.col("first"), n)) for n in widths))
+    windows = forms.select("*", F.posexplode(keys).alias("first", "hash"))
+    return windows.select("form", "width", "first", "hash", is_bare.alias("is_bare"))
+
+
+def _window_keys(tokens: Column, template: Column, width: int) -> Column:
+    """The hash of each window's template, or of its values if it is bare."""
+
+    def key(template_hash: Column, first: Column) -> Column:
+        values = (F.lower(F.get(tokens, first + place)) for place in range(width))
+        return F.when(_is_bare(template, first, width), F.xxhash64(*values)).otherwise(template_hash)
+
+    return F.transform(window_hashes(template, width), key)
+
+
+def _is_bare(template: Column, first: Column, width: int) -> Column:
+    return reduce(and_, (is_placeholder(F.get(template, first + place)) for place in range(width)))
 
 
 def _with_tokens(aligned: DataFrame, texts: DataFrame, forms: DataFrame, stage: Stage) -> DataFrame:
-    """Add the item's and the document's value at each place, and drop places where only the hashes agreed."""
+    """Add the item's and the document's value at each place, and drop places where the templates differ."""
 
     def pick(tokens: Column) -> Column:
         return F.transform("positions", lambda position: F.get(tokens, position))
@@ -134,14 +168,19 @@ def _with_tokens(aligned: DataFrame, texts: DataFrame, forms: DataFrame, stage:
 
 
 def _consistent_alignments(tokens: DataFrame, matching: Matching) -> DataFrame:
-    """The places of the alignments that pass the slot check, and whether theirs has ``changed`` values."""
-    is_slot, given, found = F.col("kind").isin(*PLACEHOLDERS), F.lower("given"), F.lower("found")
+    """The places of the alignments that pass the slot check, and whether theirs has ``changed`` values.
+
+    Each is checked with its extension and without, so that other values after a copied list do not excuse it.
+    """
+    is_slot, given, found = is_placeholder(F.col("kind")), F.lower("given"), F.lower("found")
 
     def n_distinct(value: Column) -> Column:
         return F.size(F.collect_set(F.when(is_slot, value)))
 
     n_conflicts = n_distinct(F.array(given, found)) - F.least(n_distinct(given), n_distinct(found))
-    alignments = tokens.groupBy("key", "form", "shift").agg(
+    extended = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_shared"))))
+    readings = tokens.withColumn("extended", extended)
+    alignments = readings.groupBy("key", "form", "shift", "extended").agg(
         F.collect_list("place").alias("places"),
         F.bool_or(given != found).alias("changed"),
         (F.count_if(~is_slot) >= matching.min_literals).alias("is_specific"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER, NAME, UNIT = PLACEHOLDERS = ("<number>", "<name>", "<unit>")
+NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # A token is a word, a number, a sign of a unit, or one Chinese or Japanese character. Punctuation is skipped.
 _TOKEN = r"[[\p{L}\p{M}]&&[^\x{3040}-\x{9FFF}]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°\x{3040}-\x{9FFF}]"
@@ -50,3 +50,8 @@ def template_of(tokens: Column) -> Column:
         )
 
     return F.zip_with(tokens, F.transform(tokens, lambda token: F.lower(token)), canonical)
+
+
+def is_placeholder(kind: Column) -> Column:
+    """Whether an element of a template stands for a value. No token begins as a placeholder does."""
+    return kind.startswith("<")

@@ -47,6 +47,26 @@ def test_what_counts_as_a_leak(spark, matching):
     assert rows_of(found, "doc_id", "contaminated", "item_ids", "reparameterised") == in_order(expected)
 
 
+def test_a_table_of_numbers_does_not_meet_every_list_of_numbers(spark):
+    rng = random.Random(2)
+
+    def numbers(n):
+        return ", ".join(str(rng.randrange(1000)) for _ in range(n))
+
+    # Joined by template alone, the table and the lists would share some 400 million windows.
+    lists, task = [numbers(200) for _ in range(20)], "Find the median of these:"
+    items = [(0, f"{task} {lists[0]}"), *enumerate(lists[1:], 1)]
+    texts = [numbers(100_000), f"{task} {numbers(200)}", f"{numbers(50)} {lists[3]} {numbers(50)}", f"{task} 1, 2, 3"]
+    texts.append(" ".join([*lists[4].split()[:20], numbers(50)]))
+    assert rows_of(find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, items))) == [
+        (0, False, [], 0, False),
+        (1, True, [0], 205, True),
+        (2, True, [3], 200, False),
+        (3, False, [], 0, False),
+        (4, True, [4], 20, False),
+    ]
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     docs = with_clashing_columns(documents(spark, [(1, ORIGINAL), (1, "clean"), (None, None)]), "row", "key")
     kept = drop_contaminated(docs, benchmark(spark, [(None, ORIGINAL)]))

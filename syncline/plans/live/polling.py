@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from syncline.functions.calls import is_usable
 from syncline.operators.accounts import resolve_urls
-from syncline.operators.timeline import Timeline, along
 from syncline.plans.live.panels import Panels, reach_panels
 from syncline.settings import PAUSE_PER_ACCOUNT_S
 from syncline.sources.folders import staged
@@ -49,11 +48,18 @@ def _land(workspace: Workspace, spec: TableSpec, answers: DataFrame, order: Sequ
     (id_name,) = spec.keys
     spark, folder = workspace.spark, workspace.output_dir
     last_id = read_landed(spark, folder, spec, missing_ok=True).select(F.max(id_name)).first()[0] or 0
+    append_landed(folder, spec, numbered(answers, id_name, last_id + 1))
+    return read_landed(spark, folder, spec).where(F.col(id_name) > last_id)
 
-    def number(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.running(rows, sums={"number": F.lit(1)})
 
-    # Staging first makes the calls once, however often the answers are read.
-    numbered = along(staged(answers.withColumn("last_id", F.lit(last_id))), ["last_id"], order, number)
-    append_landed(folder, spec, numbered.withColumn(id_name, F.col("last_id") + F.col("number")))
-    return read_landed(spark, folder, spec).where(F.col(id_name) > last_id)
+def numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
+    """Compute ``rows`` once, and add the column ``name`` with consecutive numbers from ``first``.
+
+    Each task numbers its own rows, and these are shifted to close the gaps. Only a count per task is gathered.
+    """
+    rows = staged(rows.withColumns({"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    tasks = sorted(rows.groupBy("_task").agg(F.min(name), F.count("*")).collect())
+    shifts = [0] * (tasks[-1]["_task"] + 1 if tasks else 1)
+    for task, least, n_rows in tasks:
+        shifts[task], first = first - least, first + n_rows
+    return rows.withColumn(name, F.col(name) + F.get(F.lit(shifts), "_task")).drop("_task")

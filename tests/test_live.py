@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncline.plans.live import delivery, panels
-from syncline.plans.live.polling import live_panel_poll
+from syncline.plans.live.polling import live_panel_poll, numbered
 from syncline.settings import EXAMPLE_LINK_BASE, NotConfirmed
 from syncline.sources.remote import PacedNetwork, UrlTransport, http_call
 from syncline.sources.schemas import FETCHES, LISTINGS, ORIGINS
@@ -184,3 +184,11 @@ def test_the_transport_returns_error_answers_and_keeps_tokens_from_redirects(mon
 def test_the_transport_opens_only_web_addresses(url):
     with pytest.raises(ValueError):
         UrlTransport()("GET", url, {}, None, 1)
+
+
+@pytest.mark.parametrize("n_rows", [0, 3, 1000])
+def test_rows_are_numbered_without_gaps_or_a_shuffle(spark, capsys, n_rows):
+    rows = numbered(spark.range(2 * n_rows, numPartitions=7).where(f"id >= {n_rows}"), "number", 2**40)
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(rows) == [(n_rows + n, 2**40 + n) for n in range(n_rows)]

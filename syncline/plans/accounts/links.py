@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from syncline.operators.accounts import extract_state, resolve_urls
 from syncline.operators.components import connected_components
 from syncline.operators.keyed import lookup
-from syncline.sources.folders import staged
+from syncline.sources.folders import Stage, scratch_space, staged
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, ORIGINS
 from syncline.sources.tables import read_table
 
@@ -33,7 +33,8 @@ def linked_account_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     accounts = read_table(spark, input_dir, ACCOUNTS).distinct()
     located = extract_state(resolve_urls(accounts, read_table(spark, input_dir, ORIGINS)))
-    members = staged(_label_groups(staged(located.select(*ACCOUNT, "url", "doc_id"))))
+    with scratch_space(spark) as stage:
+        members = staged(_label_groups(stage(located.select(*ACCOUNT, "url", "doc_id")), stage))
     groups = members.groupBy("label").agg(F.min(F.struct(*ACCOUNT)).alias("least"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["label"]).select(
         *ACCOUNT,
@@ -43,7 +44,7 @@ def linked_account_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _label_groups(accounts: DataFrame) -> DataFrame:
+def _label_groups(accounts: DataFrame, stage: Stage) -> DataFrame:
     """Give the accounts of each group one ``label``.
 
     The graph's nodes are URLs, not accounts. A document stands for the least URL of the accounts
@@ -51,7 +52,7 @@ def _label_groups(accounts: DataFrame) -> DataFrame:
     """
     anchors = accounts.dropna(subset="doc_id").groupBy("doc_id").agg(F.min("url").alias("anchor"))
     anchored = lookup(accounts, anchors, ["doc_id"])
-    roots = connected_components(anchored.select("url", "anchor").dropna())
+    roots = connected_components(anchored.select("url", "anchor").dropna(), stage)
     placed = lookup(anchored.withColumn("node", F.coalesce("url", "anchor")), roots, ["node"])
     label = F.coalesce(
         F.concat(F.lit("url "), F.coalesce("root", "node")),

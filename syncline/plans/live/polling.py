@@ -1,7 +1,5 @@
 """Polling the panels and landing their answers for the other jobs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +29,9 @@ def live_panel_poll(
 
 def poll_panels(workspace: Workspace, panels: Panels) -> tuple[DataFrame, DataFrame]:
     """Poll every panel once, and return the decoded listings and the fetches that were landed."""
-    listings = decode_listings(_land(workspace, LISTINGS, panels.list_users(), ["listed_at", "origin"]))
+    listings = decode_listings(_land(workspace, LISTINGS, panels.list_users()))
     due = staged(resolve_urls(listed_users(listings), panels.origins).select(*ACCOUNT, "url").dropna())
-    return listings, _land(workspace, FETCHES, panels.fetch_texts(due), ["fetched_at", *ACCOUNT])
+    return listings, _land(workspace, FETCHES, panels.fetch_texts(due))
 
 
 def poll_report(listings: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def poll_report(listings: DataFrame, fetches: DataFrame) -> DataFrame:
     return listed.join(counts, "origin", "left").fillna(0, ["n_fetches", "n_usable"])
 
 
-def _land(workspace: Workspace, spec: TableSpec, answers: DataFrame, order: Sequence[str]) -> DataFrame:
+def _land(workspace: Workspace, spec: TableSpec, answers: DataFrame) -> DataFrame:
     """Append answers to a landed table, numbered on from its greatest id, and return them."""
     (id_name,) = spec.keys
     spark, folder = workspace.spark, workspace.output_dir

@@ -5,12 +5,17 @@ for each. So texts are packed into *parcels* of bounded size. A parcel sends eac
 once, in one packed row per hash bucket, and the bucket answers in the same order, without the keys.
 However common a key is, its bucket hears of it once per parcel, and buckets grow in number with
 the corpus.
+
+With n parcels that makes n * n rows, and n for each bucket to read. So a large corpus asks through
+*relays*. A relay merges what √n parcels ask of one range of keys, asks the √n buckets of that range as if it
+were a parcel, and shares out their answers. No task then sends or reads more than about √n rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +27,13 @@ from syncline.sources.folders import Stage
 
 # A task needs up to 40 times this much memory. Larger parcels make for fewer shuffled rows.
 PARCEL_BYTES = 4 << 20
+# More parcels than this ask through relays, which changes the cost and never a result.
+MAX_DIRECT_PARCELS = 1 << 15
 
 # Gives a parcel's 64-bit keys, and which of them are to be counted (None: all).
 KeysOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 
+_TALLIES = "parcel long, bucket long, keys binary, counts binary"
 _ANSWERS = "parcel long, bucket long, answers binary"
 
 
@@ -48,43 +56,37 @@ class Parcels:
         rows = stage(packed.withColumn("parcel", F.monotonically_increasing_id()))
         return cls(rows, rows.count())
 
-    def tally(self, keys_of: KeysOf, key_type: type = np.uint64) -> DataFrame:
-        """Each parcel's distinct ``keys`` and their ``counts`` in it, packed by ``bucket``."""
-        n_buckets = self.count
+    def tally(self, keys_of: KeysOf, key_type: type = np.uint64) -> Tallies:
+        """Tell the buckets each parcel's distinct keys, cut to ``key_type``, and their counts."""
+        if self.count <= MAX_DIRECT_PARCELS:
+            return Tallies(self._own_tallies(keys_of, self.count, key_type), np.uint32)
+        fan_out = isqrt(self.count) + 1
 
-        def tally_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for parcel, content in zip(batch["parcel"], batch["content"], strict=True):
-                    keys, counted = keys_of(_decompress(content))
-                    keys, index = _in_bucket_order(keys)
-                    counts = np.bincount(index if counted is None else index[counted], minlength=len(keys))
-                    buckets = ((keys * GOLDEN >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
-                    offsets = equal_runs(buckets)
-                    yield pa.record_batch(
-                        {
-                            "parcel": pa.repeat(parcel, len(offsets) - 1),
-                            "bucket": buckets[offsets[:-1]],
-                            "keys": _packed(keys.astype(key_type), offsets),
-                            "counts": _packed(counts.astype(np.uint32), offsets),
-                        }
-                    )
-
-        return self.rows.mapInArrow(tally_parcels, "parcel long, bucket long, keys binary, counts binary")
+        def merge(asked: pa.Table) -> pa.Table:
+            keys, index = _in_bucket_order(_unpacked(asked["keys"], np.uint64)[0])
+            counts = np.bincount(index, _unpacked(asked["counts"], np.uint32)[0]).astype(np.uint64)
+            return pa.table(_by_bucket(asked["relay"][0], keys, counts, fan_out * fan_out, key_type))
+
+        relay = F.pmod(F.xxhash64("parcel"), F.lit(fan_out))
+        relayed = self._own_tallies(keys_of, fan_out, np.uint64).withColumn("relay", relay)
+        return Tallies(relayed.groupBy("relay", "bucket").applyInArrow(merge, _TALLIES), np.uint64, relayed, fan_out)
 
     def frequencies(self, keys_of: KeysOf) -> DataFrame:
         """Answers of type ``uint32``: how often each key occurs in the corpus, or a little more.
 
-        Only 32 bits of a key travel, so a few keys of a bucket are counted together. A key still gets
-        the same answer everywhere, and the answer 1 proves that it is unique.
+        Only 32 bits of a key reach its bucket, so a few keys of a bucket are counted together. A key still
+        gets the same answer everywhere, and the answer 1 proves that it is unique.
         """
+        tallies = self.tally(keys_of, np.uint32)
+        count_type = tallies.count_type
 
-        def add_up(tallies: pa.Table) -> pa.Table:
-            keys, offsets = _unpacked(tallies["keys"], np.uint32)
+        def add_up(asked: pa.Table) -> pa.Table:
+            keys, offsets = _unpacked(asked["keys"], np.uint32)
             index = factorize(keys)[1]
-            sums = np.bincount(index, _unpacked(tallies["counts"], np.uint32)[0])
-            return _answers(tallies, np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)[index], offsets)
+            sums = np.bincount(index, _unpacked(asked["counts"], count_type)[0])
+            return _answers(asked, np.minimum(sums, np.iinfo(np.uint32).max).astype(np.uint32)[index], offsets)
 
-        return self.tally(keys_of, np.uint32).groupBy("bucket").applyInArrow(add_up, _ANSWERS)
+        return tallies.hand_back(tallies.rows.groupBy("bucket").applyInArrow(add_up, _ANSWERS), np.uint32)
 
     def with_rows(self, rows: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``combine`` with the content of each parcel and those ``rows`` that name it."""
@@ -94,28 +96,64 @@ class Parcels:
 
         return self.rows.groupBy("parcel").cogroup(rows.groupBy("parcel")).applyInArrow(open_parcel, schema)
 
+    def _own_tallies(self, keys_of: KeysOf, n_buckets: int, key_type: type) -> DataFrame:
+        def tally_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for parcel, content in zip(batch["parcel"], batch["content"], strict=True):
+                    keys, counted = keys_of(_decompress(content))
+                    keys, index = _in_bucket_order(keys)
+                    counts = np.bincount(index if counted is None else index[counted], minlength=len(keys))
+                    yield _by_bucket(parcel, keys, counts.astype(np.uint32), n_buckets, key_type)
+
+        return self.rows.mapInArrow(tally_parcels, _TALLIES)
+
+
+@dataclass(frozen=True)
+class Tallies:
+    """What the buckets hear: ``rows`` of a ``parcel`` or relay, a ``bucket``, and packed ``keys`` and ``counts``.
+
+    Where there are relays, ``relayed`` is what they heard, and each asks ``fan_out`` buckets.
+    """
 
-def totals(tallies: DataFrame) -> DataFrame:
-    """One row per distinct ``key`` of the tallies, with its ``bucket`` and its ``count`` in the corpus."""
+    rows: DataFrame
+    count_type: type
+    relayed: DataFrame | None = None
+    fan_out: int | None = None
+
+    def totals(self) -> DataFrame:
+        """One row per distinct 64-bit ``key``, with its ``bucket`` and its ``count`` in the corpus."""
+        count_type = self.count_type
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            keys, index = factorize(_unpacked(rows["keys"], np.int64)[0])
+            counts = np.bincount(index, _unpacked(rows["counts"], count_type)[0]).astype(np.int64)
+            return pa.table({"bucket": pa.repeat(rows["bucket"][0], len(keys)), "key": keys, "count": counts})
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys, index = factorize(_unpacked(rows["keys"], np.int64)[0])
-        counts = np.bincount(index, _unpacked(rows["counts"], np.uint32)[0]).astype(np.int64)
-        return pa.table({"bucket": pa.repeat(rows["bucket"][0], len(keys)), "key": keys, "count": counts})
+        return self.rows.groupBy("bucket").applyInArrow(add_up, "bucket long, key long, count long")
 
-    return tallies.groupBy("bucket").applyInArrow(add_up, "bucket long, key long, count long")
+    def answer_from(self, table: DataFrame) -> DataFrame:
+        """Answers of type ``float64``: the ``value`` that ``table`` has for each row of :meth:`totals`."""
 
+        def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+            keys, offsets = _unpacked(asked["keys"], np.int64)
+            index = factorize(np.concatenate([known["key"].to_numpy(), keys]))[1][len(known) :]
+            return _answers(asked, known["value"].to_numpy()[index], offsets)
 
-def answer_from(tallies: DataFrame, table: DataFrame) -> DataFrame:
-    """Answers of type ``float64``: the ``value`` that ``table`` has for each row of :func:`totals`."""
+        asked, known = self.rows.select("parcel", "bucket", "keys"), table.select("bucket", "key", "value")
+        answers = asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(look_up, _ANSWERS)
+        return self.hand_back(answers, np.float64)
 
-    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-        keys, offsets = _unpacked(asked["keys"], np.int64)
-        index = factorize(np.concatenate([known["key"].to_numpy(), keys]))[1][len(known) :]
-        return _answers(asked, known["value"].to_numpy()[index], offsets)
+    def hand_back(self, answers: DataFrame, dtype: type) -> DataFrame:
+        """The buckets' ``answers`` to :attr:`rows`, addressed to the parcels."""
 
-    asked, known = tallies.select("parcel", "bucket", "keys"), table.select("bucket", "key", "value")
-    return asked.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(look_up, _ANSWERS)
+        def share_out(asked: pa.Table, merged: pa.Table) -> pa.Table:
+            keys, offsets = _unpacked(asked["keys"], np.uint64)
+            return _answers(asked, read_answers(keys, merged, dtype), offsets)
+
+        if self.relayed is None:
+            return answers
+        answered = answers.withColumn("range", F.expr(f"bucket div {self.fan_out}")).groupBy("parcel", "range")
+        return self.relayed.groupBy("relay", "bucket").cogroup(answered).applyInArrow(share_out, _ANSWERS)
 
 
 def read_answers(keys: np.ndarray, answers: pa.Table, dtype: type) -> np.ndarray:
@@ -133,6 +171,22 @@ def _in_bucket_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct[order], rank[index]
 
 
+def _by_bucket(
+    asker: pa.Scalar, keys: np.ndarray, counts: np.ndarray, n_buckets: int, key_type: type
+) -> pa.RecordBatch:
+    """Tallies of keys that are in bucket order. With m times as many buckets, each is divided into m."""
+    buckets = ((keys * GOLDEN >> 32) * np.uint64(n_buckets) >> 32).view(np.int64)
+    offsets = equal_runs(buckets)
+    return pa.record_batch(
+        {
+            "parcel": pa.repeat(asker, len(offsets) - 1),
+            "bucket": buckets[offsets[:-1]],
+            "keys": _packed(keys.astype(key_type), offsets),
+            "counts": _packed(counts, offsets),
+        }
+    )
+
+
 def _answers(asked: pa.Table, values: np.ndarray, offsets: np.ndarray) -> pa.Table:
     return pa.table({"parcel": asked["parcel"], "bucket": asked["bucket"], "answers": _packed(values, offsets)})
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from syncline.llm.arrays import Texts, factorize, offsets_of, sum_parts
 from syncline.llm.columns import id_and_text
-from syncline.llm.parcels import PARCEL_BYTES, Parcels, answer_from, read_answers, totals
+from syncline.llm.parcels import PARCEL_BYTES, Parcels, read_answers
 from syncline.sources.folders import scratch_space, staged
 
 # The symbols are the bytes and one more, which ends a text and pads the contexts at its start.
@@ -55,12 +55,12 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 4, parcel_bytes: i
     with scratch_space(docs.sparkSession) as stage:
         parcels = Parcels.pack(rows, stage, parcel_bytes)
         tallies = parcels.tally(partial(_training_keys, order=order))
-        counts = stage(totals(tallies))
+        counts = stage(tallies.totals())
         words, paths = counts.where("key < 0"), counts.where("key >= 0")
         n_tokens, n_types = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
         word_values = words.select("bucket", "key", F.col("count").cast("double").alias("value"))
         values = word_values.unionByName(_log_probabilities(paths, order, max(parcels.count, 1)))
-        sums = staged(parcels.with_rows(answer_from(tallies, values), partial(_add_up, order=order), _SUMS))
+        sums = staged(parcels.with_rows(tallies.answer_from(values), partial(_add_up, order=order), _SUMS))
     base_score = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(n_tokens + n_types + 1))
     train_tokens = F.lit(n_tokens).cast("long").alias("train_tokens")
     return sums.select("doc_id", "trains", "n_tokens", "n_known", train_tokens, base_score.alias("base_score"), "score")

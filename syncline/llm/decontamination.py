@@ -7,6 +7,10 @@ the item is one value in the document. Everything here is Spark SQL.
 
 A *bare* window, all placeholders, would pair every table of numbers with every item that lists some. So
 it starts an alignment only where its values are equal too, and otherwise just extends one.
+
+A stock phrase would likewise pair all documents that use it with all items that do. So a document meets
+an item only through the item's *seeds*: all its windows but those that the most other items have too, as
+far as these are too few to make a match. No match is lost, and the other windows count once the two have met.
 """
 
 from dataclasses import dataclass
@@ -81,9 +85,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         matches = places.groupBy("key", "form").agg(
             F.count_distinct("place").alias("n_matched"), F.bool_or("changed").alias("changed")
         )
-        sized = lookup(matches, forms.select("form", "item_id", F.size("tokens").alias("size")), ["form"], "inner")
-        enough = F.least(F.lit(matching.min_tokens), matching.min_share * F.col("size"))
-        leaks = sized.where(F.col("n_matched") >= enough).groupBy("key")
+        judged = lookup(matches, forms.select("form", "item_id", "n_needed"), ["form"], "inner")
+        leaks = judged.where("n_matched >= n_needed").groupBy("key")
         return staged(
             leaks.agg(
                 F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -97,11 +100,13 @@ def _item_forms(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each item as written, and as a copy in one case would show it, where names cannot be told."""
     spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("spelling"))
     forms = spellings.select("item_id", tokens_of(F.col("spelling")).alias("tokens")).distinct()
+    n_needed = F.least(F.lit(matching.min_tokens), F.ceil(matching.min_share * F.size("tokens")))
     return forms.where(F.size("tokens") >= max(matching.min_item_tokens, 1)).withColumns(
         {
             "form": F.xxhash64("item_id", "tokens"),
             "template": template_of(F.col("tokens")),
             "width": F.least(F.size("tokens"), F.lit(matching.window)),
+            "n_needed": F.greatest(n_needed, F.lit(1)).cast("int"),
         }
     )
 
@@ -113,16 +118,19 @@ def _align(texts: DataFrame, forms: DataFrame, matching: Matching, stage: Stage)
     """
     widths = [row.width for row in forms.select("width").distinct().collect()] or [matching.window]
     windows = stage(_item_windows(forms, widths))
-    index = F.broadcast(windows) if windows.count() <= matching.max_broadcast_windows else windows
+    known = windows.select("hash")
+    known = F.broadcast(known) if windows.count() <= matching.max_broadcast_windows else known
 
     def by_width(tokens: Column) -> Column:
         return let(template_of(tokens), lambda template: F.array(*(_window_keys(tokens, template, n) for n in widths)))
 
     hashed = texts.select("key", F.explode(let(tokens_of(F.col("text")), by_width)).alias("hashes"))
-    hits = hashed.select("key", F.posexplode("hashes").alias("position", "hash")).join(index, "hash")
-    place = F.explode(F.sequence("first", F.col("first") + F.col("width") - 1)).alias("place")
-    shared = stage(hits.select("key", "form", (F.col("position") - F.col("first")).alias("shift"), place).distinct())
-    bare = windows.where("is_bare").select("form", place).distinct()
+    own_windows = hashed.select("key", F.posexplode("hashes").alias("position", "hash"))
+    hits = stage(own_windows.join(known, "hash", "left_semi"))
+    seeded = lookup(hits.select("key", "hash").distinct(), _seeds(windows), ["hash"], "inner")
+    met = lookup(seeded.select("key", "form").distinct(), windows, ["form"], "inner").join(hits, ["key", "hash"])
+    shared = stage(met.select("key", "form", (F.col("position") - F.col("first")).alias("shift"), _places()).distinct())
+    bare = windows.where("is_bare").select("form", _places()).distinct()
     extensions = lookup(shared.drop("place").distinct(), bare, ["form"], "inner").withColumn("is_shared", F.lit(False))
     places = shared.withColumn("is_shared", F.lit(True)).unionByName(extensions)
     return places.groupBy(shared.columns).agg(F.bool_or("is_shared").alias("is_shared"))
@@ -134,7 +142,26 @@ def _item_windows(forms: DataFrame, widths: list[int]) -> DataFrame:
     keys = F.coalesce(*(F.when(width == n, _window_keys(tokens, template, n)) for n in widths))
     is_bare = F.coalesce(*(F.when(width == n, _is_bare(template, F.col("first"), n)) for n in widths))
     windows = forms.select("*", F.posexplode(keys).alias("first", "hash"))
-    return windows.select("form", "width", "first", "hash", is_bare.alias("is_bare"))
+    return windows.select("form", "n_needed", "width", "first", "hash", is_bare.alias("is_bare"))
+
+
+def _places() -> Column:
+    """A row for each ``place`` of a window."""
+    return F.explode(F.sequence("first", F.col("first") + F.col("width") - 1)).alias("place")
+
+
+def _seeds(windows: DataFrame) -> DataFrame:
+    """Pairs of ``form`` and ``hash``, such that every match of a form has one of its hashes.
+
+    A place is as common as the commonest window over it. Windows that are commoner than the ``n_needed``-th
+    commonest place therefore cover too few places to match on their own.
+    """
+    counts = windows.groupBy("hash").agg(F.count_distinct("form").alias("n_forms"))
+    counted = lookup(windows, counts, ["hash"], "inner")
+    places = counted.select("*", _places()).groupBy("form", "n_needed", "place").agg(F.max("n_forms").alias("n_forms"))
+    limit = F.try_element_at(F.sort_array(F.collect_list("n_forms"), asc=False), "n_needed")
+    limits = places.groupBy("form", "n_needed").agg(limit.alias("max_forms"))
+    return counted.join(limits, "form").where("n_forms <= max_forms").select("form", "hash").distinct()
 
 
 def _window_keys(tokens: Column, template: Column, width: int) -> Column:

@@ -6,7 +6,7 @@ import pytest
 
 from syncline.llm.decontamination import Matching, drop_contaminated, find_contamination
 from syncline.llm.queries import contamination_report, read_corpus_table
-from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words
 from tests.support import rows_of
 
 QUESTION = (
@@ -67,6 +67,21 @@ def test_a_table_of_numbers_does_not_meet_every_list_of_numbers(spark):
     ]
 
 
+def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
+    # Joined on all their windows, these documents and items would share 400 million places.
+    rng, phrase = random.Random(3), "which of the following statements is most likely to be true of"
+    endings = [words(rng, 20) for _ in range(2000)]
+    items = [(n, " ".join([phrase, *ending])) for n, ending in enumerate(endings)]
+    texts = [items[5][1], f"{phrase} {endings[9][0]} then", " ".join(endings[7][:13]), " ".join(endings[7][:12])]
+    texts += [f"{phrase} life"] * 5000
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, items))
+    assert rows_of(found.where("contaminated"), "doc_id", "item_ids", "n_matched_tokens") == [
+        (0, [n for n, ending in enumerate(endings) if ending[0] == endings[5][0]], 32),
+        (1, [n for n, ending in enumerate(endings) if ending[0] == endings[9][0]], 13),
+        (2, [7], 13),
+    ]
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     docs = with_clashing_columns(documents(spark, [(1, ORIGINAL), (1, "clean"), (None, None)]), "row", "key")
     kept = drop_contaminated(docs, benchmark(spark, [(None, ORIGINAL)]))

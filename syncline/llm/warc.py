@@ -2,10 +2,12 @@
 
 A record is one row per chunk of its payload, so no record is ever held whole. A row has the
 ``record_id``, its ``chunk_no`` from 0, ``is_last``, the record's WARC ``headers`` and, for an HTTP message,
-its ``http_head``, and the chunk's ``content``. Tasks stream files through Arrow's file systems.
+its ``http_head``, and the chunk's ``content``. Ids may be missing or repeated, so rows that were read also name
+their ``archive`` and the ``record_no`` in it, from 0. Tasks stream files through Arrow's file systems.
 """
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -35,8 +37,12 @@ _CHUNKS = pa.schema(
         "content": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
+        "archive": pa.string(),
+        "record_no": pa.int64(),
+        "damage": pa.string(),
     }
 )
+_RECORD = ("archive", "record_no", "record_id")
 _BATCH_BYTES = 4 << 20
 _GZIP_FORMAT = 31
 
@@ -50,35 +56,45 @@ def header(name: str) -> Column:
     return F.get(F.filter("headers", lambda field: F.lower(field["name"]) == name.lower()), 0)["value"]
 
 
-def read_archives(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, report_damage: bool = False
+) -> DataFrame:
     """The chunks of all ``.warc`` and ``.warc.gz`` files in a folder; one task streams each file.
 
     Each row also has the ``payload_bytes`` and base32 SHA-1 ``payload_digest`` of the payload up to and
     including it, so the last has those of the whole. An empty payload is one empty chunk, and a folder
-    without archives has no rows. A cut-off or garbled record raises :class:`DamagedArchive`.
+    without archives has no rows.
+
+    A cut-off or garbled record or gzip member raises :class:`DamagedArchive`. With ``report_damage`` it
+    instead ends its file's rows with one that has just ``archive``, ``record_no`` and the ``damage``; see
+    :func:`whole_records`. A failure of the file system always raises, so that Spark runs the task again.
     """
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be positive")
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for location in (location for batch in batches for location in batch["path"].to_pylist()):
-            file_system, path = _locate(location)
-            with io.BufferedReader(file_system.open_input_stream(path), 1 << 16) as archive:
-                try:
-                    yield from _in_batches(_read_chunks(archive, chunk_bytes))
-                except DamagedArchive as damage:
-                    raise DamagedArchive(f"{location}: {damage}") from damage
+            yield from _in_batches(_read_file(location, chunk_bytes, report_damage))
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(folder)
     return files.select("path").mapInArrow(read_files, from_arrow_schema(_CHUNKS))
 
 
+def whole_records(chunks: DataFrame) -> DataFrame:
+    """The chunks without the reports of damage, and without those of the records that it cut short.
+
+    ``chunks`` is read twice, so write it to a table first.
+    """
+    damaged = chunks.where(F.col("damage").isNotNull()).select("archive", "record_no")
+    return chunks.join(damaged, damaged.columns, "left_anti").select(chunks.columns)
+
+
 def write_archives(chunks: DataFrame, folder: str, in_order: bool = False, compression_level: int = 1) -> int:
     """Write chunks to a new or empty folder, each record a gzip member, and return the number of records.
 
-    Chunks are first brought together by ``record_id``, unless each record's are ``in_order`` in one
-    partition already. Each partition becomes a file, which gets its name only once it is complete, so a task
-    that is run again replaces its own work.
+    Chunks are first brought together by ``record_id``, and by ``archive`` and ``record_no`` if they have
+    those, unless each record's are ``in_order`` in one partition already. Each partition becomes a file,
+    which gets its name only once it is complete, so a task that is run again replaces its own work.
     """
     file_system, path = _locate(folder)
     file_system.create_dir(path)
@@ -94,7 +110,8 @@ def write_archives(chunks: DataFrame, folder: str, in_order: bool = False, compr
             file_system.move(draft, f"{path}/part-{TaskContext.get().partitionId():06d}.warc.gz")
             yield pa.record_batch({"n_records": [n_records]})
 
-    ordered = chunks if in_order else chunks.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
+    record = [name for name in _RECORD if name in chunks.columns]
+    ordered = chunks if in_order else chunks.repartition(*record).sortWithinPartitions(*record, "chunk_no")
     written = ordered.select(_CHUNKS.names[:6]).mapInArrow(write_partition, "n_records long")
     return written.agg(F.sum("n_records")).first()[0] or 0
 
@@ -131,6 +148,20 @@ def _write_chunks(chunks: Iterable[dict], archive: BinaryIO, compression_level:
     return n_records
 
 
+def _read_file(location: str, chunk_bytes: int, report_damage: bool) -> Iterator[dict]:
+    file_system, path = _locate(location)
+    place = {"archive": location, "record_no": 0}
+    with io.BufferedReader(file_system.open_input_stream(path, compression=None), 1 << 16) as stored:
+        try:
+            for chunk in _read_chunks(gzip.open(stored) if path.endswith(".gz") else stored, chunk_bytes):
+                yield chunk | place
+                place["record_no"] += chunk["is_last"]
+        except (DamagedArchive, EOFError, gzip.BadGzipFile, zlib.error) as damage:
+            if not report_damage:
+                raise DamagedArchive(f"{location}: {damage}") from damage
+            yield {**place, "damage": str(damage)}
+
+
 def _read_chunks(archive: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     while version := archive.readline(MAX_HEAD_BYTES):
         if version.isspace():
@@ -188,7 +219,7 @@ def _in_batches(chunks: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for chunk in chunks:
         rows.append(chunk)
-        size += len(chunk["content"]) + len(chunk["http_head"]) + 100 * len(chunk["headers"])
+        size += len(chunk.get("content", "")) + len(chunk.get("http_head", "")) + 100 * len(chunk.get("headers", ""))
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(rows, _CHUNKS)
             rows, size = [], 0

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from syncline.llm.page_archives import archive_pages, archived_pages
-from syncline.llm.warc import header, read_archives, write_archives
+from syncline.llm.warc import header, read_archives, whole_records, write_archives
 from tests.llm.support import documents, in_order, prose, with_clashing_columns
 from tests.support import rows_of
 
@@ -93,6 +93,32 @@ def test_damage_is_reported_with_its_file(spark, tmp_path, damaged):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_records_with_one_id_or_none_are_written_apart(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes((FOREIGN + FOREIGN.replace(b"WARC-Record-ID", b"Other")) * 2)
+    assert write_archives(read_archives(spark, str(tmp_path), chunk_bytes=2), f"{tmp_path}/copy") == 4
+    copied = rows_of(read_archives(spark, f"{tmp_path}/copy"), "record_id", "content")
+    assert copied == in_order([("<urn:a>", b"hello"), (None, b"hello")] * 2)
+
+
+def test_reported_damage_costs_only_the_rest_of_its_file(spark, tmp_path):
+    member = gzip.compress(FOREIGN)
+    files = {
+        "cut.warc": FOREIGN + FOREIGN[:-5],
+        "cut.warc.gz": member + member[:40],
+        "garbled.warc.gz": member + member[:10] + b"\xff" * 40,
+        "junk.warc.gz": member + b"junk",
+    }
+    for name, content in {**files, "sound.warc.gz": member}.items():
+        (tmp_path / name).write_bytes(content)
+    chunks = read_archives(spark, str(tmp_path), chunk_bytes=2, report_damage=True)
+    reports = rows_of(chunks.where("damage IS NOT NULL"), "archive", "record_no")
+    assert {Path(archive).name: record_no for archive, record_no in reports} == dict.fromkeys(files, 1)
+    assert write_archives(whole_records(chunks), f"{tmp_path}/salvaged") == 5
+    assert rows_of(read_archives(spark, f"{tmp_path}/salvaged"), "content") == [(b"hello",)] * 5
+    with pytest.raises(PythonException, match="DamagedArchive: .*cut.warc.gz"):
+        read_archives(spark, f"{tmp_path}/cut.warc.gz").collect()
+
+
 def test_no_rows(spark, output_dir):
     assert archive_pages(pages(spark, []), output_dir) == 0
     assert archived_pages(read_archives(spark, output_dir)).count() == 0

@@ -1,4 +1,4 @@
-"""Judging URLs by rules, and where none fits, by two character models that the rules' verdicts train.
+"""Judging URLs by rules, and where none fits, by two character models of the URLs with a known verdict.
 
 One Markov model is counted on the allowed URLs and one on the blocked. Each blends contexts of every
 length up to its order by Witten-Bell smoothing, so it leans on long contexts only where it has seen
@@ -20,7 +20,7 @@ from syncline.sources.folders import scratch_space, staged
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
-# One in this many ruled URLs is kept out of the models, to calibrate their scores.
+# One in this many URLs with a known verdict is kept out of the models, to calibrate their scores.
 CALIBRATION_STRIDE = 5
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -40,25 +40,31 @@ class Rule:
     def __post_init__(self) -> None:
         if self.verdict not in VERDICTS:
             raise ValueError(f"verdict must be one of {', '.join(VERDICTS)}")
+        if not set(self.host).isdisjoint(ascii_uppercase):
+            raise ValueError(f"hosts are compared in lower case, so {self.host} would fit no URL")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, block_above: float = 0.5) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule], is_blocked: Column | None = None, order: int = 4, block_above: float = 0.5
+) -> DataFrame:
     """Return the ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score`` and ``p_block`` of every ``url``.
 
-    The longest fitting rule decides; of equally long ones, the first. Without one, a URL is blocked if
-    ``p_block`` exceeds ``block_above``. ``score`` is positive where host and path look allowed. Rules
-    become one expression, which suits up to some hundreds of them.
+    The longest fitting rule decides; of equally long ones, the first. Next the label ``is_blocked`` does,
+    where it is not null. The models learn from both, and any other URL is blocked if ``p_block`` exceeds
+    ``block_above``. ``score`` is positive where host and path look allowed. Rules become one expression,
+    which suits up to some hundreds of them; join a longer list to the pages and pass it as the label.
 
     A null URL, or one without ``://``, has an empty host and path. Unless both verdicts occur in training
-    and in calibration, ``p_block`` is null and only rules block. Null ids are passed on, repeated rows
-    each count, other columns are ignored, and no rows give no rows.
+    and in calibration, ``p_block`` is null and the models block nothing. Null ids are passed on, repeated
+    rows each count, other columns are ignored, and no rows give no rows.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    label = F.lit(None) if is_blocked is None else F.when(is_blocked, BLOCK).when(~is_blocked, ALLOW)
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("label"))
     key, verdict = F.unhex(F.md5(F.concat("host", "path"))), F.col("verdict")
     with scratch_space(pages.sparkSession) as stage:
-        ruled = parts.select("*", key.alias("key"), F.inline(F.array(_deciding_rule(rules))))
+        ruled = parts.select("*", key.alias("key"), F.inline(F.array(_deciding_rule(rules)))).drop("label")
         urls = stage(ruled.withColumn("held_out", F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_STRIDE)) == 0))
         grams = urls.select("key", F.when(~F.col("held_out"), verdict).alias("trains"), _grams(order).alias("gram"))
         counts = stage(grams.groupBy("gram").agg(*(F.count_if(F.col("trains") == v).alias(v) for v in VERDICTS)))
@@ -71,7 +77,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], order: int = 4, block_ab
 
 
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
-    def decision(rule: str | None, verdict: str | None) -> Column:
+    """The longest fitting ``rule`` and its ``verdict``; without one, the ``label`` is the verdict."""
+
+    def decision(rule: str | None, verdict: str | Column) -> Column:
         return F.struct(F.lit(rule).cast("string").alias("rule"), F.lit(verdict).cast("string").alias("verdict"))
 
     def fits(rule: Rule) -> Column:
@@ -79,7 +87,7 @@ def _deciding_rule(rules: Sequence[Rule]) -> Column:
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     fitting = (F.when(fits(rule), decision(rule.host + rule.path, rule.verdict)) for rule in longest_first)
-    return F.coalesce(*fitting, decision(None, None))
+    return F.coalesce(*fitting, decision(None, F.col("label")))
 
 
 def _grams(order: int) -> Column:
@@ -120,7 +128,7 @@ def _log_ratios(counts: DataFrame, order: int) -> DataFrame:
 
 
 def _calibration(scored: DataFrame) -> Column:
-    """The probability of a block given ``score``, fitted on a histogram of the held-out ruled URLs.
+    """The probability of a block given ``score``, fitted on a histogram of the held-out URLs' verdicts.
 
     Scores grow only with the logarithm of the counts, so there are at most some ten thousand bins.
     """

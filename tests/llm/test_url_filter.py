@@ -80,6 +80,22 @@ def test_unruled_urls_get_the_verdict_of_those_that_they_resemble(spark):
         assert row.score == pytest.approx(mean(allowed(gram) - blocked(gram) for gram in grams(row.host + row.path)))
 
 
+def test_labels_train_the_models_and_yield_to_rules(spark):
+    rng = random.Random(2)
+    names = ["-".join(rng.choices(["win", "casino", "bets"], k=3)) if n % 2 else words(rng, 1)[0] for n in range(600)]
+    urls = ["https://a.org/", "https://b.org/", *(f"https://{name}.com/{rng.randrange(999)}" for name in names)]
+    page_id = F.col("page_id")
+    is_blocked = F.when(page_id < 500, page_id % 2 == 1)
+    rows = judge_urls(pages(spark, list(enumerate(urls))), [Rule(BLOCK, "a.org")], is_blocked).collect()
+    wrong = [row.page_id for row in rows if row.verdict != (ALLOW, BLOCK)[row.page_id % 2]]
+    assert wrong == [row.page_id for row in rows if row.rule] == [0]
+
+
+def test_a_rule_that_could_never_fit_is_refused():
+    with pytest.raises(ValueError, match="lower case"):
+        Rule(BLOCK, "Example.com")
+
+
 def test_without_examples_only_rules_block(spark):
     judged = judge_urls(pages(spark, [(1, "https://example.org/")]), [])
     assert rows_of(judged, "rule", "verdict", "p_block") == [(None, ALLOW, None)]

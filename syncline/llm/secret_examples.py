@@ -32,14 +32,28 @@ ASSIGNMENTS = (
     '"{name}": "~",',
     "export {NAME}=~",
     "--{name} ~",
+    "--{name}=~",
+    "{}.{}.{name}=~",
+    "{}={};{name}=~;{}={};",
+    "{}({name}='~')",
     "the {name} is ~.",
     "<{name}>~</{name}>",
     "https://example.org/api?{name}=~&page=2",
 )
-SECRET_PLACES = ("Authorization: Bearer ~", "Authorization: Basic ~", "{}://{}:~@{}/{}", "{}://{}:~@{}.example.org")
+SECRET_PLACES = (
+    "Authorization: Bearer ~",
+    "Authorization: Basic ~",
+    "{}://{}:~@{}/{}",
+    "{}://{}:~@{}.example.org",
+    "curl -u {}:~",
+    "login {} password ~",
+)
 PLACEHOLDERS = ("None", "null", "true", "required", "missing", "${VALUE}", "********", "get_value()", "os.environ[key]")
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
+_SYMBOLS = "!#$%&*@^~_-"
+# What people write for letters to make a word look like a password.
+_DISGUISES = {"a": "4@", "e": "3", "i": "1!", "o": "0", "s": "5$"}
 
 
 def labelled_examples(excerpts: Sequence[str], n_examples: int) -> Iterator[tuple[str, str, str]]:
@@ -54,19 +68,25 @@ def labelled_examples(excerpts: Sequence[str], n_examples: int) -> Iterator[tupl
 
 def _with_secret(rng: Random) -> tuple[str, str, str]:
     """A random key is a secret anywhere; a weak password only where its place says so."""
-    place = rng.choice([*ASSIGNMENTS, *SECRET_PLACES, "~", "~", "~.", '"~"'])
-    is_announced = place in ASSIGNMENTS + SECRET_PLACES
-    name, words = rng.choice(SECRET_NAMES), [_word(rng) for _ in range(place.count("{}"))]
-    before, after = place.format(*words, name=name, NAME=name.upper()).split("~")
-    return before, _password(rng) if is_announced and rng.random() < 0.5 else _random_key(rng), after
+    is_announced = rng.random() < 0.75
+    place = rng.choice(ASSIGNMENTS + SECRET_PLACES if is_announced else ["~", "~", "~.", '"~"'])
+    before, after = _around(rng, place, rng.choice(SECRET_NAMES))
+    return before, _password(rng) if is_announced and rng.random() < 0.6 else _random_key(rng), after
 
 
 def _harmless(rng: Random) -> str:
     name, value = rng.choice(PLAIN_NAMES), _look_alike(rng)
     if rng.random() < 0.25:
-        name, value = rng.choice(SECRET_NAMES), rng.choice(PLACEHOLDERS)
+        name, owner = rng.choice(SECRET_NAMES), _word(rng)
+        value = rng.choice([*PLACEHOLDERS, f"{owner}.{name}", f"{owner}_{name}", f"{owner}({name})"])
     place = rng.choice(ASSIGNMENTS) if rng.random() < 0.5 else rng.choice(["~", "~", "(~)", "{name}"])
-    return place.format(name=name, NAME=name.upper()).replace("~", value)
+    return value.join(_around(rng, place, name))
+
+
+def _around(rng: Random, place: str, name: str) -> list[str]:
+    """The texts before and after the value of a setting."""
+    words = [_word(rng) for _ in range(place.count("{}"))]
+    return place.format(*words, name=name, NAME=name.upper()).split("~")
 
 
 def _random_key(rng: Random) -> str:
@@ -85,12 +105,17 @@ def _random_key(rng: Random) -> str:
 
 
 def _password(rng: Random) -> str:
+    word, symbol = rng.choice([str.lower, str.title])(_word(rng)), rng.choice(_SYMBOLS)
+    disguised = "".join(rng.choice(letter + _DISGUISES.get(letter, "")) for letter in word)
     return rng.choice(
         [
             rng.randbytes(rng.randint(5, 24)).hex(),
             "".join(rng.choices(_ALPHANUMERIC, k=rng.randint(8, 16))),
+            "".join(rng.choices(_ALPHANUMERIC + _SYMBOLS, k=rng.randint(8, 32))),
             f"{_word(rng)}{rng.randrange(10_000)}",
-            f"{_word(rng).title()}{rng.choice('!#$%*_-')}{_word(rng)}{rng.randrange(100)}",
+            f"{_word(rng).title()}{rng.randrange(10_000)}{symbol}",
+            f"{_word(rng).title()}{symbol}{_word(rng)}{rng.randrange(100)}",
+            f"{disguised}{symbol}{rng.choice([_word(rng).title(), rng.randrange(100)])}",
         ]
     )
 
@@ -100,6 +125,7 @@ def _look_alike(rng: Random) -> str:
         return "".join(rng.choices(string.digits, k=count))
 
     words = [_word(rng) for _ in range(rng.randint(2, 5))]
+    sized = [word + rng.choice(["", "", str(8 << rng.randrange(7))]) for word in words]
     return rng.choice(
         [
             words[0],
@@ -115,6 +141,8 @@ def _look_alike(rng: Random) -> str:
             words[0] + digits(rng.randint(1, 3)),
             "_".join(words),
             "".join(word.title() for word in words),
+            sized[0] + "".join(word.title() for word in sized[1:3]),
+            "_".join([*sized, *words[:2]]).upper(),
             rng.choice([str.lower, str.upper, str.title])("".join(words)),
             " ".join(word.upper() + rng.choice("!#$%&*|") * rng.randint(0, 3) for word in words),
         ]

@@ -32,7 +32,7 @@ _SHARE_STEPS = (0.02, 0.1)
 _N_FILE_KINDS = (len(_SHARE_STEPS) + 1) ** 2
 
 _N_WORDS = 512
-_SHAPE_OFFSETS = (-2, -1, 0, 1)
+_SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 _WORD_OFFSETS = (-5, -4, -3, -2, -1, 0, 1)
 _TEMPLATE_SIZES = (
     *[_N_SHAPES] * len(_SHAPE_OFFSETS),

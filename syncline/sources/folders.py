@@ -53,9 +53,14 @@ def scratch_folder(spark: SparkSession) -> str:
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, cutting their lineage.
 
-    Later stages read columns from Parquet, with known sizes, and lose nothing with an executor.
+    Later stages read columns from Parquet, with known sizes, and lose nothing with an executor. The
+    table is removed when the application ends.
     """
-    return _stage_at(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    table = _stage_at(rows, folder)
+    file_system, path = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return table
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Written tables: versions, upserts, steps and scratch space."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -87,6 +89,20 @@ def test_scratch_space_removes_its_own_tables_only(spark):
     assert lasting.count() == 3
 
 
+def test_staged_tables_go_with_their_application(tmp_path):
+    (tmp_path / "syncline").mkdir()
+    (tmp_path / "syncline" / "of_another_run").touch()
+    application = (
+        "import sys; from syncline.session import build_session; from syncline.sources.folders import staged;"
+        "print(staged(build_session('local', {'spark.checkpoint.dir': sys.argv[1]}).range(3)).inputFiles())"
+    )
+    # Spark's process holds the output pipes too, so this waits until that has ended.
+    command = [sys.executable, "-c", application, str(tmp_path)]
+    ended = subprocess.run(command, cwd=Path(__file__).parents[1], capture_output=True, text=True, timeout=300)
+    assert f"{tmp_path}/syncline/" in ended.stdout
+    assert [path.name for path in (tmp_path / "syncline").iterdir()] == ["of_another_run"]
+
+
 def test_a_run_discards_only_its_own_superseded_versions(spark, workspace, input_dir, output_dir):
     rows = workspace.read(PAIRS)
     Workspace(spark, input_dir, output_dir).write(PAIRS.name, rows)

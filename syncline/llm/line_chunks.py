@@ -6,6 +6,8 @@ wherever it stands, and lines inserted elsewhere move none of its cuts. Chunks a
 Those at the ends of a repeated block reach into its surroundings, and stay.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +20,64 @@ _TWO_FILLED_LINES = r"\S[^\S\n]*+\n\s*+\S"
 
 
 def dedup_line_chunks(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """Remove every chunk that is equal, byte for byte, to an earlier one in the corpus.
+    """Remove the runs of chunks that are each equal, byte for byte, to an earlier one in the corpus.
 
-    Earlier means a smaller ``doc_id``, or further up in the same text. Only chunks with two lines that
-    are not blank and with at least ``min_bytes`` count. Returns ``doc_id``, the remaining ``text``,
-    ``n_chunks_removed`` and ``n_lines_removed``.
+    Earlier means a smaller ``doc_id``, or further up in the same text. Repeats that adjoin form one run,
+    which goes if it has two lines that are not blank and at least ``min_bytes``. Returns ``doc_id``, the
+    remaining ``text``, ``n_chunks_removed`` and ``n_lines_removed``.
 
     A null text stays null and an empty one empty. A null id comes first, and texts with one id are
     ordered by their hash. Rows that are equal in id and text are one document, and each gets its
     result. Other columns are ignored, and no rows give no rows.
     """
-    counts = (F.coalesce(name, F.lit(0)).alias(name) for name in ("n_chunks_removed", "n_lines_removed"))
-    return _with_remainders(docs, min_bytes).select("key.doc_id", F.col("remainder").alias("text"), *counts)
+    rows = _with_remainders(docs, min_bytes)
+    return rows.select("key.doc_id", F.col("remainder").alias("text"), "n_chunks_removed", "n_lines_removed")
 
 
 def drop_repeated_chunks(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """The rows, with all their columns, after :func:`dedup_line_chunks`; without those that it left blank."""
-    rows = _with_remainders(docs, min_bytes).where(F.col("numbers").isNull() | F.col("remainder").rlike(r"\S"))
+    rows = _with_remainders(docs, min_bytes).where((F.col("n_lines_removed") == 0) | F.col("remainder").rlike(r"\S"))
     return rows.select(F.col("row").withField("text", F.col("remainder")).alias("row")).select("row.*")
 
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text, which give it back when joined by newlines. Only a whole text can be a single line."""
+    return let(_lines(text), lambda lines: F.transform(_chunk_spans(lines), lambda span: _text_of(lines, span)))
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def _span(first: Column, last: Column) -> Column:
+    """The lines from number ``first`` to number ``last``, both included."""
+    return F.struct(first.alias("first"), last.alias("last"))
+
+
+def _numbers(span: Column) -> Column:
+    return F.sequence(span["first"], span["last"])
+
+
+def _joined(lines: Column, numbers: Column) -> Column:
+    return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+
+
+def _text_of(lines: Column, span: Column) -> Column:
+    return _joined(lines, _numbers(span))
+
+
+def _pairwise(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each number and the next."""
+
+    def pairs(bound: Column) -> Column:
+        n_pairs = F.greatest(F.size(bound) - 1, F.lit(0))
+        return F.zip_with(F.slice(bound, 1, n_pairs), F.slice(bound, 2, n_pairs), combine)
+
+    return let(numbers, pairs)
+
+
+def _cuts(lines: Column) -> Column:
+    """The number of each chunk's first line, and then the number of lines."""
 
     def cuts_of(hashes: Column) -> Column:
         def rolling_hash(gap: Column) -> Column:
@@ -52,50 +90,70 @@ def line_chunks(text: Column) -> Column:
 
         return F.filter(F.sequence(F.lit(0), F.size(hashes)), is_cut)
 
-    def chunks_of(lines: Column) -> Column:
-        def chunk(start: Column, end: Column) -> Column:
-            return F.array_join(F.transform(F.sequence(start, end - 1), lambda number: F.get(lines, number)), "\n")
+    return let(F.transform(lines, lambda line: F.xxhash64(line)), cuts_of)
+
 
-        def between(cuts: Column) -> Column:
-            return F.zip_with(F.slice(cuts, 1, F.size(cuts) - 1), F.slice(cuts, 2, F.size(cuts) - 1), chunk)
+def _chunk_spans(lines: Column) -> Column:
+    return _pairwise(_cuts(lines), lambda cut, next_cut: _span(cut, next_cut - 1))
 
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), cuts_of), between)
 
-    return let(F.split(F.coalesce(text, F.lit("")), "\n"), chunks_of)
+def _runs(numbers: Column) -> Column:
+    """The longest spans that the sorted ``numbers`` fill."""
+    firsts = F.filter(numbers, lambda number, at: ~F.get(numbers, at - 1).eqNullSafe(number - 1))
+    lasts = F.filter(numbers, lambda number, at: ~F.get(numbers, at + 1).eqNullSafe(number + 1))
+    return F.zip_with(firsts, lasts, _span)
 
 
 def _with_remainders(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """The keyed rows with the ``numbers`` of the chunks that they lose, else null, and their ``remainder``."""
+    """The keyed rows with their ``remainder``, ``n_chunks_removed`` and ``n_lines_removed``."""
 
-    def without_repeats(chunks: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), "numbers")
-        return F.array_join(F.transform(staying, lambda number: F.get(chunks, number)), "\n")
+    def result(remainder: Column, n_chunks: Column, n_lines: Column) -> Column:
+        counts = n_chunks.alias("n_chunks_removed"), n_lines.alias("n_lines_removed")
+        return F.struct(remainder.alias("remainder"), *counts)
+
+    def is_long(passage: Column) -> Column:
+        return (F.octet_length(passage) >= min_bytes) & passage.rlike(_TWO_FILLED_LINES)
+
+    def without_repeats(lines: Column) -> Column:
+        def without(runs: Column) -> Column:
+            removed = F.flatten(F.transform(runs, _numbers))
+            staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+            chunk_starts = F.array_union(runs["first"], F.array_intersect(removed, _cuts(lines)))
+            return result(_joined(lines, staying), F.size(chunk_starts), F.size(removed))
+
+        return let(F.filter(_runs(F.col("numbers")), lambda run: let(_text_of(lines, run), is_long)), without)
 
     rows, text = keyed_rows(docs), F.col("row.text")
-    remainder = F.when(F.col("numbers").isNull(), text).otherwise(let(line_chunks(text), without_repeats))
-    repeats = _repeats(rows.select("key", text), min_bytes)
-    return join_findings(rows, repeats, "left").withColumn("remainder", remainder)
+    untouched = result(text, F.lit(0).cast("long"), F.lit(0).cast("long"))
+    outcome = F.when(F.col("numbers").isNull() | text.isNull(), untouched).otherwise(let(_lines(text), without_repeats))
+    return join_findings(rows, _repeats(rows.select("key", text)), "left").select("*", F.inline(F.array(outcome)))
 
 
-def _repeats(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``numbers`` of the chunks to remove, by ``key``. Only chunks whose hash recurs are shuffled and compared."""
+def _repeats(texts: DataFrame) -> DataFrame:
+    """The sorted ``numbers`` of the lines in spans that came earlier, by ``key``.
+
+    Only spans whose hash recurs are shuffled and compared.
+    """
+
+    def hashed(lines: Column) -> Column:
+        spans = _chunk_spans(lines)
+        return F.transform(spans, lambda span: span.withField("hash", F.xxhash64(_text_of(lines, span))))
 
-    def numbered(chunks: Column) -> Column:
-        return F.transform("numbers", lambda number: F.struct(number, F.get(chunks, number)))
+    def quoted(lines: Column) -> Column:
+        spans = F.zip_with("firsts", "lasts", _span)
+        return F.transform(spans, lambda span: span.withField("passage", _text_of(lines, span)))
 
-    own_chunks, chunk, place = line_chunks(F.col("text")), F.col("chunk"), F.struct("key", "number")
-    numbers = F.collect_set("number").alias("numbers")
+    own_lines, own_span = _lines(F.col("text")), _span(F.col("first"), F.col("last"))
     with scratch_space(texts.sparkSession) as stage:
-        chunks = texts.select("key", F.posexplode(own_chunks).alias("number", "chunk"))
-        eligible = chunks.where((F.octet_length(chunk) >= min_bytes) & chunk.rlike(_TWO_FILLED_LINES))
-        hashes = stage(eligible.select("key", "number", F.xxhash64(chunk).alias("hash")))
+        hashes = stage(texts.select("key", F.inline(let(own_lines, hashed))))
         recurring = hashes.groupBy("hash").count().where("count > 1")
-        suspects = lookup(hashes, recurring, ["hash"], "left_semi").groupBy("key").agg(numbers)
-        picked = F.inline(let(own_chunks, numbered)).alias("number", "chunk")
-        candidates = stage(join_findings(texts, stage(suspects), "inner").select("key", picked))
-
-        firsts = candidates.groupBy("chunk").agg(F.min(place).alias("first"))
-        later = lookup(candidates, firsts, ["chunk"], "inner").where(place != F.col("first"))
-        sized = later.select("key", "number", F.size(F.split(chunk, "\n")).alias("n_lines")).distinct()
-        totals = F.count("*").alias("n_chunks_removed"), F.sum("n_lines").alias("n_lines_removed")
-        return staged(sized.groupBy("key").agg(numbers, *totals))
+        suspects = lookup(hashes, recurring, ["hash"], "left_semi").groupBy("key")
+        spans = suspects.agg(F.collect_set(own_span).alias("spans"))
+        bounds = stage(spans.select("key", F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts")))
+        candidates = stage(join_findings(texts, bounds, "inner").select("key", F.inline(let(own_lines, quoted))))
+
+        originals = candidates.groupBy("passage").agg(F.min(F.struct("key", "last")).alias("original"))
+        is_later = (F.col("key") != F.col("original.key")) | (F.col("first") > F.col("original.last"))
+        later = lookup(candidates, originals, ["passage"], "inner").where(is_later)
+        numbers = later.select("key", F.explode(_numbers(own_span)).alias("number"))
+        return staged(numbers.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers")))

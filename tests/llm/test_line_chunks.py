@@ -1,6 +1,7 @@
 """Content-defined line chunks, and their removal against a walk through the corpus."""
 
 import random
+from itertools import accumulate, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,14 +13,22 @@ from tests.support import evaluate, rows_of
 
 
 def walk(spark, rows):
-    seen = set()
-    for (doc_id, text), chunks in zip(rows, evaluate(spark, line_chunks, [text for _, text in rows]), strict=True):
-        kept, removed = [], []
-        for chunk in chunks:
-            counts = len(chunk.encode()) >= 50 and sum(bool(line.strip()) for line in chunk.split("\n")) > 1
-            (removed if counts and chunk in seen else kept).append(chunk)
-            seen.add(chunk)
-        yield doc_id, text and "\n".join(kept), len(removed), sum(chunk.count("\n") + 1 for chunk in removed)
+    first_ends, chunked = {}, evaluate(spark, line_chunks, [text for _, text in rows])
+    for at, ((doc_id, text), chunks) in enumerate(zip(rows, chunked, strict=True)):
+        lines, cuts = (text or "").split("\n"), [0, *accumulate(chunk.count("\n") + 1 for chunk in chunks)]
+        spans, repeated = list(pairwise(cuts)), set()
+        for start, end in sorted(spans):
+            if first_ends.setdefault(tuple(lines[start:end]), (at, end)) <= (at, start):
+                repeated.update(range(start, end))
+        kept, n_chunks = [], 0
+        for is_repeated, group in groupby(range(len(lines)), repeated.__contains__):
+            numbers = list(group)
+            run = [lines[number] for number in numbers]
+            if is_repeated and len("\n".join(run).encode()) >= 50 and sum(bool(line.strip()) for line in run) > 1:
+                n_chunks += 1 + len(set(numbers[1:]).intersection(cuts))
+            else:
+                kept += run
+        yield doc_id, text and "\n".join(kept), n_chunks, len(lines) - len(kept)
 
 
 def test_chunks_rebuild_the_text_and_resist_shifts(spark):
@@ -46,6 +55,14 @@ def test_later_copies_of_a_chunk_go(spark, monkeypatch, max_broadcast_bytes):
     assert expected[0][1] == texts[1] and expected[7][1] == "" and all(row[3] >= 15 for row in expected[1:7])
 
 
+def test_copies_go_whole_however_small_their_chunks(spark):
+    rng = random.Random(5)
+    texts = [prose(rng, 12).replace("\n", gap) + end for gap in ("\n\n", "\n\n \n\n") for end in ("", "\n\n\n")]
+    texts.append("\n".join(f"item {n}" for n in range(40)))
+    found = dedup_line_chunks(documents(spark, list(enumerate(texts * 2))))
+    assert rows_of(found, "doc_id", "text") == in_order(enumerate(texts + [""] * len(texts)))
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     rng = random.Random(3)
     rows = [(n, prose(rng, 2)) for n in range(5)]

@@ -3,7 +3,10 @@
 A rolling hash runs over the hashes of a text's lines, and the text is cut where that has a local
 minimum. A cut depends only on the two lines to either side, so a block of lines is cut alike
 wherever it stands, and lines inserted elsewhere move none of its cuts. Chunks average three lines.
-Those at the ends of a repeated block reach into its surroundings, and stay.
+
+The chunks at the ends of a repeated block reach into its surroundings, and a short block may hold no
+whole chunk. So every *window* is compared too: a line that is not blank, the next such line, and the
+blank ones between them. Windows cover a block from its first filled line to its last, wherever it is cut.
 """
 
 from collections.abc import Callable
@@ -20,11 +23,11 @@ _TWO_FILLED_LINES = r"\S[^\S\n]*+\n\s*+\S"
 
 
 def dedup_line_chunks(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """Remove the runs of chunks that are each equal, byte for byte, to an earlier one in the corpus.
+    """Remove the runs of chunks and windows that are each equal, byte for byte, to an earlier one in the corpus.
 
-    Earlier means a smaller ``doc_id``, or further up in the same text. Repeats that adjoin form one run,
-    which goes if it has two lines that are not blank and at least ``min_bytes``. Returns ``doc_id``, the
-    remaining ``text``, ``n_chunks_removed`` and ``n_lines_removed``.
+    Earlier means a smaller ``doc_id``, or wholly further up in the same text. Repeats that adjoin or overlap
+    form one run, which goes if it has two lines that are not blank and at least ``min_bytes``. Returns ``doc_id``,
+    the remaining ``text``, ``n_chunks_removed``, where a part of a chunk counts as one, and ``n_lines_removed``.
 
     A null text stays null and an empty one empty. A null id comes first, and texts with one id are
     ordered by their hash. Rows that are equal in id and text are one document, and each gets its
@@ -97,6 +100,11 @@ def _chunk_spans(lines: Column) -> Column:
     return _pairwise(_cuts(lines), lambda cut, next_cut: _span(cut, next_cut - 1))
 
 
+def _window_spans(lines: Column) -> Column:
+    filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: F.get(lines, number).rlike(r"\S"))
+    return _pairwise(filled, _span)
+
+
 def _runs(numbers: Column) -> Column:
     """The longest spans that the sorted ``numbers`` fill."""
     firsts = F.filter(numbers, lambda number, at: ~F.get(numbers, at - 1).eqNullSafe(number - 1))
@@ -136,7 +144,7 @@ def _repeats(texts: DataFrame) -> DataFrame:
     """
 
     def hashed(lines: Column) -> Column:
-        spans = _chunk_spans(lines)
+        spans = F.concat(_chunk_spans(lines), _window_spans(lines))
         return F.transform(spans, lambda span: span.withField("hash", F.xxhash64(_text_of(lines, span))))
 
     def quoted(lines: Column) -> Column:

@@ -17,6 +17,7 @@ def walk(spark, rows):
     for at, ((doc_id, text), chunks) in enumerate(zip(rows, chunked, strict=True)):
         lines, cuts = (text or "").split("\n"), [0, *accumulate(chunk.count("\n") + 1 for chunk in chunks)]
         spans, repeated = list(pairwise(cuts)), set()
+        spans += [(first, last + 1) for first, last in pairwise(n for n, line in enumerate(lines) if line.strip())]
         for start, end in sorted(spans):
             if first_ends.setdefault(tuple(lines[start:end]), (at, end)) <= (at, start):
                 repeated.update(range(start, end))
@@ -63,6 +64,16 @@ def test_copies_go_whole_however_small_their_chunks(spark):
     assert rows_of(found, "doc_id", "text") == in_order(enumerate(texts + [""] * len(texts)))
 
 
+def test_short_blocks_go_whole_between_any_surroundings(spark):
+    rng = random.Random(6)
+    blocks = [prose(rng, n_lines).replace("\n", gap) for n_lines in range(2, 7) for gap in ("\n", "\n\n")]
+    blocks.append("\n".join(f"menu entry {n}" for n in range(5)))
+    copies = [(prose(rng, rng.randint(1, 5)), block, prose(rng, rng.randint(1, 5))) for block in blocks * 10]
+    found = dedup_line_chunks(documents(spark, list(enumerate([*blocks, *map("\n".join, copies)]))))
+    expected = [*blocks, *(f"{above}\n{below}" for above, _, below in copies)]
+    assert rows_of(found, "doc_id", "text") == in_order(enumerate(expected))
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     rng = random.Random(3)
     rows = [(n, prose(rng, 2)) for n in range(5)]

@@ -10,7 +10,8 @@ it starts an alignment only where its values are equal too, and otherwise just e
 
 A stock phrase would likewise pair all documents that use it with all items that do. So a document meets
 an item only through the item's *seeds*: all its windows but those that the most other items have too, as
-far as these are too few to make a match. No match is lost, and the other windows count once the two have met.
+far as these are too few to make a match even when the item's bare windows extend them. No match is lost, and
+the other windows count once the two have met.
 """
 
 from dataclasses import dataclass
@@ -153,12 +154,14 @@ def _places() -> Column:
 def _seeds(windows: DataFrame) -> DataFrame:
     """Pairs of ``form`` and ``hash``, such that every match of a form has one of its hashes.
 
-    A place is as common as the commonest window over it. Windows that are commoner than the ``n_needed``-th
-    commonest place therefore cover too few places to match on their own.
+    A place is as common as the commonest window over it. One in a bare window can match without any shared
+    hash, so it counts as infinitely common. Windows that are commoner than the ``n_needed``-th commonest place
+    therefore cover too few places to match, even together with all bare ones.
     """
     counts = windows.groupBy("hash").agg(F.count_distinct("form").alias("n_forms"))
     counted = lookup(windows, counts, ["hash"], "inner")
-    places = counted.select("*", _places()).groupBy("form", "n_needed", "place").agg(F.max("n_forms").alias("n_forms"))
+    commonness = F.max(F.when(F.col("is_bare"), float("inf")).otherwise(F.col("n_forms")))
+    places = counted.select("*", _places()).groupBy("form", "n_needed", "place").agg(commonness.alias("n_forms"))
     limit = F.try_element_at(F.sort_array(F.collect_list("n_forms"), asc=False), "n_needed")
     limits = places.groupBy("form", "n_needed").agg(limit.alias("max_forms"))
     return counted.join(limits, "form").where("n_forms <= max_forms").select("form", "hash").distinct()

@@ -67,6 +67,26 @@ def test_a_table_of_numbers_does_not_meet_every_list_of_numbers(spark):
     ]
 
 
+def test_items_with_one_stem_are_found_with_other_numbers(spark):
+    rng = random.Random(4)
+
+    def numbers(n):
+        return ", ".join(map(str, rng.sample(range(1000), n)))
+
+    # Either stem's windows cover 12 places. The long lists could make a match alone, the short ones could not.
+    median, total = "Find the median of these:", "Compute the sum of those:"
+    items = [f"{median} {numbers(200)}" for _ in range(2)]
+    items += [" ".join([total, numbers(10), *words(rng, 20)]) for _ in range(2)]
+    texts = [f"{median} {numbers(200)}", f"{total} {numbers(10)}", f"{median} {numbers(7)}", numbers(200)]
+    found = find_contamination(documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items))))
+    assert rows_of(found) == [
+        (0, True, [0, 1], 205, True),
+        (1, True, [2, 3], 15, True),
+        (2, False, [], 0, False),
+        (3, False, [], 0, False),
+    ]
+
+
 def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
     # Joined on all their windows, these documents and items would share 400 million places.
     rng, phrase = random.Random(3), "which of the following statements is most likely to be true of"

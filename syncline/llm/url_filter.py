@@ -23,7 +23,7 @@ ALLOW, BLOCK = VERDICTS = ("allow", "block")
 # One in this many URLs with a known verdict is kept out of the models, to calibrate their scores.
 CALIBRATION_STRIDE = 5
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_HOST_PATH_AND_REST = r"(?s)://([^/?#]*)([^?#]*)(.*)"
 # The models read UTF-8, in which this byte never occurs. It pads the start of a URL and marks its end.
 _BOUNDARY = b"\xff"
 _NEWTON_STEPS = 100
@@ -51,18 +51,20 @@ def judge_urls(
 
     The longest fitting rule decides; of equally long ones, the first. Next the label ``is_blocked`` does,
     where it is not null. The models learn from both, and any other URL is blocked if ``p_block`` exceeds
-    ``block_above``. ``score`` is positive where host and path look allowed. Rules become one expression,
+    ``block_above``. Rules see host and path; the models read all that follows ``://``, query string and
+    fragment included, and ``score`` is positive where that looks allowed. Rules become one expression,
     which suits up to some hundreds of them; join a longer list to the pages and pass it as the label.
 
     A null URL, or one without ``://``, has an empty host and path. Unless both verdicts occur in training
     and in calibration, ``p_block`` is null and the models block nothing. Null ids are passed on, repeated
     rows each count, other columns are ignored, and no rows give no rows.
     """
-    host, path = (F.coalesce(F.regexp_extract("url", _HOST_AND_PATH, group), F.lit("")) for group in (1, 2))
+    host, path, rest = (F.coalesce(F.regexp_extract("url", _HOST_PATH_AND_REST, n), F.lit("")) for n in (1, 2, 3))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
     label = F.lit(None) if is_blocked is None else F.when(is_blocked, BLOCK).when(~is_blocked, ALLOW)
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"), label.alias("label"))
-    key, verdict = F.unhex(F.md5(F.concat("host", "path"))), F.col("verdict")
+    address = F.concat(host, path, rest).alias("address")
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), address, label.alias("label"))
+    key, verdict = F.unhex(F.md5("address")), F.col("verdict")
     with scratch_space(pages.sparkSession) as stage:
         ruled = parts.select("*", key.alias("key"), F.inline(F.array(_deciding_rule(rules)))).drop("label")
         urls = stage(ruled.withColumn("held_out", F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_STRIDE)) == 0))
@@ -91,13 +93,13 @@ def _deciding_rule(rules: Sequence[Rule]) -> Column:
 
 
 def _grams(order: int) -> Column:
-    """A row for each byte of host and path, and for their end, with the ``order`` bytes before it."""
+    """A row for each byte of the ``address``, and for its end, with the ``order`` bytes before it."""
 
     def windows(padded: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(padded) - order)
         return F.transform(starts, lambda start: F.substring(padded, start, order + 1))
 
-    padded = F.concat(F.lit(_BOUNDARY * order), F.concat("host", "path").cast("binary"), F.lit(_BOUNDARY))
+    padded = F.concat(F.lit(_BOUNDARY * order), F.col("address").cast("binary"), F.lit(_BOUNDARY))
     return F.explode(let(padded, windows))
 
 

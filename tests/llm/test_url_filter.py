@@ -91,6 +91,18 @@ def test_labels_train_the_models_and_yield_to_rules(spark):
     assert wrong == [row.page_id for row in rows if row.rule] == [0]
 
 
+@pytest.mark.parametrize("start", ["?q=", "#", "?q=\n"])
+def test_the_models_read_query_strings_and_fragments(spark, start):
+    # The URLs are made up for the test.
+    rng = random.Random(3)
+    ends = ["-".join(rng.choices(["win", "casino", "bets"], k=3) if n % 2 else words(rng, 2)) for n in range(600)]
+    urls = [f"https://example.com/go{start}{end}&n={rng.randrange(999)}" for end in ends]
+    page_id = F.col("page_id")
+    judged = judge_urls(pages(spark, list(enumerate(urls))), [], F.when(page_id < 500, page_id % 2 == 1))
+    expected = [(n, "example.com", "/go", (ALLOW, BLOCK)[n % 2]) for n in range(600)]
+    assert rows_of(judged, "page_id", "host", "path", "verdict") == in_order(expected)
+
+
 def test_a_rule_that_could_never_fit_is_refused():
     with pytest.raises(ValueError, match="lower case"):
         Rule(BLOCK, "Example.com")

@@ -1,11 +1,19 @@
 """Lookups and newest-row selection that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are sought in a sample. One with fewer rows than the minimum is no burden to a task, whatever its share.
+SAMPLE_FRACTION = 0.01
+MIN_HOT_ROWS = 2_000
+# Pieces land on tasks at random, so each is a small part of a task's even share.
+PIECES_PER_TASK = 8
+
 _KEY_HASH = "_key_hash"
+_PIECE = "_piece"
 
 # Narrow columns that tell rows apart, in the tables that have them.
 _ROW_NAMES = ("origin", "username", "request_id", "fetch_id")
@@ -21,19 +29,47 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     wherever it goes, so such rows are spread by their own names.
     """
     key_hash = F.xxhash64(*keys)
-    own_hash = F.xxhash64(*keys, *(name for name in _ROW_NAMES if name in rows.columns))
-    row_hash = F.when(F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys)), own_hash).otherwise(key_hash)
-    hashed_rows, hashed_table = rows.withColumn(_KEY_HASH, row_hash), table.withColumn(_KEY_HASH, key_hash)
-    return hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
+    return _join_by_hash(rows, key_hash, table.withColumn(_KEY_HASH, key_hash), keys, how)
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` that divides its hot keys itself, whatever adaptive execution does.
+
+    The rows of a hot key are dealt into as many pieces as its share calls for, and its row of ``table``
+    is copied to each. No other row is copied. A row's piece follows from its values, so a task that runs again
+    deals alike; copies of one row stay together, and should be dropped or counted first.
+
+    Hot keys are sought right away, in ``probe`` if given: rows with like keys that are cheaper to
+    compute. What is found there affects speed alone.
+    """
+    pieces = {} if is_small(rows) else _count_pieces(rows if probe is None else probe, keys)
+    if not pieces:
+        return lookup(rows, table, keys, how)
+    key_hash = F.xxhash64(*keys)
+    is_hot = key_hash.isin(list(pieces))
+    n_pieces = F.map_from_arrays(F.lit(list(pieces)), F.lit(list(pieces.values())))[key_hash]
+    hashable = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    own_piece = F.when(is_hot, F.pmod(F.hash(*hashable), n_pieces))
+    copies = table.withColumn(_PIECE, F.explode_outer(F.when(is_hot, F.sequence(F.lit(0), n_pieces - 1))))
+    hashed_copies = copies.withColumn(_KEY_HASH, F.xxhash64(*keys, _PIECE)).drop(_PIECE)
+    return _join_by_hash(rows, F.xxhash64(*keys, own_piece), hashed_copies, keys, how)
+
 
+def mark_found(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str, probe: DataFrame | None = None
+) -> DataFrame:
+    """Add the boolean column ``flag``: whether ``table``, with one row per key, has the row's key.
 
-def mark_found(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether ``table``, with one row per key, has the row's key."""
-    found = lookup(rows, table.select(*keys, F.lit(True).alias(flag)), keys)
+    With a ``probe`` this is a :func:`salted_lookup`.
+    """
+    marks = table.select(*keys, F.lit(True).alias(flag))
+    found = lookup(rows, marks, keys) if probe is None else salted_lookup(rows, marks, keys, probe=probe)
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The last row of each key in ``order``.
 
     This is an aggregate rather than a window, so each map task sends on one row per key.
@@ -41,3 +77,42 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     values = F.struct(*(name for name in rows.columns if name not in keys))
     newest = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max_by(values, F.struct(*order)).alias("_newest"))
     return newest.select(*(name if name in keys else f"_newest.{name}" for name in rows.columns))
+
+
+def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key without nulls, once. A join shuffles these to suit its other side, never the reverse."""
+    return rows.select(F.xxhash64(*keys), *keys).dropna().distinct().select(*keys)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int, fraction: float, min_rows: int) -> dict[int, float]:
+    """Row counts, estimated from a sample and by key hash, of the keys that alone outweigh one task's even share.
+
+    Fewer than ``tasks`` keys can do so, which bounds what is collected.
+    """
+    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
+    sizes = sample.rollup("key").agg((F.count("*") / fraction).alias("n_rows"))
+    largest = dict(sizes.where(F.col("n_rows") >= min_rows).orderBy(F.desc("n_rows")).take(tasks + 1))
+    total = largest.pop(None, 0)
+    return {key: n_rows for key, n_rows in largest.items() if n_rows > total / tasks}
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all that ``rows`` are computed from is so small that Spark would broadcast it. No job is run."""
+    room = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while room >= 0 and sources.hasNext():
+        room -= sources.next().stats().sizeInBytes()
+    return room >= 0
+
+
+def _count_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Into how many pieces each hot key, by its hash, is to be dealt."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {} if is_small(rows) else hot_keys(rows, keys, tasks, SAMPLE_FRACTION, MIN_HOT_ROWS)
+    return {key: ceil(PIECES_PER_TASK * tasks * n_rows / sum(hot.values())) for key, n_rows in hot.items()}
+
+
+def _join_by_hash(rows: DataFrame, row_hash: Column, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    own_hash = F.xxhash64(*keys, *(name for name in _ROW_NAMES if name in rows.columns))
+    row_hash = F.when(F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys)), own_hash).otherwise(row_hash)
+    return rows.withColumn(_KEY_HASH, row_hash).join(table, [_KEY_HASH, *keys], how).drop(_KEY_HASH)

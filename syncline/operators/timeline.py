@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from syncline.operators.keyed import hot_keys
+
 # A key with fewer rows than the minimum is no burden to a task, whatever its share.
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 20_000
@@ -177,7 +179,7 @@ def along(
     keys, order = tuple(keys), tuple(order)
     probe = rows if probe is None else probe
     tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_TASKS)
-    hot = _hot_keys(probe, keys, tasks)
+    hot = hot_keys(probe, keys, tasks, SAMPLE_FRACTION, MIN_HOT_ROWS)
     if not hot:
         return analyse(rows, Timeline(keys, order))
     is_hot, n_hot_rows = F.xxhash64(*keys).isin(list(hot)), sum(hot.values())
@@ -188,18 +190,6 @@ def along(
     return ordinary.unionByName(analyse(rows.where(is_hot), SlicedTimeline(keys, order, cuts, n_tasks)))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int) -> dict[int, float]:
-    """Estimated row counts, by key hash, of the keys that alone outweigh one task's even share.
-
-    Fewer than ``tasks`` keys can do so, which bounds what is collected.
-    """
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    sizes = sample.rollup("key").agg((F.count("*") / SAMPLE_FRACTION).alias("n_rows"))
-    largest = dict(sizes.where(F.col("n_rows") >= MIN_HOT_ROWS).orderBy(F.desc("n_rows")).take(tasks + 1))
-    total = largest.pop(None, 0)
-    return {key: n_rows for key, n_rows in largest.items() if n_rows > total / tasks}
-
-
 def _sample_cuts(places: DataFrame, n_rows: float, n_slices: int) -> tuple[str, ...]:
     """About ``n_slices`` random places, and at most twice as many, in ascending order.
 

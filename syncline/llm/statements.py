@@ -1,7 +1,7 @@
 """Plain SQL statements, in DuckDB's dialect, of the reports whose every column is fixed by definition.
 
-They read views named ``documents`` and ``pages``, compare everything with everything, and serve to check
-the operators on small data.
+They read views named ``documents``, ``pages`` and ``benchmark``, compare everything with everything, and serve
+to check the operators on small data.
 """
 
 REPEATED_PASSAGE_REPORT = """
@@ -75,3 +75,45 @@ SELECT page_id, strlen(payload) AS payload_bytes,
        true AS is_intact
 FROM payloads
 """
+
+IMPORTANCE_SAMPLE = r"""
+WITH texts AS MATERIALIZED (
+  SELECT row_number() OVER () AS row_no, doc_id, is_target,
+         regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+  FROM (SELECT doc_id, text, false AS is_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark)
+),
+features AS MATERIALIZED (
+  SELECT row_no, is_target, unnest([run[1], run[1] || ' ' || run[2], run[1] || ' ' || run[2] || ' ' || run[3]]) AS gram
+  FROM (SELECT row_no, is_target, unnest(list_zip(words, words[2:], words[3:])) AS run FROM texts)
+),
+-- CRC-32, bit by bit and each byte's lowest bit first. 3988292384 is its reflected polynomial.
+buckets AS MATERIALIZED (
+  SELECT gram, xor(4294967295, list_reduce(
+           [get_bit(bits, xor(place, 7)::INT)::BIGINT FOR place IN range(bit_length(bits))],
+           lambda crc, digit: xor(crc >> 1, xor(crc & 1, digit) * 3988292384), 4294967295)) % 10000 AS bucket
+  FROM (SELECT DISTINCT gram, encode(gram)::BIT AS bits FROM features WHERE gram IS NOT NULL)
+),
+gains AS (
+  SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+  FROM (
+    SELECT bucket, count(*) FILTER (is_target)::DOUBLE AS t, count(*) FILTER (NOT is_target)::DOUBLE AS s
+    FROM features JOIN buckets USING (gram) GROUP BY bucket
+  )
+),
+scored AS (
+  SELECT doc_id, len(words) >= 20 AS is_eligible, coalesce(n, 0) AS n_features, coalesce(total, 0)::BIGINT AS weight,
+         (('0x' || sha256(concat('42:', doc_id))[:8])::BIGINT::DOUBLE + 0.5) / 4294967296 AS uniform,
+         weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
+  FROM texts LEFT JOIN (
+    SELECT row_no, count(*) AS n, sum(gain) AS total
+    FROM features JOIN buckets USING (gram) JOIN gains USING (bucket) GROUP BY row_no
+  ) USING (row_no)
+  WHERE NOT is_target
+)
+SELECT doc_id, n_features, weight, score,
+       CASE WHEN row_number() OVER draw <= 5 * count(*) FILTER (is_eligible) OVER () // 100
+            THEN row_number() OVER draw END AS rank
+FROM scored
+WINDOW draw AS (ORDER BY is_eligible DESC, score DESC, doc_id NULLS LAST, n_features)
+"""

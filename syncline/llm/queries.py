@@ -10,10 +10,13 @@ from syncline.llm.page_archives import archive_pages, archived_pages
 from syncline.llm.ppm import score_texts
 from syncline.llm.quality import judge_quality
 from syncline.llm.repeated_passages import remove_repeated_passages
+from syncline.llm.resampling import resample
 from syncline.llm.secret_scan import PATTERNS, scan_secrets
 from syncline.llm.tokenization import encode_texts
 from syncline.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from syncline.llm.warc import read_archives
+from syncline.llm.whitening import fit_whitening, whiten
+from syncline.llm.winnowing import fingerprint_texts
 from syncline.sources.folders import scratch_folder
 
 URL_RULES = (
@@ -26,7 +29,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages`` or ``benchmark`` with all the columns that it has."""
+    """Read ``documents``, ``pages``, ``benchmark`` or ``embeddings`` with all the columns that it has."""
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
@@ -116,6 +119,22 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return judge_quality(read_corpus_table(spark, input_dir, "documents"))
 
 
+def importance_sample(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's weight against the benchmark's texts, and its rank if it is among the twentieth drawn."""
+    return resample(*(read_corpus_table(spark, input_dir, name) for name in ("documents", "benchmark")))
+
+
+def document_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's winnowed hashes of five-word runs, with their positions."""
+    return fingerprint_texts(read_corpus_table(spark, input_dir, "documents")).select("doc_id", "fingerprint")
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each usable embedding's coordinates on the 16 leading components, scaled to unit variance."""
+    vectors = read_corpus_table(spark, input_dir, "embeddings")
+    return whiten(vectors, fit_whitening(vectors)).select("vec_id", "whitened")
+
+
 REPORTS = (
     secret_report,
     contamination_report,
@@ -127,4 +146,7 @@ REPORTS = (
     token_report,
     url_verdicts,
     quality_report,
+    importance_sample,
+    document_fingerprints,
+    whitened_embeddings,
 )

@@ -60,7 +60,10 @@ def test_every_report_takes_tables_of_nulls(spark, input_dir, report):
     land(spark, input_dir, [(None, None)] * 2, [(None, None)])
     pages = documents(spark, [(None, None)] * 2, url=[None] * 2).toDF("page_id", "html", "url")
     pages.write.parquet(f"{input_dir}/pages.parquet")
-    assert [row[0] for row in report(spark, input_dir).collect()] == [None, None]
+    vectors = spark.createDataFrame([(None, None)] * 2, "vec_id long, embedding array<float>")
+    vectors.write.parquet(f"{input_dir}/embeddings.parquet")
+    expected = [] if report is queries.whitened_embeddings else [None, None]
+    assert [row[0] for row in report(spark, input_dir).collect()] == expected
 
 
 @pytest.mark.parametrize("n_texts", [0, 3])

@@ -14,12 +14,13 @@ STATED = {
     queries.repeated_passage_report: statements.REPEATED_PASSAGE_REPORT,
     queries.near_duplicate_classes: statements.NEAR_DUPLICATE_CLASSES,
     queries.archive_round_trip: statements.ARCHIVE_ROUND_TRIP,
+    queries.importance_sample: statements.IMPORTANCE_SAMPLE,
 }
 
 
 def assert_as_stated(spark, report, folder):
     connection = duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "pages", "benchmark"):
         path = Path(folder) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     expected, result = connection.sql(STATED[report]), report(spark, folder)
@@ -40,4 +41,5 @@ def test_on_odd_rows(spark, input_dir, report):
     docs = documents(spark, rows, url=[text and text[:20] for _, text in rows])
     docs.write.parquet(f"{input_dir}/documents.parquet")
     docs.toDF("page_id", "html", "url").write.parquet(f"{input_dir}/pages.parquet")
+    docs.where("doc_id > 2").write.parquet(f"{input_dir}/benchmark.parquet")
     assert_as_stated(spark, report, input_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from syncline.functions.notes import named_doc_id, noted_hash
 from syncline.functions.text import non_empty, or_empty
-from syncline.operators.keyed import lookup
+from syncline.operators.keyed import lookup, salted_lookup
 from syncline.settings import DEFAULT_CHECK_INTERVAL_S
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS
 
@@ -31,7 +31,7 @@ def resolve_urls(accounts: DataFrame, origins: DataFrame) -> DataFrame:
     """
     given = F.col("subscription_url")
     url = F.when(given.startswith("/"), F.concat("base_url", given)).otherwise(non_empty(given))
-    based = lookup(accounts, origins.select("origin", "base_url"), ["origin"])
+    based = salted_lookup(accounts, origins.select("origin", "base_url"), ["origin"])
     return based.withColumn("url", url).drop("base_url")
 
 

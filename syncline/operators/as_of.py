@@ -26,3 +26,20 @@ def match_as_of(
         return timeline.running(timeline.distinct(part), fills={"_match": mark})
 
     return along(merged, keys, order, carry_forward).where("_is_row").select(*rows.columns, "_match.*")
+
+
+def greatest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], at: str, event_at: str) -> DataFrame:
+    """Add to each row, of every other column of ``events``, the maximum among its key's events before ``at``.
+
+    An event at the same time is not before the row, and one without a time is before all. As in
+    :func:`match_as_of`, the work is one sort.
+    """
+    peaks = {name: name for name in events.columns if name not in (*keys, event_at)}
+    placed_events = events.withColumnRenamed(event_at, at).withColumn("_is_event", F.lit(True))
+    merged = rows.withColumn("_is_event", F.lit(False)).unionByName(placed_events, allowMissingColumns=True)
+
+    def accumulate(part: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.running(part, peaks=peaks)
+
+    timeline = along(merged.withColumn("_lot", F.xxhash64("*")), keys, [at, "_is_event", "_lot"], accumulate)
+    return timeline.where("NOT _is_event").select(*rows.columns, *peaks)

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from syncline.functions.names import account_request_id, created_doc_id, qualified_name
 from syncline.functions.notes import doc_link, synced_note
 from syncline.operators.accounts import extract_state, resolve_urls, screen_accounts
-from syncline.operators.keyed import lookup, mark_found
+from syncline.operators.keyed import mark_found, salted_lookup
 from syncline.operators.store import store_stamp
 from syncline.sources.schemas import ACCOUNT, FETCH_ORDER
 
+# What can come of a poll against the document table, and the columns that count each.
+POLL_OUTCOMES = ("skipped", "created", "unchanged", "updated", "update_failed")
+OUTCOME_COUNTS = tuple(f"n_{outcome}" for outcome in POLL_OUTCOMES)
+
 
 def needs_write() -> Column:
     """True where the ``decision`` calls for a create or an update."""
@@ -21,9 +25,12 @@ def was_written() -> Column:
     return F.col("outcome").isin("created", "updated")
 
 
-def attach_contents(accounts: DataFrame, contents: DataFrame) -> DataFrame:
-    """Add the columns of ``contents``, which has one row per ``url``; null where it has none."""
-    return lookup(accounts, contents, ["url"])
+def attach_contents(accounts: DataFrame, contents: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Add the columns of ``contents``, which has one row per ``url``; null where it has none.
+
+    URLs that many accounts share are spread over tasks. They are sought in ``probe``, if given.
+    """
+    return salted_lookup(accounts, contents, ["url"], probe=probe)
 
 
 def classify_changes(accounts: DataFrame) -> DataFrame:
@@ -45,7 +52,7 @@ def classify_changes(accounts: DataFrame) -> DataFrame:
 def plan_changes(accounts: DataFrame, origins: DataFrame, contents: DataFrame) -> DataFrame:
     """The plan of a pass: each distinct account with its URL, state, content and ``decision``."""
     located = extract_state(resolve_urls(accounts.distinct(), origins))
-    return classify_changes(attach_contents(located, contents))
+    return classify_changes(attach_contents(located, contents, probe=resolve_urls(accounts, origins)))
 
 
 def build_requests(plan: DataFrame, cycle: Column) -> DataFrame:
@@ -81,23 +88,28 @@ def write_back_notes(plan: DataFrame, responses: DataFrame, link_base: str) -> D
     return _renew_notes(answered, new_link, link_base).drop("answer")
 
 
-def foresee_outcomes(plan: DataFrame, docs: DataFrame) -> DataFrame:
+def foresee_outcomes(plan: DataFrame, docs: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
     """Add the ``outcome`` of a pass that writes to the table ``docs``.
 
     There a create always succeeds, and an update does whenever its document exists, even trashed.
+    Documents that many of the ``accounts`` name, if those are given, are spread over tasks.
     """
     outcome = _outcome(succeeded=(F.col("decision") == "create") | F.col("in_store"))
-    return mark_found(plan, docs, ["doc_id"], "in_store").withColumn("outcome", outcome).drop("in_store")
+    probe = None if accounts is None else extract_state(accounts)
+    return mark_found(plan, docs, ["doc_id"], "in_store", probe).withColumn("outcome", outcome).drop("in_store")
 
 
-def settle_changes(plan: DataFrame, docs: DataFrame, link_base: str, cycle: Column | None = None) -> DataFrame:
+def settle_changes(
+    plan: DataFrame, docs: DataFrame, link_base: str, cycle: Column | None = None, accounts: DataFrame | None = None
+) -> DataFrame:
     """Add ``outcome`` and renew ``note`` for a pass that writes to the table ``docs``.
 
     ``cycle``, by default the store's stamp, is added too: with it, :func:`build_requests` makes the
     documents that the notes name. Only texts that need a write are carried on.
     """
     trimmed = plan.withColumn("content", F.when(needs_write(), F.col("content")))
-    outcomes = foresee_outcomes(trimmed, docs).withColumn("cycle", store_stamp(docs) if cycle is None else cycle)
+    cycle = store_stamp(docs) if cycle is None else cycle
+    outcomes = foresee_outcomes(trimmed, docs, accounts).withColumn("cycle", cycle)
     new_id = created_doc_id(account_request_id(F.col("cycle")))
     return _renew_notes(outcomes, doc_link(new_id, link_base), link_base)
 

@@ -42,9 +42,9 @@ def salted_lookup(
     deals alike; copies of one row stay together, and should be dropped or counted first.
 
     Hot keys are sought right away, in ``probe`` if given: rows with like keys that are cheaper to
-    compute. What is found there affects speed alone.
+    compute. What is found there affects speed alone. None is sought where either side is small enough to broadcast.
     """
-    pieces = {} if is_small(rows) else _count_pieces(rows if probe is None else probe, keys)
+    pieces = {} if is_small(table) else _count_pieces(rows if probe is None else probe, keys)
     if not pieces:
         return lookup(rows, table, keys, how)
     key_hash = F.xxhash64(*keys)
@@ -69,7 +69,7 @@ def mark_found(
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in ``order``.
 
     This is an aggregate rather than a window, so each map task sends on one row per key.

@@ -2,7 +2,8 @@
 
 A *command* is an accepted request: ``request_id``, ``seq``, ``action``, ``name``, ``doc_id`` and
 ``content``. Content is replaced whole and nothing leaves the trash, so a log of any length is
-applied by one aggregation per document and never has to be walked.
+applied by one aggregation per document and never has to be walked. A written store is clustered by
+``doc_id``, and the merges join on that alone, so only the commands are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from syncline.functions.names import created_doc_id, document_title
 from syncline.functions.notes import doc_link
-from syncline.operators.keyed import latest, lookup
+from syncline.operators.keyed import distinct_keys, latest, salted_lookup
 from syncline.settings import endpoint_secret
 from syncline.sources.schemas import DOCS, REQUEST_ORDER
 
@@ -89,7 +90,7 @@ def mark_effects(requests: DataFrame, docs: DataFrame) -> DataFrame:
     known = docs.select("doc_id", F.lit(True).alias("stored")).join(made, "doc_id", "full")
     stored = F.col("stored").isNotNull()
     takes_effect = F.when(creates, ~stored).otherwise(stored | (born.isNotNull() & (born < place)))
-    return lookup(targeted, known, ["doc_id"]).withColumn("takes_effect", takes_effect).drop("stored", "born")
+    return salted_lookup(targeted, known, ["doc_id"]).withColumn("takes_effect", takes_effect).drop("stored", "born")
 
 
 def effective_commands(routed: DataFrame, docs: DataFrame) -> DataFrame:
@@ -109,8 +110,7 @@ def new_document() -> dict[str, Column]:
 
 def apply_creates(docs: DataFrame, commands: DataFrame) -> DataFrame:
     """Append one shared document per create, unless the same request made it before."""
-    made = commands.where(F.col("action") == "create").withColumns(new_document()).select(DOCS.columns)
-    return docs.unionByName(made.join(docs, "doc_id", "left_anti"))
+    return docs.unionByName(_new_documents(docs, commands))
 
 
 def apply_updates(docs: DataFrame, commands: DataFrame) -> DataFrame:
@@ -123,19 +123,19 @@ def apply_updates(docs: DataFrame, commands: DataFrame) -> DataFrame:
 
 def apply_deletes(docs: DataFrame, commands: DataFrame) -> DataFrame:
     """Move the targets of deletes to the trash, keeping their rows."""
-    targets = commands.where(F.col("action") == "delete").select("doc_id").distinct()
+    targets = distinct_keys(commands.where(F.col("action") == "delete"), ["doc_id"])
     merged = docs.join(targets.withColumn("deleted", F.lit(True)), "doc_id", "left")
     return merged.withColumn("trashed", F.coalesce("deleted", "trashed")).select(docs.columns)
 
 
 def apply_writes(docs: DataFrame, commands: DataFrame) -> DataFrame:
     """Apply the creates and updates of one pass, which never updates a document that it creates."""
-    return apply_updates(apply_creates(docs, commands), commands).select(DOCS.columns)
+    return apply_updates(docs, commands).unionByName(_new_documents(docs, commands)).select(DOCS.columns)
 
 
 def written_documents(docs: DataFrame, commands: DataFrame) -> DataFrame:
     """Only the documents that :func:`apply_writes` would add or change. No old text is read."""
-    targets = commands.where(F.col("action") == "update").select("doc_id").distinct()
+    targets = distinct_keys(commands.where(F.col("action") == "update"), ["doc_id"])
     without_text = docs.withColumn("content", F.lit(None).cast("string"))
     return apply_writes(without_text.join(targets, "doc_id", "left_semi"), commands)
 
@@ -185,3 +185,8 @@ def publish_docs(docs: DataFrame, link_base: str) -> DataFrame:
     """What the public sees: id, link, title and text of every shared, untrashed document."""
     link = doc_link("doc_id", link_base).alias("doc_link")
     return docs.where(is_public()).select("doc_id", link, "title", "content")
+
+
+def _new_documents(docs: DataFrame, commands: DataFrame) -> DataFrame:
+    made = commands.where(F.col("action") == "create").withColumns(new_document()).select(DOCS.columns)
+    return made.join(docs, "doc_id", "left_anti")

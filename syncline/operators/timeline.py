@@ -57,9 +57,11 @@ class Timeline:
         """Add columns with values of the row before and the row after; null at either end."""
         return rows.withColumns(_shifted(previous, following, self._window()))
 
-    def running(self, rows: DataFrame, sums: Named = _NOTHING, fills: Named = _NOTHING) -> DataFrame:
-        """Add running sums and last non-null values, each up to and including the row."""
-        return rows.withColumns(_accumulated(sums, fills, _so_far(self._window())))
+    def running(
+        self, rows: DataFrame, sums: Named = _NOTHING, fills: Named = _NOTHING, peaks: Named = _NOTHING
+    ) -> DataFrame:
+        """Add running sums, last non-null values and maxima, each up to and including the row."""
+        return rows.withColumns(_accumulated(sums, fills, peaks, _so_far(self._window())))
 
     def runs(
         self, rows: DataFrame, state: Sequence[str], *aggregates: Column, following: Named = _NOTHING
@@ -109,13 +111,15 @@ class SlicedTimeline(Timeline):
         mended = {name: F.when(end, across[name]).otherwise(F.col(name)) for name, end in ends.items()}
         return self._gather_seams(inside, first | last).withColumns(mended).drop(*_SLICE_COLUMNS)
 
-    def running(self, rows: DataFrame, sums: Named = _NOTHING, fills: Named = _NOTHING) -> DataFrame:
+    def running(
+        self, rows: DataFrame, sums: Named = _NOTHING, fills: Named = _NOTHING, peaks: Named = _NOTHING
+    ) -> DataFrame:
         """Accumulate inside each slice, then over the slices' last rows, and combine the two."""
         last = F.col("_last")
-        inside = self._in_slices(rows).withColumns(_accumulated(sums, fills, _so_far(self._window("_slice"))))
+        inside = self._in_slices(rows).withColumns(_accumulated(sums, fills, peaks, _so_far(self._window("_slice"))))
 
         earlier_slices = self._window("_seam").rowsBetween(Window.unboundedPreceding, -1)
-        before = _accumulated({name: name for name in sums}, {name: name for name in fills}, earlier_slices)
+        before = _accumulated(*({name: name for name in named} for named in (sums, fills, peaks)), earlier_slices)
         carry = F.when(last, F.struct(*(value.alias(name) for name, value in before.items())))
         at_ends = self._gather_seams(inside, last).withColumn("_carry", carry)
 
@@ -123,7 +127,8 @@ class SlicedTimeline(Timeline):
         carried = at_ends.repartition(self.n_tasks, *self.keys, "_slice").withColumn("_carry", spread)
         totals = {name: F.coalesce(F.col(name) + F.col(f"_carry.{name}"), name, f"_carry.{name}") for name in sums}
         filled = {name: F.coalesce(name, f"_carry.{name}") for name in fills}
-        return carried.withColumns({**totals, **filled}).drop(*_SLICE_COLUMNS)
+        highest = {name: F.greatest(name, f"_carry.{name}") for name in peaks}
+        return carried.withColumns({**totals, **filled, **highest}).drop(*_SLICE_COLUMNS)
 
     def number_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row.
@@ -211,8 +216,9 @@ def _shifted(previous: Named, following: Named, window: WindowSpec) -> dict[str,
     }
 
 
-def _accumulated(sums: Named, fills: Named, frame: WindowSpec) -> dict[str, Column]:
+def _accumulated(sums: Named, fills: Named, peaks: Named, frame: WindowSpec) -> dict[str, Column]:
     return {
         **{name: F.sum(value).over(frame) for name, value in sums.items()},
         **{name: F.last(value, ignorenulls=True).over(frame) for name, value in fills.items()},
+        **{name: F.max(value).over(frame) for name, value in peaks.items()},
     }

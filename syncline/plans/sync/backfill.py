@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from syncline.functions.calls import is_usable
 from syncline.functions.text import digest, fingerprint
 from syncline.operators.accounts import extract_state
-from syncline.operators.changes import was_written
+from syncline.operators.changes import OUTCOME_COUNTS, POLL_OUTCOMES, was_written
 from syncline.operators.keyed import lookup, mark_found
 from syncline.operators.timeline import Timeline, along
 from syncline.plans.sync.passes import SyncPass, open_state
@@ -14,9 +14,6 @@ from syncline.settings import EXAMPLE_LINK_BASE
 from syncline.sources.fetches import distinct_contents
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCH_ORDER, FETCHES
 
-POLL_OUTCOMES = ("skipped", "created", "unchanged", "updated", "update_failed")
-COUNTS = [f"n_{outcome}" for outcome in POLL_OUTCOMES]
-
 
 def sync_backfill(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, link_base: str = EXAMPLE_LINK_BASE
@@ -33,9 +30,9 @@ def sync_backfill(
         *(F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in POLL_OUTCOMES),
         F.max(F.when(was_written(), F.struct(*FETCH_ORDER, "new_hash", "text"))).alias("last_write"),
     )
-    totalled = accounts.join(totals, list(ACCOUNT), "left").fillna(0, COUNTS)
+    totalled = accounts.join(totals, list(ACCOUNT), "left").fillna(0, OUTCOME_COUNTS)
     outcomes = SyncPass(workspace).run(_plan_last_writes(totalled, fetches), link_base)
-    return outcomes.select(*ACCOUNT, *COUNTS, F.coalesce("new_hash", "old_hash").alias("final_hash"))
+    return outcomes.select(*ACCOUNT, *OUTCOME_COUNTS, F.coalesce("new_hash", "old_hash").alias("final_hash"))
 
 
 def judge_polls(fetches: DataFrame, accounts: DataFrame, docs: DataFrame) -> DataFrame:

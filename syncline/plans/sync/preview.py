@@ -28,7 +28,8 @@ def sync_plan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def sync_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Tally the outcomes of the next pass per origin, with the bytes of text behind each."""
-    outcomes = foresee_outcomes(dry_run(spark, input_dir), read_table(spark, input_dir, DOCS))
+    docs, accounts = read_table(spark, input_dir, DOCS), read_table(spark, input_dir, ACCOUNTS)
+    outcomes = foresee_outcomes(dry_run(spark, input_dir), docs, accounts)
     return outcomes.groupBy("origin", "outcome").agg(
         F.count("*").alias("n"), F.sum(F.coalesce("n_bytes", F.lit(0))).alias("content_bytes")
     )

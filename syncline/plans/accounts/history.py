@@ -76,7 +76,7 @@ def poll_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
 
     # The bare headers keep a listing in the result that has neither users nor polls.
     users = (
-        named_users(listings)
+        named_users(listings, spread=False)
         .select(*HEADER, "username", "element_no", has_url().alias("due"))
         .unionByName(in_periods, allowMissingColumns=True)
         .unionByName(headers, allowMissingColumns=True)
@@ -102,7 +102,7 @@ def user_transitions(listings: DataFrame, timeline: Timeline) -> DataFrame:
     headers = timeline.distinct(listings.select("origin", *LISTING_ORDER))
     chain = timeline.neighbours(headers, previous={"previous": place}, following={"next": place})
     chain = chain.select("listing_id", F.col("previous").isNull().alias("is_first"), "next")
-    users = named_users(lookup(listings, chain, ["listing_id"]))
+    users = named_users(lookup(listings, chain, ["listing_id"]), spread=False)
     sides = users.select("*", F.posexplode(F.array(place, "next")).alias("ahead", "at")).dropna(subset="at")
 
     fields = F.struct("element_no", "subscription_url", "note")

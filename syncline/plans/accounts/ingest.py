@@ -33,7 +33,7 @@ def listing_ingest(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     workspace = Workspace(spark, input_dir, output_dir)
     with cached(decode_listings(workspace.read(LISTINGS))) as decoded:
-        rows = screen_accounts(read_accounts(decoded.distinct())).select(
+        rows = screen_accounts(read_accounts(decoded)).select(
             "listing_id", "element_no", "origin", "listed_at", "username", "subscription_url", "note", "skip_reason"
         )
         rows, _ = workspace.write_together(listing_rows=rows, quarantined_listings=rejected_listings(decoded))

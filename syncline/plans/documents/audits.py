@@ -87,7 +87,7 @@ def departed_account_documents(spark: SparkSession, input_dir: str) -> DataFrame
     ``still_named`` marks those that some present user, on any origin, names as well.
     """
     with cached(good_listings(read_table(spark, input_dir, LISTINGS))) as listings:
-        sightings = named_users(listings).select(*ACCOUNT, *LISTING_ORDER, "element_no", "note")
+        sightings = named_users(listings, spread=False).select(*ACCOUNT, *LISTING_ORDER, "element_no", "note")
         last_seen = latest(sightings, ACCOUNT, [*LISTING_ORDER, "element_no"])
         last_listings = latest_listings(listings.drop("users"))
         users = mark_found(last_seen, last_listings, ["listing_id"], "is_present")

@@ -44,20 +44,22 @@ def count_users(decoded: DataFrame) -> DataFrame:
     return decoded.select("origin", "listing_id", "listing_state", n_users.alias("n"))
 
 
-def read_accounts(decoded: DataFrame) -> DataFrame:
+def read_accounts(decoded: DataFrame, spread: bool = True) -> DataFrame:
     """One row per element of ``users``, with ``element_no``, its text and its three fields.
 
-    An element that is not an object has null fields. Other columns of the listing are kept.
+    An element that is not an object has null fields. Other columns of the listing are kept. Elements are
+    shuffled before they are parsed, which drops repeated listings and gives a large one to many tasks.
+    Jobs over the whole history have listings enough for all tasks, and turn ``spread`` off.
     """
     carried = [name for name in decoded.columns if name not in ("status", "body", "listing_state", "users")]
     elements = decoded.select(*carried, F.posexplode("users").alias("element_no", "element"))
     user = F.from_json(F.when(F.col("element").startswith("{"), F.col("element")), USER_FIELDS, STRICT_JSON)
-    return elements.select("*", F.inline(F.array(user)))
+    return (elements.distinct() if spread else elements).select("*", F.inline(F.array(user)))
 
 
-def named_users(decoded: DataFrame) -> DataFrame:
-    """The elements that have a username, repeats included."""
-    return read_accounts(decoded).where(F.col("username").isNotNull()).drop("element")
+def named_users(decoded: DataFrame, spread: bool = True) -> DataFrame:
+    """Those of :func:`read_accounts` that have a username, repeated usernames included."""
+    return read_accounts(decoded, spread).where(F.col("username").isNotNull()).drop("element")
 
 
 def listed_users(decoded: DataFrame) -> DataFrame:

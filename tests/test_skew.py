@@ -4,14 +4,19 @@ import json
 import random
 from collections import Counter
 from itertools import accumulate, groupby
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from syncline.operators.as_of import match_as_of
+from syncline.operators.accounts import resolve_urls
+from syncline.operators.as_of import greatest_before, match_as_of
+from syncline.operators.changes import attach_contents
 from syncline.operators.components import connected_components
-from syncline.operators.keyed import latest, lookup
+from syncline.operators.keyed import latest, lookup, salted_lookup
+from syncline.operators.store import build_responses
 from syncline.operators.timeline import SlicedTimeline, Timeline, along, at_end, at_start
+from syncline.sources.listings import decode_listings, read_accounts
 from tests.support import at, rows_of
 
 SCHEMA = "key string, place int, value int"
@@ -101,6 +106,75 @@ def test_a_lookup_into_an_aggregate_has_its_hot_partition_split(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def unaided(spark):
+    """A session that neither broadcasts nor adapts its plans."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "48")
+    return session
+
+
+def rows_per_task(frame, found):
+    """The rows that each task of the last stage gives. Counting a joined column keeps the join in the plan."""
+    return [n for _, n, _ in frame.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count(found)).collect()]
+
+
+def test_a_third_of_the_rows_on_one_key_load_no_task_of_a_pass_or_the_endpoint(unaided):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).cast("string")
+    names = dict.fromkeys(["username", "request_id"], F.col("id").cast("string"))
+    fixed = {"subscription_url": F.lit("/s"), "route": F.lit("update"), "action": F.lit("update"), "seq": F.col("id")}
+    rows = unaided.range(60_000).withColumns({**dict.fromkeys(["origin", "url", "doc_id"], key), **names, **fixed})
+
+    def table(*columns):
+        return unaided.range(5000).select(*(F.col("id").cast("string").alias(name) for name in columns))
+
+    unsalted = rows_per_task(lookup(rows, table("url", "content"), ["url"]), "content")
+    assert max(unsalted) > 20 * median(unsalted)
+    for joined, found in (
+        (resolve_urls(rows, table("origin", "base_url")), "url"),
+        (attach_contents(rows, table("url", "content")), "content"),
+        (build_responses(rows.withColumn("error", F.lit(None)), table("doc_id"), "https://docs"), "ok"),
+    ):
+        loads = rows_per_task(joined, found)
+        assert sum(loads) == 60_000 and max(loads) < 2 * median(loads)
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_row(unaided, how):
+    rows = unaided.range(20_000).selectExpr("CASE id % 5 WHEN 0 THEN 0 WHEN 1 THEN -1 WHEN 2 THEN id END AS key", "id")
+    table = unaided.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    assert rows_of(salted_lookup(rows, table, ["key"], how)) == rows_of(rows.join(F.broadcast(table), "key", how))
+
+
+def test_one_large_listing_is_parsed_by_many_tasks(unaided):
+    body = json.dumps({"users": [{"username": str(number)} for number in range(100_000)]})
+    listing = unaided.createDataFrame([(1, 200, body)] * 2, "listing_id long, status int, body string")
+    users = read_accounts(decode_listings(listing)).where("username = CAST(element_no AS string)")
+    loads = rows_per_task(users, "username")
+    assert sum(loads) == 100_000 and max(loads) < 3000
+
+
+@pytest.mark.usefixtures("eager_slicing")
+def test_the_greatest_event_strictly_before_each_row(spark):
+    chance, keys = random.Random(1), ["hot"] * 10 + list("abcdefghij")
+    events = [(chance.choice(keys), chance.choice([None, *range(30)]), chance.randrange(999)) for _ in range(150)]
+    rows = [(chance.choice(keys), chance.randrange(30)) for _ in range(200)]
+    expected = [
+        (*row, max((n for key, when, n in events if key == row[0] and (when is None or when < row[1])), default=None))
+        for row in rows
+    ]
+    found = greatest_before(
+        spark.createDataFrame(rows, "key string, time int"),
+        spark.createDataFrame(events, "key string, happened int, value int"),
+        ["key"],
+        "time",
+        "happened",
+    )
+    assert Counter(rows_of(found)) == Counter(expected)
+
+
 @pytest.mark.usefixtures("eager_slicing")
 def test_as_of_takes_the_latest_mark_not_after_the_row(spark):
     chance = random.Random(0)

@@ -1,14 +1,14 @@
 """The jobs that the command line offers."""
 
 from syncline.plans.accounts import history, ingest, links, notes
-from syncline.plans.documents import audits, publish, sampling, storage, upkeep
+from syncline.plans.documents import audits, publish, sampling, served, storage, upkeep
 from syncline.plans.endpoint import replay, routing, traffic
 from syncline.plans.live import delivery, polling
 from syncline.plans.logs import cycles, events
 from syncline.plans.models import clusters, prediction, schedule
 from syncline.plans.polls import changes, contents, diffs, health
 from syncline.plans.stages import store, sync
-from syncline.plans.sync import backfill, cycle, outbox, preview, reset, serve
+from syncline.plans.sync import backfill, cycle, latest, outbox, preview, reset, serve
 from syncline.streaming import alerts, directory, endpoint, feed, listed, provenance, service, sessions
 
 JOBS = (
@@ -19,6 +19,7 @@ JOBS = (
     cycle.sync_document_store,
     cycle.sync_resume_after_stop,
     cycle.sync_until_stable,
+    latest.refresh_latest_fetches,
     outbox.request_outbox,
     outbox.write_back_notes,
     outbox.store_refusals,
@@ -55,12 +56,14 @@ JOBS = (
     audits.drifted_documents,
     audits.title_audit,
     audits.departed_account_documents,
+    served.served_text_history,
     sampling.drift_rate_estimate,
     storage.duplicate_documents,
     storage.storage_by_origin,
     upkeep.orphan_document_cleanup,
     upkeep.retired_origin_cleanup,
     upkeep.broken_link_repair,
+    upkeep.wrong_text_repair,
     publish.publish_documents,
     changes.change_feed,
     changes.top_writing_accounts,
@@ -102,6 +105,7 @@ JOBS = (
     store.store_after_deletes,
     service.sync_service_stream,
     listed.sync_from_listings_stream,
+    listed.service_report_stream,
     endpoint.request_endpoint_stream,
     feed.change_feed_stream,
     directory.account_directory_stream,

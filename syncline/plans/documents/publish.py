@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from syncline.functions.text import byte_length
 from syncline.operators.store import publish_docs
 from syncline.settings import EXAMPLE_LINK_BASE
+from syncline.sources.folders import complete_versions, find_paths, make_marker, move_folder
 from syncline.sources.schemas import DOCS
 from syncline.sources.tables import Workspace
 
 # The formats that give every text back byte for byte and keep null apart from empty.
 EXPORT_FORMATS = ("parquet", "json", "orc")
-EXPORTS = "published"
+EXPORT, DRAFTS, WITHDRAWN = "published", "export_drafts", "withdrawn_exports"
+
+_EXPORT_MARKER = "_SYNCLINE_EXPORT"
 
 _log = logging.getLogger(__name__)
 
@@ -27,8 +30,8 @@ def publish_documents(
 ) -> DataFrame:
     """Export every shared, untrashed document under its link to ``published``, and read it back.
 
-    Each export is a folder of its own that supersedes the last, so a document that was trashed or made
-    private drops out. Earlier exports still hold it; they are named in a warning, to be expired.
+    That one folder is what gets served. Each export replaces it whole, so a document that was trashed or made
+    private is gone from it. The export before is kept under ``withdrawn_exports``, which must not be served.
     """
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"file_format must be one of {', '.join(EXPORT_FORMATS)}")
@@ -37,9 +40,20 @@ def publish_documents(
 
 
 def export_documents(workspace: Workspace, link_base: str, file_format: str = "parquet") -> DataFrame:
-    """Write a new export and return it as read back. A job never removes what an earlier run wrote."""
-    published = workspace.write(EXPORTS, publish_docs(workspace.read(DOCS), link_base), file_format)
-    *superseded, current = (version.path for version in workspace.versions(EXPORTS))
-    if superseded:
-        _log.warning("serve %s, and expire the exports that it supersedes: %s", current, ", ".join(superseded))
-    return published
+    """Write a draft, put it in the export's place once Spark has committed it, and return it as read back.
+
+    If the write fails, the old export stands. A stop between the two renames leaves none until the next run.
+    """
+    spark, export = workspace.spark, f"{workspace.output_dir}/{EXPORT}"
+    exists = bool(find_paths(spark, export))
+    if exists and not (find_paths(spark, f"{export}/{_EXPORT_MARKER}") or complete_versions(spark, export)):
+        raise FileExistsError(f"{export} is not an export of this job, and is left alone")
+    public, draft = publish_docs(workspace.read(DOCS), link_base), workspace.new_folder(DRAFTS)
+    public.write.save(draft, file_format)
+    make_marker(spark, f"{draft}/{_EXPORT_MARKER}")
+    if exists:
+        withdrawn = workspace.new_folder(WITHDRAWN)
+        move_folder(spark, export, withdrawn)
+        _log.info("kept the export before this one at %s", withdrawn)
+    move_folder(spark, draft, export)
+    return spark.read.schema(public.schema).load(export, file_format)

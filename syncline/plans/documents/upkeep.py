@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncline.functions.text import byte_length, or_empty
+from syncline.functions.text import byte_length, digest, or_empty
 from syncline.operators.accounts import extract_state, named_documents
-from syncline.operators.keyed import lookup, mark_found
+from syncline.operators.changes import settle_changes
+from syncline.operators.keyed import lookup, mark_found, salted_lookup
 from syncline.operators.store import apply_deletes
 from syncline.plans.sync.passes import SyncPass, open_state, plan_pass
 from syncline.settings import EXAMPLE_LINK_BASE
@@ -78,8 +79,40 @@ def broken_link_repair(
     )
 
 
+def wrong_text_repair(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, link_base: str = EXAMPLE_LINK_BASE
+) -> DataFrame:
+    """Make each link to an untrashed document serve its account's text, judging by the document and not the note.
+
+    Of the accounts with content that name a document, one owns it: one whose text it holds if there is any,
+    and then the greatest. The owner's document is ``kept`` or ``rewritten``, and every other account is ``split``
+    off into a new one. An account without content is left ``waiting``. A second run changes nothing.
+    """
+    workspace = open_state(spark, input_dir, output_dir)
+    docs, links = workspace.read(DOCS), extract_state(workspace.read(ACCOUNTS))
+    held = docs.where(~F.col("trashed")).select("doc_id", digest("content").alias("held"))
+    linked = salted_lookup(plan_pass(workspace), held, ["doc_id"], "inner", probe=links)
+    claims = staged(linked.withColumn("is_held", digest("content").eqNullSafe(F.col("held"))))
+
+    has_content, claim, repair = F.col("content").isNotNull(), F.struct("is_held", *ACCOUNT), F.col("repair")
+    owners = claims.where(has_content).groupBy("doc_id").agg(F.max(claim).alias("owner"))
+    verdict = F.when(~has_content, "waiting").when(claim != F.col("owner"), "split").when(F.col("is_held"), "kept")
+    judged = salted_lookup(claims, owners, ["doc_id"]).withColumn("repair", verdict.otherwise("rewritten"))
+    decision = F.when(repair == "split", "create").when(repair == "rewritten", "update").otherwise(F.col("decision"))
+    right_note = F.when((repair != "split") & (F.col("decision") == "unchanged"), F.col("note"))
+    plan = judged.withColumns({"decision": decision, "right_note": right_note})
+
+    sync_pass, settled = SyncPass(workspace), settle_changes(plan, docs, link_base, accounts=claims)
+    outcomes = sync_pass.record(settled.withColumn("note", F.coalesce("right_note", "note")))
+    sync_pass.finish()
+    return outcomes.select(*ACCOUNT, F.col("doc_id").alias("old_doc_id"), repair.alias("outcome"), "new_hash", "note")
+
+
 def _trash(workspace: Workspace, verdicts: DataFrame) -> None:
     """Write one delete request per document judged ``trashed_now``, and apply them to ``docs``."""
     targets = verdicts.where(F.col("action") == "trashed_now").select("doc_id").distinct()
     deletes = workspace.write("delete_requests", targets.select(F.lit("delete").alias("action"), "doc_id"), "json")
-    workspace.write(DOCS.name, apply_deletes(workspace.read(DOCS), deletes))
+    if workspace.versions(DOCS.name):
+        workspace.upsert(DOCS, apply_deletes(workspace.matching(DOCS, deletes), deletes))
+    else:
+        workspace.replace(DOCS, apply_deletes(workspace.read(DOCS), deletes))

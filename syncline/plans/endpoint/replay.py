@@ -1,6 +1,7 @@
 """Rebuilding the document store, or its past, from a snapshot and the requests logged since."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from syncline.functions.text import digest, fingerprint
 from syncline.functions.times import instant
 from syncline.operators.keyed import lookup
-from syncline.operators.store import effective_commands, is_accepted, rejected_requests, replay_requests
+from syncline.operators.store import effective_commands, is_accepted, rejected_requests, replay_requests, with_targets
 from syncline.operators.timeline import Timeline, along
 from syncline.plans.endpoint.routing import routed_log
 from syncline.settings import EXAMPLE_RESTORE_TIME
@@ -28,13 +29,18 @@ def request_log_replay(
     """Apply the log to the store in ``store_dir``, by default the input folder, and write ``docs``.
 
     Rejects go to ``rejected_requests``. A document's id derives from its create, so replaying a log
-    over its own result adds no document.
+    over its own result adds no document. If the store is in the output folder, only the buckets of the
+    documents that the log names are read and written.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     routed = staged(routed_log(spark, input_dir, secret).distinct())
-    replayed = replay_requests(read_table(spark, store_dir or input_dir, DOCS), routed)
-    docs, _ = workspace.write_together(docs=replayed, rejected_requests=rejected_requests(routed))
-    return docs
+    store_dir = store_dir or input_dir
+    if store_dir == workspace.output_dir and workspace.versions(DOCS.name):
+        merge = partial(workspace.upsert, DOCS, replay_requests(workspace.matching(DOCS, with_targets(routed)), routed))
+    else:
+        merge = partial(workspace.replace, DOCS, replay_requests(read_table(spark, store_dir, DOCS), routed))
+    workspace.together(merge, partial(workspace.write, "rejected_requests", rejected_requests(routed)))
+    return workspace.stored(DOCS)
 
 
 def documents_as_of(

@@ -41,9 +41,12 @@ def sync_cycle(
     workspace = open_state(spark, input_dir, output_dir)
     listings = staged(decode_listings(latest_listings(workspace.read(LISTINGS))))
     rejects = rejected_listings(listings).unionByName(rejected_elements(listings), allowMissingColumns=True)
-    workspace.write_together(quarantined_listings=rejects, user_counts=count_users(listings))
-    accounts = _with_stored_notes(workspace, listed_users(listings))
-    outcomes = SyncPass(workspace).run(plan_pass(workspace, accounts), link_base)
+    last_listed, users = workspace.stored(LISTED_ACCOUNTS), listed_users(listings)
+    ever_listed, _, _ = workspace.write_together(
+        listed_accounts=_ever_listed(last_listed, users), quarantined_listings=rejects, user_counts=count_users(listings)
+    )
+    accounts = _with_stored_notes(workspace, ever_listed.where("is_listed"))
+    outcomes = SyncPass(workspace).run(plan_pass(workspace, accounts), link_base, accounts)
     return outcomes.select(*ACCOUNT, "outcome", F.col("doc_id").alias("old_doc_id"), "new_hash", "note")
 
 
@@ -122,18 +125,31 @@ def sync_until_stable(
     return reduce(DataFrame.unionByName, passes).groupBy("pass_no", "origin", "outcome").agg(F.count("*").alias("n"))
 
 
+def _ever_listed(last_listed: DataFrame, users: DataFrame) -> DataFrame:
+    """Every account as last listed, whether it ``is_listed`` among ``users``, and its ``last_note`` before that."""
+    values = F.struct("subscription_url", "note")
+    both = users.select(*ACCOUNT, values.alias("now")).join(
+        last_listed.select(*ACCOUNT, values.alias("before")), list(ACCOUNT), "full"
+    )
+    return both.select(
+        *ACCOUNT,
+        F.inline(F.array(F.coalesce("now", "before"))),
+        F.col("now").isNotNull().alias("is_listed"),
+        F.when(F.col("before").isNotNull(), or_empty("before.note")).alias("last_note"),
+    )
+
+
 def _with_stored_notes(workspace: Workspace, users: DataFrame) -> DataFrame:
-    """Record the listed users, and give them the notes of earlier passes that the panel has yet to get.
+    """Give the listed users the notes of earlier passes that the panel has yet to get.
 
     A listed note that changed since the last pass was edited on the panel, and stands. So does
     one listed for the first time, unless a job has rewritten the note that the account was landed with.
     """
-    last_listed = workspace.stored(LISTED_ACCOUNTS).select(*ACCOUNT, or_empty("note").alias("last_listed"))
+    if not workspace.versions(ACCOUNTS.name):
+        return users.select(ACCOUNTS.columns)
     stored = workspace.stored(ACCOUNTS).select(*ACCOUNT, F.col("note").alias("stored_note"))
     landed = read_landed(workspace.spark, workspace.input_dir, ACCOUNTS, missing_ok=True)
     stored = stored.join(landed.select(*ACCOUNT, F.col("note").alias("landed_note")).distinct(), list(ACCOUNT), "left")
-    listed = workspace.upsert(LISTED_ACCOUNTS, users)
-    known = listed.join(last_listed, list(ACCOUNT), "left").join(stored, list(ACCOUNT), "left")
-    edited = F.coalesce(F.col("last_listed") != or_empty("note"), F.col("stored_note") == F.col("landed_note"))
+    edited = F.coalesce(F.col("last_note") != or_empty("note"), F.col("stored_note") == F.col("landed_note"))
     note = F.when(edited, F.col("note")).otherwise(F.coalesce("stored_note", "note"))
-    return known.withColumn("note", note).select(ACCOUNTS.columns)
+    return staged(users.join(stored, list(ACCOUNT), "left").withColumn("note", note).select(ACCOUNTS.columns))

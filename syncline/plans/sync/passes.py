@@ -8,11 +8,11 @@ document twice, and a note never names a document that is not yet there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncline.operators.accounts import upsert_accounts
+from syncline.operators.accounts import resolve_urls, upsert_accounts
 from syncline.operators.changes import build_requests, plan_changes, settle_changes, was_written
 from syncline.operators.store import apply_writes, written_documents
-from syncline.sources.fetches import latest_contents
-from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCHES, ORIGINS, TableSpec
+from syncline.plans.sync.latest import contents_for
+from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace
 
 OUTCOMES = TableSpec(
@@ -41,9 +41,10 @@ class SyncPass:
         """Whether the outcomes are recorded while the notes are still to be written."""
         return self._step.wrote(OUTCOMES.name) and not self._step.wrote(ACCOUNTS.name)
 
-    def run(self, plan: DataFrame, link_base: str) -> DataFrame:
-        """Carry out ``plan`` and return its outcomes, with the new notes."""
-        outcomes = self.record(settle_changes(plan, self._step.read(DOCS), link_base))
+    def run(self, plan: DataFrame, link_base: str, accounts: DataFrame | None = None) -> DataFrame:
+        """Carry out the ``plan`` for ``accounts``, by default the table's, and return its outcomes with the new notes."""
+        accounts = self._step.read(ACCOUNTS) if accounts is None else accounts
+        outcomes = self.record(settle_changes(plan, self._step.read(DOCS), link_base, accounts=accounts))
         self.finish()
         return outcomes
 
@@ -55,22 +56,24 @@ class SyncPass:
     def write_documents(self, commands: DataFrame | None = None) -> None:
         """Merge the pass's ``commands``, by default made from its record, into ``docs``.
 
-        The first pass into a folder writes the whole store; later ones only what they change.
+        The first pass into a folder writes the whole store; later ones only the buckets that they change.
         """
         if commands is None:
             commands = build_requests(self._workspace.stored(OUTCOMES).where(was_written()), F.col("cycle"))
-        docs = self._step.read(DOCS)
         if self._workspace.versions(DOCS.name):
-            self._step.upsert(DOCS, written_documents(docs, commands))
+            self._step.upsert(DOCS, written_documents(self._step.matching(DOCS, commands), commands))
         else:
-            self._step.write(DOCS.name, apply_writes(docs, commands))
+            self._step.replace(DOCS, apply_writes(self._step.read(DOCS), commands))
 
     def finish(self) -> None:
-        """Write what is left: the documents, and then the notes. Accounts outside the pass are kept."""
+        """Write what is left: the documents, and then the accounts that changed. Those outside the pass are kept."""
         if not self._step.wrote(DOCS.name):
             self.write_documents()
-        accounts = upsert_accounts(self._step.read(ACCOUNTS, missing_ok=True), self._workspace.stored(OUTCOMES))
-        self._step.write(ACCOUNTS.name, accounts)
+        before, after = self._step.read(ACCOUNTS, missing_ok=True), self._workspace.stored(OUTCOMES)
+        if self._workspace.versions(ACCOUNTS.name):
+            self._step.upsert(ACCOUNTS, after.select(ACCOUNTS.columns).subtract(before))
+        else:
+            self._step.write(ACCOUNTS.name, upsert_accounts(before, after))
 
 
 def open_state(spark: SparkSession, input_dir: str, output_dir: str | None) -> Workspace:
@@ -85,4 +88,5 @@ def open_state(spark: SparkSession, input_dir: str, output_dir: str | None) -> W
 def plan_pass(workspace: Workspace, accounts: DataFrame | None = None) -> DataFrame:
     """Plan a pass, with texts, over ``accounts`` or else the workspace's account table."""
     accounts = workspace.read(ACCOUNTS) if accounts is None else accounts
-    return plan_changes(accounts, workspace.read(ORIGINS), latest_contents(workspace.read(FETCHES)))
+    origins = workspace.read(ORIGINS)
+    return plan_changes(accounts, origins, contents_for(workspace, resolve_urls(accounts, origins)))

@@ -1,7 +1,9 @@
 """The Spark session that the command line uses."""
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Polled texts repeat, so Parquet shrinks them about twentyfold: input splits are sized for what
@@ -33,3 +35,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def send_with_jobs(module_name: str) -> None:
+    """Let a module's task code travel with its jobs, so that executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

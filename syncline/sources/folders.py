@@ -3,30 +3,39 @@
 import re
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from syncline.settings import MissingSetting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+COMMIT_MARKER = "_SUCCESS"
+MARK_COMMITS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 Stage = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_VERSION_NAME = re.compile(r"(\d+)-(full|delta)-(.*)-[0-9a-f]{8}")
+_VERSION_NAME = re.compile(r"(\d+)-([a-z]+)(\d*)-(.*)-[0-9a-f]{8}")
+_WHOLE, _PARTIAL = "full", "part"
+
+_staging_lock = Lock()
+_n_staging: Counter[SparkSession] = Counter()
+_before_staging: dict[SparkSession, str] = {}
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a table: all of its rows, or a delta holding only those that changed."""
+    """One write to a table: all of its rows, or all rows of some of its ``n_buckets``, which is 0 if it has none."""
 
     number: int
-    is_delta: bool
+    is_whole: bool
+    n_buckets: int
     step: str
     path: str
 
@@ -70,65 +79,93 @@ def scratch_space(spark: SparkSession) -> Iterator[Stage]:
     try:
         yield lambda rows: _stage_at(rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        _remove(spark, folder)
+        remove_own_folder(spark, folder)
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern, on any file system that Spark can read."""
-    file_system, path = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+    return [status.getPath().toString() for status in _find(spark, pattern)]
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[Version]:
-    """The versions of a table, oldest first. A write that Spark did not commit is not among them."""
-    markers = find_paths(spark, f"{table_dir}/*/_SUCCESS")
-    names = (_VERSION_NAME.fullmatch(marker.split("/")[-2]) for marker in markers)
-    return sorted(
-        Version(int(name[1]), name[2] == "delta", name[3], f"{table_dir}/{name[0]}") for name in names if name
-    )
+def describe_paths(spark: SparkSession, pattern: str) -> set[tuple[str, int, int]]:
+    """Each of :func:`find_paths` with its length and modification time."""
+    return {(found.getPath().toString(), found.getLen(), found.getModificationTime()) for found in _find(spark, pattern)}
 
 
-def next_version(table_dir: str, versions: list[Version], step: str, is_delta: bool) -> Version:
-    """Name the next version. Every attempt gets its own folder, so none has to be cleared."""
-    number = versions[-1].number + 1 if versions else 1
-    name = f"{number:08d}-{'delta' if is_delta else 'full'}-{step}-{uuid.uuid4().hex[:8]}"
-    return Version(number, is_delta, step, f"{table_dir}/{name}")
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, and those above it."""
+    file_system, path = _locate(spark, location)
+    if not file_system.mkdirs(path):
+        raise OSError(f"could not create {location}")
 
 
-def version_number() -> Column:
-    """The number of the version from whose files a row is being read."""
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    return F.substring_index(folder_and_file, "-", 1).cast("long")
+def make_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless it is there."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
 
 
-def version_bytes(spark: SparkSession, version: Version) -> int:
-    """The size of a version's files."""
-    file_system, path = _locate(spark, version.path)
-    return file_system.getContentSummary(path).getLength()
+def move_folder(spark: SparkSession, source: str, unused: str) -> None:
+    """Give a folder a path at which there is nothing yet."""
+    make_folder(spark, unused.rpartition("/")[0])
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, unused)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {unused}")
 
 
-def discard_version(spark: SparkSession, version: Version) -> None:
-    """Remove the folder of a version that this run wrote."""
-    _remove(spark, version.path)
+def remove_own_folder(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run made, under a random name of its own."""
+    file_system, path = _locate(spark, own_folder)
+    file_system.delete(path, True)
+
+
+def complete_versions(spark: SparkSession, table_dir: str) -> list[Version]:
+    """The versions of a table, oldest first. A write that was not committed is not among them."""
+    versions = []
+    for marker in find_paths(spark, f"{table_dir}/*/{COMMIT_MARKER}"):
+        if name := _VERSION_NAME.fullmatch(marker.split("/")[-2]):
+            number, extent, n_buckets, step = name.groups()
+            if extent not in (_WHOLE, _PARTIAL):
+                raise ValueError(f"{table_dir}/{name[0]} has a layout that this release cannot read")
+            versions.append(Version(int(number), extent == _WHOLE, int(n_buckets or 0), step, f"{table_dir}/{name[0]}"))
+    return sorted(versions)
+
+
+def next_version(table_dir: str, versions: list[Version], step: str, is_whole: bool, n_buckets: int) -> Version:
+    """Name the next version. Every attempt gets its own folder, so none has to be cleared."""
+    number = versions[-1].number + 1 if versions else 1
+    name = f"{number:08d}-{_WHOLE if is_whole else _PARTIAL}{n_buckets or ''}-{step}-{uuid.uuid4().hex[:8]}"
+    return Version(number, is_whole, n_buckets, step, f"{table_dir}/{name}")
 
 
 def _stage_at(rows: DataFrame, path: str) -> DataFrame:
-    """Write and reread ``rows``. Nothing needs their shuffle files afterwards, so Spark may free them."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES_SETTING)
-    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle files when it ends. The last thread to leave restores the setting."""
+    with _staging_lock:
+        _before_staging.setdefault(spark, spark.conf.get(_FREE_SHUFFLES_SETTING))
+        _n_staging[spark] += 1
+        spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES_SETTING, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _staging_lock:
+            _n_staging[spark] -= 1
+            if not _n_staging[spark]:
+                del _n_staging[spark]
+                spark.conf.set(_FREE_SHUFFLES_SETTING, _before_staging.pop(spark))
 
 
-def _remove(spark: SparkSession, own_folder: str) -> None:
-    file_system, path = _locate(spark, own_folder)
-    file_system.delete(path, True)
+def _find(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    file_system, path = _locate(spark, pattern)
+    return list(file_system.globStatus(path) or [])
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -16,18 +16,23 @@ class TableSpec:
     """A table's name, its flat DDL schema, and the columns that identify a row.
 
     In landed tables a row may be repeated; rows with equal keys are then equal throughout.
-    Streams look rows up by the first key, unless ``sought_by`` names another column.
+
+    A table that takes upserts is dealt into buckets by the columns that it is ``sought_by``, by default its keys.
+    One that grows with time is dealt by the hour of its ``time`` column instead, so that recent rows lie
+    together. If a table ``is_clustered``, Spark knows its buckets, and joins on its keys do not shuffle it.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...]
-    sought_by: str | None = None
+    sought_by: tuple[str, ...] = ()
+    time: str | None = None
+    is_clustered: bool = False
 
     @property
-    def lookup_column(self) -> str:
-        """The column by which streams look rows up, and by which they sort the files."""
-        return self.sought_by or self.keys[0]
+    def lookup_columns(self) -> tuple[str, ...]:
+        """The columns by which rows are looked up."""
+        return self.sought_by or self.keys
 
     @property
     def columns(self) -> list[str]:
@@ -40,7 +45,10 @@ ACCOUNTS = TableSpec(
     "accounts", "origin string, username string, subscription_url string, note string", ACCOUNT
 )
 DOCS = TableSpec(
-    "docs", "doc_id string, title string, content string, sharing string, trashed boolean", ("doc_id",)
+    "docs",
+    "doc_id string, title string, content string, sharing string, trashed boolean",
+    ("doc_id",),
+    is_clustered=True,
 )
 LISTINGS = TableSpec(
     "listings",

@@ -18,39 +18,39 @@ from copy import copy
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from syncline.operators.keyed import latest, lookup
+from syncline.operators.keyed import distinct_keys
 from syncline.settings import require
+from syncline.sources.buckets import (
+    count_buckets,
+    current_folders,
+    merge_changes,
+    read_buckets,
+    touched_buckets,
+    write_buckets,
+)
 from syncline.sources.folders import (
+    MARK_COMMITS_OPTION,
     Version,
     complete_versions,
-    discard_version,
     find_paths,
     next_version,
+    remove_own_folder,
     scratch_folder,
-    version_bytes,
-    version_number,
 )
 from syncline.sources.schemas import TableSpec
 
-# A table with this many deltas has its newest ones folded together before it takes another.
-MAX_DELTAS = 16
-# Up to this many looked-up values become a filter of the scan. More would touch most pages anyway.
-MAX_FILTER_VALUES = 256
-
 _log = logging.getLogger(__name__)
 
-_REMOVED = "_removed"
 _NO_STEP = "run"
-_FOLD_STEP = "fold."
 
 
 def read_table(spark: SparkSession, folder: str, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
     """Read a landed or written table with its declared schema. With ``missing_ok``, none is no rows."""
     versions = complete_versions(spark, f"{folder}/{spec.name}")
-    return _assemble(spark, spec, versions) if versions else read_landed(spark, folder, spec, missing_ok)
+    return _read_versions(spark, spec, versions) if versions else read_landed(spark, folder, spec, missing_ok)
 
 
 def read_landed(spark: SparkSession, folder: str, spec: TableSpec, missing_ok: bool = False) -> DataFrame:
@@ -73,9 +73,9 @@ def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several tables are written from them.
+    """Keep ``rows`` on the executors while several jobs read them.
 
-    This suits rows that come straight from a scan; shuffled ones are better staged.
+    This suits rows that are few or come straight from a scan; others are better staged.
     """
     rows.persist()
     try:
@@ -87,16 +87,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class Workspace:
     """The folders of one job: it reads from ``input_dir`` and writes to ``output_dir``.
 
-    Without an output folder the job gets a new one in shared scratch space. Jobs that are given the
-    same output folder build on each other's tables.
+    Without an output folder the job gets a new one in shared scratch space, and ``is_lasting`` is false.
+    Jobs that are given the same output folder build on each other's tables.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
         self.input_dir = input_dir
-        self.output_dir = scratch_folder(spark) if output_dir is None else output_dir
+        self.is_lasting = output_dir is not None
+        self.output_dir = output_dir if self.is_lasting else scratch_folder(spark)
         self.step: str | None = None
-        self._own_versions: dict[str, list[Version]] = defaultdict(list)
+        self._own_folders: dict[str, set[str]] = defaultdict(set)
         require(input_dir=self.input_dir, output_dir=self.output_dir)
 
     def at_step(self, step: str | None) -> Workspace:
@@ -121,74 +122,108 @@ class Workspace:
         """The table as last written to the output folder, else as found in the input folder."""
         versions = self._earlier_versions(spec)
         if versions:
-            return _assemble(self.spark, spec, versions)
+            return _read_versions(self.spark, spec, versions)
         return read_table(self.spark, self.input_dir, spec, missing_ok)
 
     def stored(self, spec: TableSpec) -> DataFrame:
         """The table as last written to the output folder, else no rows."""
         versions = self._earlier_versions(spec)
-        return _assemble(self.spark, spec, versions) if versions else empty_table(self.spark, spec)
+        return _read_versions(self.spark, spec, versions) if versions else empty_table(self.spark, spec)
 
     def matching(self, spec: TableSpec, wanted: DataFrame) -> DataFrame:
-        """The :meth:`stored` rows whose lookup column has a value that occurs in that column of ``wanted``.
+        """The :meth:`stored` rows that agree with a row of ``wanted`` in the table's lookup columns.
 
-        Files are sorted by this column, so for a small batch Parquet skips nearly all of them.
+        Only the buckets in which those rows belong are read. They are found right away.
         """
-        column = spec.lookup_column
-        if not self._earlier_versions(spec):
+        versions, columns = self._earlier_versions(spec), list(spec.lookup_columns)
+        if not versions:
             return empty_table(self.spark, spec)
-        values = wanted.select(column).dropna().distinct()
-        few = [row[0] for row in values.limit(MAX_FILTER_VALUES + 1).collect()]
-        if len(few) > MAX_FILTER_VALUES:
-            return lookup(self.stored(spec), values, [column], "left_semi").select(spec.columns)
-        return self.stored(spec).where(F.col(column).isin(few))
+        if n_buckets := versions[-1].n_buckets:
+            rows = read_buckets(self.spark, spec, versions, touched_buckets(wanted, spec, n_buckets))
+        else:
+            rows = _read_versions(self.spark, spec, versions)
+        return rows.join(distinct_keys(wanted, columns), columns, "left_semi").select(spec.columns)
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table by ``rows`` and return them as read back from it."""
-        return self._add_version(name, rows, is_delta=False, file_format=file_format)
+
+        def save(version: Version) -> None:
+            rows.write.option(MARK_COMMITS_OPTION, "true").save(version.path, file_format)
+
+        return self.spark.read.schema(rows.schema).load(self._add_version(name, save).path, file_format)
+
+    def write_observed(self, name: str, rows: DataFrame, *totals: Column) -> tuple[DataFrame, dict[str, object]]:
+        """:meth:`write`, and also return the aggregates ``totals``, which the writing tasks add up as they go.
+
+        Only a step that is run again, and finds the table written, has to read it for them.
+        """
+        if self.wrote(name):
+            written = self.write(name, rows)
+            return written, written.agg(*totals).first().asDict()
+        observation = Observation()
+        return self.write(name, rows.observe(observation, *totals)), observation.get
 
     def write_together(self, **tables: DataFrame) -> list[DataFrame]:
         """:meth:`write` several tables at the same time, where their order does not matter."""
-        return self._together([partial(self.write, name, rows) for name, rows in tables.items()])
+        return self.together(*(partial(self.write, name, rows) for name, rows in tables.items()))
 
-    def upsert_together(self, *changes: tuple) -> list[DataFrame]:
-        """:meth:`upsert` with each of these tuples of arguments at the same time."""
-        return self._together([partial(self.upsert, *arguments) for arguments in changes])
+    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace a keyed table by ``rows``, dealt into buckets."""
+        n_buckets = count_buckets(self.spark, spec, self.versions(spec.name))
+        self._add_version(spec.name, partial(write_buckets, rows, spec, rewritten=None), n_buckets=n_buckets)
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, removed: Column | None = None) -> DataFrame:
-        """Insert or replace ``rows``, one per key, or take out those for which ``removed`` holds.
+    def upsert(self, spec: TableSpec, rows: DataFrame, removed: Column | None = None) -> None:
+        """Take the keys of ``rows`` out of a table, and put in the rows, one per key, that are not ``removed``.
 
-        Only these rows are written. Returns those that remain, as read back.
+        Only the buckets of these rows are read and written. A table that has no buckets yet, or is set to
+        have another number of them, is rewritten whole.
         """
-        changes = rows.select(*spec.columns, (F.lit(False) if removed is None else removed).alias(_REMOVED))
-        changes = changes.sortWithinPartitions(spec.lookup_column)
-        self._compact(spec)
-        return self._add_version(spec.name, changes, is_delta=True).where(~F.col(_REMOVED)).drop(_REMOVED)
+        versions = self.versions(spec.name)
+        if self._ends_with_step(versions):
+            return
+        n_buckets = count_buckets(self.spark, spec, versions)
+        changes = rows.select(*spec.columns, (F.lit(False) if removed is None else removed).alias("_goes"))
+        merge = partial(merge_changes, changes=changes, removed=F.col("_goes"), spec=spec, n_buckets=n_buckets)
+        if not versions or versions[-1].n_buckets != n_buckets:
+            self.replace(spec, merge(self.stored(spec)))
+            return
+        with cached(changes):
+            touched = touched_buckets(changes, spec, n_buckets)
+            merged = merge(read_buckets(self.spark, spec, versions, touched))
+            save = partial(write_buckets, merged, spec, rewritten=touched)
+            self._add_version(spec.name, save, is_whole=len(touched) == n_buckets, n_buckets=n_buckets)
+
+    def upsert_together(self, *changes: tuple) -> None:
+        """:meth:`upsert` with each of these tuples of arguments at the same time."""
+        self.together(*(partial(self.upsert, *arguments) for arguments in changes))
+
+    def together(self, *tasks: Callable[[], object]) -> list:
+        """Run functions that start Spark jobs at the same time, and return their results."""
+        with ThreadPoolExecutor(len(tasks)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.spark)(task)) for task in tasks]
+        return [task.result() for task in running]
 
     def adopt(self, spec: TableSpec, missing_ok: bool = False) -> None:
         """Copy a table from the input folder, unless the output folder has it, so that it can take upserts."""
         if not self.versions(spec.name):
-            self.write(spec.name, self.read(spec, missing_ok).sortWithinPartitions(spec.lookup_column))
+            self.replace(spec, self.read(spec, missing_ok))
 
     def new_folder(self, name: str) -> str:
         """An unused path under ``name`` in the output folder, for what is not a table."""
         return f"{self.output_dir}/{name}/{uuid.uuid4().hex}"
 
     def discard_superseded(self) -> None:
-        """Free the space of versions that this run wrote and has since replaced twice.
+        """Free the space of the versions and buckets that this run wrote and has since replaced.
 
-        The generation in between stays, for readers that are still on it.
+        What a table was before its last write stays, for readers that are still on it.
         """
-        for own in self._own_versions.values():
-            last_rewrite = max((at for at, mine in enumerate(own) if _oldest_in(mine) < mine.number), default=0)
-            for version in set(own[:last_rewrite]) - set(_in_force(own[:last_rewrite])):
-                discard_version(self.spark, version)
-                own.remove(version)
-
-    def _together(self, writes: list[Callable[[], DataFrame]]) -> list[DataFrame]:
-        with ThreadPoolExecutor(len(writes)) as pool:
-            running = [pool.submit(inheritable_thread_target(self.spark)(write)) for write in writes]
-        return [write.result() for write in running]
+        for name, own in self._own_folders.items():
+            versions = self.versions(name)
+            unused = own - _folders_in_use(self.spark, versions) - _folders_in_use(self.spark, versions[:-1])
+            for folder in unused:
+                if folder.rpartition("/")[0] not in unused:
+                    remove_own_folder(self.spark, folder)
+            own -= unused
 
     def _ends_with_step(self, versions: list[Version]) -> bool:
         return bool(versions) and versions[-1].step == self.step
@@ -197,65 +232,27 @@ class Workspace:
         versions = self.versions(spec.name)
         return versions[:-1] if self._ends_with_step(versions) else versions
 
-    def _compact(self, spec: TableSpec) -> None:
-        """Fold the newest versions of a long tail into one, to keep reads short.
-
-        An older version joins them only once they are half its size. A row is therefore rewritten a
-        logarithmic number of times, and small batches leave a large table alone.
-        """
-        versions = self.versions(spec.name)
-        older, tail = _in_force(versions)[:-2], _in_force(versions)[-2:]
-        if len(older + tail) <= MAX_DELTAS or self._ends_with_step(versions):
-            return
-        sizes = {version: version_bytes(self.spark, version) for version in older + tail}
-        while older and sizes[older[-1]] <= 2 * sum(map(sizes.get, tail)):
-            tail.insert(0, older.pop())
-        rows = _overlay(self.spark, spec, tail) if older else _assemble(self.spark, spec, tail)
-        fold = self.at_step(f"{_FOLD_STEP}{_oldest_in(tail[0])}")
-        fold._add_version(spec.name, rows.sortWithinPartitions(spec.lookup_column), is_delta=bool(older))
-
-    def _add_version(self, name: str, rows: DataFrame, is_delta: bool, file_format: str = "parquet") -> DataFrame:
+    def _add_version(
+        self, name: str, save: Callable[[Version], None], is_whole: bool = True, n_buckets: int = 0
+    ) -> Version:
         versions = self.versions(name)
         if self._ends_with_step(versions):
-            version = versions[-1]
-        else:
-            version = next_version(f"{self.output_dir}/{name}", versions, self.step or _NO_STEP, is_delta)
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.format(file_format).save(version.path)
-            self._own_versions[name].append(version)
-            _log.info("wrote %s", version.path)
-        return self.spark.read.schema(rows.schema).format(file_format).load(version.path)
-
-
-def _oldest_in(version: Version) -> int:
-    """The number of the oldest version that this one stands for."""
-    if version.step.startswith(_FOLD_STEP) and version.is_delta:
-        return int(version.step.removeprefix(_FOLD_STEP))
-    return version.number if version.is_delta else 0
-
-
-def _in_force(versions: list[Version]) -> list[Version]:
-    """The versions for which no later one stands, oldest first."""
-    needed = []
-    for version in reversed(versions):
-        if not needed or version.number < _oldest_in(needed[0]):
-            needed.insert(0, version)
-    return needed
-
-
-def _overlay(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> DataFrame:
-    """Each key's newest row or removal in ``versions``. Only the rows after the first are grouped by key."""
-    reader = spark.read.schema(f"{spec.schema}, {_REMOVED} boolean")
-    base, *deltas = versions
-    rows = reader.parquet(base.path)
-    if not deltas:
-        return rows
-    numbered = reader.parquet(*(delta.path for delta in deltas)).withColumn("_number", version_number())
-    changes = latest(numbered, spec.keys, ["_number"]).drop("_number")
-    return rows.join(changes, list(spec.keys), "left_anti").unionByName(changes)
-
-
-def _assemble(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> DataFrame:
-    """The current rows of a written table."""
-    rows = _overlay(spark, spec, _in_force(versions))
-    return (rows.where(~F.col(_REMOVED).eqNullSafe(True)) if versions[-1].is_delta else rows).select(spec.columns)
+            return versions[-1]
+        version = next_version(f"{self.output_dir}/{name}", versions, self.step or _NO_STEP, is_whole, n_buckets)
+        save(version)
+        self._own_folders[name] |= _folders_in_use(self.spark, [version])
+        _log.info("wrote %s", version.path)
+        return version
+
+
+def _read_versions(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> DataFrame:
+    if versions[-1].n_buckets:
+        return read_buckets(spark, spec, versions)
+    return spark.read.schema(spec.schema).parquet(versions[-1].path)
+
+
+def _folders_in_use(spark: SparkSession, versions: list[Version]) -> set[str]:
+    """What a reader needs: the newest version, the newest whole one, and the current buckets with their versions."""
+    buckets = set(current_folders(spark, versions).values()) if versions and versions[-1].n_buckets else set()
+    newest = versions[-1:] + [version for version in versions if version.is_whole][-1:]
+    return buckets | {bucket.rpartition("/")[0] for bucket in buckets} | {version.path for version in newest}

@@ -20,11 +20,13 @@ FAILURE_WINDOWS = TableSpec(
     "fetch_failure_windows",
     "origin string, window_start timestamp, n_fetches bigint, n_failed bigint, alert boolean",
     ("origin", "window_start"),
+    time="window_start",
 )
 REJECT_COUNTS = TableSpec(
     "rejected_request_counts",
     "hour_start timestamp, route string, n_requests bigint, n_secrets bigint, first_seq bigint, last_seq bigint",
     ("hour_start", "route"),
+    time="hour_start",
 )
 
 

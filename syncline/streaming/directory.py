@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncline.operators.keyed import lookup, mark_found
+from syncline.operators.keyed import mark_found
 from syncline.sources.listings import decode_listings, latest_listings, named_users, rejected_listings
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, LISTINGS, TableSpec
 from syncline.sources.tables import Workspace
@@ -14,12 +14,14 @@ QUARANTINE = TableSpec(
     "quarantined_listings",
     "listing_id bigint, origin string, listed_at timestamp, reason string, payload string",
     ("listing_id",),
+    time="listed_at",
 )
 LAST_LISTINGS = TableSpec("last_listings", "origin string, listing_id bigint, listed_at timestamp", ("origin",))
 DIRECTORY = TableSpec(
     "account_directory",
     f"{ACCOUNTS.schema}, first_listed_at timestamp, last_listed_at timestamp, is_present boolean, listing_id bigint",
     ACCOUNT,
+    sought_by=("origin",),
 )
 
 
@@ -40,17 +42,13 @@ def account_directory_stream(
 def _merge_listings(step: Workspace, batch: DataFrame) -> None:
     """Merge the batch's sightings with the entries of the origins that it has a good listing for."""
     arrived = step.write(ARRIVED, batch)
-    step.upsert(QUARANTINE, rejected_listings(arrived))
     headers = arrived.where(F.col("listing_state") == "ok").select(LAST_LISTINGS.columns)
-    origins = headers.select("origin").distinct()
-    known_headers = step.stored(LAST_LISTINGS).join(origins, "origin", "left_semi")
-    last_listings = step.upsert(LAST_LISTINGS, latest_listings(headers.unionByName(known_headers)))
+    last_listings = latest_listings(headers.unionByName(step.matching(LAST_LISTINGS, headers)))
 
     seen_at = F.col("listed_at")
     sightings = named_users(arrived).withColumns({"first_listed_at": seen_at, "last_listed_at": seen_at})
-    entries = lookup(step.stored(DIRECTORY), origins, ["origin"], "left_semi")
     merged = (
-        sightings.unionByName(entries, allowMissingColumns=True)
+        sightings.unionByName(step.matching(DIRECTORY, headers), allowMissingColumns=True)
         .groupBy(*ACCOUNT)
         .agg(
             F.min("first_listed_at").alias("first_listed_at"),
@@ -58,4 +56,5 @@ def _merge_listings(step: Workspace, batch: DataFrame) -> None:
         )
         .select(*ACCOUNT, "first_listed_at", "last.*")
     )
-    step.upsert(DIRECTORY, mark_found(merged, last_listings, ["listing_id"], "is_present"))
+    entries = mark_found(merged, last_listings, ["listing_id"], "is_present")
+    step.upsert_together((DIRECTORY, entries), (LAST_LISTINGS, last_listings), (QUARANTINE, rejected_listings(arrived)))

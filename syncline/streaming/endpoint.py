@@ -16,11 +16,13 @@ QUARANTINE = TableSpec(
     "rejected_requests",
     "request_id string, seq bigint, received_at timestamp, route string, error string",
     ("request_id",),
+    time="received_at",
 )
 WAITING = TableSpec(
     "waiting_requests",
     "request_id string, seq bigint, action string, doc_id string, content string",
-    ("doc_id", "request_id"),
+    ("request_id",),
+    sought_by=("doc_id",),
 )
 # Where in the log each document was created and last given its content. Other jobs write ``docs``, but not this.
 PROGRESS = TableSpec(
@@ -42,7 +44,8 @@ def request_endpoint_stream(
     """Apply each request once to ``docs``, with the result of applying them all in log order.
 
     An update or delete that overtakes its document's create is held in ``waiting_requests`` until
-    that arrives. Rejects go to ``rejected_requests``. A batch reads and writes only the documents it names.
+    that arrives. Rejects go to ``rejected_requests``. A batch reads and writes only the buckets of the
+    documents that it names.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     workspace.adopt(DOCS)

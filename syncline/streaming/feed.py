@@ -1,26 +1,53 @@
-"""The feed of new and changed texts, kept from a stream of polls."""
+"""The feed of new and changed texts, kept from a stream of polls with the polls' fingerprints in Spark's state store.
 
+A late poll can make a change of any earlier-seen one, so none may be forgotten. But one state per account would
+grow for ever, and put a busy account in one task. So there is a state per account and *stretch* of time, on
+three levels. An hour holds its polls, a week the first and last poll of each of its hours, and all time those
+of each week. Any two successive polls are compared in exactly one state: the shortest stretch that holds both.
+"""
+
+import struct
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from typing import NamedTuple
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from syncline.functions.text import fingerprint
-from syncline.functions.times import DAY
-from syncline.operators.keyed import lookup
-from syncline.operators.polls import observe, with_previous, write_decision
+from syncline.functions.text import FINGERPRINT_DIGITS, fingerprint
+from syncline.functions.times import DAY, HOUR
+from syncline.session import send_with_jobs
+from syncline.sources.fetches import read_contents
 from syncline.sources.schemas import ACCOUNT, FETCH_ORDER, FETCHES, TableSpec
 from syncline.sources.tables import Workspace
-from syncline.streaming.history import History, day_number
 from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
-ARRIVED = "arrived_observations"
-OBSERVATIONS = History(
-    "observations",
-    "origin string, username string, fetched_at timestamp, fetch_id bigint, new_hash string",
-    "fetched_at",
+send_with_jobs(__name__)
+
+REVISIONS = "feed_revisions"
+FEED = TableSpec(
+    "change_feed",
+    "origin string, username string, fetched_at timestamp, fetch_id bigint, new_hash string, decision string",
+    ("fetch_id",),
+    time="fetched_at",
 )
-# Each account's latest observation, and the days on which it has any.
-HEADS = TableSpec("last_observations", f"{OBSERVATIONS.schema}, days array<int>", ACCOUNT)
-FEED = TableSpec("change_feed", f"{OBSERVATIONS.schema}, decision string", ("fetch_id",))
+
+# The lengths of the stretches below the top level. Each divides the next, and checkpoints depend on them.
+_SPANS = (HOUR, 7 * DAY)
+_TOP = len(_SPANS)
+_POLL_FORMAT = f"<qq{FINGERPRINT_DIGITS // 2}s"
+
+
+class Poll(NamedTuple):
+    """A usable fetch. Polls sort in time order."""
+
+    micros: int
+    fetch_id: int
+    fingerprint: bytes
 
 
 def change_feed_stream(
@@ -28,47 +55,100 @@ def change_feed_stream(
 ) -> DataFrame:
     """Keep, in ``change_feed``, the polls at which an account's fingerprint was new or had changed.
 
-    A poll on time is compared with its account's row in ``last_observations``. A late one takes its place
-    in time order and may add, change or withdraw rows; for it, up to three days of ``observations`` are read.
+    A late poll takes its place in time order and may add, change or withdraw rows. However late, it touches
+    three states of its account, and a batch rewrites only the feed's buckets for the hours that it revises.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    observations = observe(read_stream(workspace, FETCHES, pace), {"new_hash": fingerprint("content")})
-    start_stream(workspace, observations, ARRIVED, _revise_feed, pace).awaitTermination()
+    revisions = revise_changes(read_stream(workspace, FETCHES, pace))
+    start_stream(workspace, revisions, REVISIONS, _write_revisions, pace).awaitTermination()
     return workspace.stored(FEED).select("fetch_id", *ACCOUNT, "decision", "new_hash")
 
 
-def _revise_feed(step: Workspace, batch: DataFrame) -> None:
-    """Judge the batch's polls, and each earlier-seen poll that now follows one of them."""
-    arrived = step.write(ARRIVED, batch)
-    dated = arrived.withColumn("day", day_number("fetched_at"))
-    summaries = dated.groupBy(*ACCOUNT).agg(
-        F.max(F.struct(*FETCH_ORDER, "new_hash")).alias("newest"), F.collect_set("day").alias("new_days")
+def revise_changes(fetches: DataFrame) -> DataFrame:
+    """Turn a stream of fetches into one of feed rows, in which a null ``decision`` withdraws the row.
+
+    Where a poll passes from one state to another, a batch both withdraws and asserts its row, which then stands.
+    """
+    polls = read_contents(fetches.dropna(subset=list(FETCH_ORDER))).select(
+        F.to_json(F.struct(*ACCOUNT)).alias("account"),
+        F.unix_micros("fetched_at").alias("micros"),
+        "fetch_id",
+        F.unhex(fingerprint("content")).alias("fingerprint"),
     )
-    heads = step.matching(HEADS, arrived).join(summaries, list(ACCOUNT), "left_semi")
-    around_late = OBSERVATIONS.during(step, _days_around_late_polls(dated, heads))
-    known = heads.drop("days").unionByName(lookup(around_late, summaries, ACCOUNT, "left_semi"))
-
-    marked = arrived.withColumn("is_new", F.lit(True)).unionByName(known.withColumn("is_new", F.lit(False)))
-    polls = with_previous(marked.groupBy(arrived.columns).agg(F.max("is_new").alias("is_new")), probe=marked)
-    judged = polls.where("is_new OR previous_is_new").withColumn("decision", write_decision())
-    # A poll after the account's last known one cannot be in the feed yet, so it needs no withdrawal.
-    last_known = heads.select(F.max("fetched_at")).scalar()
-    revised = judged.where(F.col("decision").isNotNull() | (F.col("fetched_at") <= last_known))
-
-    advanced = summaries.join(heads, list(ACCOUNT), "left").select(
-        *ACCOUNT,
-        F.inline(F.array(F.greatest("newest", F.struct(*FETCH_ORDER, "new_hash")))),
-        F.array_union("new_days", F.coalesce("days", "new_days")).alias("days"),
+    stretches = polls.mapInArrow(_address, "stretch string, polls binary").groupBy("stretch")
+    schema = "account string, micros long, fetch_id long, fingerprint binary, decision string"
+    revised = stretches.applyInPandasWithState(_revise, schema, "polls binary", "update", GroupStateTimeout.NoTimeout)
+    return revised.select(
+        F.inline(F.array(F.from_json("account", "origin string, username string"))),
+        F.timestamp_micros("micros").alias("fetched_at"),
+        "fetch_id",
+        F.lower(F.hex("fingerprint")).alias("new_hash"),
+        "decision",
     )
-    OBSERVATIONS.append(step, arrived)
-    step.upsert_together((HEADS, advanced), (FEED, revised, F.col("decision").isNull()))
-
-
-def _days_around_late_polls(polls: DataFrame, heads: DataFrame) -> DataFrame:
-    """Spans that hold both neighbours of every late poll: its day, and its account's nearest on either side."""
-    firsts = polls.groupBy(*ACCOUNT, "day").agg(F.min(F.struct(*FETCH_ORDER)).alias("first"))
-    late = firsts.join(heads, list(ACCOUNT)).where(F.col("first") <= F.struct(*FETCH_ORDER))
-    before = F.array_max(F.filter("days", lambda day: day < F.col("day")))
-    after = F.array_min(F.filter("days", lambda day: day > F.col("day")))
-    days = late.select(F.explode(F.array_compact(F.array(before, "day", after))).alias("day"))
-    return days.select((F.col("day") * DAY).alias("start"), ((F.col("day") + 1) * DAY - 1).alias("end"))
+
+
+def share_out(polls: Iterable[Poll]) -> Iterator[tuple[int, int, list[Poll]]]:
+    """The level and number of each stretch that some of an account's polls fall in, and those that it must hear of."""
+    polls = sorted(set(polls))
+    for level, span in enumerate(_SPANS):
+        yield from ((level, number, list(part)) for number, part in groupby(polls, lambda poll: poll.micros // span))
+        polls = _ends(polls, span)
+    yield _TOP, 0, polls
+
+
+def take_in(level: int, known: list[Poll], heard: Iterable[Poll]) -> tuple[list[Poll], dict[Poll, str | None]]:
+    """A stretch's new state, and the decisions in which that differs from the ``known`` one."""
+    polls = sorted({*known, *heard})
+    polls = _ends(polls, _SPANS[level - 1]) if level else polls
+    before, after = _decide(level, known), _decide(level, polls)
+    return polls, {poll: after.get(poll) for poll in before | after if before.get(poll) != after.get(poll)}
+
+
+def _decide(level: int, polls: list[Poll]) -> dict[Poll, str]:
+    def is_left_to_lower(earlier: Poll, later: Poll) -> bool:
+        return level > 0 and earlier.micros // _SPANS[level - 1] == later.micros // _SPANS[level - 1]
+
+    changes = (pair for pair in pairwise(polls) if pair[0].fingerprint != pair[1].fingerprint)
+    updates = {later: "update" for earlier, later in changes if not is_left_to_lower(earlier, later)}
+    return {polls[0]: "create", **updates} if polls and level == _TOP else updates
+
+
+def _ends(polls: list[Poll], span: int) -> list[Poll]:
+    parts = (list(part) for _, part in groupby(polls, lambda poll: poll.micros // span))
+    return [poll for part in parts for poll in part[:1] + part[1:][-1:]]
+
+
+def _address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the polls before the shuffle, so that a stretch gets one row from each batch of them."""
+    for batch in batches:
+        polls_of, mail = defaultdict(list), {}
+        for account, *poll in zip(*batch.to_pydict().values(), strict=True):
+            polls_of[account].append(Poll(*poll))
+        for account, polls in polls_of.items():
+            mail |= {f"{level} {number} {account}": _pack(part) for level, number, part in share_out(polls)}
+        if mail:
+            yield pa.record_batch({"stretch": list(mail), "polls": list(mail.values())})
+
+
+def _revise(key: tuple[str], mail: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    level, _, account = key[0].split(" ", 2)
+    known = _unpack(state.get[0]) if state.exists else []
+    polls, revised = take_in(int(level), known, _unpack(b"".join(packed for rows in mail for packed in rows["polls"])))
+    if polls != known:
+        state.update((_pack(polls),))
+    if revised:
+        rows = [(account, *poll, decision) for poll, decision in revised.items()]
+        yield pd.DataFrame(rows, columns=["account", *Poll._fields, "decision"], dtype=object)
+
+
+def _pack(polls: list[Poll]) -> bytes:
+    return b"".join(struct.pack(_POLL_FORMAT, *poll) for poll in polls)
+
+
+def _unpack(packed: bytes) -> list[Poll]:
+    return list(map(Poll._make, struct.iter_unpack(_POLL_FORMAT, packed)))
+
+
+def _write_revisions(step: Workspace, batch: DataFrame) -> None:
+    revisions = step.write(REVISIONS, batch).groupBy(FEED.columns[:-1]).agg(F.max("decision").alias("decision"))
+    step.upsert(FEED, revisions, removed=F.col("decision").isNull())

@@ -26,9 +26,14 @@ class History:
     schema: str
     time: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The column names, in order."""
+        return [field.split()[0] for field in self.schema.split(",")]
+
     def append(self, workspace: Workspace, rows: DataFrame) -> None:
         """Add ``rows`` to their days."""
-        dated = rows.withColumn("day", day_number(self.time))
+        dated = rows.select(*self.columns, day_number(self.time).alias("day"))
         dated.write.mode("append").partitionBy("day").parquet(f"{workspace.output_dir}/{self.name}")
 
     def during(self, workspace: Workspace, spans: DataFrame) -> DataFrame:
@@ -41,8 +46,8 @@ class History:
         reader = workspace.spark.read.schema(self.schema)
         if not folder_of:
             return reader.parquet().limit(0)
-        touched = F.sequence(whole(F.col("start"), DAY), whole(F.col("end"), DAY))
-        days = spans.withColumn("day", F.explode(touched)).where(F.col("day").isin(list(folder_of)))
+        first, last = whole(F.col("start"), DAY), whole(F.col("end"), DAY)
+        days = spans.withColumn("day", F.explode(F.filter(F.lit(list(folder_of)), lambda day: day.between(first, last))))
         bounds = days.groupBy("day").agg(F.min("start"), F.max("end")).collect()
         inside = F.lit(False)
         for start, end in _merged([(start, end) for _, start, end in bounds]):

@@ -1,9 +1,8 @@
-"""The always-on service led by the panels' user lists.
+"""The always-on service led by the panels' user lists, and its report on every cycle.
 
-A listing replaces its origin's users and notes, so what follows it depends on nothing before it. A
-batch therefore *replays* each origin that it concerns from the listing in force at its earliest row,
-which for rows on time is the newest one. The writes found replace those of that period in a ledger,
-and documents, notes and totals follow from the difference. That is how a late row can also undo a write.
+A batch replays the listed users that it concerns (:mod:`syncline.streaming.periods`). Their new tallies replace
+the stored ones, and documents, notes, totals and the report follow from the difference. That is how a late row
+can also undo a write.
 """
 
 from functools import partial
@@ -12,51 +11,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from syncline.functions.names import account_request_id, created_doc_id, document_title, qualified_name
+from syncline.functions.calls import is_usable
 from syncline.functions.notes import doc_link, named_doc_id, noted_hash, synced_note
-from syncline.functions.text import fingerprint
-from syncline.operators.accounts import extract_state, resolve_urls
-from syncline.operators.as_of import match_as_of
-from syncline.operators.keyed import latest, lookup, mark_found
+from syncline.functions.text import byte_length, fingerprint
+from syncline.operators.changes import OUTCOME_COUNTS
+from syncline.operators.keyed import distinct_keys, latest, lookup
 from syncline.operators.store import SHARED
-from syncline.operators.timeline import Timeline, along
 from syncline.plans.sync.passes import open_state
 from syncline.settings import EXAMPLE_LINK_BASE, require
-from syncline.sources.fetches import read_contents
 from syncline.sources.folders import Stage, scratch_space
-from syncline.sources.listings import HEADER, decode_listings, latest_listings, named_users, rejected_listings
-from syncline.sources.schemas import (
-    ACCOUNT,
-    ACCOUNTS,
-    DOCS,
-    FETCH_ORDER,
-    FETCHES,
-    LISTING_ORDER,
-    LISTINGS,
-    ORIGINS,
-    TableSpec,
-)
+from syncline.sources.listings import HEADER, decode_listings, named_users, rejected_listings
+from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCH_ORDER, FETCHES, LISTING_ORDER, LISTINGS, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.streaming.directory import QUARANTINE
-from syncline.streaming.history import History
+from syncline.streaming.journal import log_batch
+from syncline.streaming.periods import HEADER_SCHEMA, HEADERS, LISTED_USER, SEEN_FETCHES, SEEN_USERS, replay_periods
 from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
-_HEADER = "listing_id bigint, origin string, listed_at timestamp"
-_FETCH = "origin string, username string, fetched_at timestamp, fetch_id bigint"
+_COUNTS = ", ".join(f"{name} bigint" for name in OUTCOME_COUNTS)
 
 ARRIVED = "arrived_listings_and_fetches"
-SEEN_LISTINGS = History("seen_listings", f"{_HEADER}, users array<string>", "listed_at")
-SEEN_FETCHES = History("seen_fetches", f"{_FETCH}, url string, new_hash string, content string", "fetched_at")
-# When each origin was listed, and the time of its last row of either kind.
-HEADERS = TableSpec("listing_headers", _HEADER, ("origin", "listing_id"))
-CLOCKS = TableSpec("origin_clocks", "origin string, end bigint", ("origin",))
-LEDGER = TableSpec(
-    "write_ledger", f"{_FETCH}, listing_id bigint, action string, doc_id string, content string", FETCH_ORDER
+REPORT = TableSpec("service_report", f"{HEADER_SCHEMA}, n_users bigint, {_COUNTS}", ("listing_id",), time="listed_at")
+# What each user's polls did under one listing, and which of them wrote last.
+TALLIES = TableSpec(
+    "listed_user_tallies",
+    f"listing_id bigint, username string, listed_at timestamp, fetch_id bigint, {_COUNTS}",
+    LISTED_USER,
+    time="listed_at",
+)
+# Those last writes by their document. Only the user who created it has its title.
+WRITES = TableSpec(
+    "document_writes",
+    "doc_id string, listing_id bigint, username string, fetched_at timestamp, fetch_id bigint, title string",
+    LISTED_USER,
+    sought_by=("doc_id",),
 )
 # What each written document held before its first write. One that the service made did not exist.
 ORIGINALS = TableSpec("original_contents", "doc_id string, existed boolean, original string", ("doc_id",))
+# Each account's writes, and the last listing that had it.
 TOTALS = TableSpec(
-    "account_totals", "origin string, username string, is_present boolean, n_created bigint, n_updated bigint", ACCOUNT
+    "account_totals",
+    "origin string, username string, is_present boolean, n_created bigint, n_updated bigint, "
+    "listed_at timestamp, listing_id bigint",
+    ACCOUNT,
 )
 
 
@@ -67,11 +64,12 @@ def follow_listings(workspace: Workspace, link_base: str, pace: Pace = Pace()) -
     notes and documents, and a blanked note gets a new document. Bad listings go to ``quarantined_listings``.
     """
     require(link_base=link_base)
-    workspace.adopt(DOCS)
-    workspace.adopt(ACCOUNTS, missing_ok=True)
-    fetches = read_contents(read_stream(workspace, FETCHES, pace)).withColumn("new_hash", fingerprint("content"))
+    workspace.together(partial(workspace.adopt, DOCS), partial(workspace.adopt, ACCOUNTS, missing_ok=True))
+    fetches = read_stream(workspace, FETCHES, pace).dropna(subset=[*ACCOUNT, *FETCH_ORDER, "url"])
+    content = F.when(is_usable(), F.col("body"))
+    polls = fetches.withColumns({"content": content, "new_hash": fingerprint(content)}).select(SEEN_FETCHES.columns)
     listings = decode_listings(read_stream(workspace, LISTINGS, pace).dropna(subset=list(HEADER)))
-    rows = listings.unionByName(fetches.dropna(subset=[*ACCOUNT, *FETCH_ORDER, "url"]), allowMissingColumns=True)
+    rows = listings.unionByName(polls, allowMissingColumns=True)
     return start_stream(workspace, rows, ARRIVED, partial(_sync_batch, link_base=link_base), pace)
 
 
@@ -90,99 +88,81 @@ def sync_from_listings_stream(
     """
     workspace = open_state(spark, input_dir, output_dir)
     follow_listings(workspace, link_base, pace).awaitTermination()
-    accounts = workspace.stored(TOTALS).join(workspace.stored(ACCOUNTS), list(ACCOUNT))
-    served = lookup(accounts.withColumn("doc_id", named_doc_id("note")), workspace.stored(DOCS), ["doc_id"])
-    return served.select(*TOTALS.columns, noted_hash("note").alias("note_hash"), "content")
+    totals = workspace.stored(TOTALS).drop(*LISTING_ORDER)
+    accounts = totals.join(workspace.stored(ACCOUNTS), list(ACCOUNT)).withColumn("doc_id", named_doc_id("note"))
+    served = lookup(accounts, workspace.stored(DOCS), ["doc_id"])
+    return served.select(*totals.columns, noted_hash("note").alias("note_hash"), "content")
+
+
+def service_report_stream(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    link_base: str = EXAMPLE_LINK_BASE,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Run the service that follows the panels' listings, and once it stops return its report on every cycle.
+
+    ``service_report`` has a row per listing: its users, and how many of their polls until the next good
+    listing were skipped, created, changed nothing, updated or failed to. It is current after every batch, and
+    late rows correct it. ``service_log`` gets what each batch added to those counts, or took back.
+    """
+    workspace = open_state(spark, input_dir, output_dir)
+    follow_listings(workspace, link_base, pace).awaitTermination()
+    return workspace.stored(REPORT)
 
 
 def _sync_batch(step: Workspace, batch: DataFrame, link_base: str) -> None:
     arrived = step.write(ARRIVED, batch)
-    new_listings = arrived.where(F.col("listing_state") == "ok").select(*HEADER, "users")
-    new_fetches = arrived.where("fetch_id IS NOT NULL").select(*ACCOUNT, *FETCH_ORDER, "url", "new_hash", "content")
+    listings, fetches = arrived.where("listing_id IS NOT NULL"), arrived.where("fetch_id IS NOT NULL")
+    good = listings.where(F.col("listing_state") == "ok").select(*HEADER, "users")
+    step.together(
+        partial(SEEN_USERS.append, step, latest(named_users(good), LISTED_USER, ["element_no"])),
+        partial(SEEN_FETCHES.append, step, fetches),
+        partial(step.upsert, HEADERS, good.select(*HEADER).distinct()),
+        partial(step.upsert, QUARANTINE, rejected_listings(listings)),
+    )
     with scratch_space(step.spark) as stage:
-        periods = stage(_periods(step, arrived.where("listing_state = 'ok' OR fetch_id IS NOT NULL")))
-        listings = new_listings.unionByName(_within(SEEN_LISTINGS.during(step, periods), "listed_at", periods))
-        fetches = new_fetches.unionByName(_within(SEEN_FETCHES.during(step, periods), "fetched_at", periods))
-        users = stage(_listed_states(listings, step.read(ORIGINS)))
-        writes = stage(_replay(step, listings, users, fetches, stage))
-
-        earliest = F.timestamp_micros(F.lit(periods.agg(F.min("start")).first()[0]).cast("long"))
-        old_writes = _within(step.stored(LEDGER).where(F.col("fetched_at") >= earliest), "fetched_at", periods)
-        signed = writes.withColumn("sign", F.lit(1)).unionByName(old_writes.withColumn("sign", F.lit(-1)))
-        changes = stage(signed.groupBy(LEDGER.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
-        documents = stage(_changed_documents(step, changes))
-        accounts = stage(_accounts(step, listings, users, writes, changes, link_base))
-
-        SEEN_LISTINGS.append(step, new_listings)
-        SEEN_FETCHES.append(step, new_fetches)
+        replayed = stage(replay_periods(step, good.select(*HEADER), fetches, stage))
+        known = step.matching(TALLIES, replayed)
+        known = known.select(*LISTED_USER, F.struct("fetch_id", *OUTCOME_COUNTS).alias("known"))
+        compared = replayed.join(known, list(LISTED_USER), "left")
+        tallies, outcomes = step.write_observed("batch_tallies", compared, *_gains(*OUTCOME_COUNTS))
+
+        rewritten = tallies.where(_has_another_write())
+        step.upsert_together((WRITES, rewritten, F.col("fetch_id").isNull()), (TALLIES, tallies))
+        sizes = F.count("*").alias("n_documents_written"), F.sum(byte_length("content")).alias("bytes_written")
+        documents, written = step.write_observed("batch_documents", _documents(step, rewritten, stage), *sizes)
+        accounts = stage(_accounts(step, tallies, link_base))
+
+        step.upsert_together((DOCS, documents, F.col("is_undone")), (ORIGINALS, documents.where("is_first_write")))
         step.upsert_together(
-            (DOCS, documents, F.col("is_undone")),
-            (ORIGINALS, documents.where("is_first_write")),
-            (LEDGER, latest(changes, FETCH_ORDER, ["sign"]), F.col("sign") < 0),
-            (HEADERS, new_listings.select(*HEADER).distinct()),
-            (CLOCKS, periods),
-            (QUARANTINE, rejected_listings(arrived)),
-            (TOTALS, accounts),
+            (ACCOUNTS, accounts.where("has_new_note")), (TOTALS, accounts), (REPORT, _report(step, listings, tallies))
         )
-        step.upsert(ACCOUNTS, accounts)
-
-
-def _periods(step: Workspace, rows: DataFrame) -> DataFrame:
-    """For each ``origin`` of the rows, the ``start`` and ``end`` of its replay in microseconds."""
-    time, listed_at = F.unix_micros(F.coalesce("listed_at", "fetched_at")), F.unix_micros("listed_at")
-    spans = rows.groupBy("origin").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    earlier = lookup(step.matching(HEADERS, rows), spans, ["origin"], "inner").where(listed_at <= F.col("first"))
-    in_force = earlier.groupBy("origin").agg(F.max(listed_at).alias("start"))
-    known = spans.join(in_force, "origin", "left").join(step.matching(CLOCKS, rows), "origin", "left")
-    return known.select("origin", F.least("first", "start").alias("start"), F.greatest("last", "end").alias("end"))
-
-
-def _within(rows: DataFrame, time: str, periods: DataFrame) -> DataFrame:
-    return lookup(rows, periods, ["origin"], "inner").where(F.unix_micros(time) >= F.col("start")).select(rows.columns)
+    log_batch(step, outcomes | written)
 
 
-def _listed_states(listings: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each user of each listing, with the resolved ``url`` and the state in the listed note."""
-    users = latest(named_users(listings), ["listing_id", "username"], ["element_no"]).drop("element_no")
-    return extract_state(resolve_urls(users, origins))
+def _gains(*counts: str) -> list[Column]:
+    """Aggregates of by how much the replayed counts exceed the known ones."""
+    return [F.sum(F.col(name) - F.coalesce(f"known.{name}", F.lit(0))).alias(name) for name in counts]
 
 
-def _replay(step: Workspace, listings: DataFrame, users: DataFrame, fetches: DataFrame, stage: Stage) -> DataFrame:
-    """The ledger rows of the fetches that write. Under one listing, each is compared with the one before."""
-    keys, is_new = (*ACCOUNT, "listing_id"), F.col("doc_id").isNull()
+def _has_another_write() -> Column:
+    return ~F.col("fetch_id").eqNullSafe(F.col("known.fetch_id"))
 
-    def look_back(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.neighbours(rows, previous={"previous_hash": "new_hash"})
 
-    placed = match_as_of(fetches.drop("content"), listings, ["origin"], "fetched_at", LISTING_ORDER).drop("listed_at")
-    polls = stage(lookup(placed, users.select(*keys, "url", "doc_id", "old_hash"), [*keys, "url"], "inner"))
-    differs = ~F.col("new_hash").eqNullSafe(F.coalesce("previous_hash", "old_hash"))
-    action = F.when(is_new & F.col("previous_hash").isNull(), "create").when(differs, "update")
-    new_id = created_doc_id(account_request_id(F.concat(F.lit("listing"), "listing_id")))
-    judged = along(polls, keys, FETCH_ORDER, look_back).withColumn("action", action).where("action IS NOT NULL")
-    attempts = stage(judged.withColumn("doc_id", F.coalesce("doc_id", new_id)))
-
-    made = attempts.where(F.col("action") == "create").select("doc_id")
-    existing = step.matching(DOCS, attempts).select("doc_id").union(made).distinct()
-    writes = lookup(attempts, existing, ["doc_id"], "left_semi")
-    texts = lookup(fetches, writes.select("fetch_id"), ["fetch_id"], "left_semi").select("fetch_id", "content")
-    return writes.join(texts.distinct(), "fetch_id").select(LEDGER.columns)
-
-
-def _changed_documents(step: Workspace, changes: DataFrame) -> DataFrame:
+def _documents(step: Workspace, rewritten: DataFrame, stage: Stage) -> DataFrame:
     """Each document whose writes changed, as its last write leaves it, or as it was if none is left."""
-    touched = changes.select("doc_id").distinct()
-    # Older writes matter only where one was undone; else just those that came after a new one.
-    since = changes.agg(F.when(F.min("sign") > 0, F.unix_micros(F.min("fetched_at")))).first()[0]
-    ledger = step.stored(LEDGER)
-    ledger = ledger if since is None else ledger.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(since)))
-    standing = lookup(ledger, touched, ["doc_id"], "left_semi").join(changes, list(FETCH_ORDER), "left_anti")
-    writes = standing.unionByName(changes.where("sign > 0").drop("sign"))
-    creator = F.max(F.when(F.col("action") == "create", document_title(qualified_name()))).alias("new_title")
-    last = writes.groupBy("doc_id").agg(F.max_by("content", F.struct(*FETCH_ORDER)).alias("written"), creator)
-
-    known = touched.join(last, "doc_id", "left").join(step.matching(DOCS, changes), "doc_id", "left")
-    known = known.join(step.matching(ORIGINALS, changes), "doc_id", "left")
+    standing = step.at_step(None).matching(WRITES, rewritten).groupBy("doc_id")
+    last = standing.agg(F.max(F.struct(*FETCH_ORDER)).alias("last"), F.max("title").alias("new_title"))
+    touched = stage(distinct_keys(rewritten, ["doc_id"]).join(last, "doc_id", "left").select("*", "last.*"))
+
+    moments = touched.select(*(F.unix_micros("fetched_at").alias(bound) for bound in ("start", "end")))
+    winners = SEEN_FETCHES.during(step, moments).join(distinct_keys(touched, ["fetch_id"]), "fetch_id", "left_semi")
+    known = lookup(touched, winners.select("fetch_id", F.col("content").alias("written")).distinct(), ["fetch_id"])
+    for table in (DOCS, ORIGINALS):
+        known = known.join(step.matching(table, touched), "doc_id", "left")
     is_first_write = F.col("existed").isNull()
     existed = F.coalesce("existed", F.col("trashed").isNotNull())
     original = F.when(is_first_write, F.col("content")).otherwise(F.col("original"))
@@ -199,28 +179,32 @@ def _changed_documents(step: Workspace, changes: DataFrame) -> DataFrame:
     )
 
 
-def _accounts(
-    step: Workspace, listings: DataFrame, users: DataFrame, writes: DataFrame, changes: DataFrame, link_base: str
-) -> DataFrame:
-    """The replayed accounts as last listed, with the note of their last write since, and their new totals."""
-
-    def total(action: str) -> Column:
-        return F.sum(F.when(F.col("action") == action, F.col("sign"))).alias(f"{action}s")
-
-    keys = [*ACCOUNT, "listing_id"]
-    note = synced_note(doc_link("doc_id", link_base), fingerprint("content"), "username").alias("written_note")
-    notes = latest(writes.select(*keys, *FETCH_ORDER, note), keys, FETCH_ORDER)
-    accounts = (
-        latest(users.select(*ACCOUNTS.columns, *LISTING_ORDER), ACCOUNT, LISTING_ORDER)
-        .join(notes, keys, "left")
-        .join(changes.groupBy(*ACCOUNT).agg(total("create"), total("update")), list(ACCOUNT), "left")
-        .join(step.matching(TOTALS, users).drop("is_present"), list(ACCOUNT), "left")
-        .fillna(0, ["creates", "updates", "n_created", "n_updated"])
-    )
-    return mark_found(accounts, latest_listings(listings.select(*HEADER)), ["listing_id"], "is_present").withColumns(
-        {
-            "note": F.coalesce("written_note", "note"),
-            "n_created": F.col("n_created") + F.col("creates"),
-            "n_updated": F.col("n_updated") + F.col("updates"),
-        }
+def _accounts(step: Workspace, tallies: DataFrame, link_base: str) -> DataFrame:
+    """The replayed accounts with their new totals. Only the last listing that has an account decides its note."""
+    note = F.coalesce(synced_note(doc_link("doc_id", link_base), "new_hash", "username"), "note").alias("note")
+    is_news = (F.col("known").isNull() | _has_another_write()).alias("is_news")
+    sighting = F.struct(F.struct(*LISTING_ORDER).alias("listing"), "is_current", is_news, "subscription_url", note)
+    replayed = tallies.groupBy(*ACCOUNT).agg(F.max(sighting).alias("last"), *_gains("n_created", "n_updated"))
+
+    before = F.struct(F.struct(*LISTING_ORDER).alias("listing"), "is_present", "n_created", "n_updated")
+    totals = step.matching(TOTALS, tallies).select(*ACCOUNT, before.alias("before"))
+    is_last = F.col("before").isNull() | (F.col("last.listing") >= F.col("before.listing"))
+    return replayed.join(totals, list(ACCOUNT), "left").select(
+        *ACCOUNT,
+        "last.subscription_url",
+        "last.note",
+        (is_last & F.col("last.is_news")).alias("has_new_note"),
+        F.when(is_last, F.col("last.is_current")).otherwise(F.col("before.is_present")).alias("is_present"),
+        *((F.col(name) + F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in ("n_created", "n_updated")),
+        F.inline(F.array(F.greatest("last.listing", "before.listing"))),
     )
+
+
+def _report(step: Workspace, listings: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The report's rows for the batch's listings, and for those whose users it replayed."""
+    opened = listings.select(*HEADER, F.array_size("users").cast("long").alias("n_users"))
+    gained = tallies.groupBy(*HEADER).agg(*_gains(*OUTCOME_COUNTS))
+    known = step.matching(REPORT, listings.select(*HEADER).union(tallies.select(*HEADER)))
+    parts = known.unionByName(opened, allowMissingColumns=True).unionByName(gained, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in OUTCOME_COUNTS)
+    return parts.groupBy(*HEADER).agg(F.max("n_users").alias("n_users"), *sums).fillna(0)

@@ -24,7 +24,10 @@ _SUBJECT = ("text", "name")
 ARRIVED = "arrived_polls_and_creates"
 EVENTS = History("polls_and_creates", "at timestamp, is_poll boolean, id string, name string, text binary", "at")
 PROVENANCE = TableSpec(
-    "create_provenance", "request_id string, name string, fetch_id bigint, lag_ms bigint", ("request_id",)
+    "create_provenance",
+    "request_id string, name string, fetch_id bigint, lag_ms bigint, received_at timestamp",
+    ("request_id",),
+    time="received_at",
 )
 
 
@@ -51,7 +54,7 @@ def create_provenance_stream(
     )
     events = polls.union(creates).toDF("at", "is_poll", "id", "name", "text")
     start_stream(workspace, events, ARRIVED, _match_creates, pace).awaitTermination()
-    return workspace.stored(PROVENANCE)
+    return workspace.stored(PROVENANCE).drop("received_at")
 
 
 def _match_creates(step: Workspace, batch: DataFrame) -> None:
@@ -75,6 +78,7 @@ def _match_creates(step: Workspace, batch: DataFrame) -> None:
         "name",
         F.when(lag <= MAX_LAG, F.col("fetch_id")).alias("fetch_id"),
         F.when(lag <= MAX_LAG, whole(lag, MILLISECOND)).alias("lag_ms"),
+        F.col("at").alias("received_at"),
     )
     EVENTS.append(step, arrived)
     step.upsert(PROVENANCE, matches)

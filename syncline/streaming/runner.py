@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from syncline.settings import DEFAULT_CHECK_INTERVAL_S
-from syncline.sources.folders import find_paths, is_local
+from syncline.sources.folders import is_local
 from syncline.sources.schemas import TableSpec
 from syncline.sources.tables import Workspace
 
@@ -21,8 +21,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,19 +43,6 @@ def read_stream(workspace: Workspace, spec: TableSpec, pace: Pace) -> DataFrame:
     return reader.parquet(f"{workspace.input_dir}/{{{spec.name}.parquet}}")
 
 
-def watch_tables(workspace: Workspace, *specs: TableSpec) -> DataFrame:
-    """A stream of the ``path`` of each file that lands in these input tables, or with which a job replaces one."""
-    places = ",".join(f"{spec.name}.parquet,{spec.name}/*-full-*" for spec in specs)
-    reader = workspace.spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
-    return reader.load(f"{workspace.input_dir}/{{{places}}}").select("path")
-
-
-def watched_paths(workspace: Workspace, *specs: TableSpec) -> set[str]:
-    """What stands for the state of the tables that :func:`watch_tables` follows: it changes when they do."""
-    places = ",".join(f"{spec.name}.parquet/*,{spec.name}/*-full-*/_SUCCESS" for spec in specs)
-    return set(find_paths(workspace.spark, f"{workspace.input_dir}/{{{places}}}"))
-
-
 def start_stream(
     workspace: Workspace, rows: DataFrame, table: str, handle: Callable[[Workspace, DataFrame], object], pace: Pace
 ) -> StreamingQuery:
@@ -84,7 +69,12 @@ def start_stream(
 
 def maintain(workspace: Workspace, aggregate: DataFrame, spec: TableSpec, pace: Pace) -> StreamingQuery:
     """Keep a streaming aggregate in a table, upserting the groups that each batch changes."""
-    return start_stream(workspace, aggregate, spec.name, lambda step, batch: step.upsert(spec, batch), pace)
+    changed = f"changed_{spec.name}"
+
+    def merge(step: Workspace, batch: DataFrame) -> None:
+        step.upsert(spec, step.write(changed, batch))
+
+    return start_stream(workspace, aggregate, changed, merge, pace)
 
 
 @contextmanager

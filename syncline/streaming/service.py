@@ -5,22 +5,34 @@ batched or ordered. An account is a *writer* once any fetch of its URL has diffe
 document holds the text of the latest fetch of any of its writers.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from syncline.functions.notes import named_doc_id, noted_hash
-from syncline.functions.text import digest, fingerprint
+from syncline.functions.text import byte_length, digest, fingerprint
 from syncline.operators.accounts import extract_state, resolve_urls, upsert_accounts
-from syncline.operators.changes import attach_contents, build_requests, classify_changes, settle_changes, was_written
+from syncline.operators.changes import (
+    POLL_OUTCOMES,
+    attach_contents,
+    build_requests,
+    classify_changes,
+    settle_changes,
+    was_written,
+)
 from syncline.operators.keyed import latest, mark_found
 from syncline.operators.store import store_stamp, written_documents
 from syncline.plans.sync.passes import open_state
 from syncline.settings import EXAMPLE_LINK_BASE, require
 from syncline.sources.fetches import read_contents
+from syncline.sources.folders import scratch_space
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCH_ORDER, FETCHES, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace, read_landed
-from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream, watch_tables, watched_paths
+from syncline.streaming.inputs import InputWatch
+from syncline.streaming.journal import log_batch
+from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
 _PLACE = "fetched_at timestamp, fetch_id bigint"
 
@@ -34,7 +46,7 @@ SUBSCRIBERS = TableSpec(
     "origin string, username string, url string, input_url string, input_note string, old_doc_id string, "
     "is_writer boolean",
     ACCOUNT,
-    sought_by="url",
+    sought_by=("url",),
 )
 # The fetch whose text each document holds, and the digest of that text.
 SOURCES = TableSpec(
@@ -46,15 +58,19 @@ ARRIVED, OUTCOMES = "arrived_contents", "batch_outcomes"
 def sync_stream(workspace: Workspace, link_base: str, pace: Pace = Pace()) -> StreamingQuery:
     """Start the service, which by default looks for new fetches and accounts every 60 seconds.
 
-    A batch plans only the accounts whose URL it brings news of. All accounts are planned after a start,
-    and when the input's accounts or origins change, so a new account is synced from texts that came
-    before it. Only what changed is written, ``docs`` before ``accounts``.
+    A batch plans only the accounts whose URL it has a fetch of, and reads and writes only their buckets. All
+    accounts are planned after a start, and when the input's accounts or origins change, so a new account is synced
+    from texts that came before it. ``docs`` is written before ``accounts``, and then the batch's totals are
+    appended to ``service_log``.
     """
     require(link_base=link_base)
     workspace.adopt(DOCS)
     contents = read_contents(read_stream(workspace, FETCHES, pace)).select("url", *FETCH_ORDER, "content")
-    rows = contents.unionByName(watch_tables(workspace, ACCOUNTS, ORIGINS), allowMissingColumns=True)
-    return start_stream(workspace, rows, ARRIVED, _Service(workspace, link_base).sync_batch, pace)
+    inputs = InputWatch(workspace, ARRIVED, ACCOUNTS, ORIGINS)
+    rows = contents.unionByName(inputs.changes(), allowMissingColumns=True)
+    query = start_stream(workspace, rows, ARRIVED, _Service(workspace, inputs, link_base).sync_batch, pace)
+    inputs.follow(query, pace)
+    return query
 
 
 def sync_service_stream(
@@ -94,38 +110,51 @@ def sync_service_stream(
 class _Service:
     """One run of the service. New ids derive from the store's stamp at its start, and from the batch."""
 
-    def __init__(self, workspace: Workspace, link_base: str):
+    def __init__(self, workspace: Workspace, inputs: InputWatch, link_base: str):
+        self._inputs = inputs
         self._link_base = link_base
         self._stamp = workspace.spark.range(1, numPartitions=1).select(store_stamp(workspace.stored(DOCS))).first()[0]
-        self._reconciled: set[str] | None = None
+        self._reconciled: frozenset | None = None
 
     def sync_batch(self, step: Workspace, batch: DataFrame) -> None:
         """Advance the contents, record the outcomes of the accounts that this concerns, and write those out."""
-        advanced = _advance_contents(step, batch.drop("path").dropna())
-        inputs, is_rerun = watched_paths(step, ACCOUNTS, ORIGINS), step.wrote(OUTCOMES)
-        if inputs == self._reconciled:
-            plan = _plan(_subscribers_of(step, advanced), advanced)
-            docs = step.matching(DOCS, plan)
-        else:
-            plan, docs = _plan(_reconcile(step), step.at_step(None).stored(CONTENTS)), step.stored(DOCS)
-        cycle = F.xxhash64(F.lit(self._stamp), F.lit(step.step))
-        _write_out(step, step.write(OUTCOMES, settle_changes(plan, docs, self._link_base, cycle)))
+        offered = step.write(ARRIVED, _offers(batch.drop("path").dropna()))
+        inputs, is_rerun, now = self._inputs.state(), step.wrote(OUTCOMES), step.at_step(None)
+        plans_all = inputs != self._reconciled
+        with scratch_space(step.spark) as stage:
+            accounts = _reconcile(step) if plans_all else _subscribers_of(step, offered)
+            accounts, _ = step.together(partial(stage, extract_state(accounts)), partial(_advance, step, offered))
+            if plans_all:
+                contents, docs = now.stored(CONTENTS), step.stored(DOCS)
+            else:
+                contents, docs = now.matching(CONTENTS, offered), step.matching(DOCS, accounts)
+            cycle = F.xxhash64(F.lit(self._stamp), F.lit(step.step))
+            settled = settle_changes(_plan(accounts, contents), docs, self._link_base, cycle, accounts)
+            outcomes, totals = step.write_observed(OUTCOMES, settled, *_outcome_counts())
+        log_batch(step, totals | _write_out(step, outcomes))
         self._reconciled = None if is_rerun else inputs
 
 
-def _advance_contents(step: Workspace, fetches: DataFrame) -> DataFrame:
-    """Store and return the contents of the URLs for which the batch has a later fetch, or a first variation."""
+def _offers(fetches: DataFrame) -> DataFrame:
+    """Each URL's latest fetch in the batch, and whether its fetches there differ."""
     hashed = fetches.withColumn("new_hash", fingerprint("content"))
-    fetch = F.struct(*FETCH_ORDER, "new_hash", "content")
-    offered = hashed.groupBy(F.xxhash64("url"), "url").agg(
-        F.max(fetch).alias("offered"), (F.min("new_hash") != F.max("new_hash")).alias("varies")
+    offers = hashed.groupBy(F.xxhash64("url"), "url").agg(
+        F.max(_fetch()).alias("offered"), (F.min("new_hash") != F.max("new_hash")).alias("varies")
     )
-    offered = step.write(ARRIVED, offered.select("url", "offered", "varies"))
-    known = step.matching(CONTENTS, offered).select("url", fetch.alias("known"), F.col("varied").alias("had_varied"))
+    return offers.select("url", "offered", "varies")
+
+
+def _advance(step: Workspace, offered: DataFrame) -> None:
+    """Store the contents of the URLs for which the batch has a later fetch, or a first variation."""
+    known = step.matching(CONTENTS, offered).select("url", _fetch().alias("known"), F.col("varied").alias("had_varied"))
     varied = F.col("varies") | F.col("had_varied") | (F.col("offered.new_hash") != F.col("known.new_hash"))
     merged = offered.join(known, "url", "left").withColumn("varied", varied.eqNullSafe(True))
     news = merged.where("known IS NULL OR offered > known OR varied != had_varied")
-    return step.upsert(CONTENTS, news.select("url", "varied", F.inline(F.array(F.greatest("offered", "known")))))
+    step.upsert(CONTENTS, news.select("url", "varied", F.inline(F.array(F.greatest("offered", "known")))))
+
+
+def _fetch() -> Column:
+    return F.struct(*FETCH_ORDER, "new_hash", "content")
 
 
 def _subscribers_of(step: Workspace, contents: DataFrame) -> DataFrame:
@@ -170,24 +199,41 @@ def _state() -> Column:
 
 def _plan(accounts: DataFrame, contents: DataFrame) -> DataFrame:
     """Classify the accounts. A writer offers its latest text even if that is the one in its note."""
-    plan = classify_changes(attach_contents(extract_state(accounts.drop("given")), contents))
+    plan = classify_changes(attach_contents(accounts.drop("given"), contents))
     offers = (F.col("decision") == "unchanged") & (F.col("is_writer") | F.col("varied"))
     return plan.withColumn("decision", F.when(offers, "update").otherwise(F.col("decision")))
 
 
-def _write_out(step: Workspace, outcomes: DataFrame) -> None:
-    """Give each document the latest offer, unless it holds a later fetch of another account; then write the notes."""
+def _outcome_counts() -> list[Column]:
+    """Aggregates that count accounts by outcome. A writer that offers the text in its note is unchanged."""
+    is_as_noted = (F.col("decision") == "update") & (F.col("new_hash") == F.col("old_hash"))
+    outcome = F.when(is_as_noted, "unchanged").otherwise(F.col("outcome"))
+    return [F.count_if(outcome == name).alias(f"n_{name}") for name in POLL_OUTCOMES]
+
+
+def _write_out(step: Workspace, outcomes: DataFrame) -> dict[str, int | None]:
+    """Give each document the latest offer, unless it holds a later fetch of another account; then write the notes.
+
+    Returns the number and the bytes of the documents whose text this changed.
+    """
     order = (*FETCH_ORDER, *ACCOUNT)
     offers = outcomes.where(was_written()).withColumn("doc_id", named_doc_id("note"))
     best = latest(offers.select("doc_id", *order, "decision", "cycle", "content"), ["doc_id"], order)
     held = step.matching(SOURCES, offers).select("doc_id", F.struct(*order).alias("held"), F.col("text").alias("old"))
     won = best.join(held, "doc_id", "left").withColumn("text", digest("content"))
-    is_own = F.struct(*ACCOUNT) == F.struct("held.origin", "held.username")
-    won = won.where(F.col("held").isNull() | (F.struct(*order) > F.col("held")) | is_own)
-    commands = build_requests(won.where(~F.col("text").eqNullSafe(F.col("old"))), F.col("cycle"))
-
+    place, is_own = F.struct(*order), F.struct(*ACCOUNT) == F.struct("held.origin", "held.username")
+    won = won.where(F.col("held").isNull() | (place > F.col("held")) | (is_own & (place != F.col("held"))))
+    won = won.withColumn("content", F.when(~F.col("text").eqNullSafe(F.col("old")), F.col("content")))
+    sizes = F.count("content").alias("n_documents_written"), F.sum(byte_length("content")).alias("bytes_written")
+    won, totals = step.write_observed("batch_documents", won, *sizes)
+
+    rewritten = won.where(F.col("content").isNotNull())
+    documents = written_documents(step.matching(DOCS, rewritten), build_requests(rewritten, F.col("cycle")))
     changed = outcomes.withColumn("is_writer", F.col("is_writer") | was_written())
-    changed = changed.where(~_state().eqNullSafe(F.col("before")))
-    documents = written_documents(step.matching(DOCS, offers), commands)
-    step.upsert_together((DOCS, documents), (SOURCES, won), (SUBSCRIBERS, changed))
+    changed = changed.where(~_state().eqNullSafe(F.col("before"))).withColumn("has_left", F.lit(False))
+    # An account with a new URL also has to leave the bucket of its old one.
+    moved = changed.where(F.col("before").isNotNull() & ~F.col("url").eqNullSafe(F.col("before.url")))
+    subscribers = changed.union(moved.withColumns({"url": F.col("before.url"), "has_left": F.lit(True)}))
+    step.upsert_together((DOCS, documents), (SOURCES, won), (SUBSCRIBERS, subscribers, F.col("has_left")))
     step.upsert(ACCOUNTS, changed)
+    return totals

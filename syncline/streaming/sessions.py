@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from syncline.functions.text import digest
 from syncline.functions.times import MINUTE, micros_between, start_of
+from syncline.operators.keyed import lookup
 from syncline.sources.logs import USERS_LISTED, parse_lines
 from syncline.sources.schemas import LOG_LINES, TableSpec
 from syncline.sources.tables import Workspace
@@ -14,12 +15,13 @@ MAX_SILENCE = 30 * MINUTE
 
 _COUNTS = ("n_lines", "n_cycles", "n_errors")
 
+ARRIVED = "arrived_activity"
 SESSIONS = TableSpec(
     "service_sessions",
     "origin string, started_at timestamp, ended_at timestamp, n_lines bigint, n_cycles bigint, n_errors bigint",
     ("origin", "started_at"),
+    sought_by=("origin",),
 )
-ACTIVITY = TableSpec("service_activity", f"slot timestamp, {SESSIONS.schema}", ("origin", "slot"))
 
 
 def service_sessions_stream(
@@ -27,11 +29,11 @@ def service_sessions_stream(
 ) -> DataFrame:
     """Keep each origin's sessions in ``service_sessions``; over 30 silent minutes start a new one.
 
-    Lines are first totalled in half-hour slots, within which no session can end. Sessions are made
-    of slots, of which even the busiest origin has 48 a day, and a late line may join two of them.
+    A batch's new lines are totalled in half-hour slots, within which no session can end, and of which even the
+    busiest origin has 48 a day. They are merged with the stored sessions near them, so a late line may join two.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    activity = (
+    lines = (
         parse_lines(read_stream(workspace, LOG_LINES, pace))
         .where(F.col("logged_at").isNotNull())
         .select(
@@ -42,25 +44,17 @@ def service_sessions_stream(
             (F.col("level") == "ERROR").alias("is_error"),
         )
         .dropDuplicates(["origin", "line"])
-        .groupBy("origin", start_of("logged_at", MAX_SILENCE).alias("slot"))
-        .agg(
-            F.min("logged_at").alias("started_at"),
-            F.max("logged_at").alias("ended_at"),
-            F.count("*").alias("n_lines"),
-            F.count_if("is_cycle").alias("n_cycles"),
-            F.count_if("is_error").alias("n_errors"),
-        )
     )
-    start_stream(workspace, activity, ACTIVITY.name, _revise_sessions, pace).awaitTermination()
+    start_stream(workspace, lines, ARRIVED, _extend_sessions, pace).awaitTermination()
     return workspace.stored(SESSIONS)
 
 
-def join_slots(slots: DataFrame) -> DataFrame:
-    """Merge each origin's slots into sessions."""
-    in_time = Window.partitionBy("origin").orderBy("slot")
-    silence = micros_between(F.lag("ended_at").over(in_time), "started_at")
+def join_stretches(stretches: DataFrame) -> DataFrame:
+    """Merge each origin's stretches of activity, which may overlap, into sessions."""
+    in_time = Window.partitionBy("origin").orderBy("started_at")
+    active_until = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("after_break", silence > MAX_SILENCE)
+        stretches.withColumn("after_break", micros_between(active_until, "started_at") > MAX_SILENCE)
         .withColumn("session_no", F.count_if("after_break").over(in_time))
         .groupBy("origin", "session_no")
         .agg(
@@ -72,13 +66,19 @@ def join_slots(slots: DataFrame) -> DataFrame:
     )
 
 
-def _revise_sessions(step: Workspace, batch: DataFrame) -> None:
-    """Rebuild the sessions of the origins in the batch, and write those that grew or were absorbed."""
-    origins = step.upsert(ACTIVITY, batch).select("origin").distinct()
-    sessions = join_slots(step.at_step(None).stored(ACTIVITY).join(origins, "origin", "left_semi"))
-    known = step.stored(SESSIONS).join(origins, "origin", "left_semi")
-    compared = sessions.join(
-        known.select(*SESSIONS.keys, F.col("n_lines").alias("n_known")), list(SESSIONS.keys), "full"
+def _extend_sessions(step: Workspace, lines: DataFrame) -> None:
+    """Replace the sessions that the batch's lines can reach by what they become with those."""
+    totals = lines.groupBy("origin", start_of("logged_at", MAX_SILENCE)).agg(
+        F.min("logged_at").alias("started_at"),
+        F.max("logged_at").alias("ended_at"),
+        F.count("*").alias("n_lines"),
+        F.count_if("is_cycle").alias("n_cycles"),
+        F.count_if("is_error").alias("n_errors"),
     )
-    n_lines = F.col("n_lines")
-    step.upsert(SESSIONS, compared.where(~n_lines.eqNullSafe(F.col("n_known"))), removed=n_lines.isNull())
+    slots = step.write(ARRIVED, totals.select(SESSIONS.columns))
+    reach = slots.groupBy("origin").agg(F.min("started_at").alias("first"), F.max("ended_at").alias("last"))
+    distance = F.greatest(micros_between("ended_at", "first"), micros_between("last", "started_at"))
+    near = lookup(step.matching(SESSIONS, slots), reach, ["origin"]).where(distance <= MAX_SILENCE)
+    near = near.select(SESSIONS.columns)
+    merged = join_stretches(slots.unionByName(near)).withColumn("is_absorbed", F.lit(False))
+    step.upsert(SESSIONS, merged.unionByName(near.withColumn("is_absorbed", F.lit(True))), F.col("is_absorbed"))

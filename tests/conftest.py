@@ -70,3 +70,20 @@ def eager_slicing(monkeypatch):
     """Treat a key as hot by its share alone, so that small tables take the sliced path."""
     monkeypatch.setattr(timeline, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(timeline, "MIN_HOT_ROWS", 1)
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that sets one of the session's settings until the test ends."""
+    before = {}
+
+    def choose(key, value):
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield choose
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -54,14 +54,17 @@ def request(action, **fields):
     return json.dumps({"secret": SECRET, "action": action, **fields})
 
 
-def land(folder, spec, rows):
-    """Add one file of ``rows`` to a landed table."""
+def write_file(path, spec, rows):
     fields = (field.split() for field in spec.schema.split(","))
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in fields})
-    table_dir = Path(folder) / f"{spec.name}.parquet"
-    table_dir.mkdir(parents=True, exist_ok=True)
-    records = [dict(zip(spec.columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, schema), table_dir / f"{uuid.uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(spec.columns, row, strict=True)) for row in rows], schema), path)
+    return path
+
+
+def land(folder, spec, rows):
+    """Add one file of ``rows`` to a landed table, and return its path."""
+    return write_file(Path(folder, f"{spec.name}.parquet", f"{uuid.uuid4().hex}.parquet"), spec, rows)
 
 
 def land_tables(folder, **tables):

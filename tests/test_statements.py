@@ -24,6 +24,8 @@ ORDERED_BY_KEY = [
     "document_versions",
     "fetch_outages",
     "poll_coverage",
+    "served_text_history",
+    "service_report_stream",
     "sync_backfill",
     "unfinished_writes",
 ]

@@ -1,6 +1,8 @@
 """Streams give the stated result whatever the batching and arrival order, across stops and restarts."""
 
 import json
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,17 +10,18 @@ from pyspark.sql import functions as F
 
 from syncline.functions.notes import named_doc_id, noted_hash
 from syncline.functions.text import fingerprint
+from syncline.operators.changes import OUTCOME_COUNTS
 from syncline.plans.accounts.ingest import merge_account_sources
 from syncline.plans.documents.upkeep import orphan_document_cleanup
 from syncline.settings import EXAMPLE_LINK_BASE
-from syncline.sources import tables
-from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LISTINGS, LOG_LINES, RAW_REQUESTS
+from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LISTINGS, LOG_LINES, ORIGINS, RAW_REQUESTS
 from syncline.sources.tables import Workspace, read_table
 from syncline.streaming.alerts import fetch_failure_windows_stream, rejected_requests_stream
 from syncline.streaming.directory import account_directory_stream
 from syncline.streaming.endpoint import WAITING, request_endpoint_stream
 from syncline.streaming.feed import change_feed_stream
-from syncline.streaming.listed import sync_from_listings_stream
+from syncline.streaming.journal import read_service_log
+from syncline.streaming.listed import service_report_stream, sync_from_listings_stream
 from syncline.streaming.provenance import create_provenance_stream
 from syncline.streaming.runner import Pace
 from syncline.streaming.service import sync_service_stream, sync_stream
@@ -36,6 +39,7 @@ from tests.support import (
     rows_of,
     short_hash,
     stop_before_writing,
+    write_file,
     written,
 )
 
@@ -71,7 +75,6 @@ def test_shuffled_batches_and_a_stop_mid_batch(
         for name in followed:
             land(input_dir, LANDED[name], odd_rows[name][number::3])
 
-    monkeypatch.setattr(tables, "MAX_DELTAS", 1)
     for name in LANDED.keys() - followed:
         land(input_dir, LANDED[name], odd_rows[name])
     land_third(0)
@@ -85,6 +88,15 @@ def test_shuffled_batches_and_a_stop_mid_batch(
     if Workspace(spark, input_dir, output_dir).versions(DOCS.name):
         job(spark, input_dir, f"{output_dir}-at-once")
         assert written_state(spark, output_dir) == written_state(spark, f"{output_dir}-at-once")
+    if job is sync_from_listings_stream:
+        report = service_report_stream(spark, input_dir, output_dir)
+        assert_as_stated(service_report_stream, report, input_dir)
+        log = read_service_log(spark, output_dir)
+        assert rows_of(log.groupBy().sum(*OUTCOME_COUNTS)) == rows_of(report.groupBy().sum(*OUTCOME_COUNTS))
+    if job in (sync_service_stream, sync_from_listings_stream):
+        batches, n_created = zip(*rows_of(read_service_log(spark, output_dir), "batch", "n_created"), strict=True)
+        assert [batch.rpartition(".")[2] for batch in batches] == [str(number) for number in range(len(batches))]
+        assert sum(n_created) == read_table(spark, output_dir, DOCS).count() - len(odd_rows["docs"])
 
 
 def poll(fetch_id, text, status=200, url="https://o/s"):
@@ -159,6 +171,30 @@ def test_the_service_picks_up_accounts_and_keeps_one_current_document_each(spark
     assert owners == [("joined later", "joined_later"), ("merged", "merged"), ("u", "u")]
 
 
+def test_the_service_follows_an_account_file_that_is_rewritten_in_place(spark, input_dir, output_dir):
+    def finish_batches(n_batches):
+        deadline = time.monotonic() + 180
+        while len(list(Path(output_dir).glob("service_log/*/_SUCCESS"))) < n_batches:
+            assert service.isActive and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    accounts = write_file(Path(input_dir, "accounts.parquet"), ACCOUNTS, [("o", "a", "s", None)])
+    land(input_dir, ORIGINS, [])
+    land(input_dir, FETCHES, [poll(1, "A", url="s"), poll(2, "B", url="t")])
+    service = sync_stream(Workspace(spark, input_dir, output_dir), EXAMPLE_LINK_BASE, Pace(interval_s=1))
+    try:
+        finish_batches(1)
+        write_file(Path(input_dir, "next"), ACCOUNTS, [("o", "a", "new", None), ("o", "b", "t", None)]).replace(accounts)
+        finish_batches(2)
+        land(input_dir, FETCHES, [poll(3, "stale", url="s"), poll(4, "C", url="new"), poll(5, "B", url="t")])
+        finish_batches(3)
+    finally:
+        service.stop()
+    assert rows_of(read_table(spark, output_dir, DOCS), "title", "content") == [("a", "C"), ("b", "B")]
+    log = rows_of(read_service_log(spark, output_dir), "batch", *OUTCOME_COUNTS, "n_documents_written")
+    assert [row[1:] for row in log] == [(0, 1, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1), (0, 0, 1, 1, 0, 1)]
+
+
 def test_an_older_fetch_never_overrides_a_newer_one_in_a_shared_document(spark, input_dir, output_dir):
     accounts = [("o", name, name, link_to("D1")) for name in "ab"]
     land_tables(input_dir, accounts=accounts, docs=[OLD_DOC], fetches=[poll(100, "newer", url="a")])
@@ -190,3 +226,15 @@ def test_listings_lead_the_service_and_a_late_one_undoes_writes(spark, input_dir
     linked, blanked, removed = listing(10, u=("s", note_for("D1", "old", "u"))), listing(20, u=("t", "")), listing(30)
     assert state_after(linked, blanked, removed) == (False, 1, 1, "B", [("one", "A"), ("u", "B")])
     assert state_after(listing(12), listing(22)) == (False, 0, 0, None, [("one", "old")])
+
+
+def test_a_late_fetch_replays_one_user_in_one_period_and_corrects_the_report(spark, input_dir, output_dir):
+    users = {"u": ("s", note_for("D1", "old", "u")), "other": ("t", None)}
+    fetches = [poll(12, "old", url="s"), poll(13, "x", status=500, url="s"), poll(35, "new", url="s")]
+    land_tables(input_dir, docs=[OLD_DOC], listings=[listing(n, **users) for n in (10, 20, 30)], fetches=fetches)
+    service_report_stream(spark, input_dir, output_dir)
+    land(input_dir, FETCHES, [poll(11, "late", url="s")])
+    report = rows_of(service_report_stream(spark, input_dir, output_dir), "listing_id", "n_users", *OUTCOME_COUNTS)
+    assert report == [(10, 2, 1, 0, 0, 2, 0), (20, 2, 0, 0, 0, 0, 0), (30, 2, 0, 0, 0, 1, 0)]
+    assert rows_of(written(spark, output_dir, "batch_tallies"), "listing_id", "username") == [(10, "u")]
+    assert rows_of(read_table(spark, output_dir, DOCS), "content") == [("new",)]

@@ -1,7 +1,10 @@
-"""Written tables: versions, upserts, steps and scratch space."""
+"""Written tables: versions, buckets, steps and scratch space."""
 
+import random
 import subprocess
 import sys
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -10,11 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncline.settings import MissingSetting
-from syncline.sources import tables
+from syncline.sources.buckets import BUCKETS_SETTING
 from syncline.sources.folders import scratch_folder, scratch_space, staged
 from syncline.sources.schemas import TableSpec
 from syncline.sources.tables import Workspace, read_table
-from tests.support import land, rows_of
+from tests.support import at, land, rows_of
 
 PAIRS = TableSpec("pairs", "key string, value int", ("key",))
 
@@ -52,33 +55,88 @@ def test_a_step_writes_once_and_reads_what_was_there_before(spark, workspace):
     assert rows_of(step.read(PAIRS)) == [("landed", 0)]
 
 
-def test_upserts_and_removals_survive_compaction(spark, workspace, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
-    workspace.adopt(PAIRS)
-    expected = {"landed": 0}
-    for number, changes in enumerate([{"a": 1, "b": 1}, {"a": None, "c": 2}, {"landed": None}, {"a": 3}, {"b": 4}]):
-        step = workspace.at_step(f"batch{number}")
-        step.upsert(PAIRS, pairs(spark, **changes), removed=F.col("value").isNull())
-        assert dict(rows_of(step.stored(PAIRS))) == expected
-        expected = {key: value for key, value in (expected | changes).items() if value is not None}
-    assert rows_of(workspace.stored(PAIRS)) == sorted(expected.items())
-    assert sum(not version.is_delta for version in workspace.versions(PAIRS.name)) > 1
+def buckets_in(version):
+    return {folder.name for folder in Path(version.path).glob("bucket=*")}
 
 
-def test_small_upserts_never_rewrite_a_large_table(spark, workspace, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_DELTAS", 2)
-    workspace.write(PAIRS.name, spark.range(50_000).selectExpr("CAST(id AS string) AS key", "CAST(id AS int) AS value"))
+@pytest.mark.parametrize("is_clustered", [False, True])
+def test_upserts_and_removals_agree_with_a_dict_across_runs(spark, workspace, output_dir, settings, is_clustered):
+    settings(BUCKETS_SETTING, 5)
+    chance, spec, expected = random.Random(1), replace(PAIRS, is_clustered=is_clustered), {"landed": 0}
+    workspace.adopt(spec)
     for number in range(6):
-        changes = pairs(spark, **{str(number): None, "new": number})
-        workspace.at_step(f"batch{number}").upsert(PAIRS, changes, removed=F.col("value").isNull())
+        if number == 2:
+            workspace = Workspace(spark, workspace.input_dir, output_dir)
+        changes = {key: chance.choice([None, number]) for key in chance.sample([*"abcdefg", "landed"], number)}
+        step = workspace.at_step(f"batch{number}")
+        step.upsert(spec, pairs(spark, **changes), removed=F.col("value").isNull())
+        step.upsert(spec, pairs(spark, written_twice=1))
         workspace.discard_superseded()
-    versions = workspace.versions(PAIRS.name)
-    assert [version.number for version in versions if not version.is_delta] == [1] and len(versions) <= 5
-
-    wanted = pairs(spark, **dict.fromkeys(["0", "5", "6", "new", "unknown"], 0))
-    assert rows_of(workspace.matching(PAIRS, wanted)) == [("6", 6), ("new", 5)]
-    monkeypatch.setattr(tables, "MAX_FILTER_VALUES", 1)
-    assert rows_of(workspace.matching(PAIRS, wanted)) == [("6", 6), ("new", 5)]
+        assert dict(rows_of(step.stored(spec))) == expected
+        expected = {key: value for key, value in (expected | changes).items() if value is not None}
+    assert rows_of(read_table(spark, output_dir, spec)) == sorted(expected.items())
+    workspace.upsert(spec, pairs(spark, **expected), removed=F.lit(True))
+    assert rows_of(workspace.stored(spec)) == []
+
+
+@pytest.mark.parametrize("is_clustered", [False, True])
+def test_a_batch_reads_and_writes_only_its_buckets(spark, workspace, settings, is_clustered):
+    settings(BUCKETS_SETTING, 16)
+    spec = replace(PAIRS, is_clustered=is_clustered)
+    table = spark.range(50_000).selectExpr("CAST(id AS string) AS key", "CAST(id AS int) AS value")
+    workspace.replace(spec, table)
+    batch = table.where("pmod(hash(key), 16) IN (3, 7) AND value % 5 = 0")
+    workspace.upsert(spec, batch.withColumn("value", F.lit(-1)))
+    first, second = workspace.versions(PAIRS.name)
+    assert len(buckets_in(first)) == 16 and buckets_in(second) == {"bucket=3", "bucket=7"}
+    assert spark.read.parquet(second.path).columns == ["key", "value", "bucket"]
+
+    found = workspace.matching(spec, batch)
+    assert {Path(file).parent.name for file in found.inputFiles()} == buckets_in(second)
+    assert rows_of(found.groupBy("value").count()) == [(-1, batch.count())] and batch.count() > 1000
+    assert workspace.stored(spec).count() == 50_000 and not spark.catalog.listTables()
+
+
+def test_rows_of_one_hour_share_a_bucket(spark, workspace):
+    spec = TableSpec("events", "key int, at timestamp", ("key",), time="at")
+    workspace.upsert(spec, spark.createDataFrame([(-1, None), *((n, at(600 * n)) for n in range(48))], spec.schema))
+    workspace.upsert(spec, spark.createDataFrame([(n, at(n)) for n in range(100, 900)], spec.schema))
+    assert len(buckets_in(workspace.versions(spec.name)[-1])) == 1 and workspace.stored(spec).count() == 849
+
+
+def test_a_table_is_dealt_anew_when_it_has_no_buckets_or_their_number_changes(spark, workspace, settings):
+    workspace.write(PAIRS.name, pairs(spark, a=1, b=1))
+    for n_buckets in (2, 3):
+        settings(f"{BUCKETS_SETTING}.pairs", n_buckets)
+        workspace.upsert(PAIRS, pairs(spark, b=n_buckets))
+    assert [version.n_buckets for version in workspace.versions(PAIRS.name)] == [0, 2, 3]
+    assert rows_of(workspace.matching(PAIRS, pairs(spark, a=0, b=0, c=0))) == [("a", 1), ("b", 3)]
+
+
+def test_an_unknown_layout_is_refused(workspace, output_dir):
+    version = Path(output_dir, "pairs", "00000001-delta-run-0123abcd")
+    version.mkdir(parents=True)
+    (version / "_SUCCESS").touch()
+    with pytest.raises(ValueError, match="cannot read"):
+        workspace.read(PAIRS)
+
+
+def test_totals_come_from_the_write_itself_and_survive_a_rerun(spark, workspace):
+    step, total = workspace.at_step("one"), F.sum("value").alias("total")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "observed write")
+    try:
+        assert step.write_observed(PAIRS.name, pairs(spark, a=1, b=2), total)[1] == {"total": 3}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert step.write_observed(PAIRS.name, pairs(spark, a=9), total)[1] == {"total": 3}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("observed write")) == 1
+
+
+def test_staging_from_several_threads_leaves_the_session_as_it_was(spark, workspace):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    workspace.together(*(partial(staged, spark.range(10**n)) for n in range(6)))
+    assert spark.conf.get(setting) == before
 
 
 def test_scratch_space_removes_its_own_tables_only(spark):

@@ -9,9 +9,15 @@ from syncline.operators.accounts import extract_state
 from syncline.plans.accounts.ingest import listing_ingest, merge_account_sources
 from syncline.plans.accounts.notes import link_base_migration, note_recovery
 from syncline.plans.documents.publish import EXPORT_FORMATS, publish_documents
-from syncline.plans.documents.upkeep import broken_link_repair, orphan_document_cleanup, retired_origin_cleanup
+from syncline.plans.documents.upkeep import (
+    broken_link_repair,
+    orphan_document_cleanup,
+    retired_origin_cleanup,
+    wrong_text_repair,
+)
 from syncline.plans.logs.events import log_ingest
 from syncline.plans.polls.contents import content_versions, current_contents
+from syncline.plans.stages.sync import account_contents
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS
 from syncline.sources.tables import read_table
 from tests.odd_tables import BAD_LINES
@@ -59,6 +65,19 @@ def test_repaired_links_serve_their_own_text(spark, odd_dir, odd_rows, output_di
     assert having(broken_link_repair(spark, odd_dir, output_dir), outcome="recreated").isEmpty()
 
 
+def test_mended_links_serve_their_own_text_and_a_second_run_changes_nothing(spark, odd_dir, odd_rows, output_dir):
+    mended = wrong_text_repair(spark, odd_dir, output_dir).where("outcome != 'waiting'")
+    docs, accounts = (read_table(spark, output_dir, spec) for spec in (DOCS, ACCOUNTS))
+    served = accounts.join(mended, list(ACCOUNT), "left_semi").join(docs, named_doc_id("note") == docs["doc_id"])
+    own = account_contents(spark, odd_dir).join(mended, list(ACCOUNT), "left_semi")
+    assert rows_of(served, *ACCOUNT, "content") == rows_of(own, *ACCOUNT, "content") != []
+    assert {doc[:2] + doc[3:] for doc in odd_rows["docs"]} < set(rows_of(docs.drop("content")))
+
+    assert set(rows_of(wrong_text_repair(spark, odd_dir, output_dir), "outcome")) == {("kept",), ("waiting",)}
+    for spec, before in ((DOCS, docs), (ACCOUNTS, accounts)):
+        assert rows_of(read_table(spark, output_dir, spec)) == rows_of(before)
+
+
 def test_recovered_notes_are_merged_and_nothing_else(spark, sample_dir, output_dir):
     recovered = note_recovery(spark, sample_dir, output_dir).dropna(subset="doc_id")
     rewritten = read_table(spark, output_dir, ACCOUNTS).subtract(read_table(spark, sample_dir, ACCOUNTS))

@@ -43,7 +43,9 @@ def sync_cycle(
     rejects = rejected_listings(listings).unionByName(rejected_elements(listings), allowMissingColumns=True)
     last_listed, users = workspace.stored(LISTED_ACCOUNTS), listed_users(listings)
     ever_listed, _, _ = workspace.write_together(
-        listed_accounts=_ever_listed(last_listed, users), quarantined_listings=rejects, user_counts=count_users(listings)
+        listed_accounts=_ever_listed(last_listed, users),
+        quarantined_listings=rejects,
+        user_counts=count_users(listings),
     )
     accounts = _with_stored_notes(workspace, ever_listed.where("is_listed"))
     outcomes = SyncPass(workspace).run(plan_pass(workspace, accounts), link_base, accounts)

@@ -42,7 +42,7 @@ class SyncPass:
         return self._step.wrote(OUTCOMES.name) and not self._step.wrote(ACCOUNTS.name)
 
     def run(self, plan: DataFrame, link_base: str, accounts: DataFrame | None = None) -> DataFrame:
-        """Carry out the ``plan`` for ``accounts``, by default the table's, and return its outcomes with the new notes."""
+        """Carry out the ``plan`` for ``accounts``, by default the table's, and return its outcomes and new notes."""
         accounts = self._step.read(ACCOUNTS) if accounts is None else accounts
         outcomes = self.record(settle_changes(plan, self._step.read(DOCS), link_base, accounts=accounts))
         self.finish()

@@ -65,7 +65,8 @@ def read_buckets(
     spark: SparkSession, spec: TableSpec, versions: list[Version], buckets: Collection[int] | None = None
 ) -> DataFrame:
     """The current rows of some buckets, or of all. No other bucket's files are listed or opened."""
-    folders = [path for bucket, path in current_folders(spark, versions).items() if buckets is None or bucket in buckets]
+    current = current_folders(spark, versions)
+    folders = [path for bucket, path in current.items() if buckets is None or bucket in buckets]
     if not (spec.is_clustered and folders):
         return spark.read.schema(spec.schema).parquet(*folders)
     table_dir = versions[-1].path.rpartition("/")[0]

@@ -89,7 +89,7 @@ def find_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def describe_paths(spark: SparkSession, pattern: str) -> set[tuple[str, int, int]]:
     """Each of :func:`find_paths` with its length and modification time."""
-    return {(found.getPath().toString(), found.getLen(), found.getModificationTime()) for found in _find(spark, pattern)}
+    return {(file.getPath().toString(), file.getLen(), file.getModificationTime()) for file in _find(spark, pattern)}
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

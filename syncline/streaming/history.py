@@ -47,7 +47,8 @@ class History:
         if not folder_of:
             return reader.parquet().limit(0)
         first, last = whole(F.col("start"), DAY), whole(F.col("end"), DAY)
-        days = spans.withColumn("day", F.explode(F.filter(F.lit(list(folder_of)), lambda day: day.between(first, last))))
+        touched = F.filter(F.lit(list(folder_of)), lambda day: day.between(first, last))
+        days = spans.withColumn("day", F.explode(touched))
         bounds = days.groupBy("day").agg(F.min("start"), F.max("end")).collect()
         inside = F.lit(False)
         for start, end in _merged([(start, end) for _, start, end in bounds]):

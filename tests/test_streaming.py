@@ -184,7 +184,8 @@ def test_the_service_follows_an_account_file_that_is_rewritten_in_place(spark, i
     service = sync_stream(Workspace(spark, input_dir, output_dir), EXAMPLE_LINK_BASE, Pace(interval_s=1))
     try:
         finish_batches(1)
-        write_file(Path(input_dir, "next"), ACCOUNTS, [("o", "a", "new", None), ("o", "b", "t", None)]).replace(accounts)
+        rewritten = write_file(Path(input_dir, "next"), ACCOUNTS, [("o", "a", "new", None), ("o", "b", "t", None)])
+        rewritten.replace(accounts)
         finish_batches(2)
         land(input_dir, FETCHES, [poll(3, "stale", url="s"), poll(4, "C", url="new"), poll(5, "B", url="t")])
         finish_batches(3)

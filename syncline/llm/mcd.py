@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from syncline.operators.keyed import lookup
+from syncline.operators.keyed import salted_lookup
 from syncline.sources.folders import Stage
 
 MAX_STEPS = 30
@@ -40,9 +40,9 @@ def squared_distance(n_dimensions: int) -> Column:
 
 
 def fit_mcd(points: DataFrame, least_deviations: Sequence[float], stage: Stage, support: float = 0.75) -> DataFrame:
-    """Per ``group`` of rows with an array ``point``: its ``n_points``, ``center`` and ``precision``.
+    """Per ``group`` of rows with an array ``point``: its ``n_points``, ``center``, ``covariance`` and ``precision``.
 
-    ``precision`` is the inverse covariance, row by row, scaled to be right for normal data. ``support`` is
+    Matrices are laid out row by row, and scaled to be right for normal data. ``support`` is
     the share of points that the estimate rests on. The squares of ``least_deviations`` are added to
     the variances, so that a group whose points agree in some dimension still has an inverse.
     """
@@ -53,10 +53,28 @@ def fit_mcd(points: DataFrame, least_deviations: Sequence[float], stage: Stage,
         estimates = stage(_concentrate(points, estimates, least_deviations, support))
         if estimates.where(F.abs(F.col("log_det") - F.col("last_log_det")) > _TOLERANCE).isEmpty():
             break
-    best = F.min(F.struct("log_det", "n_points", "center", "precision")).alias("best")
+    best = F.min(F.struct("log_det", "n_points", "center", "covariance", "precision")).alias("best")
     return estimates.groupBy("group").agg(best).select("group", "best.*").drop("log_det")
 
 
+def shrink(chains: DataFrame, n_dimensions: int, half_weight_points: int) -> DataFrame:
+    """Blend each row's ``estimates``, from the broadest group to the narrowest, into a ``center`` and ``precision``.
+
+    An estimate from n points weighs n² / (n² + ``half_weight_points``²) against the blend of the broader ones.
+    That rises smoothly, and leaves nearly nothing to a handful of points, which one outlier can sway.
+    """
+
+    def blend(broader: Column, own: Column) -> Column:
+        weight = 1 / (1 + (half_weight_points / own["n_points"]) ** 2)
+        for name in ("center", "covariance"):
+            own = own.withField(name, F.zip_with(broader[name], own[name], lambda old, new: old + weight * (new - old)))
+        return own
+
+    blended = chains.withColumn("blend", F.aggregate("estimates", F.get("estimates", 0), blend))
+    kept = [name for name in chains.columns if name != "estimates"]
+    return _invert(blended.select(*kept, F.inline(F.array("blend"))), n_dimensions).select(*kept, "center", "precision")
+
+
 def _starts(points: DataFrame, least_deviations: Sequence[float]) -> DataFrame:
     """Two estimates per group to start from, without correlations: by quartiles and by moments."""
     dimensions = range(len(least_deviations))
@@ -86,7 +104,7 @@ def _concentrate(points: DataFrame, last: DataFrame, least_deviations: Sequence[
     moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in pairs}
     ring = F.floor(F.log1p(squared_distance(size)) * _RINGS_PER_LOG_UNIT).alias("ring")
     sums = (F.expr(f"sum({term}) AS {name}") for name, term in moments.items())
-    rings = lookup(points, last, ["group"], "inner").groupBy(*fit, ring)
+    rings = salted_lookup(points, last, ["group"], "inner").groupBy(*fit, ring)
     rings = rings.agg(F.count("*").alias("n"), F.max("log_det").alias("log_det"), *sums)
 
     whole, n = Window.partitionBy(*fit), F.col("n")
@@ -123,7 +141,7 @@ def _covariance(upper: dict[tuple[int, int], str], least_deviations: Sequence[fl
 
 
 def _invert(estimates: DataFrame, size: int) -> DataFrame:
-    """Replace ``covariance`` by ``precision`` and ``log_det``. Sweeping every pivot leaves the negated inverse."""
+    """Add ``precision``, the inverse covariance, and ``log_det``. Sweeping every pivot leaves the negated inverse."""
     swept = F.expr(f"""
         aggregate(
             sequence(0, {size - 1}),
@@ -137,4 +155,4 @@ def _invert(estimates: DataFrame, size: int) -> DataFrame:
                 END),
                 'log_det', state.log_det + ln(state.matrix[k * {size} + k])))""")
     inverted = estimates.select("*", F.inline(F.array(swept)))
-    return inverted.withColumn("precision", F.transform("matrix", lambda entry: -entry)).drop("covariance", "matrix")
+    return inverted.withColumn("precision", F.transform("matrix", lambda entry: -entry)).drop("matrix")

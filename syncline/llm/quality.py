@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from syncline.llm.columns import document_key, keyed_rows, let, whole_text, window_hashes
 from syncline.llm.findings import join_findings
-from syncline.llm.mcd import chi_squared_quantile, fit_mcd, squared_distance
-from syncline.operators.keyed import lookup
+from syncline.llm.mcd import chi_squared_quantile, fit_mcd, shrink, squared_distance
+from syncline.operators.keyed import lookup, salted_lookup
 from syncline.sources.folders import scratch_space, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -39,15 +39,15 @@ class QualityRules:
     A text fails outright with fewer than ``min_words`` words, or with over ``max_repeat_percent`` of them
     in repeated windows. Else it is rejected if a normal population like its group would put less than
     ``false_alarm_rate`` further out. The statistics of short texts are noisier, so a text of
-    ``noisy_words`` words is allowed twice the variance. A language and source with fewer than
-    ``min_group_size`` texts is judged by its language, and a language with fewer by the whole corpus.
+    ``noisy_words`` words is allowed twice the variance. Every language and source is fitted, and its estimate
+    is drawn towards its language's, as that is towards the corpus's: halfway if it has ``half_weight_texts`` texts.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     false_alarm_rate: float = 1e-5
     noisy_words: int = 50
-    min_group_size: int = 100
+    half_weight_texts: int = 30
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -57,8 +57,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     of all texts of the same ``lang`` and ``source`` that did not fail outright; null for those that did.
 
     A null or empty text has no words and fails. A null language or source is a group like any other,
-    and a null id is passed on. A text exactly at a limit stays. Repeated rows each count and get the same
-    verdict. Other columns are ignored, and no rows give no rows.
+    and a null id is passed on. A very long text is counted whole, which takes about 200 bytes of memory per
+    word. A text exactly at a limit stays. Repeated rows each count and get the same verdict. Other columns
+    are ignored, and no rows give no rows.
     """
     return _verdicts(docs, rules).select("key.doc_id", *COUNTS, "base_failed", "kept", "distance")
 
@@ -79,12 +80,13 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         texts = stage(counted).withColumn("point", point)
         points = texts.where(~F.col("base_failed")).select("point", F.explode(F.array(*scopes)).alias("group"))
         estimates = fit_mcd(points, list(_COORDINATES.values()), stage)
-        reliable = estimates.where((F.col("n_points") >= rules.min_group_size) | (F.col("group") == scopes[-1]))
 
         options = texts.select(scopes[0].alias("own"), F.posexplode(F.array(*scopes)).alias("breadth", "group"))
-        narrowest = F.min_by(F.struct("center", "precision"), "breadth").alias("estimate")
-        chosen = lookup(options.distinct(), reliable, ["group"], "inner").groupBy("own").agg(narrowest)
-        placed = lookup(texts.withColumn("own", scopes[0]), stage(chosen.select("own", "estimate.*")), ["own"])
+        estimate = F.struct("breadth", "n_points", "center", "covariance")
+        broadest_first = F.sort_array(F.collect_list(estimate), asc=False).alias("estimates")
+        chains = lookup(options.distinct(), estimates, ["group"], "inner").groupBy("own").agg(broadest_first)
+        blends = stage(shrink(chains, size, rules.half_weight_texts))
+        placed = salted_lookup(texts.withColumn("own", scopes[0]), blends, ["own"])
         measured = placed.withColumn("distance", squared_distance(size) * n_words / (n_words + rules.noisy_words))
         is_typical = F.col("distance") <= chi_squared_quantile(1 - rules.false_alarm_rate, size)
         kept = (~F.col("base_failed") & is_typical).alias("kept")

@@ -51,6 +51,18 @@ def test_a_text_is_judged_by_its_own_source_and_a_small_source_by_its_language(s
     assert set(range(len(rows))) - {doc_id for (doc_id,) in rows_of(kept, "doc_id")} == {710, 711, 712}
 
 
+def test_one_text_more_or_less_hardly_moves_the_verdicts_of_a_source(spark):
+    rng = random.Random(4)
+    tables = [" | ".join(words(rng, 80)) for _ in range(100)]
+    sources = {"news": [prose(rng, 6) for _ in range(1200)], **{str(n): tables[:n] for n in (40, 41, 99, 100)}}
+    names, texts = zip(*((name, text) for name, own in sources.items() for text in own), strict=True)
+    judged = judge_quality(documents(spark, list(enumerate(texts)), lang=["en"] * len(texts), source=names)).collect()
+    middle = {name: np.median([row.distance for row in judged if names[row.doc_id] == name]) for name in sources}
+    assert all(row.kept for row in judged if names[row.doc_id] in ("99", "100"))
+    assert middle["99"] == pytest.approx(middle["100"], rel=0.1)
+    assert middle["40"] == pytest.approx(middle["41"], rel=0.1)
+
+
 def test_estimates_ignore_a_fifth_of_outliers(spark):
     rng = np.random.default_rng(3)
     center, covariance = np.array([1.0, -2.0, 0.5]), np.array([[1.0, 0.8, 0.0], [0.8, 2.0, -0.5], [0.0, -0.5, 1.0]])

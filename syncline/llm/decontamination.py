@@ -5,8 +5,9 @@ windows are joined. The windows that a document and an item share at one shift f
 counts if its tokens are really equal and its slots were refilled consistently: what was one value in
 the item is one value in the document. Everything here is Spark SQL.
 
-A *bare* window, all placeholders, would pair every table of numbers with every item that lists some. So
-it starts an alignment only where its values are equal too, and otherwise just extends one.
+Names are told by their capitals, so a copy in another case has another template. Every text is therefore
+also read *literally*, as its words in lower case. A *bare* window of a template, all placeholders, would pair
+every table of numbers with every item that lists some, so it only extends an alignment.
 
 A stock phrase would likewise pair all documents that use it with all items that do. So a document meets
 an item only through the item's *seeds*: all its windows but those that the most other items have too, as
@@ -15,15 +16,13 @@ the other windows count once the two have met.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import document_key, keyed_rows, let, whole_text, window_hashes
 from syncline.llm.findings import join_findings
-from syncline.llm.templates import is_placeholder, template_of, tokens_of
+from syncline.llm.templates import is_placeholder, template_of, tokens_of, words_of
 from syncline.operators.keyed import lookup
 from syncline.sources.folders import Stage, scratch_space, staged
 
@@ -32,10 +31,11 @@ from syncline.sources.folders import Stage, scratch_space, staged
 class Matching:
     """When a document holds an item.
 
-    Its alignments, made of windows of ``window`` tokens, must cover ``min_tokens`` of the item's tokens
-    or ``min_share`` of them. A shorter item has to match whole, and one with fewer than ``min_item_tokens``
-    says too little to be looked for. An alignment with changed slots needs ``min_literals`` other tokens,
-    and at most ``max_conflict_share`` of its slots may break the one-to-one mapping of values.
+    Its alignments, made of windows of ``window`` tokens, must cover ``min_tokens`` of the item's tokens or
+    ``min_share`` of them. A shorter item has to match whole, and one with fewer than ``min_embedded_tokens``,
+    such as "Yes", has to be the whole text. An alignment with changed slots needs ``min_literals`` other tokens,
+    and at most ``max_conflict_share`` of its slots may break the one-to-one mapping of values. A match that is
+    exactly at any of these limits counts.
 
     A benchmark of up to ``max_broadcast_windows`` windows, of about 50 bytes each, is broadcast. A
     larger one is joined by a shuffle, with the same result.
@@ -44,7 +44,7 @@ class Matching:
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.5
-    min_item_tokens: int = 5
+    min_embedded_tokens: int = 3
     min_literals: int = 5
     max_conflict_share: float = 0.2
     max_broadcast_windows: int = 1_000_000
@@ -54,12 +54,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """Tell for each row which items of ``benchmark`` (``item_id``, ``text``) it holds.
 
     Returns ``doc_id``, ``contaminated``, the sorted ``item_ids``, the ``n_matched_tokens`` of the longest
-    match, and ``reparameterised``: whether a match has other slot values than its item. Case,
-    punctuation and spacing do not matter.
+    match, and ``reparameterised``: whether a match has other slot values than its item. A verbatim copy is found
+    whatever its case, punctuation and spacing.
 
-    Null and empty texts match nothing, on either side. A null ``doc_id`` is passed on, and an item with a
-    null id contaminates without being listed. Repeated rows get the same result, and repeated items count
-    once. Other columns are ignored. No documents give no rows, and no items leave every document clean.
+    Null and empty texts match nothing, on either side. A very long text is searched whole, which takes about 200
+    bytes of memory per word. A null ``doc_id`` is passed on, and an item with a null id contaminates without being
+    listed. Repeated rows get the same result, and repeated items count once. Other columns are ignored. No
+    documents give no rows, and no items leave every document clean.
     """
     rows = join_findings(docs.select(document_key().alias("key")), _leaks(docs, benchmark, matching), "left")
     return rows.select(
@@ -81,13 +82,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     with scratch_space(docs.sparkSession) as stage:
         forms = stage(_item_forms(benchmark, matching))
-        aligned = stage(_align(texts, forms, matching, stage))
-        places = _consistent_alignments(_with_tokens(aligned, texts, forms, stage), matching)
-        matches = places.groupBy("key", "form").agg(
-            F.count_distinct("place").alias("n_matched"), F.bool_or("changed").alias("changed")
-        )
-        judged = lookup(matches, forms.select("form", "item_id", "n_needed"), ["form"], "inner")
-        leaks = judged.where("n_matched >= n_needed").groupBy("key")
+        meetings = _with_excerpts(stage(_align(texts, forms, matching, stage)), texts, stage)
+        checked = lookup(meetings, forms.drop("is_literal", "reach"), ["form"], "inner")
+        passed = checked.select("key", "form", "item_id", "n_needed", F.inline(F.array(_matched_places(matching))))
+        places = passed.withColumn("place", F.explode("places")).groupBy("key", "form", "item_id", "n_needed")
+        matches = places.agg(F.count_distinct("place").alias("n_matched"), F.bool_or("changed").alias("changed"))
+        leaks = matches.where("n_matched >= n_needed").groupBy("key")
         return staged(
             leaks.agg(
                 F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -98,57 +98,79 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
 
 def _item_forms(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each item as written, and as a copy in one case would show it, where names cannot be told."""
-    spellings = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("spelling"))
-    forms = spellings.select("item_id", tokens_of(F.col("spelling")).alias("tokens")).distinct()
-    n_needed = F.least(F.lit(matching.min_tokens), F.ceil(matching.min_share * F.size("tokens")))
-    return forms.where(F.size("tokens") >= max(matching.min_item_tokens, 1)).withColumns(
+    """Each item read literally, and its templates as written and in one case, where names cannot be told.
+
+    ``firsts`` are the places where a form's windows start, and ``bare_firsts`` those of its bare ones.
+    """
+    text, tokens, kinds = F.col("text"), F.col("tokens"), F.col("kinds")
+    readings = (True, words_of(text)), (False, tokens_of(text)), (False, tokens_of(F.lower(text)))
+    rows = F.array(*(F.struct(F.lit(flag).alias("is_literal"), read.alias("tokens")) for flag, read in readings))
+    forms = benchmark.select("item_id", F.inline(rows)).distinct().withColumn("kinds", _kinds_of(tokens))
+
+    def is_bare(first: Column) -> Column:
+        return F.forall(_window_at(first), lambda place: is_placeholder(kinds[place]))
+
+    n_needed = F.least(F.lit(matching.min_tokens), F.ceil(matching.min_share * F.size(tokens)))
+    sized = forms.where((F.col("is_literal") & (F.size(tokens) > 0)) | F.exists(kinds, is_placeholder)).withColumns(
         {
-            "form": F.xxhash64("item_id", "tokens"),
-            "template": template_of(F.col("tokens")),
-            "width": F.least(F.size("tokens"), F.lit(matching.window)),
+            "form": F.xxhash64("item_id", "is_literal", tokens),
+            "width": F.least(F.size(tokens), F.lit(matching.window)),
+            "reach": F.pow(2, F.ceil(F.log2(F.size(tokens)))).cast("int"),
             "n_needed": F.greatest(n_needed, F.lit(1)).cast("int"),
         }
     )
+    windowed = sized.withColumn("firsts", F.sequence(F.lit(0), F.size(tokens) - F.col("width")))
+    return windowed.withColumn("bare_firsts", F.filter("firsts", is_bare))
+
+
+def _kinds_of(tokens: Column) -> Column:
+    return F.when(F.col("is_literal"), tokens).otherwise(template_of(tokens))
+
+
+def _window_at(first: Column) -> Column:
+    return F.sequence(first, first + F.col("width") - 1)
 
 
 def _align(texts: DataFrame, forms: DataFrame, matching: Matching, stage: Stage) -> DataFrame:
-    """Each ``place`` of a ``form`` that a document may have ``shift`` tokens further on.
+    """Where a ``form`` may lie in a document: at some ``offsets``, below its ``reach``, from a ``start``.
 
-    It ``is_shared`` if it lies in a window that both have; the others lie in the form's bare windows.
+    However repetitive the two are, a form has a row per ``reach`` tokens of the document at most.
     """
-    widths = [row.width for row in forms.select("width").distinct().collect()] or [matching.window]
-    windows = stage(_item_windows(forms, widths))
-    known = windows.select("hash")
+    shapes = forms.select("is_literal", "width").distinct().collect() or [(True, matching.window)]
+    windows = stage(_item_windows(forms, {width for _, width in shapes}))
+    known = windows.where("NOT is_bare").select("hash")
     known = F.broadcast(known) if windows.count() <= matching.max_broadcast_windows else known
 
-    def by_width(tokens: Column) -> Column:
-        return let(template_of(tokens), lambda template: F.array(*(_window_keys(tokens, template, n) for n in widths)))
+    def hashes_of(is_literal: bool, kinds: Column) -> Column:
+        def in_width(bound: Column, width: int) -> Column:
+            may_hold_item = (F.size(bound) == width) | F.lit(width >= matching.min_embedded_tokens)
+            hashes = F.when(may_hold_item, window_hashes(bound, width)).alias("hashes")
+            return F.struct(F.lit(is_literal).alias("is_literal"), hashes)
 
-    hashed = texts.select("key", F.explode(let(tokens_of(F.col("text")), by_width)).alias("hashes"))
-    own_windows = hashed.select("key", F.posexplode("hashes").alias("position", "hash"))
-    hits = stage(own_windows.join(known, "hash", "left_semi"))
+        return let(kinds, lambda bound: F.array(*(in_width(bound, n) for flag, n in shapes if flag == is_literal)))
+
+    readings = {True: words_of(F.col("text")), False: let(tokens_of(F.col("text")), template_of)}
+    hashed = texts.select("key", F.inline(F.concat(*(hashes_of(flag, readings[flag]) for flag in dict(shapes)))))
+    own_windows = hashed.select("key", "is_literal", F.posexplode("hashes").alias("position", "hash"))
+    hits = stage(own_windows.select("key", "position", _window_key()).join(known, "hash", "left_semi"))
     seeded = lookup(hits.select("key", "hash").distinct(), _seeds(windows), ["hash"], "inner")
     met = lookup(seeded.select("key", "form").distinct(), windows, ["form"], "inner").join(hits, ["key", "hash"])
-    shared = stage(met.select("key", "form", (F.col("position") - F.col("first")).alias("shift"), _places()).distinct())
-    bare = windows.where("is_bare").select("form", _places()).distinct()
-    extensions = lookup(shared.drop("place").distinct(), bare, ["form"], "inner").withColumn("is_shared", F.lit(False))
-    places = shared.withColumn("is_shared", F.lit(True)).unionByName(extensions)
-    return places.groupBy(shared.columns).agg(F.bool_or("is_shared").alias("is_shared"))
+    shift = F.col("position") - F.col("first")
+    offset = F.pmod(shift, "reach")
+    meetings = met.groupBy("key", "form", "is_literal", "reach", (shift - offset).alias("start"))
+    return meetings.agg(F.collect_set(offset).alias("offsets"))
 
 
-def _item_windows(forms: DataFrame, widths: list[int]) -> DataFrame:
-    """The ``first`` place, ``width`` and ``hash`` of each window of a ``form``, and whether it ``is_bare``."""
-    tokens, template, width = F.col("tokens"), F.col("template"), F.col("width")
-    keys = F.coalesce(*(F.when(width == n, _window_keys(tokens, template, n)) for n in widths))
-    is_bare = F.coalesce(*(F.when(width == n, _is_bare(template, F.col("first"), n)) for n in widths))
-    windows = forms.select("*", F.posexplode(keys).alias("first", "hash"))
-    return windows.select("form", "n_needed", "width", "first", "hash", is_bare.alias("is_bare"))
+def _window_key() -> Column:
+    return F.xxhash64("hash", "is_literal").alias("hash")
 
 
-def _places() -> Column:
-    """A row for each ``place`` of a window."""
-    return F.explode(F.sequence("first", F.col("first") + F.col("width") - 1)).alias("place")
+def _item_windows(forms: DataFrame, widths: set[int]) -> DataFrame:
+    """The ``first`` place, ``width`` and ``hash`` of each window of a ``form``, and whether it ``is_bare``."""
+    hashes = F.coalesce(*(F.when(F.col("width") == n, window_hashes(F.col("kinds"), n)) for n in widths))
+    windows = forms.select("*", F.posexplode(hashes).alias("first", "hash"))
+    is_bare = F.array_contains("bare_firsts", F.col("first")).alias("is_bare")
+    return windows.select("form", "is_literal", "reach", "n_needed", "width", "first", _window_key(), is_bare)
 
 
 def _seeds(windows: DataFrame) -> DataFrame:
@@ -161,60 +183,67 @@ def _seeds(windows: DataFrame) -> DataFrame:
     counts = windows.groupBy("hash").agg(F.count_distinct("form").alias("n_forms"))
     counted = lookup(windows, counts, ["hash"], "inner")
     commonness = F.max(F.when(F.col("is_bare"), float("inf")).otherwise(F.col("n_forms")))
-    places = counted.select("*", _places()).groupBy("form", "n_needed", "place").agg(commonness.alias("n_forms"))
+    places = counted.withColumn("place", F.explode(_window_at(F.col("first"))))
+    places = places.groupBy("form", "n_needed", "place").agg(commonness.alias("n_forms"))
     limit = F.try_element_at(F.sort_array(F.collect_list("n_forms"), asc=False), "n_needed")
     limits = places.groupBy("form", "n_needed").agg(limit.alias("max_forms"))
     return counted.join(limits, "form").where("n_forms <= max_forms").select("form", "hash").distinct()
 
 
-def _window_keys(tokens: Column, template: Column, width: int) -> Column:
-    """The hash of each window's template, or of its values if it is bare."""
+def _with_excerpts(meetings: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    """Add the document's tokens ``found`` from each ``start`` on, as far as the form can reach, and their kinds."""
+    text, bounds = F.col("text"), ["is_literal", "start", "reach"]
 
-    def key(template_hash: Column, first: Column) -> Column:
-        values = (F.lower(F.get(tokens, first + place)) for place in range(width))
-        return F.when(_is_bare(template, first, width), F.xxhash64(*values)).otherwise(template_hash)
+    def excerpts(readings: Column) -> Column:
+        def quote(excerpt: Column) -> Column:
+            positions = F.sequence(excerpt["start"], excerpt["start"] + 2 * excerpt["reach"])
+            tokens = readings[excerpt["is_literal"].cast("int")]
+            return excerpt.withField("found", F.transform(positions, lambda position: F.get(tokens, position)))
 
-    return F.transform(window_hashes(template, width), key)
+        return F.transform(F.arrays_zip(*bounds), quote)
 
+    asked = meetings.groupBy("key").agg(F.collect_set(F.struct(*bounds)).alias("asked"))
+    wanted = join_findings(texts, stage(asked.select("key", *(f"asked.{name}" for name in bounds))), "inner")
+    quoted = wanted.select("key", F.inline(let(F.array(tokens_of(text), words_of(text)), excerpts))).distinct()
+    return meetings.join(quoted.withColumn("found_kinds", _kinds_of(F.col("found"))), ["key", *bounds])
 
-def _is_bare(template: Column, first: Column, width: int) -> Column:
-    return reduce(and_, (is_placeholder(F.get(template, first + place)) for place in range(width)))
 
+def _matched_places(matching: Matching) -> Column:
+    """The ``places`` of a meeting's alignments that pass the slot check, and whether one has ``changed`` values.
 
-def _with_tokens(aligned: DataFrame, texts: DataFrame, forms: DataFrame, stage: Stage) -> DataFrame:
-    """Add the item's and the document's value at each place, and drop places where the templates differ."""
+    Each is checked with its extension and without, so that other values after a copied list do not excuse it.
+    """
 
-    def pick(tokens: Column) -> Column:
-        return F.transform("positions", lambda position: F.get(tokens, position))
+    def alignments(offset: Column) -> Column:
+        def agrees(place: Column) -> Column:
+            return F.col("kinds")[place].eqNullSafe(F.col("found_kinds")[offset + place])
 
-    placed = aligned.withColumn("position", F.col("shift") + F.col("place"))
-    wanted = stage(placed.groupBy("key").agg(F.collect_set("position").alias("positions")))
-    picked = join_findings(texts, wanted, "inner").withColumn("tokens", let(tokens_of(F.col("text")), pick))
-    zipped = F.arrays_zip("positions", template_of(F.col("tokens")), "tokens")
-    found = picked.select("key", F.inline(zipped).alias("position", "kind", "found")).distinct()
-    places = F.sequence(F.lit(0), F.size("tokens") - 1)
-    given = forms.select("form", F.inline(F.arrays_zip(places, "template", "tokens")).alias("place", "kind", "given"))
-    return lookup(placed.join(found, ["key", "position"]), given, ["form", "place", "kind"], "inner")
+        def with_extension(shared: Column) -> Column:
+            bare = F.filter(F.array_distinct(F.flatten(F.transform("bare_firsts", _window_at))), agrees)
+            return F.array(shared, F.when(F.size(shared) > 0, F.array_union(shared, bare)).otherwise(shared))
 
+        windows = F.transform(F.array_except("firsts", "bare_firsts"), _window_at)
+        shared = F.array_distinct(F.flatten(F.filter(windows, lambda window: F.forall(window, agrees))))
+        return F.transform(let(shared, with_extension), lambda places: _check_slots(places, offset, matching))
 
-def _consistent_alignments(tokens: DataFrame, matching: Matching) -> DataFrame:
-    """The places of the alignments that pass the slot check, and whether theirs has ``changed`` values.
+    def merge(passed: Column) -> Column:
+        places = F.array_distinct(F.flatten(passed["places"])).alias("places")
+        return F.struct(places, F.array_contains(passed["changed"], True).alias("changed"))
 
-    Each is checked with its extension and without, so that other values after a copied list do not excuse it.
-    """
-    is_slot, given, found = is_placeholder(F.col("kind")), F.lower("given"), F.lower("found")
-
-    def n_distinct(value: Column) -> Column:
-        return F.size(F.collect_set(F.when(is_slot, value)))
-
-    n_conflicts = n_distinct(F.array(given, found)) - F.least(n_distinct(given), n_distinct(found))
-    extended = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_shared"))))
-    readings = tokens.withColumn("extended", extended)
-    alignments = readings.groupBy("key", "form", "shift", "extended").agg(
-        F.collect_list("place").alias("places"),
-        F.bool_or(given != found).alias("changed"),
-        (F.count_if(~is_slot) >= matching.min_literals).alias("is_specific"),
-        (n_conflicts <= matching.max_conflict_share * F.count_if(is_slot)).alias("is_consistent"),
-    )
-    passed = alignments.where("NOT changed OR is_specific AND is_consistent")
-    return passed.select("key", "form", "changed", F.explode("places").alias("place"))
+    return let(F.filter(F.flatten(F.transform("offsets", alignments)), lambda checked: checked["passes"]), merge)
+
+
+def _check_slots(places: Column, offset: Column, matching: Matching) -> Column:
+    """An alignment's ``places``, whether its slots have ``changed`` values, and whether it ``passes``."""
+
+    def check(slots: Column) -> Column:
+        given = F.transform(slots, lambda place: F.lower(F.col("tokens")[place]))
+        found = F.transform(slots, lambda place: F.lower(F.col("found")[offset + place]))
+        pairs = F.zip_with(given, found, lambda old, new: F.concat_ws("\n", old, new))
+        n_given, n_found, n_pairs = (F.size(F.array_distinct(values)) for values in (given, found, pairs))
+        is_consistent = n_pairs - F.least(n_given, n_found) <= matching.max_conflict_share * F.size(slots)
+        is_specific = F.size(places) - F.size(slots) >= matching.min_literals
+        passes = (given == found) | (is_specific & is_consistent)
+        return F.struct(places.alias("places"), (given != found).alias("changed"), passes.alias("passes"))
+
+    return let(F.filter(places, lambda place: is_placeholder(F.col("kinds")[place])), check)

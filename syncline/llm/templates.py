@@ -1,13 +1,11 @@
 """Reducing a text to its template: numbers, names and units become typed placeholders."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-# A token is a word, a number, a sign of a unit, or one Chinese or Japanese character. Punctuation is skipped.
-_TOKEN = r"[[\p{L}\p{M}]&&[^\x{3040}-\x{9FFF}]]+|[0-9]+(?:[.,][0-9]+)*+|[$€£¥%°\x{3040}-\x{9FFF}]"
-_CAPITALISED = r"^\p{Lu}\p{Ll}"
+NUMBER, NAME, UNIT, AMOUNT = "<number>", "<name>", "<unit>", "<amount>"
 
 # English number words.
 NUMBER_WORDS = """
@@ -31,21 +29,49 @@ SENTENCE_OPENERS = """
     is are was were do does did can will find compute calculate solve given let suppose
 """.split()
 
+_UNITS = [*UNIT_SIGNS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
+_CURRENCIES = "$€£¥"
+
+# A word is a run of letters, a number in digits, a sign of a unit, or one Chinese or Japanese character.
+_LETTER = r"[[\p{L}\p{M}]&&[^\x{3040}-\x{9FFF}]]"
+_DIGITS = r"[0-9]++(?:[.,][0-9]+)*+"
+_WORD = rf"[a-z]++{_LETTER}*+|{_LETTER}++|{_DIGITS}|[{_CURRENCIES}%°\x{{3040}}-\x{{9FFF}}]"
+
+
+def _one_of(words: list[str]) -> str:
+    return f"(?i:{'|'.join(map(re.escape, words))})(?!{_LETTER})"
+
+
+# A slot can be several words: "twenty-five", "$5" or "7 euros", "Mary Ann".
+_NUMBER = rf"(?:{_DIGITS}|{_one_of(NUMBER_WORDS)})(?:(?:[ -]|(?<=hundred|thousand) and ){_one_of(NUMBER_WORDS)})*+"
+_QUANTITY = rf"(?:[{_CURRENCIES}] ?)?{_NUMBER}(?:[ -]?{_one_of(_UNITS)}(?![0-9]))?"
+_NAME = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_one_of(SENTENCE_OPENERS + NUMBER_WORDS + _UNITS)}){_LETTER}++"
+_TOKEN = rf"(?![\s.,])(?:{_QUANTITY}|{_NAME}(?:[ -]{_NAME})*+|{_WORD})"
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text in lower case. Punctuation is skipped."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word))
+
 
 def tokens_of(text: Column) -> Column:
-    """The tokens of a text, as written."""
+    """The words of a text as written, with those that make one number, amount or name as one token."""
     return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def template_of(tokens: Column) -> Column:
     """Each token's placeholder, or else the token in lower case. ``tokens`` is read twice."""
-    units = [*UNIT_SIGNS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]
 
     def canonical(token: Column, word: Column) -> Column:
+        starts_with_figure = F.ascii(token).isin([ord(sign) for sign in f"0123456789{_CURRENCIES}"])
+        is_compound = token.contains(" ") | token.contains("-")
+        may_be_slot = (token != word) | word.isin(NUMBER_WORDS + _UNITS) | starts_with_figure | is_compound
         return (
-            F.when(F.ascii(token).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
-            .when(word.isin(units), UNIT)
-            .when((token != word) & token.rlike(_CAPITALISED) & ~word.isin(SENTENCE_OPENERS), NAME)
+            F.when(~may_be_slot, word)
+            .when(word.isin(_UNITS), UNIT)
+            .when(token.rlike(f"^{_NUMBER}$"), NUMBER)
+            .when(token.rlike(f"^{_QUANTITY}"), AMOUNT)
+            .when(token.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(SENTENCE_OPENERS), NAME)
             .otherwise(word)
         )
 

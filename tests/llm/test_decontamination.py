@@ -1,9 +1,11 @@
 """Benchmark decontamination. The questions are made up for the tests."""
 
 import random
+from math import ceil
 
 import pytest
 
+from syncline.llm import decontamination
 from syncline.llm.decontamination import Matching, drop_contaminated, find_contamination
 from syncline.llm.queries import contamination_report, read_corpus_table
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashing_columns, words
@@ -102,6 +104,86 @@ def test_a_stock_phrase_does_not_pair_every_document_with_every_item(spark):
     ]
 
 
+def test_other_cases_short_items_and_slots_of_several_words(spark):
+    bill = "{0} pays {2} for {4} pens and {1} pays {3} for {5} pads. How much do {0} and {1} pay?"
+    items = [(1, bill.format("Ann", "Bob", "$5", "$8", 3, 4)), (2, "Who wrote Moby Dick?"), (3, "Yes."), (4, ORIGINAL)]
+    cases = {
+        bill.format("Ann", "Bob", "7 euros", "9 euros", 3, 4): ([1], True),
+        bill.format("Mary Ann", "Jean-Luc", "5€", "$8", "twenty-five", "one hundred and six"): ([1], True),
+        f"So {ORIGINAL.title()}": ([4], False),
+        "And WHO wrote moby-dick, then?": ([2], False),
+        "Who wrote Hamlet?": ([], False),
+        "yes!": ([3], False),
+    }
+    found = find_contamination(documents(spark, list(enumerate(cases))), benchmark(spark, items))
+    assert [row[1:] for row in rows_of(found, "doc_id", "item_ids", "reparameterised")] == list(cases.values())
+
+
+def slowly_matches(item, text):
+    """Try every shift of an item's pairs of kind and value along a text's."""
+    covered = set()
+    for shift in range(-len(item), len(text)):
+        equal = {at for at, (kind, _) in enumerate(item) if 0 <= at + shift < len(text) and text[at + shift][0] == kind}
+        places = {first + n for first in equal if equal >= set(range(first, first + 8)) for n in range(8)}
+        slots = [(item[at][1], text[at + shift][1]) for at in places if item[at][0].startswith("<")]
+        n_conflicts = len(set(slots)) - min(len({old for old, _ in slots}), len({new for _, new in slots}))
+        if all(old == new for old, new in slots) or (len(places) - len(slots) >= 5 and n_conflicts <= len(slots) / 5):
+            covered |= places
+    return len(covered) >= min(13, ceil(len(item) / 2))
+
+
+def test_random_refills_against_a_slow_matcher(spark):
+    rng = random.Random(5)
+    fillings = {
+        "<name>": ["Ann", "Bo", "Mary Lee", "Jean-Luc"],
+        "<number>": ["3", "1,200", "twenty-five", "two hundred"],
+        "<amount>": ["$ 5", "7 euros", "twelve km", "9 %"],
+    }
+
+    def question():
+        slots = [(kind, rng.choice(fillings[kind][:2])) for kind in rng.choices(list(fillings), k=rng.randint(3, 8))]
+        return [token for slot in slots for token in (*((word, word) for word in words(rng, 2)), slot)]
+
+    def copy_of(item):
+        refill = {token: (token[0], rng.choice(fillings[token[0]])) for token in item if token[0] in fillings}
+        kept = item[rng.randrange(6) :]
+        return [("x", "x") if rng.random() < 0.04 else refill.get(token, token) for token in kept]
+
+    def spelled(tokens):
+        return " ".join(value for _, value in tokens)
+
+    def readings(tokens):
+        def plain(token):
+            return [(word, word) for word in token[1].lower().replace("-", " ").split()]
+
+        nameless = [part for token in tokens for part in (plain(token) if token[0] == "<name>" else [token])]
+        return tokens, nameless, [part for token in tokens for part in plain(token)]
+
+    items = [question() for _ in range(8)]
+    texts = [copy_of(rng.choice(items)) + [("x", "x")] + copy_of(rng.choice(items)) for _ in range(120)]
+    expected = [
+        (doc_id, [n for n, item in enumerate(items) if any(map(slowly_matches, readings(item), readings(text)))])
+        for doc_id, text in enumerate(texts)
+    ]
+    docs, questions = (list(enumerate(map(spelled, each))) for each in (texts, items))
+    found = find_contamination(documents(spark, docs), benchmark(spark, questions))
+    assert rows_of(found, "doc_id", "item_ids") == in_order(expected)
+    assert {len(item_ids) for _, item_ids in expected} == {0, 1, 2}
+
+
+def test_repetitive_texts_meet_in_a_row_per_stretch_and_not_per_pair_of_places(spark, monkeypatch):
+    sizes, with_excerpts = [], decontamination._with_excerpts
+
+    def counting(meetings, *others):
+        sizes.append(meetings.count())
+        return with_excerpts(meetings, *others)
+
+    monkeypatch.setattr(decontamination, "_with_excerpts", counting)
+    text, item = (" ".join(f"x {n}" for n in numbers) for numbers in (range(1000, 3000), range(30)))
+    found = find_contamination(documents(spark, [(1, text)]), benchmark(spark, [(1, item)]))
+    assert rows_of(found) == [(1, True, [1], 60, True)] and sizes[0] <= 4000 / 60 + 2
+
+
 def test_clean_rows_stay_with_their_columns(spark):
     docs = with_clashing_columns(documents(spark, [(1, ORIGINAL), (1, "clean"), (None, None)]), "row", "key")
     kept = drop_contaminated(docs, benchmark(spark, [(None, ORIGINAL)]))

@@ -81,15 +81,22 @@ class Crf:
         A token whose outside score leads by more than transitions can make up is outside on the best
         path. The search runs on the stretches between such tokens, which gives the same path sooner.
         """
-        scores, moves = self.emissions(features), self.transitions
-        through = moves[:, :, None] + moves[None, :, :]
+        scores = self.emissions(features)
+        searched, tags = np.flatnonzero(self.undecided(scores)), np.full(len(scores), OUTSIDE, np.int8)
+        follows = (np.diff(searched, prepend=-2) == 1) & ~np.isin(searched, offsets)
+        tags[searched] = self.best_paths(scores[searched], follows)
+        return tags
+
+    def undecided(self, scores: np.ndarray) -> np.ndarray:
+        """Which tokens with these :meth:`emissions` could be anything but outside on the best path."""
+        through = self.transitions[:, :, None] + self.transitions[None, :, :]
         most_gained = (through - through[:, [OUTSIDE], :]).max()
-        undecided = scores[:, OUTSIDE] - np.maximum(scores[:, BEGIN], scores[:, INSIDE]) <= most_gained
-        joined = np.zeros(len(scores) + 1, bool)
-        joined[1:-1] = undecided[:-1] & undecided[1:]
-        joined[offsets] = False
-        starts, lasts = np.flatnonzero(undecided & ~joined[:-1]), np.flatnonzero(undecided & ~joined[1:])
+        return scores[:, OUTSIDE] - np.maximum(scores[:, BEGIN], scores[:, INSIDE]) <= most_gained
 
+    def best_paths(self, scores: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """The Viterbi search itself. A token either ``follows`` the one before it, or starts a sequence."""
+        scores, moves = scores.copy(), self.transitions
+        starts, lasts = np.flatnonzero(~follows), np.flatnonzero(~np.append(follows, False)[1:])
         steps, came_from = _later_positions(starts, lasts + 1), np.zeros(scores.shape, np.int8)
         scores[starts] += moves[OUTSIDE]
         for at in steps:

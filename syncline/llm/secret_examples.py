@@ -47,6 +47,7 @@ SECRET_PLACES = (
     "{}://{}:~@{}.example.org",
     "curl -u {}:~",
     "login {} password ~",
+    "-----BEGIN PRIVATE KEY-----\n~\n-----END PRIVATE KEY-----",
 )
 PLACEHOLDERS = ("None", "null", "true", "required", "missing", "${VALUE}", "********", "get_value()", "os.environ[key]")
 

@@ -6,13 +6,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncline.llm.arrays import Texts, bounded_slices
 from syncline.llm.columns import id_and_text
 from syncline.llm.secret_examples import labelled_examples
-from syncline.llm.secret_tagger import SecretTagger
+from syncline.llm.secret_tagger import FILE_MARKS, PIECE_BYTES, SecretTagger
 
 # By kind: a pattern, and the least length of its group for a match to count.
 PATTERNS = {
@@ -24,7 +24,6 @@ TAGGED = "tagged"
 KINDS = (*PATTERNS, TAGGED)
 
 _EXCERPT_CHARS = 100
-_SLICE_BYTES = 1 << 18
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -32,34 +31,37 @@ def train_secret_tagger(docs: DataFrame, n_examples: int = 3000) -> SecretTagger
     """Train on ``n_examples`` made-up secrets and look-alikes, set into excerpts of at most as many ``docs``.
 
     The excerpts teach the tagger what is ordinary in this corpus. Those that match a pattern are not used.
+    Every other example has the file features of its whole document, and the rest stand for short files.
     """
     draw = F.xxhash64("doc_id", F.octet_length("text"))
     sampled = id_and_text(docs).where(F.pmod(draw, F.lit(max(docs.count() // n_examples, 1))) == 0)
     start = F.pmod(F.xxhash64(draw), F.greatest(F.length("text") - _EXCERPT_CHARS, F.lit(1))).cast("int") + 1
-    excerpts = sampled.select(draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"))
+    excerpts = sampled.select(draw.alias("draw"), F.substring("text", start, _EXCERPT_CHARS).alias("excerpt"), "text")
     clean = excerpts.where(~F.col("excerpt").rlike("|".join(f"(?:{pattern})" for pattern, _ in PATTERNS.values())))
-    background = [row.excerpt for row in clean.orderBy("draw", "excerpt").limit(n_examples).collect()]
-    return SecretTagger.train(labelled_examples(background, n_examples))
+    rest = F.zip_with(_file_marks("text"), _file_marks("excerpt"), lambda whole, part: whole - part).alias("rest")
+    rows = clean.select("draw", "excerpt", rest).orderBy("draw", "excerpt").limit(n_examples).collect()
+    elsewhere = np.resize(np.array([row.rest for row in rows], np.int64), (n_examples, 1 + len(FILE_MARKS)))
+    elsewhere[1::2] = 0
+    return SecretTagger.train(labelled_examples([row.excerpt for row in rows], n_examples), elsewhere)
 
 
-def scan_secrets(docs: DataFrame, tagger: SecretTagger | None = None, min_tagged_chars: int = 6) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: SecretTagger | None = None) -> DataFrame:
     """Return each row's ``doc_id`` and the ``spans`` of its secrets: ``kind``, ``start`` and ``end``.
 
     Positions count code points, and ends are exclusive. Each of :data:`PATTERNS` gives its leftmost
-    non-overlapping whole matches. The ``tagger``, by default one trained for ``docs``, adds the spans of at
-    least ``min_tagged_chars`` that lie in none of these. Spans are ordered by start, then as in :data:`KINDS`.
+    non-overlapping whole matches. The ``tagger``, by default one trained for ``docs``, adds all its spans that
+    lie in none of these. Spans are ordered by start, then as in :data:`KINDS`.
 
-    A null or empty text has no spans. Null ids and repeated rows are passed on, other columns are
-    ignored, and no rows give no rows.
+    A null or empty text has no spans. A very long one is scanned whole, in pieces, in memory of a few times its
+    size. Null ids and repeated rows are passed on, other columns are ignored, and no rows give no rows.
     """
     tagger = tagger or train_secret_tagger(docs)
 
     def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, _SLICE_BYTES):
+        for batch in bounded_slices(batches, PIECE_BYTES):
             found = [[] for _ in range(len(batch))]
             for row, kind, start, end in (*_matches(batch["text"]), *_tagged(batch["text"], tagger)):
-                if kind != TAGGED or end - start >= min_tagged_chars:
-                    found[row].append((kind, start, end))
+                found[row].append((kind, start, end))
             spans = pa.array([list(_without_covered_tags(own)) for own in found], _SPANS)
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
 
@@ -67,6 +69,10 @@ def scan_secrets(docs: DataFrame, tagger: SecretTagger | None = None, min_tagged
     return id_and_text(docs).mapInArrow(scan_batches, schema)
 
 
+def _file_marks(text: str) -> Column:
+    return F.array(F.octet_length(text), *(F.regexp_count(text, F.lit(f"[{signs}]")) for signs in FILE_MARKS))
+
+
 def _matches(texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
     """Row, kind, start and end of the patterns' matches. Arrow first tells which texts have any."""
     for kind, (pattern, min_chars) in PATTERNS.items():
@@ -81,10 +87,17 @@ def _tagged(column: pa.Array, tagger: SecretTagger) -> Iterator[tuple[int, str,
     texts = Texts.of(column)
     starts, ends = tagger.find(texts)
     rows = np.searchsorted(texts.offsets, starts, "right") - 1
-    positions = np.stack([texts.offsets[rows], starts, ends])
-    positions -= np.searchsorted(np.flatnonzero(texts.data >> 6 == 0b10), positions)
-    for row, (origin, start, end) in zip(rows.tolist(), positions.T.tolist(), strict=True):
-        yield row, TAGGED, start - origin, end - origin
+    counted_to, n_chars = 0, 0
+    for row, start, end in zip(rows.tolist(), starts.tolist(), ends.tolist(), strict=True):
+        if counted_to <= texts.offsets[row]:
+            counted_to, n_chars = int(texts.offsets[row]), 0
+        first = n_chars + _count_chars(texts.data[counted_to:start])
+        counted_to, n_chars = end, first + _count_chars(texts.data[start:end])
+        yield row, TAGGED, first, n_chars
+
+
+def _count_chars(utf8: np.ndarray) -> int:
+    return int(np.count_nonzero(utf8 >> 6 != 0b10))
 
 
 def _without_covered_tags(spans: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:

@@ -6,7 +6,7 @@ a run of the characters that keys are written in, so a key with dots or dashes i
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,10 +27,15 @@ _CHANGE_STEP = np.digitize(np.arange(11), [1, 2, 4, 7, 10])
 _N_RUN_SHAPES = 16 * 8 * 6
 _N_SHAPES = 2 * (_N_RUN_SHAPES + 128)
 
-# The kind of a file: which shares of its tokens are assignment signs, and have digits.
-_SHARE_STEPS = (0.02, 0.1)
+# The kind of a file: in which of these steps its shares of assignment signs and of digits fall.
+FILE_MARKS = ("=:", "0123456789")
+_SHARE_STEPS = (0.005, 0.03)
 _N_FILE_KINDS = (len(_SHARE_STEPS) + 1) ** 2
 
+# Features are computed for so many bytes at a time, with this much of the text on either side in view.
+PIECE_BYTES = 1 << 18
+_MARGIN_BYTES = 1 << 12
+
 _N_WORDS = 512
 _SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 _WORD_OFFSETS = (-5, -4, -3, -2, -1, 0, 1)
@@ -51,10 +56,14 @@ class SecretTagger:
     lexicon: np.ndarray
 
     @classmethod
-    def train(cls, examples: Iterable[tuple[str, str, str]]) -> SecretTagger:
-        """Learn from examples of the text before a secret, the secret (empty if there is none) and the text after."""
+    def train(cls, examples: Iterable[tuple[str, str, str]], elsewhere: np.ndarray | int = 0) -> SecretTagger:
+        """Learn from examples of the text before a secret, the secret (empty if there is none) and the text after.
+
+        Where examples are parts of files, ``elsewhere`` has the :func:`count_file_marks` of the rest of each.
+        """
         parts = Texts.of(pa.array([part for example in examples for part in example], pa.string()))
-        tokens = _Tokens(Texts(parts.data, parts.offsets[::3]))
+        texts = Texts(parts.data, parts.offsets[::3])
+        tokens = _Tokens(texts, _file_kinds(count_file_marks(texts) + elsewhere))
         part = np.searchsorted(parts.offsets, tokens.starts, "right") - 1
         tags = np.select([part % 3 != 1, tokens.starts == parts.offsets[part]], [OUTSIDE, BEGIN], INSIDE)
         words, counts = np.unique(tokens.words, return_counts=True)
@@ -62,21 +71,58 @@ class SecretTagger:
         lexicon = words[common[counts[common] > 4]]
         return cls(Crf.train(tokens.features(lexicon), tags, tokens.offsets, sum(_TEMPLATE_SIZES)), lexicon)
 
-    def find(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Where the tagged secrets start and end in the texts' bytes."""
-        tokens = _Tokens(texts)
-        tags = self.crf.decode(tokens.features(self.lexicon), tokens.offsets)
-        continues = np.zeros(len(tags) + 1, bool)
-        continues[1:-1] = (tags[:-1] != OUTSIDE) & (tags[1:] == INSIDE) & tokens.glued[1:]
-        tagged = tags != OUTSIDE
-        return tokens.starts[tagged & ~continues[:-1]], tokens.ends[tagged & ~continues[1:]]
+    def find(self, texts: Texts, piece_bytes: int = PIECE_BYTES) -> tuple[np.ndarray, np.ndarray]:
+        """Where the tagged secrets start and end in the texts' bytes.
+
+        Only the few undecided tokens of each piece are kept, and the Viterbi search runs over them all.
+        """
+        scores, numbers, starts, ends, glued = map(np.concatenate, zip(*self._undecided(texts, piece_bytes)))
+        text = np.searchsorted(texts.offsets, starts, "right")
+        follows = (np.diff(numbers, prepend=-2) == 1) & (np.diff(text, prepend=0) == 0)
+        tags = self.crf.best_paths(scores, follows)
+        tagged, continues = tags != OUTSIDE, np.zeros(len(tags) + 1, bool)
+        continues[1:-1] = tagged[:-1] & (tags[1:] == INSIDE) & follows[1:] & glued[1:]
+        return starts[tagged & ~continues[:-1]], ends[tagged & ~continues[1:]]
+
+    def _undecided(self, texts: Texts, piece_bytes: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For the undecided tokens that end in each piece: scores, numbers, starts, ends and whether they are glued."""
+        kinds, n_before, open_start = _file_kinds(count_file_marks(texts)), 0, 0
+        for first in range(0, len(texts.data) or 1, piece_bytes):
+            origin, last = max(first - _MARGIN_BYTES, 0), first + piece_bytes
+            tokens = _Tokens(_piece(texts, origin, last + _MARGIN_BYTES), kinds)
+            scores, ends = self.crf.emissions(tokens.features(self.lexicon)), tokens.ends + origin
+            starts = np.where(tokens.starts + origin < first, open_start, tokens.starts + origin)
+            low, high = np.searchsorted(ends, [first, last], "right")
+            chosen = low + np.flatnonzero(self.crf.undecided(scores[low:high]))
+            yield scores[chosen], chosen - low + n_before, starts[chosen], ends[chosen], tokens.glued[chosen]
+            n_before, open_start = n_before + high - low, starts[high] if high < len(starts) else last
+
+
+def count_file_marks(texts: Texts) -> np.ndarray:
+    """Per text: its number of bytes, and of each of the :data:`FILE_MARKS`."""
+    counts = np.zeros((len(texts.lengths), 1 + len(FILE_MARKS)), np.int64)
+    for first in range(0, len(texts.data), PIECE_BYTES):
+        piece = _piece(texts, first, first + PIECE_BYTES)
+        marks = (np.isin(_BYTES, list(signs.encode())).take(piece.data) for signs in FILE_MARKS)
+        counts += np.column_stack([piece.lengths, *(sum_parts(mark, piece.offsets, np.int64) for mark in marks)])
+    return counts
+
+
+def _file_kinds(counts: np.ndarray) -> np.ndarray:
+    signs, digits = np.digitize(counts[:, 1:] / np.maximum(counts[:, :1], 1), _SHARE_STEPS).T
+    return signs * (len(_SHARE_STEPS) + 1) + digits
+
+
+def _piece(texts: Texts, start: int, end: int) -> Texts:
+    """What lies of each text between two places in their bytes."""
+    return Texts(texts.data[start:end], np.clip(texts.offsets, start, end) - start)
 
 
 class _Tokens:
     """The tokens of some texts, with the ``offsets`` of each text's among them."""
 
-    def __init__(self, texts: Texts):
-        self._texts, self._classes = texts, _CLASS_OF.take(texts.data)
+    def __init__(self, texts: Texts, file_kinds: np.ndarray):
+        self._texts, self._file_kinds, self._classes = texts, file_kinds, _CLASS_OF.take(texts.data)
         self.starts, self.ends = texts.runs(~is_space(texts.data), sticky=self._classes > 0)
         self.offsets = np.searchsorted(self.starts, texts.offsets)
         self._text = np.repeat(np.arange(len(texts.lengths), dtype=np.int32), np.diff(self.offsets))
@@ -93,7 +139,7 @@ class _Tokens:
             *(self._shifted(shapes, offset) for offset in _SHAPE_OFFSETS),
             *(self._shifted(words, offset) for offset in _WORD_OFFSETS),
             *self._fields(words, classes > 0),
-            self._file_kinds(classes) * 16 + classes,
+            self._file_kinds[self._text] * 16 + classes,
         ]
         return np.stack(templates) + np.cumsum([0, *_TEMPLATE_SIZES[:-1]])[:, None]
 
@@ -117,12 +163,6 @@ class _Tokens:
         shapes = self._shapes(starts, ends)[1][field]
         return 4 * shapes + 2 * opens + (ends[field] == self.ends), word_before[opens][field]
 
-    def _file_kinds(self, classes: np.ndarray) -> np.ndarray:
-        first_bytes, n_tokens = self._texts.data[self.starts], np.maximum(np.diff(self.offsets), 1)
-        marks = (first_bytes == ord("=")) | (first_bytes == ord(":")), (classes & _CLASS_OF[ord("0")]) > 0
-        signs, digits = (np.digitize(sum_parts(mark, self.offsets) / n_tokens, _SHARE_STEPS) for mark in marks)
-        return (signs * (len(_SHARE_STEPS) + 1) + digits)[self._text]
-
     def _shifted(self, values: np.ndarray, offset: int) -> np.ndarray:
         """The value of the token ``offset`` further on in the same text, else 0."""
         shifted, n_pairs = np.zeros_like(values), max(len(values) - abs(offset), 0)

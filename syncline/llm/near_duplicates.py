@@ -5,7 +5,7 @@
    too many of their shingles are unique.
 3. Nodes are put in *groups*, by the least node with which they share a signature, and groups are cut
    into *blocks* of bounded size. Two blocks are compared, as a *tile*, only if their groups share a
-   signature. So a text is shuffled once per tile, and pairs exist only inside a task.
+   signature that one of them indexes. So a text is shuffled once per tile, and pairs exist only inside a task.
 4. A group of several blocks is first linked block by block. What turns out connected needs no further
    comparison with itself, which keeps the cost of a huge class of near copies linear.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from syncline.llm.arrays import Texts
 from syncline.llm.columns import id_and_text, whole_text
+from syncline.llm.findings import join_findings
 from syncline.llm.parcels import PARCEL_BYTES, Parcels, read_answers
 from syncline.llm.shingles import Similarity, Verifier
 from syncline.operators.components import connected_components
@@ -33,7 +34,9 @@ _NODE_WEIGHT = 100
 # About this many members of a divided group visit all its blocks, to tie their classes together.
 _N_ENVOYS = 16
 
-_PROFILES = "digest binary, doc_id long, n_copies long, n_shingles long, signatures array<long>, text string"
+_PROFILES = (
+    "digest binary, doc_id long, n_copies long, n_shingles long, signatures array<long>, n_indexed long, text string"
+)
 
 
 def similarity_classes(
@@ -50,8 +53,9 @@ def similarity_classes(
     ``block_shingles`` and ``parcel_bytes`` bound a task's memory and never change the result.
 
     A null, empty or blank text has no shingles and no links, and is its own component. A similarity
-    equal to the threshold links. Repeated rows are copies of each other. A null id never names a
-    class that has another. Other columns are ignored, and no rows give no rows.
+    equal to the threshold links. A very long text is compared whole, in about 40 times its size of memory.
+    Repeated rows are copies of each other. A null id never names a class that has another. Other columns
+    are ignored, and no rows give no rows.
     """
     classes = _classes_of_texts(docs, similarity, count_links, block_shingles, parcel_bytes)
     rows = lookup(id_and_text(docs, _digest()).drop("text"), classes.drop("doc_id"), ["digest"])
@@ -66,11 +70,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     classes = _classes_of_texts(docs, similarity, False, BLOCK_SHINGLES, PARCEL_BYTES)
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _digest()).alias("key")
-    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    firsts = classes.where(F.col("digest") == F.col("first.digest"))
-    marked = rows.join(firsts.select(F.struct("doc_id", "digest").alias("key"), "n_shingles"), "key", "left")
-    has_words = F.coalesce(F.col("row.text").rlike(r"\S"), F.lit(False))
-    return marked.where(F.col("n_shingles").isNotNull() | ~has_words).select("row.*")
+    rows = docs.select(key, F.struct("*").alias("row"))
+    counted = lookup(docs.groupBy(key).count().select("*", "key.digest"), classes, ["digest"])
+    is_first = F.col("key") == F.struct("first.doc_id", "first.digest")
+    judged = counted.select("key", "count", (is_first | (F.col("n_shingles") == 0)).alias("stays"))
+    exceptions = staged(judged.where("count > 1 OR NOT stays"))
+    kept, repeated = join_findings(rows, exceptions, "left_anti"), exceptions.where("stays")
+    if not repeated.isEmpty():
+        kept = kept.union(join_findings(rows, repeated, "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _digest() -> Column:
@@ -100,19 +108,25 @@ def _classes_of_texts(
 
 
 def _profiles(parcels: Parcels, similarity: Similarity) -> DataFrame:
-    """Add each text's ``n_shingles`` and ``signatures``. The text stays only if it has signatures."""
+    """Add ``n_shingles`` and ``signatures``, the ``n_indexed`` ones first. A text without any is left out."""
 
     def shingles_of(parcel: pa.Table) -> tuple[np.ndarray, None]:
         return np.concatenate(similarity.hashed_sets(Texts.of(parcel["text"]))), None
 
+    def signatures_of(shingles: np.ndarray, frequencies: np.ndarray) -> tuple[list[int], int]:
+        probing = similarity.signatures(shingles, frequencies)
+        indexed = probing and similarity.signatures(shingles, frequencies, indexed=True)
+        return list(dict.fromkeys(indexed + probing)), len(indexed)
+
     def profile(parcel: pa.Table, answers: pa.Table) -> pa.Table:
         sets = similarity.hashed_sets(Texts.of(parcel["text"]))
         sizes = np.array([len(shingles) for shingles in sets])
         frequencies = np.split(read_answers(np.concatenate(sets), answers, np.uint32), np.cumsum(sizes)[:-1])
-        signatures = pa.array(map(similarity.signatures, sets, frequencies), pa.list_(pa.int64()))
+        found, n_indexed = zip(*map(signatures_of, sets, frequencies), strict=True)
+        signatures = pa.array(found, pa.list_(pa.int64()))
         text = pc.if_else(pc.greater(signatures.value_lengths(), 0), parcel["text"], None)
         passed = {name: parcel[name] for name in ("digest", "doc_id", "n_copies")}
-        return pa.table({**passed, "n_shingles": sizes, "signatures": signatures, "text": text})
+        return pa.table({**passed, "n_shingles": sizes, "signatures": signatures, "n_indexed": n_indexed, "text": text})
 
     return parcels.with_rows(parcels.frequencies(shingles_of), profile, _PROFILES)
 
@@ -120,14 +134,16 @@ def _profiles(parcels: Parcels, similarity: Similarity) -> DataFrame:
 def _links(nodes: DataFrame, similarity: Similarity, count_links: bool, block_shingles: int, stage: Stage) -> DataFrame:
     """Rows of ``node``, ``root`` and ``n_links`` that connect exactly what the join's links connect."""
     compare = partial(_compare_tiles, nodes, similarity=similarity, count_links=count_links)
-    postings = nodes.select("node", F.explode("signatures").alias("signature"))
-    holders = postings.groupBy("signature").agg(F.min("node").alias("leader"), F.count("*").alias("n_holders"))
-    shared = lookup(postings, holders.where("n_holders > 1"), ["signature"], "inner")
-    postings = stage(shared.select("signature", "node", "leader"))
+    postings = nodes.select("node", "n_indexed", F.posexplode("signatures").alias("rank", "signature"))
+    postings = postings.select("node", "signature", (F.col("rank") < F.col("n_indexed")).alias("indexes"))
+    leader = F.min(F.when(F.col("indexes"), F.col("node"))).alias("leader")
+    holders = postings.groupBy("signature").agg(leader, F.count("*").alias("n_holders"))
+    shared = lookup(postings, holders.where("n_holders > 1 AND leader IS NOT NULL"), ["signature"], "inner")
+    postings = stage(shared.drop("n_holders"))
     weights = nodes.select("node", (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"))
-    groups = postings.groupBy("node").agg(_group(F.min("leader"), connected=False)).join(weights, "node")
+    groups = postings.groupBy("node").agg(_group(F.min("leader"), False, F.bool_or("indexes"))).join(weights, "node")
     members = stage(_deal_into_blocks(groups, block_shingles))
-    divided = members.where("n_blocks > 1")
+    divided = members.where("n_blocks > 1 AND group.indexes")
     if count_links or divided.isEmpty():
         return stage(compare(_tiles(members, postings)))
     early_links = stage(compare(_tiles_with_envoys(divided)))
@@ -136,9 +152,10 @@ def _links(nodes: DataFrame, similarity: Similarity, count_links: bool, block_sh
     return early_links.unionByName(stage(compare(_tiles(members, postings))))
 
 
-def _group(leader: Column, connected: bool) -> Column:
-    """A group's name, and whether its members are known to be in one class."""
-    return F.struct(leader.alias("leader"), F.lit(connected).alias("connected")).alias("group")
+def _group(leader: Column, connected: bool, indexes: Column) -> Column:
+    """A group's name, whether its members are known to be in one class, and whether they index a shared signature."""
+    fields = leader.alias("leader"), F.lit(connected).alias("connected"), indexes.alias("indexes")
+    return F.struct(*fields).alias("group")
 
 
 def _block(group: str, number: str) -> Column:
@@ -156,7 +173,7 @@ def _regroup(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataF
     """Move the classes found so far that fill more than a block into groups of their own."""
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rooted.groupBy("root").agg((F.sum("weight") > block_shingles).alias("is_large"))
-    group = F.when(F.col("is_large"), _group(F.col("root"), connected=True)).otherwise(F.col("group"))
+    group = F.when(F.col("is_large"), _group(F.col("root"), True, F.lit(True))).otherwise(F.col("group"))
     return lookup(rooted, classes, ["root"]).select("node", "weight", group.alias("group"))
 
 
@@ -169,9 +186,10 @@ def _tiles_with_envoys(members: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, postings: DataFrame) -> DataFrame:
-    """Seat each node opposite every block of the groups with which it shares a signature."""
-    hosts = postings.join(members, "node").select("signature", F.col("group").alias("host"), "n_blocks").distinct()
-    met = lookup(postings, hosts, ["signature"], "inner").select("node", "host", "n_blocks").distinct()
+    """Seat each node opposite every block of the groups with which it shares a signature that either indexes."""
+    hosts = postings.join(members, "node").groupBy("signature", F.col("group").alias("host"), "n_blocks")
+    met = lookup(postings, hosts.agg(F.bool_or("indexes").alias("host_indexes")), ["signature"], "inner")
+    met = met.where("indexes OR host_indexes").select("node", "host", "n_blocks").distinct()
     visits = met.join(members.select("node", "group", "number"), "node")
     visits = visits.where((F.col("host") != F.col("group")) | ~F.col("group.connected"))
     visits = visits.withColumn("host_number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))

@@ -5,6 +5,9 @@ Unstructured Text" (2016). Shingles are ordered by rising corpus frequency and d
 In a cell of rare shingles each one is a signature; in a cell of frequent ones each combination of k is.
 A set's prefix is extended until more shingles would have to be missing from it, to leave fewer than k
 in every cell, than a similar set can lack. So similar sets always share a signature.
+
+The smaller of two similar sets can lack fewer shingles, so that signature lies in a shorter prefix of it, which
+alone is *indexed* (Xiao et al., 2008). Texts that share just a template then have no indexed signature in common.
 """
 
 from collections import defaultdict
@@ -59,11 +62,12 @@ class Similarity:
             sets.append(ordered[equal_runs(ordered)[:-1]])
         return sets
 
-    def signatures(self, shingles: np.ndarray, frequencies: np.ndarray) -> list[int]:
-        """The signatures of one of the hashed sets, without those that no other text can have."""
-        least_partner = ceil(self.ratio * len(shingles))
+    def signatures(self, shingles: np.ndarray, frequencies: np.ndarray, indexed: bool = False) -> list[int]:
+        """The signatures of one of the hashed sets, or its ``indexed`` ones, but none that no other text can have."""
+        least_partner = len(shingles) if indexed else ceil(self.ratio * len(shingles))
+        least_overlap = ceil(self.ratio / (1 + self.ratio) * (len(shingles) + least_partner))
         shared = frequencies > 1
-        n_needed = int(shared.sum()) - least_partner + 1
+        n_needed = int(shared.sum()) - least_overlap + 1
         if n_needed <= 0 or not len(shingles):
             return []
         order = np.argsort(frequencies[shared], kind="stable")

@@ -65,14 +65,31 @@ def test_small_blocks_and_frequent_classes_change_nothing(spark, corpus, count_l
     assert rows_of(found) == in_order(row[: 3 + count_links] for row in brute_force(corpus))
 
 
-def test_a_large_class_is_not_compared_with_itself_block_by_block(spark, monkeypatch):
-    original, seats, compare = words(random.Random(6), 80), [], near_duplicates._compare_tiles
+@pytest.fixture
+def seats(monkeypatch):
+    """How many texts are sent to be compared, in each round."""
+    counts, compare = [], near_duplicates._compare_tiles
 
     def counting(nodes, tiles, **settings):
-        seats.append(tiles.count())
+        counts.append(tiles.count())
         return compare(nodes, tiles, **settings)
 
     monkeypatch.setattr(near_duplicates, "_compare_tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_texts_that_share_just_a_template_are_not_compared_with_each_other(spark, seats, with_bare_template):
+    template = words(random.Random(8), 100)
+    rows = [(n, " ".join([*template, *(f"own{n}x{k}" for k in range(22))])) for n in range(1, 2001)]
+    rows += [(0, " ".join(template))] * with_bare_template
+    found = rows_of(similarity_classes(documents(spark, rows), block_shingles=20_000), "doc_id", "component_id")
+    assert found == in_order((n, 0 if with_bare_template else n) for n, _ in rows)
+    assert sum(seats) <= 1.1 * len(rows) * with_bare_template
+
+
+def test_a_large_class_is_not_compared_with_itself_block_by_block(spark, seats):
+    original = words(random.Random(6), 80)
     rows = [(n, " ".join([*original, str(n)])) for n in range(3000)]
     found = similarity_classes(documents(spark, rows), block_shingles=18_000)
     assert set(rows_of(found, "component_id")) == {(0,)}
@@ -99,5 +116,7 @@ def test_sets_at_the_threshold_share_a_signature(n_common, threshold, seed):
     shingles = np.sort(rng.integers(0, 2**64, n_all, np.uint64))
     owner = rng.permutation(np.where(np.arange(n_all) < n_common, 0, 1 + (rng.random(n_all) < rng.random())))
     frequencies = rng.integers(2, 5) + rng.integers(0, 2, n_all) + (owner == 0)
-    first, second = (similarity.signatures(shingles[owner != n], frequencies[owner != n]) for n in (1, 2))
-    assert set(first) & set(second)
+    smaller, larger = sorted((owner != 1, owner != 2), key=np.sum)
+    indexed = set(similarity.signatures(shingles[smaller], frequencies[smaller], indexed=True))
+    assert indexed & set(similarity.signatures(shingles[larger], frequencies[larger]))
+    assert indexed <= set(similarity.signatures(shingles[smaller], frequencies[smaller]))

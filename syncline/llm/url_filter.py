@@ -4,6 +4,9 @@ One Markov model is counted on the allowed URLs and one on the blocked. Each ble
 length up to its order by Witten-Bell smoothing, so it leans on long contexts only where it has seen
 them often. The models are tables that are joined, never gathered. A URL's score is the difference of its
 two log-likelihoods per character, and Platt scaling turns that into a probability.
+
+The models are surer of a host that they were trained on than of a strange one. So some hosts are held out whole,
+and some URLs of the others, and each kind of URL is calibrated on its like.
 """
 
 from collections.abc import Sequence
@@ -15,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import let
-from syncline.operators.keyed import lookup
+from syncline.operators.keyed import lookup, mark_found, salted_lookup
 from syncline.sources.folders import scratch_space, staged
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 
-# One in this many URLs with a known verdict is kept out of the models, to calibrate their scores.
+# One in this many hosts, and one in this many other URLs, is kept out of the models to calibrate their scores.
 CALIBRATION_STRIDE = 5
 
 _HOST_PATH_AND_REST = r"(?s)://([^/?#]*)([^?#]*)(.*)"
@@ -47,7 +50,7 @@ class Rule:
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule], is_blocked: Column | None = None, order: int = 4, block_above: float = 0.5
 ) -> DataFrame:
-    """Return the ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score`` and ``p_block`` of every ``url``.
+    """Return ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``score``, ``p_block`` and ``held_out``.
 
     The longest fitting rule decides; of equally long ones, the first. Next the label ``is_blocked`` does,
     where it is not null. The models learn from both, and any other URL is blocked if ``p_block`` exceeds
@@ -55,9 +58,10 @@ def judge_urls(
     fragment included, and ``score`` is positive where that looks allowed. Rules become one expression,
     which suits up to some hundreds of them; join a longer list to the pages and pass it as the label.
 
-    A null URL, or one without ``://``, has an empty host and path. Unless both verdicts occur in training
-    and in calibration, ``p_block`` is null and the models block nothing. Null ids are passed on, repeated
-    rows each count, other columns are ignored, and no rows give no rows.
+    A null URL, or one without ``://``, has an empty host and path. A very long one is read whole. Unless
+    both verdicts occur in training and among the held-out URLs of its kind, a URL's ``p_block`` is null and the
+    models do not block it; nor do they at exactly ``block_above``. Null ids are passed on, repeated rows each
+    count, other columns are ignored, and no rows give no rows.
     """
     host, path, rest = (F.coalesce(F.regexp_extract("url", _HOST_PATH_AND_REST, n), F.lit("")) for n in (1, 2, 3))
     host = F.translate(host, ascii_uppercase, ascii_lowercase)
@@ -67,15 +71,28 @@ def judge_urls(
     key, verdict = F.unhex(F.md5("address")), F.col("verdict")
     with scratch_space(pages.sparkSession) as stage:
         ruled = parts.select("*", key.alias("key"), F.inline(F.array(_deciding_rule(rules)))).drop("label")
-        urls = stage(ruled.withColumn("held_out", F.pmod(F.xxhash64("key"), F.lit(CALIBRATION_STRIDE)) == 0))
-        grams = urls.select("key", F.when(~F.col("held_out"), verdict).alias("trains"), _grams(order).alias("gram"))
-        counts = stage(grams.groupBy("gram").agg(*(F.count_if(F.col("trains") == v).alias(v) for v in VERDICTS)))
-        rated = lookup(grams, stage(_log_ratios(counts, order)), ["gram"], "inner")
-        scored = staged(lookup(urls, rated.groupBy("key").agg(F.avg("log_ratio").alias("score")), ["key"]))
+        urls = _hold_out(stage(ruled))
+        trains = F.when(~F.col("held_out"), verdict)
+        addresses = stage(urls.groupBy("key", "address").agg(*(F.count_if(trains == v).alias(v) for v in VERDICTS)))
+        grams = addresses.withColumn("gram", _grams(order))
+        counts = stage(grams.groupBy("gram").agg(*(F.sum(v).alias(v) for v in VERDICTS)))
+        rated = salted_lookup(grams.select("key", "gram"), stage(_log_ratios(counts, order)), ["gram"], "inner")
+        known_hosts = stage(urls.where(trains.isNotNull()).select("host").distinct())
+        placed = mark_found(urls, known_hosts, ["host"], "has_known_host", probe=urls)
+        scores = rated.groupBy("key").agg(F.avg("log_ratio").alias("score"))
+        scored = staged(salted_lookup(placed, scores, ["key"], probe=urls))
     calibrated = scored.withColumn("p_block", _calibration(scored))
     by_models = F.when(F.col("p_block") > block_above, BLOCK).otherwise(ALLOW)
     judged = calibrated.withColumn("verdict", F.coalesce(verdict, by_models))
-    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "p_block")
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score", "p_block", "held_out")
+
+
+def _hold_out(urls: DataFrame) -> DataFrame:
+    """Add ``held_out``. The host with the most verdicts is never held out whole, since it may be the only one."""
+    sizes = urls.where(F.col("verdict").isNotNull()).groupBy("host").count()
+    largest = [row.host for row in sizes.orderBy(F.desc("count"), "host").take(1)]
+    url_is_drawn, host_is_drawn = (F.pmod(F.xxhash64(name), F.lit(CALIBRATION_STRIDE)) == 0 for name in ("key", "host"))
+    return urls.withColumn("held_out", url_is_drawn | (host_is_drawn & ~F.col("host").isin(largest)))
 
 
 def _deciding_rule(rules: Sequence[Rule]) -> Column:
@@ -135,13 +152,17 @@ def _calibration(scored: DataFrame) -> Column:
     Scores grow only with the logarithm of the counts, so there are at most some ten thousand bins.
     """
     score_bin = F.when(F.col("held_out"), F.round("score", 2)).alias("bin")
-    bins = scored.groupBy(score_bin).agg(*(F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS))
-    table = np.array(bins.orderBy("bin").collect(), float).reshape(-1, 3)
-    training, held_out = table[np.isnan(table[:, 0])], table[~np.isnan(table[:, 0])]
-    if not (training[:, 1:].sum(axis=0).all() and held_out[:, 1:].sum(axis=0).all()):
-        return F.lit(None).cast("double")
-    slope, intercept = _fit_platt(*held_out.T)
-    return 1 / (1 + F.exp(-(slope * F.col("score") + intercept)))
+    counts = (F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS)
+    bins = scored.groupBy("has_known_host", score_bin).agg(*counts).orderBy("has_known_host", "bin")
+    table = np.array(bins.collect(), float).reshape(-1, 4)
+    is_training, probability = np.isnan(table[:, 1]), F.lit(None).cast("double")
+    for has_known_host in (False, True):
+        held_out = table[~is_training & (table[:, 0] == has_known_host), 1:]
+        if table[is_training, 2:].sum(axis=0).all() and held_out[:, 1:].sum(axis=0).all():
+            slope, intercept = _fit_platt(*held_out.T)
+            fitted = 1 / (1 + F.exp(-(slope * F.col("score") + intercept)))
+            probability = F.when(F.col("has_known_host") == has_known_host, fitted).otherwise(probability)
+    return probability
 
 
 def _fit_platt(scores: np.ndarray, n_allowed: np.ndarray, n_blocked: np.ndarray) -> list[float]:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from syncline.llm.queries import URL_RULES
-from syncline.llm.url_filter import ALLOW, BLOCK, CALIBRATION_STRIDE, VERDICTS, Rule, judge_urls
+from syncline.llm.url_filter import ALLOW, BLOCK, VERDICTS, Rule, judge_urls
 from tests.llm.support import documents, in_order, with_clashing_columns, words
 from tests.support import rows_of
 
@@ -69,8 +69,7 @@ def test_unruled_urls_get_the_verdict_of_those_that_they_resemble(spark):
 
     urls = [made_up(n % 2, "org") for n in range(200)] + [made_up(n % 2, ["com", "net"][n % 2]) for n in range(800)]
     judged = judge_urls(pages(spark, list(enumerate(urls))), [Rule(ALLOW, "com"), Rule(BLOCK, "net")])
-    draw = F.pmod(F.xxhash64(F.unhex(F.md5(F.concat("host", "path")))), F.lit(CALIBRATION_STRIDE))
-    rows = judged.withColumn("trains", (draw > 0) & F.col("rule").isNotNull()).collect()
+    rows = judged.withColumn("trains", ~F.col("held_out") & F.col("rule").isNotNull()).collect()
     unruled = [row for row in rows if row.rule is None]
     assert mean(row.verdict == (ALLOW, BLOCK)[row.page_id % 2] for row in unruled) >= 0.97
     assert mean((row.p_block - row.page_id % 2) ** 2 for row in unruled) < 0.05
@@ -80,6 +79,18 @@ def test_unruled_urls_get_the_verdict_of_those_that_they_resemble(spark):
         assert row.score == pytest.approx(mean(allowed(gram) - blocked(gram) for gram in grams(row.host + row.path)))
 
 
+def test_the_models_are_sure_of_known_hosts_and_unsure_of_strange_ones(spark):
+    # Whether a host is blocked has nothing to do with its name here, and the last hundred have no label.
+    rng = random.Random(4)
+    hosts = ["".join(words(rng, 4)) for _ in range(400)]
+    rows = [(n, f"https://{host}.com/{rng.randrange(10**6)}") for n, host in enumerate(hosts) for _ in range(10)]
+    page_id = F.col("page_id")
+    judged = judge_urls(pages(spark, rows), [], F.when(page_id < 300, page_id % 2 == 1)).collect()
+    trained = {row.host for row in judged if row.page_id < 300 and not row.held_out}
+    assert mean((row.p_block - row.page_id % 2) ** 2 for row in judged if row.held_out and row.host in trained) < 0.1
+    assert mean((row.p_block - row.page_id % 2) ** 2 for row in judged if row.page_id >= 300) < 0.28
+
+
 def test_labels_train_the_models_and_yield_to_rules(spark):
     rng = random.Random(2)
     names = ["-".join(rng.choices(["win", "casino", "bets"], k=3)) if n % 2 else words(rng, 1)[0] for n in range(600)]

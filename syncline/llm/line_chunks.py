@@ -4,9 +4,9 @@ A rolling hash runs over the hashes of a text's lines, and the text is cut where
 minimum. A cut depends only on the two lines to either side, so a block of lines is cut alike
 wherever it stands, and lines inserted elsewhere move none of its cuts. Chunks average three lines.
 
-The chunks at the ends of a repeated block reach into its surroundings, and a short block may hold no
-whole chunk. So every *window* is compared too: a line that is not blank, the next such line, and the
-blank ones between them. Windows cover a block from its first filled line to its last, wherever it is cut.
+Near the ends of a repeated block the cuts depend on its surroundings. So a chunk is sought at every line of
+the corpus, whether or not the text is cut there, and each copy found is extended line by line against the
+chunk's first occurrence. A block goes whole if any of its occurrences holds a whole chunk.
 """
 
 from collections.abc import Callable
@@ -16,36 +16,49 @@ from pyspark.sql import functions as F
 
 from syncline.llm.columns import keyed_rows, let
 from syncline.llm.findings import join_findings
-from syncline.operators.keyed import lookup
-from syncline.sources.folders import scratch_space, staged
+from syncline.operators.keyed import salted_lookup
+from syncline.sources.folders import Stage, scratch_space, staged
 
+# A stretch without a minimum is cut so that no chunk is longer.
+MAX_CHUNK_LINES = 9
+
+_DIGEST_BYTES = 16
 _TWO_FILLED_LINES = r"\S[^\S\n]*+\n\s*+\S"
 
 
-def dedup_line_chunks(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """Remove the runs of chunks and windows that are each equal, byte for byte, to an earlier one in the corpus.
+def dedup_line_chunks(docs: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Remove the chunks that came earlier in the corpus, byte for byte, and the lines around them that did too.
 
     Earlier means a smaller ``doc_id``, or wholly further up in the same text. Repeats that adjoin or overlap
     form one run, which goes if it has two lines that are not blank and at least ``min_bytes``. Returns ``doc_id``,
     the remaining ``text``, ``n_chunks_removed``, where a part of a chunk counts as one, and ``n_lines_removed``.
 
-    A null text stays null and an empty one empty. A null id comes first, and texts with one id are
-    ordered by their hash. Rows that are equal in id and text are one document, and each gets its
-    result. Other columns are ignored, and no rows give no rows.
+    A null text stays null and an empty one empty. A very long text is read whole, in memory of some times its
+    size. A null id comes first, and texts with one id are ordered by their hash. Rows that are equal in id and
+    text are one document, and each gets its result. Other columns are ignored, and no rows give no rows.
     """
     rows = _with_remainders(docs, min_bytes)
     return rows.select("key.doc_id", F.col("remainder").alias("text"), "n_chunks_removed", "n_lines_removed")
 
 
-def drop_repeated_chunks(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """The rows, with all their columns, after :func:`dedup_line_chunks`; without those that it left blank."""
-    rows = _with_remainders(docs, min_bytes).where((F.col("n_lines_removed") == 0) | F.col("remainder").rlike(r"\S"))
+def drop_repeated_chunks(docs: DataFrame, min_bytes: int = 0, stub_share: float = 0) -> DataFrame:
+    """The rows, with all their columns, after :func:`dedup_line_chunks`.
+
+    Those go that it left blank, or with at most ``stub_share`` of their bytes.
+    """
+    is_stub = F.octet_length("remainder") <= stub_share * F.octet_length("row.text")
+    stays = (F.col("n_lines_removed") == 0) | (F.col("remainder").rlike(r"\S") & ~is_stub)
+    rows = _with_remainders(docs, min_bytes).where(stays)
     return rows.select(F.col("row").withField("text", F.col("remainder")).alias("row")).select("row.*")
 
 
 def line_chunks(text: Column) -> Column:
     """The chunks of a text, which give it back when joined by newlines. Only a whole text can be a single line."""
-    return let(_lines(text), lambda lines: F.transform(_chunk_spans(lines), lambda span: _text_of(lines, span)))
+
+    def chunks(lines: Column) -> Column:
+        return F.transform(let(_hashes(lines), _chunk_spans), lambda span: _text_of(lines, span))
+
+    return let(_lines(text), chunks)
 
 
 def _lines(text: Column) -> Column:
@@ -79,30 +92,26 @@ def _pairwise(numbers: Column, combine: Callable[[Column, Column], Column]) -> C
     return let(numbers, pairs)
 
 
-def _cuts(lines: Column) -> Column:
-    """The number of each chunk's first line, and then the number of lines."""
-
-    def cuts_of(hashes: Column) -> Column:
-        def rolling_hash(gap: Column) -> Column:
-            above = F.get(hashes, gap - 1)
-            return F.shiftleft(above, 1).bitwiseOR(F.shiftrightunsigned(above, 63)).bitwiseXOR(F.get(hashes, gap))
+def _hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(line))
 
-        def is_cut(gap: Column) -> Column:
-            is_minimum = (rolling_hash(gap) < rolling_hash(gap - 1)) & (rolling_hash(gap) <= rolling_hash(gap + 1))
-            return gap.isin(0, F.size(hashes)) | gap.between(2, F.size(hashes) - 2) & is_minimum
 
-        return F.filter(F.sequence(F.lit(0), F.size(hashes)), is_cut)
+def _chunk_spans(hashes: Column) -> Column:
+    """The chunks of the lines that have these ``hashes``."""
 
-    return let(F.transform(lines, lambda line: F.xxhash64(line)), cuts_of)
+    def rolling_hash(gap: Column) -> Column:
+        above = F.get(hashes, gap - 1)
+        return F.shiftleft(above, 1).bitwiseOR(F.shiftrightunsigned(above, 63)).bitwiseXOR(F.get(hashes, gap))
 
+    def is_cut(gap: Column) -> Column:
+        is_minimum = (rolling_hash(gap) < rolling_hash(gap - 1)) & (rolling_hash(gap) <= rolling_hash(gap + 1))
+        return gap.isin(0, F.size(hashes)) | gap.between(2, F.size(hashes) - 2) & is_minimum
 
-def _chunk_spans(lines: Column) -> Column:
-    return _pairwise(_cuts(lines), lambda cut, next_cut: _span(cut, next_cut - 1))
+    def with_forced_cuts(cut: Column, next_cut: Column) -> Column:
+        return F.sequence(cut, F.greatest(next_cut - 2, cut), F.lit(MAX_CHUNK_LINES - 1))
 
-
-def _window_spans(lines: Column) -> Column:
-    filled = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda number: F.get(lines, number).rlike(r"\S"))
-    return _pairwise(filled, _span)
+    firsts = F.flatten(_pairwise(F.filter(F.sequence(F.lit(0), F.size(hashes)), is_cut), with_forced_cuts))
+    return _pairwise(F.concat(firsts, F.array(F.size(hashes))), lambda cut, next_cut: _span(cut, next_cut - 1))
 
 
 def _runs(numbers: Column) -> Column:
@@ -126,7 +135,8 @@ def _with_remainders(docs: DataFrame, min_bytes: int) -> DataFrame:
         def without(runs: Column) -> Column:
             removed = F.flatten(F.transform(runs, _numbers))
             staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-            chunk_starts = F.array_union(runs["first"], F.array_intersect(removed, _cuts(lines)))
+            cuts = let(_hashes(lines), _chunk_spans)["first"]
+            chunk_starts = F.array_union(runs["first"], F.array_intersect(removed, cuts))
             return result(_joined(lines, staying), F.size(chunk_starts), F.size(removed))
 
         return let(F.filter(_runs(F.col("numbers")), lambda run: let(_text_of(lines, run), is_long)), without)
@@ -138,30 +148,70 @@ def _with_remainders(docs: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _repeats(texts: DataFrame) -> DataFrame:
-    """The sorted ``numbers`` of the lines in spans that came earlier, by ``key``.
+    """The sorted ``numbers`` of the lines in later copies of chunks and in their extensions, by ``key``.
 
-    Only spans whose hash recurs are shuffled and compared.
+    Chunks are compared by their bytes, and the lines around them by their SHA-256. An extension need not go
+    further than a chunk is long, since the next whole chunk is found by itself.
     """
 
-    def hashed(lines: Column) -> Column:
-        spans = F.concat(_chunk_spans(lines), _window_spans(lines))
-        return F.transform(spans, lambda span: span.withField("hash", F.xxhash64(_text_of(lines, span))))
-
     def quoted(lines: Column) -> Column:
-        spans = F.zip_with("firsts", "lasts", _span)
-        return F.transform(spans, lambda span: span.withField("passage", _text_of(lines, span)))
+        def quote(digests: Column, span: Column) -> Column:
+            def margin(edge: Column, step: int) -> Column:
+                return F.array(*(F.get(digests, edge + step * distance) for distance in range(1, MAX_CHUNK_LINES)))
 
-    own_lines, own_span = _lines(F.col("text")), _span(F.col("first"), F.col("last"))
+            framed = span.withField("above", margin(span["first"], -1)).withField("below", margin(span["last"], 1))
+            return framed.withField("passage", _text_of(lines, span))
+
+        digests = F.transform(lines, lambda line: F.unhex(F.substring(F.sha2(line, 256), 1, 2 * _DIGEST_BYTES)))
+        return let(digests, lambda bound: F.transform(spans, lambda span: quote(bound, span)))
+
+    def n_equal(margin: str) -> Column:
+        equal = F.zip_with(margin, f"original.{margin}", lambda own, other: (own == other).eqNullSafe(True))
+        return (F.array_position(F.concat(equal, F.lit([False])), False) - 1).cast("int")
+
+    spans = F.zip_with("firsts", "lasts", _span)
     with scratch_space(texts.sparkSession) as stage:
-        hashes = stage(texts.select("key", F.inline(let(own_lines, hashed))))
-        recurring = hashes.groupBy("hash").count().where("count > 1")
-        suspects = lookup(hashes, recurring, ["hash"], "left_semi").groupBy("key")
-        spans = suspects.agg(F.collect_set(own_span).alias("spans"))
-        bounds = stage(spans.select("key", F.col("spans.first").alias("firsts"), F.col("spans.last").alias("lasts")))
-        candidates = stage(join_findings(texts, bounds, "inner").select("key", F.inline(let(own_lines, quoted))))
-
-        originals = candidates.groupBy("passage").agg(F.min(F.struct("key", "last")).alias("original"))
+        suspects = join_findings(texts, stage(_suspects(texts, stage)), "inner")
+        candidates = stage(suspects.select("key", F.inline(let(_lines(F.col("text")), quoted))))
+        original = F.min(F.struct("key", "last", "above", "below")).alias("original")
+        originals = candidates.groupBy("passage").agg(original)
         is_later = (F.col("key") != F.col("original.key")) | (F.col("first") > F.col("original.last"))
-        later = lookup(candidates, originals, ["passage"], "inner").where(is_later)
-        numbers = later.select("key", F.explode(_numbers(own_span)).alias("number"))
+        later = salted_lookup(candidates, originals, ["passage"], "inner").where(is_later)
+        extended = _span(F.col("first") - n_equal("above"), F.col("last") + n_equal("below"))
+        numbers = later.select("key", F.explode(_numbers(extended)).alias("number"))
         return staged(numbers.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
+
+
+def _suspects(texts: DataFrame, stage: Stage) -> DataFrame:
+    """By ``key``: the ``firsts`` and ``lasts`` of the spans that, going by hashes, are a chunk somewhere and recur.
+
+    A place is tried only at the lengths of the chunks that begin with the same two lines.
+    """
+    hashes, first, length = F.col("hashes"), F.col("first"), F.col("length")
+
+    def lengths_by_line(span: Column) -> Column:
+        n_further = span["last"] - span["first"]
+        return F.concat(F.array(n_further + 1), F.array_repeat(F.lit(None).cast("int"), n_further))
+
+    def place(chunk_length: Column, number: Column) -> Column:
+        ahead = F.array(*(F.get(hashes, number + distance) for distance in range(MAX_CHUNK_LINES)))
+        return F.struct(number.alias("first"), chunk_length.alias("chunk_length"), ahead.alias("ahead"))
+
+    profiles = stage(texts.select("key", _hashes(_lines(F.col("text"))).alias("hashes")))
+    by_line = F.transform(F.flatten(F.transform(_chunk_spans(hashes), lengths_by_line)), place)
+    places = profiles.select("key", F.inline(by_line)).where("ahead[1] IS NOT NULL")
+    places = places.withColumn("head", F.xxhash64(F.slice("ahead", 1, 2)))
+    heads = places.groupBy("head").agg(F.count("*").alias("n"), F.bit_or(F.expr("1 << chunk_length")).alias("lengths"))
+    opened = salted_lookup(places, stage(heads.where("n > 1 AND lengths > 0").drop("n")), ["head"], "inner")
+
+    tried = opened.withColumn("length", F.explode(F.lit(list(range(2, MAX_CHUNK_LINES + 1)))))
+    tried = tried.where("bit_get(lengths, length) = 1 AND ahead[length - 1] IS NOT NULL").select(
+        "key",
+        _span(first, first + length - 1).alias("span"),
+        F.xxhash64(F.slice("ahead", 1, length)).alias("hash"),
+        (length == F.col("chunk_length")).alias("is_chunk"),
+    )
+    tried = stage(tried)
+    recurring = tried.groupBy("hash").agg(((F.count("*") > 1) & F.bool_or("is_chunk")).alias("recurs")).where("recurs")
+    found, spans = salted_lookup(tried, recurring, ["hash"], "left_semi"), F.collect_set("span")
+    return found.groupBy("key").agg(spans["first"].alias("firsts"), spans["last"].alias("lasts"))

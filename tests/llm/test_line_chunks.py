@@ -1,31 +1,54 @@
 """Content-defined line chunks, and their removal against a walk through the corpus."""
 
 import random
-from itertools import accumulate, groupby, pairwise
+from itertools import groupby, pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from syncline.llm import findings
-from syncline.llm.line_chunks import dedup_line_chunks, drop_repeated_chunks, line_chunks
+from syncline.llm import line_chunks as module
+from syncline.llm.line_chunks import MAX_CHUNK_LINES, dedup_line_chunks, drop_repeated_chunks, line_chunks
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 from tests.support import evaluate, rows_of
 
-
-def walk(spark, rows):
-    first_ends, chunked = {}, evaluate(spark, line_chunks, [text for _, text in rows])
-    for at, ((doc_id, text), chunks) in enumerate(zip(rows, chunked, strict=True)):
-        lines, cuts = (text or "").split("\n"), [0, *accumulate(chunk.count("\n") + 1 for chunk in chunks)]
-        spans, repeated = list(pairwise(cuts)), set()
-        spans += [(first, last + 1) for first, last in pairwise(n for n, line in enumerate(lines) if line.strip())]
-        for start, end in sorted(spans):
-            if first_ends.setdefault(tuple(lines[start:end]), (at, end)) <= (at, start):
-                repeated.update(range(start, end))
+COUNTED = ("doc_id", "n_lines_removed")
+
+
+def cuts_of(lines):
+    """Spark's hashes are signed, which flipping the top bit imitates."""
+    hashes = [xxhash.xxh64_intdigest(line, seed=42) for line in lines]
+    rolled = [None, *((above << 1 | above >> 63) % 2**64 ^ below ^ 2**63 for above, below in pairwise(hashes))]
+    minima = [0, *(gap for gap in range(2, len(lines) - 1) if rolled[gap - 1] > rolled[gap] <= rolled[gap + 1])]
+    stretches = pairwise([*minima, len(lines)])
+    firsts = [cut for start, end in stretches for cut in range(start, max(end - 1, 1), MAX_CHUNK_LINES - 1)]
+    return [*firsts, len(lines)]
+
+
+def walk(rows):
+    texts = [tuple((text or "").split("\n")) for _, text in rows]
+    chunks, originals = {lines[start:end] for lines in texts for start, end in pairwise(cuts_of(lines))}, {}
+    for at, ((doc_id, text), lines) in enumerate(zip(rows, texts, strict=True)):
+        cuts, repeated = cuts_of(lines), set()
+        spans = [(start, n) for start in range(len(lines)) for n in range(2, MAX_CHUNK_LINES + 1)]
+        for start, n in spans:
+            if start + n > len(lines) or lines[start : start + n] not in chunks:
+                continue
+            source, origin = originals.setdefault(lines[start : start + n], (at, start))
+            if (source, origin + n) > (at, start):
+                continue
+            for steps in (range(-1, -MAX_CHUNK_LINES, -1), range(n + MAX_CHUNK_LINES - 1)):
+                for step in steps:
+                    is_inside = 0 <= start + step < len(lines) and 0 <= origin + step < len(texts[source])
+                    if not is_inside or lines[start + step] != texts[source][origin + step]:
+                        break
+                    repeated.add(start + step)
         kept, n_chunks = [], 0
         for is_repeated, group in groupby(range(len(lines)), repeated.__contains__):
             numbers = list(group)
             run = [lines[number] for number in numbers]
-            if is_repeated and len("\n".join(run).encode()) >= 50 and sum(bool(line.strip()) for line in run) > 1:
+            if is_repeated and sum(bool(line.strip()) for line in run) > 1:
                 n_chunks += 1 + len(set(numbers[1:]).intersection(cuts))
             else:
                 kept += run
@@ -49,8 +72,9 @@ def test_later_copies_of_a_chunk_go(spark, monkeypatch, max_broadcast_bytes):
     block, line = prose(rng, 25), prose(rng, 1)
     texts = [f"{prose(rng, n)}\n{block}\n{prose(rng, 2)}" for n in range(1, 6)] + ["\n".join([prose(rng, 30)] * 2)]
     texts += [texts[0], line, line, "a\nb", "a\nb", f"{prose(rng, 20_000)}\n{block}", *ODD_TEXTS, *ODD_TEXTS]
+    texts += ["same\n" * 40, *("\n".join(rng.choices(["p", "q", "r", ""], k=12)) for _ in range(30))]
     rows = [(None, texts[1]), *enumerate(texts)]
-    expected = list(walk(spark, rows))
+    expected = list(walk(rows))
     docs = with_clashing_columns(documents(spark, [*rows, rows[3]]), "key", "chunk", "numbers")
     assert rows_of(dedup_line_chunks(docs)) == in_order([*expected, expected[3]])
     assert expected[0][1] == texts[1] and expected[7][1] == "" and all(row[3] >= 15 for row in expected[1:7])
@@ -74,6 +98,29 @@ def test_short_blocks_go_whole_between_any_surroundings(spark):
     assert rows_of(found, "doc_id", "text") == in_order(enumerate(expected))
 
 
+def test_a_block_that_occurs_just_twice_goes_whole_the_likelier_the_longer_it_is(spark):
+    rng = random.Random(7)
+    least_recall = {2: 0.15, 3: 0.45, 4: 0.7, 5: 0.85, 6: 0.93, 8: 0.99}
+    blocks = [prose(rng, n_lines) for n_lines in least_recall for _ in range(200)]
+    texts = [f"{prose(rng, 4)}\n{block}\n{prose(rng, 4)}" for block in blocks * 2]
+    removed = [n for _, n in sorted(rows_of(dedup_line_chunks(documents(spark, list(enumerate(texts)))), *COUNTED))]
+    assert not any(removed[: len(blocks)])
+    assert all(n in (0, block.count("\n") + 1) for n, block in zip(removed[len(blocks) :], blocks, strict=True))
+    recall = {n_lines: removed.count(n_lines) / 200 for n_lines in least_recall}
+    assert all(recall[n_lines] >= least for n_lines, least in least_recall.items()), recall
+
+
+def test_without_chunks_nothing_goes(spark, monkeypatch):
+    chunk_spans, text = module._chunk_spans, prose(random.Random(8), 20)
+    monkeypatch.setattr(module, "_chunk_spans", lambda hashes: F.slice(chunk_spans(hashes), 1, 0))
+    assert rows_of(dedup_line_chunks(documents(spark, [(1, text), (2, text)])), *COUNTED) == [(1, 0), (2, 0)]
+
+
+def test_a_run_of_exactly_the_least_size_goes(spark):
+    docs = documents(spark, list(enumerate(["a\nbc", "d\ne"] * 2)))
+    assert rows_of(dedup_line_chunks(docs, min_bytes=4), *COUNTED) == [(0, 0), (1, 0), (2, 2), (3, 0)]
+
+
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     rng = random.Random(3)
     rows = [(n, prose(rng, 2)) for n in range(5)]

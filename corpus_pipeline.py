@@ -2,7 +2,8 @@
 
 Run it as ``spark-submit corpus_pipeline.py INPUT OUTPUT``, where the input folder holds
 ``documents.parquet`` and ``benchmark.parquet``. Each stage takes the session, the documents that the
-stage before kept, and that folder. Odd rows are treated as each stage's operator documents.
+stage before kept, and that folder. Every stage reads very long texts whole, passes null ids and extra columns
+on, and gives no rows for none.
 """
 
 import argparse
@@ -15,33 +16,51 @@ from syncline.llm.line_chunks import drop_repeated_chunks
 from syncline.llm.near_duplicates import drop_near_duplicates
 from syncline.llm.quality import keep_quality
 from syncline.llm.queries import read_corpus_table
+from syncline.llm.shingles import Similarity
 from syncline.llm.tokenization import encode_texts
 from syncline.session import build_session
 from syncline.sources.folders import scratch_space, staged
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive, or outliers within their language and source."""
+    """Drop documents that are null, short, repetitive, or outliers within their language and source.
+
+    One exactly at a limit stays, and repeated rows share their verdict.
+    """
     return keep_quality(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated chunks of lines, drop documents that this empties, and count ``n_chars`` anew."""
-    return drop_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut out repeated chunks of lines, and count ``n_chars`` anew. The smaller id keeps a chunk.
+
+    A document goes if three quarters of it or more came earlier. It is a near copy, and the next stage could
+    not tell that from its stub. Null and empty texts stay, and so do repeated rows, which are one document.
+    """
+    cut = drop_repeated_chunks(docs, stub_share=1 - Similarity().threshold)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each class of near duplicates, and all without words."""
+    """Keep the document with the least id of each class of near duplicates, and all without words.
+
+    A similarity of exactly 0.75 links, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the folder's benchmark, verbatim or with other values."""
+    """Drop documents that hold an item of the folder's benchmark, verbatim or with other values.
+
+    A match exactly at a limit counts. Null and empty texts stay, and repeated rows share their verdict.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document's ``ids``, ``n_tokens`` and the digest of what they decode to. A null text has no ids."""
+    """Return each document's ``ids``, ``n_tokens`` and the digest of what they decode to. A null text has no ids.
+
+    Repeated rows are each encoded, and other columns are left behind.
+    """
     return encode_texts(docs, decode=True).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -35,6 +35,9 @@ def test_every_stage_takes_effect(spark, input_dir):
         102: f"{line} Extra",
         103: f"{prose(rng, 4)} {item} {prose(rng, 4)}",
     }
+    clean += [prose(rng, 30), prose(rng, 3000)]
+    lines = clean[-2].split("\n")
+    planted[104] = "\n".join(f"{old} Edited." if number in (7, 15, 22) else old for number, old in enumerate(lines))
     rows = [*enumerate([*clean, line]), *planted.items(), *enumerate(ODD_TEXTS, 200), (5, clean[5])]
     land(spark, input_dir, rows, [(1, item)])
 
@@ -44,7 +47,7 @@ def test_every_stage_takes_effect(spark, input_dir):
         assert kept.dtypes == docs.dtypes
         dropped.append({doc_id for (doc_id,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))})
         docs = kept
-    assert dropped == [{100, *range(200, 200 + len(ODD_TEXTS))}, {101}, {5, 102}, {103}]
+    assert dropped == [{100, *range(200, 200 + len(ODD_TEXTS))}, {101, 104}, {5, 102}, {103}]
     decoded = dict(rows_of(decode_ids(corpus_pipeline.tokenize(spark, docs, input_dir))))
     assert decoded == {doc_id: text.encode() for doc_id, text in enumerate([*clean, line])}
 

@@ -33,7 +33,8 @@ def archive_pages(
 
     Null html is empty, and a null or empty URL is ``about:blank``. Spaces, tabs and line breaks in a URL are
     percent-encoded. A null id is the smallest. Rows that are equal in id and payload give a record each,
-    under one record id. Other columns are ignored, and no rows give an empty folder.
+    under one record id. A very long page is written whole, ``chunk_bytes`` at a time. Other columns are ignored,
+    and no rows give an empty folder.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")

@@ -47,7 +47,8 @@ def score_texts(docs: DataFrame, trains: Column, order: int = 4, parcel_bytes: i
 
     A null or empty text is just its end, and a null ``trains`` is false. Repeated rows are counted and
     scored each, null ids are passed on, other columns are ignored, and no rows give no rows. Without
-    training rows every byte has the probability 1/257.
+    training rows every byte has the probability 1/257. A very long text is counted and scored whole, as a parcel
+    of its own, in up to 40 times its size of memory.
     """
     if not _TOP_LEVELS <= order <= 6:
         raise ValueError("order must be from 2 to 6")

@@ -54,7 +54,8 @@ def remove_repeated_passages(
     ``portion_size`` (stretches of one key sorted together) and ``parcel_bytes`` affect only the cost.
 
     Every row is a text of its own, so repeated rows erase each other. Null, empty and short texts
-    lose nothing, null ids are passed on, other columns are ignored, and no rows give no rows.
+    lose nothing. A very long text is searched whole, as a parcel of its own, in up to 40 times its size of
+    memory. Null ids are passed on, other columns are ignored, and no rows give no rows.
     """
     if min_bytes < 4 or portion_size < 2:
         raise ValueError("min_bytes must be at least 4 and portion_size at least 2")

@@ -180,6 +180,7 @@ def test_the_service_follows_an_account_file_that_is_rewritten_in_place(spark, i
 
     accounts = write_file(Path(input_dir, "accounts.parquet"), ACCOUNTS, [("o", "a", "s", None)])
     land(input_dir, ORIGINS, [])
+    land(input_dir, DOCS, [])
     land(input_dir, FETCHES, [poll(1, "A", url="s"), poll(2, "B", url="t")])
     service = sync_stream(Workspace(spark, input_dir, output_dir), EXAMPLE_LINK_BASE, Pace(interval_s=1))
     try:

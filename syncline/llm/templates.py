@@ -1,6 +1,7 @@
 """Reducing a text to its template: numbers, names and units become typed placeholders."""
 
 import re
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,7 +40,14 @@ _WORD = rf"[a-z]++{_LETTER}*+|{_LETTER}++|{_DIGITS}|[{_CURRENCIES}%°\x{{3040}}-
 
 
 def _one_of(words: list[str]) -> str:
-    return f"(?i:{'|'.join(map(re.escape, words))})(?!{_LETTER})"
+    return f"(?i:{_branches(words)})(?!{_LETTER})"
+
+
+def _branches(words: list[str]) -> str:
+    """A pattern for these words that tries each letter once, however many of them share it."""
+    by_first = groupby(sorted(set(words)), lambda word: word[:1])
+    options = [first and re.escape(first) + _branches([word[1:] for word in group]) for first, group in by_first]
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
 
 
 # A slot can be several words: "twenty-five", "$5" or "7 euros", "Mary Ann".

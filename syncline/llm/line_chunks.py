@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from syncline.llm.columns import keyed_rows, let
 from syncline.llm.findings import join_findings
-from syncline.operators.keyed import salted_lookup
+from syncline.operators.keyed import lookup, salted_lookup
 from syncline.sources.folders import Stage, scratch_space, staged
 
 # A stretch without a minimum is cut so that no chunk is longer.
@@ -189,22 +189,26 @@ def _suspects(texts: DataFrame, stage: Stage) -> DataFrame:
     """
     hashes, first, length = F.col("hashes"), F.col("first"), F.col("length")
 
-    def lengths_by_line(span: Column) -> Column:
+    def by_line(span: Column) -> Column:
         n_further = span["last"] - span["first"]
         return F.concat(F.array(n_further + 1), F.array_repeat(F.lit(None).cast("int"), n_further))
 
     def place(chunk_length: Column, number: Column) -> Column:
-        ahead = F.array(*(F.get(hashes, number + distance) for distance in range(MAX_CHUNK_LINES)))
-        return F.struct(number.alias("first"), chunk_length.alias("chunk_length"), ahead.alias("ahead"))
+        head = F.xxhash64(F.get(hashes, number), F.get(hashes, number + 1))
+        return F.struct(number.alias("first"), chunk_length.alias("chunk_length"), head.alias("head"))
 
-    profiles = stage(texts.select("key", _hashes(_lines(F.col("text"))).alias("hashes")))
-    by_line = F.transform(F.flatten(F.transform(_chunk_spans(hashes), lengths_by_line)), place)
-    places = profiles.select("key", F.inline(by_line)).where("ahead[1] IS NOT NULL")
-    places = places.withColumn("head", F.xxhash64(F.slice("ahead", 1, 2)))
+    def look_ahead(opening: Column) -> Column:
+        ahead = (F.get(hashes, opening["first"] + distance) for distance in range(MAX_CHUNK_LINES))
+        return opening.withField("ahead", F.array(*ahead))
+
+    profiles = stage(texts.select("key", _hashes(_lines(F.col("text"))).alias("hashes"))).where(F.size(hashes) > 1)
+    places = profiles.select("key", F.inline(F.transform(F.flatten(F.transform(_chunk_spans(hashes), by_line)), place)))
     heads = places.groupBy("head").agg(F.count("*").alias("n"), F.bit_or(F.expr("1 << chunk_length")).alias("lengths"))
-    opened = salted_lookup(places, stage(heads.where("n > 1 AND lengths > 0").drop("n")), ["head"], "inner")
+    opened = salted_lookup(places, heads.where("n > 1 AND lengths > 0"), ["head"], "inner").groupBy("key")
+    openings = opened.agg(F.collect_set(F.struct("first", "chunk_length", "lengths")).alias("openings"))
 
-    tried = opened.withColumn("length", F.explode(F.lit(list(range(2, MAX_CHUNK_LINES + 1)))))
+    tried = lookup(profiles, openings, ["key"], "inner").select("key", F.inline(F.transform("openings", look_ahead)))
+    tried = tried.withColumn("length", F.explode(F.lit(list(range(2, MAX_CHUNK_LINES + 1)))))
     tried = tried.where("bit_get(lengths, length) = 1 AND ahead[length - 1] IS NOT NULL").select(
         "key",
         _span(first, first + length - 1).alias("span"),

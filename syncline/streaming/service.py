@@ -27,7 +27,7 @@ from syncline.operators.store import store_stamp, written_documents
 from syncline.plans.sync.passes import open_state
 from syncline.settings import EXAMPLE_LINK_BASE, require
 from syncline.sources.fetches import read_contents
-from syncline.sources.folders import scratch_space
+from syncline.sources.folders import Stage, scratch_space
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, FETCH_ORDER, FETCHES, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace, read_landed
 from syncline.streaming.inputs import InputWatch
@@ -41,10 +41,11 @@ CONTENTS = TableSpec(
     "live_contents", f"url string, {_PLACE}, content string, new_hash string, varied boolean", ("url",)
 )
 # Each account's resolved URL, its URL and note as last seen in the input, and the document that it came with.
+# Its document is contested if an account with another URL names it too.
 SUBSCRIBERS = TableSpec(
     "subscribers",
     "origin string, username string, url string, input_url string, input_note string, old_doc_id string, "
-    "is_writer boolean",
+    "is_writer boolean, is_contested boolean",
     ACCOUNT,
     sought_by=("url",),
 )
@@ -58,10 +59,10 @@ ARRIVED, OUTCOMES = "arrived_contents", "batch_outcomes"
 def sync_stream(workspace: Workspace, link_base: str, pace: Pace = Pace()) -> StreamingQuery:
     """Start the service, which by default looks for new fetches and accounts every 60 seconds.
 
-    A batch plans only the accounts whose URL it has a fetch of, and reads and writes only their buckets. All
-    accounts are planned after a start, and when the input's accounts or origins change, so a new account is synced
-    from texts that came before it. ``docs`` is written before ``accounts``, and then the batch's totals are
-    appended to ``service_log``.
+    A batch plans only the accounts whose URL it brings another text for, or whose document is contested, and
+    reads and writes only their buckets. All accounts are planned after a start, and when the input's accounts or
+    origins change, so a new account is synced from texts that came before it. ``docs`` is written before
+    ``accounts``, and then the batch's totals are appended to ``service_log``.
     """
     require(link_base=link_base)
     workspace.adopt(DOCS)
@@ -119,21 +120,41 @@ class _Service:
     def sync_batch(self, step: Workspace, batch: DataFrame) -> None:
         """Advance the contents, record the outcomes of the accounts that this concerns, and write those out."""
         offered = step.write(ARRIVED, _offers(batch.drop("path").dropna()))
-        inputs, is_rerun, now = self._inputs.state(), step.wrote(OUTCOMES), step.at_step(None)
-        plans_all = inputs != self._reconciled
+        inputs, is_rerun = self._inputs.state(), step.wrote(OUTCOMES)
+        settle = self._settle_concerned if inputs == self._reconciled else self._settle_all
         with scratch_space(step.spark) as stage:
-            accounts = _reconcile(step) if plans_all else _subscribers_of(step, offered)
-            accounts, _ = step.together(partial(stage, extract_state(accounts)), partial(_advance, step, offered))
-            if plans_all:
-                contents, docs = now.stored(CONTENTS), step.stored(DOCS)
-            else:
-                contents, docs = now.matching(CONTENTS, offered), step.matching(DOCS, accounts)
-            cycle = F.xxhash64(F.lit(self._stamp), F.lit(step.step))
-            settled = settle_changes(_plan(accounts, contents), docs, self._link_base, cycle, accounts)
-            outcomes, totals = step.write_observed(OUTCOMES, settled, *_outcome_counts())
-        log_batch(step, totals | _write_out(step, outcomes))
+            outcomes, totals = step.write_observed(OUTCOMES, settle(step, offered, stage), *_outcome_counts())
+        log_batch(step, totals | _write_out(step, outcomes.where("decision IS NOT NULL")))
         self._reconciled = None if is_rerun else inputs
 
+    def _settle_all(self, step: Workspace, offered: DataFrame, stage: Stage) -> DataFrame:
+        """Only the input can make two accounts name one document, so contests are found here."""
+        accounts, _ = step.together(
+            partial(stage, extract_state(_reconcile(step)).drop("is_contested")),
+            partial(step.upsert, CONTENTS, _advance(step, offered)),
+        )
+        claims = accounts.groupBy("doc_id").agg((F.min("url") != F.max("url")).alias("differ"))
+        marked = mark_found(accounts, claims.where("differ"), ["doc_id"], "is_contested", probe=accounts)
+        return self._settle(step, marked, step.at_step(None).stored(CONTENTS), step.stored(DOCS))
+
+    def _settle_concerned(self, step: Workspace, offered: DataFrame, stage: Stage) -> DataFrame:
+        """The same text again matters only in a contest. Other accounts that get it have no ``decision``."""
+        contents = stage(_advance(step, offered))
+        marked = mark_found(step.matching(SUBSCRIBERS, contents), contents.where("has_news"), ["url"], "has_news")
+        subscribers, _ = step.together(partial(stage, marked), partial(step.upsert, CONTENTS, contents))
+        is_due = F.col("has_news") | F.col("is_contested")
+        due, quiet = subscribers.where(is_due), subscribers.where(~is_due)
+        accounts = due.join(step.matching(ACCOUNTS, due), list(ACCOUNT)).withColumn("before", _state())
+        accounts = stage(extract_state(accounts))
+        settled = self._settle(step, accounts, contents, step.matching(DOCS, accounts))
+        unchanged = quiet.select(*ACCOUNT, F.lit("unchanged").alias("outcome"))
+        return settled.unionByName(unchanged, allowMissingColumns=True)
+
+    def _settle(self, step: Workspace, accounts: DataFrame, contents: DataFrame, docs: DataFrame) -> DataFrame:
+        cycle = F.xxhash64(F.lit(self._stamp), F.lit(step.step))
+        plan = _plan(accounts, contents.select(CONTENTS.columns))
+        return settle_changes(plan, docs, self._link_base, cycle, accounts)
+
 
 def _offers(fetches: DataFrame) -> DataFrame:
     """Each URL's latest fetch in the batch, and whether its fetches there differ."""
@@ -144,26 +165,20 @@ def _offers(fetches: DataFrame) -> DataFrame:
     return offers.select("url", "offered", "varies")
 
 
-def _advance(step: Workspace, offered: DataFrame) -> None:
-    """Store the contents of the URLs for which the batch has a later fetch, or a first variation."""
+def _advance(step: Workspace, offered: DataFrame) -> DataFrame:
+    """The offered URLs' contents after the batch. One ``has_news`` if it has another text, or a first variation."""
     known = step.matching(CONTENTS, offered).select("url", _fetch().alias("known"), F.col("varied").alias("had_varied"))
     varied = F.col("varies") | F.col("had_varied") | (F.col("offered.new_hash") != F.col("known.new_hash"))
     merged = offered.join(known, "url", "left").withColumn("varied", varied.eqNullSafe(True))
-    news = merged.where("known IS NULL OR offered > known OR varied != had_varied")
-    step.upsert(CONTENTS, news.select("url", "varied", F.inline(F.array(F.greatest("offered", "known")))))
+    newest = F.greatest("offered", "known")
+    is_as_known = (newest["content"] == F.col("known.content")) & (F.col("varied") == F.col("had_varied"))
+    return merged.select("url", "varied", (~is_as_known.eqNullSafe(True)).alias("has_news"), F.inline(F.array(newest)))
 
 
 def _fetch() -> Column:
     return F.struct(*FETCH_ORDER, "new_hash", "content")
 
 
-def _subscribers_of(step: Workspace, contents: DataFrame) -> DataFrame:
-    """The stored accounts that have one of these URLs."""
-    subscribers = step.matching(SUBSCRIBERS, contents)
-    accounts = subscribers.join(step.matching(ACCOUNTS, subscribers), list(ACCOUNT))
-    return accounts.withColumn("before", _state())
-
-
 def _reconcile(step: Workspace) -> DataFrame:
     """All accounts: as stored, with the input's additions and with the URLs and notes that changed there.
 

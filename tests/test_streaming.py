@@ -1,6 +1,7 @@
 """Streams give the stated result whatever the batching and arrival order, across stops and restarts."""
 
 import json
+import os
 import time
 from pathlib import Path
 
@@ -207,6 +208,19 @@ def test_an_older_fetch_never_overrides_a_newer_one_in_a_shared_document(spark,
     assert rows_of(read_table(spark, output_dir, DOCS), "content") == [("newer",)]
 
 
+def test_the_same_text_again_is_planned_only_for_a_contested_document(spark, input_dir, output_dir):
+    accounts = [*(("o", name, name, link_to("D1")) for name in "ab"), ("o", "alone", "a", None)]
+    for spec, rows in ((ACCOUNTS, accounts), (DOCS, [OLD_DOC]), (ORIGINS, [])):
+        land(input_dir, spec, rows)
+    first = land(input_dir, FETCHES, [poll(1, "A", url="a"), poll(2, "B", url="b")])
+    os.utime(first, (time.time() - 60,) * 2)
+    land(input_dir, FETCHES, [poll(3, "A", url="a")])
+    sync_service_stream(spark, input_dir, output_dir, pace=FILE_BY_FILE)
+    last_batch = rows_of(written(spark, output_dir, "batch_outcomes"), "username", "decision", "outcome")
+    assert last_batch == [("a", "update", "updated"), ("alone", None, "unchanged")]
+    assert rows_of(read_table(spark, output_dir, DOCS), "title", "content") == [("alone", "A"), ("one", "A")]
+
+
 def test_the_endpoint_keeps_its_order_when_another_job_writes_the_store(spark, input_dir, output_dir):
     def update(seq):
         return f"r{seq}", seq, at(), request("update", doc_id="D1", content=f"seq{seq}")

@@ -7,6 +7,7 @@ thin *rings* by distance and takes the innermost, so no group is ever sorted or
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement, product
 from statistics import NormalDist
 
@@ -18,9 +19,10 @@ from syncline.sources.folders import Stage
 
 MAX_STEPS = 30
 
-# Steps end once none changes a log determinant by this much, about half a percent of each deviation.
+# A fit ends once a step lowers its log determinant by no more than this, about half a percent of each deviation.
 _TOLERANCE = 0.05
 _RINGS_PER_LOG_UNIT = 32
+_CELLS_PER_LOG_UNIT = 128
 _NORMAL = NormalDist()
 
 
@@ -45,16 +47,20 @@ def fit_mcd(points: DataFrame, least_deviations: Sequence[float], stage: Stage,
     Matrices are laid out row by row, and scaled to be right for normal data. ``support`` is
     the share of points that the estimate rests on. The squares of ``least_deviations`` are added to
     the variances, so that a group whose points agree in some dimension still has an inverse.
+
+    Each fit ends by itself, so no group's estimate depends on the others, and later steps sum only the points
+    of the few groups that still improve. Of all that a group has tried, the least determinant wins.
     """
     if not 0.5 <= support < 1 or min(least_deviations) <= 0:
         raise ValueError("support must be in [0.5, 1) and every least deviation positive")
-    estimates = stage(_starts(points, least_deviations))
-    for _ in range(MAX_STEPS):
-        estimates = stage(_concentrate(points, estimates, least_deviations, support))
-        if estimates.where(F.abs(F.col("log_det") - F.col("last_log_det")) > _TOLERANCE).isEmpty():
-            break
+    # A start rests on no subset, so its determinant says nothing about the first step.
+    improving = stage(_concentrate(points, stage(_starts(points, least_deviations)), least_deviations, support))
+    tried = [improving]
+    while len(tried) < MAX_STEPS and not improving.isEmpty():
+        tried.append(stage(_concentrate(points, improving, least_deviations, support)))
+        improving = tried[-1].where(F.col("last_log_det") - F.col("log_det") > _TOLERANCE)
     best = F.min(F.struct("log_det", "n_points", "center", "covariance", "precision")).alias("best")
-    return estimates.groupBy("group").agg(best).select("group", "best.*").drop("log_det")
+    return reduce(DataFrame.unionByName, tried).groupBy("group").agg(best).select("group", "best.*").drop("log_det")
 
 
 def shrink(chains: DataFrame, n_dimensions: int, half_weight_points: int) -> DataFrame:
@@ -76,12 +82,23 @@ def shrink(chains: DataFrame, n_dimensions: int, half_weight_points: int) -> Dat
 
 
 def _starts(points: DataFrame, least_deviations: Sequence[float]) -> DataFrame:
-    """Two estimates per group to start from, without correlations: by quartiles and by moments."""
+    """Two estimates per group to start from, without correlations: by quartiles and by moments.
+
+    The quartiles come from counts on a logarithmic grid. Those take bounded room, like a sketch, but do not
+    depend on how the points are partitioned.
+    """
+
+    def quartile(i: int, number: int) -> str:
+        cells = f"int(rint({_CELLS_PER_LOG_UNIT} * asinh(point[{i}] / {least_deviations[i]})))"
+        cell = f"percentile({cells}, array(0.25, 0.5, 0.75))[{number - 1}]"
+        return f"{least_deviations[i]} * sinh({cell} / {_CELLS_PER_LOG_UNIT})"
+
     dimensions = range(len(least_deviations))
-    quartiles = [f"percentile_approx(point[{i}], array(0.25, 0.5, 0.75), 1000)" for i in dimensions]
     normal_range = 2 * _NORMAL.inv_cdf(0.75)
     starts = {
-        "quartiles": [(f"{q}[1]", f"pow(({q}[2] - {q}[0]) / {normal_range}, 2)") for q in quartiles],
+        "quartiles": [
+            (quartile(i, 2), f"pow(({quartile(i, 3)} - {quartile(i, 1)}) / {normal_range}, 2)") for i in dimensions
+        ],
         "moments": [(f"avg(point[{i}])", f"var_pop(point[{i}])") for i in dimensions],
     }
     rows = (

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from syncline.llm.mcd import fit_mcd
+from syncline.llm.mcd import MAX_STEPS, fit_mcd
 from syncline.llm.quality import COUNTS, judge_quality, keep_quality
 from syncline.llm.queries import quality_report, read_corpus_table
 from syncline.sources.folders import staged
@@ -78,6 +78,22 @@ def test_estimates_ignore_a_fifth_of_outliers(spark):
     assert fitted["dirty"].center == pytest.approx(points[nearest].mean(axis=0), abs=0.01)
 
 
+def test_a_fit_ends_by_itself_whatever_other_groups_do(spark):
+    rng, steps = np.random.default_rng(5), []
+
+    def recorded(estimates):
+        steps.append(staged(estimates))
+        return steps[-1]
+
+    groups = ["large"] * 2000 + [f"small {n}" for n in range(60) for _ in range(3 + n)]
+    table = spark.createDataFrame(pa.table({"group": groups, "point": rng.standard_t(3, (len(groups), 3)).tolist()}))
+    together = {row.group: row for row in fit_mcd(table, [0.1] * 3, recorded).collect()}
+    (alone,) = fit_mcd(table.where("group = 'large'"), [0.1] * 3, staged).collect()
+    assert together.keys() == set(groups)
+    assert together["large"].covariance == pytest.approx(alone.covariance, abs=1e-9)
+    assert len(steps) < MAX_STEPS / 2 and steps[-1].count() < steps[0].count() / 4
+
+
 def test_verdicts_agree_with_labels_that_the_rules_never_see(spark, sample_dir):
     labelled = quality_report(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
     counts = Counter(rows_of(labelled.where("NOT base_failed"), "quality", "kept"))

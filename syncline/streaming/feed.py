@@ -1,14 +1,19 @@
 """The feed of new and changed texts, kept from a stream of polls with the polls' fingerprints in Spark's state store.
 
 A late poll can make a change of any earlier-seen one, so none may be forgotten. But one state per account would
-grow for ever, and put a busy account in one task. So there is a state per account and *stretch* of time, on
+grow for ever, and put a busy account in one task. So an account's polls are kept by *stretch* of time, on
 three levels. An hour holds its polls, a week the first and last poll of each of its hours, and all time those
 of each week. Any two successive polls are compared in exactly one state: the shortest stretch that holds both.
+
+Handing a state to Python costs far more than comparing its polls. So accounts are hashed into *cohorts*, and
+a state holds one stretch of all the accounts in a cohort.
 """
 
 import struct
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -21,13 +26,16 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from syncline.functions.text import FINGERPRINT_DIGITS, fingerprint
 from syncline.functions.times import DAY, HOUR
 from syncline.session import send_with_jobs
+from syncline.sources.buckets import count_buckets
 from syncline.sources.fetches import read_contents
+from syncline.sources.folders import find_paths, make_marker
 from syncline.sources.schemas import ACCOUNT, FETCH_ORDER, FETCHES, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
 send_with_jobs(__name__)
 
+COHORTS_SETTING = "spark.syncline.cohorts"
 REVISIONS = "feed_revisions"
 FEED = TableSpec(
     "change_feed",
@@ -39,6 +47,10 @@ FEED = TableSpec(
 # The lengths of the stretches below the top level. Each divides the next, and checkpoints depend on them.
 _SPANS = (HOUR, 7 * DAY)
 _TOP = len(_SPANS)
+# Stretches longer than an hour hold more polls of each account, so they have this many times as many cohorts.
+_FINER_ABOVE = 32
+_COHORTS_PER_BUCKET = 4
+_STATE_KEY = "level long, stretch long, cohort long"
 _POLL_FORMAT = f"<qq{FINGERPRINT_DIGITS // 2}s"
 
 
@@ -59,12 +71,27 @@ def change_feed_stream(
     three states of its account, and a batch rewrites only the feed's buckets for the hours that it revises.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    revisions = revise_changes(read_stream(workspace, FETCHES, pace))
+    revisions = revise_changes(read_stream(workspace, FETCHES, pace), count_cohorts(workspace))
     start_stream(workspace, revisions, REVISIONS, _write_revisions, pace).awaitTermination()
     return workspace.stored(FEED).select("fetch_id", *ACCOUNT, "decision", "new_hash")
 
 
-def revise_changes(fetches: DataFrame) -> DataFrame:
+def count_cohorts(workspace: Workspace) -> int:
+    """How many cohorts an hour's polls are dealt into: as set, else a few for each of the feed's buckets.
+
+    The states' keys depend on that number, so it is recorded before the first start and holds for all later ones.
+    """
+    spark, record = workspace.spark, f"{workspace.output_dir}/checkpoints/{REVISIONS}_cohorts="
+    if recorded := find_paths(spark, f"{record}*"):
+        return int(recorded[0].rpartition("=")[2])
+    n_cohorts = int(spark.conf.get(COHORTS_SETTING, None) or _COHORTS_PER_BUCKET * count_buckets(spark, FEED, []))
+    if n_cohorts < 1:
+        raise ValueError(f"{COHORTS_SETTING} must be positive")
+    make_marker(spark, f"{record}{n_cohorts}")
+    return n_cohorts
+
+
+def revise_changes(fetches: DataFrame, n_cohorts: int) -> DataFrame:
     """Turn a stream of fetches into one of feed rows, in which a null ``decision`` withdraws the row.
 
     Where a poll passes from one state to another, a batch both withdraws and asserts its row, which then stands.
@@ -75,9 +102,11 @@ def revise_changes(fetches: DataFrame) -> DataFrame:
         "fetch_id",
         F.unhex(fingerprint("content")).alias("fingerprint"),
     )
-    stretches = polls.mapInArrow(_address, "stretch string, polls binary").groupBy("stretch")
+    mail = polls.mapInArrow(partial(_address, n_cohorts), f"{_STATE_KEY}, account string, polls binary")
     schema = "account string, micros long, fetch_id long, fingerprint binary, decision string"
-    revised = stretches.applyInPandasWithState(_revise, schema, "polls binary", "update", GroupStateTimeout.NoTimeout)
+    revised = mail.groupBy("level", "stretch", "cohort").applyInPandasWithState(
+        _revise, schema, "accounts array<string>, polls array<binary>", "update", GroupStateTimeout.NoTimeout
+    )
     return revised.select(
         F.inline(F.array(F.from_json("account", "origin string, username string"))),
         F.timestamp_micros("micros").alias("fetched_at"),
@@ -118,26 +147,37 @@ def _ends(polls: list[Poll], span: int) -> list[Poll]:
     return [poll for part in parts for poll in part[:1] + part[1:][-1:]]
 
 
-def _address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack the polls before the shuffle, so that a stretch gets one row from each batch of them."""
+def _address(n_cohorts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the polls before the shuffle, so that an account's stretch gets one row from each batch of them."""
     for batch in batches:
-        polls_of, mail = defaultdict(list), {}
+        polls_of, mail = defaultdict(list), []
         for account, *poll in zip(*batch.to_pydict().values(), strict=True):
             polls_of[account].append(Poll(*poll))
         for account, polls in polls_of.items():
-            mail |= {f"{level} {number} {account}": _pack(part) for level, number, part in share_out(polls)}
+            spread = zlib.crc32(account.encode())
+            for level, stretch, part in share_out(polls):
+                cohort = spread % (n_cohorts * _FINER_ABOVE if level else n_cohorts)
+                mail.append((level, stretch, cohort, account, _pack(part)))
         if mail:
-            yield pa.record_batch({"stretch": list(mail), "polls": list(mail.values())})
-
-
-def _revise(key: tuple[str], mail: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    level, _, account = key[0].split(" ", 2)
-    known = _unpack(state.get[0]) if state.exists else []
-    polls, revised = take_in(int(level), known, _unpack(b"".join(packed for rows in mail for packed in rows["polls"])))
-    if polls != known:
-        state.update((_pack(polls),))
-    if revised:
-        rows = [(account, *poll, decision) for poll, decision in revised.items()]
+            columns = [pa.array(column) for column in zip(*mail, strict=True)]
+            yield pa.record_batch(columns, ["level", "stretch", "cohort", "account", "polls"])
+
+
+def _revise(key: tuple[int, int, int], mail: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take a batch's polls into one state. Those of the cohort's other accounts stay packed."""
+    level, heard, rows = key[0], defaultdict(list), []
+    for letters in mail:
+        for account, packed in zip(letters["account"].tolist(), letters["polls"].tolist(), strict=True):
+            heard[account] += _unpack(packed)
+    before = dict(zip(*state.get, strict=True)) if state.exists else {}
+    after = dict(before)
+    for account, news in heard.items():
+        polls, revised = take_in(level, _unpack(before.get(account, b"")), news)
+        after[account] = _pack(polls)
+        rows += [(account, *poll, decision) for poll, decision in revised.items()]
+    if after != before:
+        state.update((list(after), list(after.values())))
+    if rows:
         yield pd.DataFrame(rows, columns=["account", *Poll._fields, "decision"], dtype=object)
 
 

@@ -3,21 +3,22 @@
 import random
 from itertools import pairwise
 
-from hypothesis import given, settings
+import hypothesis
+import pytest
 from hypothesis import strategies as st
 
 from syncline.functions.times import DAY, HOUR, MINUTE
 from syncline.plans.polls.changes import change_feed
 from syncline.sources.schemas import FETCHES
-from syncline.streaming.feed import REVISIONS, Poll, change_feed_stream, share_out, take_in
+from syncline.streaming.feed import COHORTS_SETTING, REVISIONS, Poll, change_feed_stream, share_out, take_in
 from tests.support import at, land, rows_of
 
 TIMES = [day * DAY + hour * HOUR + minute * MINUTE for day in (-7, 0, 21) for hour in (0, 1) for minute in (0, 9)]
 POLLS = st.lists(st.tuples(st.sampled_from(TIMES), st.sampled_from([b"A", b"B"])), min_size=1, max_size=25)
 
 
-@settings(deadline=None, max_examples=300)
-@given(POLLS, st.data())
+@hypothesis.settings(deadline=None, max_examples=300)
+@hypothesis.given(POLLS, st.data())
 def test_the_feed_is_right_after_every_batch_in_any_order(drawn, data):
     polls = [Poll(micros, number, text) for number, (micros, text) in enumerate(drawn)]
     states, feed, seen = {}, {}, set()
@@ -47,3 +48,25 @@ def test_a_hot_account_is_spread_over_many_states_across_a_restart(spark, input_
     states = spark.read.format("statestore").load(f"{output_dir}/checkpoints/{REVISIONS}")
     largest, total = states.selectExpr("max(length(to_json(value)))", "sum(length(to_json(value)))").first()
     assert largest < total / 50
+
+
+def test_accounts_share_states_and_keep_their_cohorts_when_the_setting_changes(spark, settings, input_dir, output_dir):
+    chance = random.Random(2)
+    fetches = [
+        (number, f"o{number % 2}", f"u{chance.randrange(150)}", "s", at(chance.randrange(7_200)), 200, 1, text)
+        for number, text in enumerate(chance.choices("AAB", k=3_000))
+    ]
+    for n_cohorts, landing in (("2", fetches[:2_900]), ("7", fetches[2_850:])):
+        settings(COHORTS_SETTING, n_cohorts)
+        land(input_dir, FETCHES, landing)
+        feed = change_feed_stream(spark, input_dir, output_dir)
+    assert rows_of(feed) == rows_of(change_feed(spark, input_dir), *feed.columns)
+    states = spark.read.format("statestore").load(f"{output_dir}/checkpoints/{REVISIONS}")
+    assert states.where("key.level = 0").count() == 2 * 2
+
+
+def test_a_feed_needs_a_cohort(spark, settings, input_dir, output_dir):
+    settings(COHORTS_SETTING, "0")
+    land(input_dir, FETCHES, [])
+    with pytest.raises(ValueError, match=COHORTS_SETTING):
+        change_feed_stream(spark, input_dir, output_dir)

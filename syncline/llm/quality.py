@@ -3,12 +3,13 @@
 Everything here is Spark SQL. Texts are read once; the estimates are fitted on their statistics.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from syncline.llm.columns import document_key, keyed_rows, let, whole_text, window_hashes
+from syncline.llm.columns import document_key, keyed_rows, let, whole_text
 from syncline.llm.findings import join_findings
 from syncline.llm.mcd import chi_squared_quantile, fit_mcd, shrink, squared_distance
 from syncline.operators.keyed import lookup, salted_lookup
@@ -19,6 +20,10 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+# Most of a text is neither symbol, capital nor other non-letter, and is cut out once before those are counted.
+_PLAIN = "[a-z ]+"
+_STUTTER_HASH = 0
+
 # A text's coordinates, each with the least standard deviation that a group is granted in it. Roots and the
 # logarithm even out the noise of counts.
 _COORDINATES = {
@@ -98,26 +103,49 @@ def _count(docs: DataFrame) -> DataFrame:
     split = docs.select(
         document_key().alias("key"),
         *(F.col(name).cast("string") for name in ("lang", "source")),
-        whole_text().alias("text"),
+        F.regexp_replace(whole_text(), _PLAIN, "").alias("marks"),
         F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"),
         F.filter(F.split(whole_text(), "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
+        "n_symbols": F.regexp_count("marks", F.lit(SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _n_repeat_words(F.col("words")),
-        "n_capitals": F.regexp_count("text", F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count("text", F.lit(r"[^\p{L}\s\p{M}]")),
-        "n_stutters": F.size(F.filter("words", lambda word, place: word == F.get("words", place - 1))),
+        "n_repeat_words": _n_repeat_words(F.col("words"), F.col("pairs")),
+        "n_capitals": F.length(F.regexp_replace("marks", r"\P{Lu}+", "")),
+        "n_non_letters": F.length(F.regexp_replace("marks", r"[\p{L}\s\p{M}]+", "")),
+        "n_stutters": F.size("pairs") - F.size(F.array_remove("pairs", _STUTTER_HASH)),
         "n_lines": F.size("lines"),
     }
-    return split.select("key", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items()))
+    paired = split.withColumn("pairs", _with_later(F.col("words"), 1, _pair_hash))
+    return paired.select("key", "lang", "source", *(count.cast("long").alias(name) for name, count in counts.items()))
+
+
+def _with_later(items: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` of each item and the one that is ``distance`` further on."""
+    n_pairs = F.greatest(F.size(items) - distance, F.lit(0))
+    return F.zip_with(F.slice(items, 1, n_pairs), F.slice(items, distance + 1, n_pairs), combine)
+
+
+def _pair_hash(word: Column, next_word: Column) -> Column:
+    """An odd number, unless the word is said twice."""
+    return F.when(word == next_word, _STUTTER_HASH).otherwise(F.xxhash64(word, next_word).bitwiseOR(1))
 
 
-def _n_repeat_words(words: Column) -> Column:
-    """The words in windows that occur twice. Windows are compared only in texts where two hashes agree."""
+def _n_repeat_words(words: Column, pair_hashes: Column) -> Column:
+    """The words in windows that occur twice.
+
+    A repeated window repeats each of the half windows in it. So windows are hashed only in texts where that many
+    hashes of half windows recur, and compared only in those where two of their own hashes agree.
+    """
+    half = REPEAT_WINDOW // 2
+
+    def doubled(hashes: Column, width: int) -> Column:
+        return _with_later(hashes, width, lambda first, second: F.xxhash64(first, second))
+
+    def n_recurring(hashes: Column) -> Column:
+        return F.size(hashes) - F.size(F.array_distinct(hashes))
 
     def window_at(window_hash: Column, start: Column) -> Column:
         phrase = F.concat_ws(" ", *(F.get(words, start + place) for place in range(REPEAT_WINDOW)))
@@ -135,6 +163,9 @@ def _n_repeat_words(words: Column) -> Column:
 
     def count(hashes: Column) -> Column:
         starts = let(F.sort_array(F.transform(hashes, window_at)), repeated_starts)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), let(starts, n_covered)).otherwise(0)
+        return F.when(n_recurring(hashes) > 0, let(starts, n_covered)).otherwise(0)
+
+    def screen(halves: Column) -> Column:
+        return F.when(n_recurring(halves) > half, let(doubled(halves, half), count)).otherwise(0)
 
-    return let(window_hashes(words, REPEAT_WINDOW), count)
+    return let(doubled(pair_hashes, 2), screen)

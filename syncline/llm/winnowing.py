@@ -7,7 +7,7 @@ passage that fills a window gets the same mark wherever it stands, and none shor
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncline.llm.columns import document_key, let
@@ -71,15 +71,33 @@ def trace_marks(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFram
     source is the mark's first place in the corpus, so a passage in a million texts gives a million rows, not
     their pairs. Earlier means a smaller id, a null one first. Rows equal in id and text are one document.
     """
-    printed = fingerprint_texts(docs.select(document_key().alias("key"), "text"), winnowing)
-    marks = staged(printed.select("key", F.inline_outer("fingerprint")).where("hash IS NOT NULL").distinct())
-    sources = marks.groupBy("hash").agg(F.min(F.struct("key", "position")).alias("source"), F.count("*").alias("n"))
-    traced = salted_lookup(marks, sources.where("n > 1"), ["hash"], "inner").where("key != source.key")
-    return traced.selectExpr(
+    return _traced(docs, winnowing).selectExpr(
         "key.doc_id", "position", "source.key.doc_id AS source_id", "source.position AS source_position"
     )
 
 
+def trace_passages(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
+    """Join :func:`trace_marks` into passages: ``doc_id``, ``start``, ``end``, ``source_id`` and ``source_start``.
+
+    Marks belong together if they lie in one source at one shift and at most a window apart, as those of a copied
+    passage do. Places are in tokens, the end exclusive. A passage from one source is found but for less than a window
+    at either end. Marks there depend on the surroundings, and may form a short passage from another earlier copy.
+    The few tokens between two marks are not compared, so a word replaced there goes unnoticed. Odd rows are as for
+    the marks.
+    """
+    position, alignment = F.col("position"), ["key", "source_key", "shift"]
+    aligned = _traced(docs, winnowing).select(
+        "key", "position", F.col("source.key").alias("source_key"), (F.col("source.position") - position).alias("shift")
+    )
+    in_order = Window.partitionBy(*alignment).orderBy("position")
+    spaced = aligned.withColumn("after_gap", position - F.lag("position").over(in_order) > winnowing.window)
+    passages = spaced.withColumn("passage", F.count_if("after_gap").over(in_order)).groupBy(*alignment, "passage")
+    spans = passages.agg(F.min(position).alias("start"), (F.max(position) + winnowing.k).alias("end"))
+    return spans.selectExpr(
+        "key.doc_id", "start", "`end`", "source_key.doc_id AS source_id", "start + shift AS source_start"
+    )
+
+
 def token_hashes(text: Column, token: str) -> Column:
     """The 64-bit hash of each token of a text, in lower case. A null text has none."""
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(token), 0)
@@ -137,6 +155,14 @@ def winnow(hashes: Column, window: int) -> Column:
     return let(hashes, choose)
 
 
+def _traced(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
+    """The ``key`` and ``position`` of each mark whose first place, its ``source``, is in another document."""
+    printed = fingerprint_texts(docs.select(document_key().alias("key"), "text"), winnowing)
+    marks = staged(printed.select("key", F.inline_outer("fingerprint")).where("hash IS NOT NULL").distinct())
+    sources = marks.groupBy("hash").agg(F.min(F.struct("key", "position")).alias("source"), F.count("*").alias("n"))
+    return salted_lookup(marks, sources.where("n > 1"), ["hash"], "inner").where("key != source.key")
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, _HASH_BITS - bits))
 

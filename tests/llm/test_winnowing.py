@@ -14,6 +14,7 @@ from syncline.llm.winnowing import (
     likeness,
     token_hashes,
     trace_marks,
+    trace_passages,
     winnow,
 )
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -88,6 +89,30 @@ def test_a_passage_of_the_guaranteed_length_is_always_traced_and_one_below_k_nev
         assert source_id < doc_id and tokens[doc_id][here:][: winnowing.k] == tokens[source_id][there:][: winnowing.k]
 
 
+def test_copied_passages_are_told_apart_and_found_to_within_a_window(spark):
+    rng, window = random.Random(6), Winnowing().window
+    source = [f"s{n}" for n in range(600)]
+    rows, planted = [(0, " ".join(source)), (None, None), (99, "")], []
+    for doc_id in range(1, 61):
+        tokens, shift = [f"d{doc_id}w{n}" for n in range(300)], rng.randrange(300)
+        for start in (rng.randrange(30), rng.randrange(160, 190)):
+            end = start + rng.randrange(Winnowing().guarantee, 100)
+            tokens[start:end] = source[start + shift : end + shift]
+            planted.append((doc_id, start, end, shift))
+        rows += [(doc_id, " ".join(tokens))] * (1 + doc_id % 2)
+    found = sorted(rows_of(trace_passages(with_clashing_columns(documents(spark, rows), "shift", "start"))))
+    texts = {doc_id: (text or "").split() for doc_id, text in rows}
+    for doc_id, first, last, source_id, source_start in found:
+        assert texts[doc_id][first:last] == texts[source_id][source_start:][: last - first]
+        assert source_id == 0 or source_id < doc_id and last - first < Winnowing().guarantee
+    from_source = [passage for passage in found if passage[3] == 0]
+    for passage, (doc_id, start, end, shift) in zip(from_source, planted, strict=True):
+        found_in, first, last, _, source_start = passage
+        assert (found_in, source_start - first) == (doc_id, shift)
+        assert start <= first < start + window and end - window < last <= end
+    assert trace_passages(documents(spark, [])).isEmpty()
+
+
 def test_likeness_follows_the_share_of_common_text(spark):
     rng = random.Random(5)
     first, second, third = (" ".join(words(rng, 3000)) for _ in range(3))

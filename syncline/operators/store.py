@@ -110,7 +110,8 @@ def new_document() -> dict[str, Column]:
 
 def apply_creates(docs: DataFrame, commands: DataFrame) -> DataFrame:
     """Append one shared document per create, unless the same request made it before."""
-    return docs.unionByName(_new_documents(docs, commands))
+    made = commands.where(F.col("action") == "create").withColumns(new_document()).select(DOCS.columns)
+    return docs.unionByName(made.join(docs, "doc_id", "left_anti"))
 
 
 def apply_updates(docs: DataFrame, commands: DataFrame) -> DataFrame:
@@ -128,26 +129,24 @@ def apply_deletes(docs: DataFrame, commands: DataFrame) -> DataFrame:
     return merged.withColumn("trashed", F.coalesce("deleted", "trashed")).select(docs.columns)
 
 
-def apply_writes(docs: DataFrame, commands: DataFrame) -> DataFrame:
-    """Apply the creates and updates of one pass, which never updates a document that it creates."""
-    return apply_updates(docs, commands).unionByName(_new_documents(docs, commands)).select(DOCS.columns)
-
-
-def written_documents(docs: DataFrame, commands: DataFrame) -> DataFrame:
-    """Only the documents that :func:`apply_writes` would add or change. No old text is read."""
-    targets = distinct_keys(commands.where(F.col("action") == "update"), ["doc_id"])
-    without_text = docs.withColumn("content", F.lit(None).cast("string"))
-    return apply_writes(without_text.join(targets, "doc_id", "left_semi"), commands)
+def replay_requests(docs: DataFrame, routed: DataFrame) -> DataFrame:
+    """The store after distinct routed requests, as if they were applied one by one in log order."""
+    return merge_commands(docs, last_commands(routed.where(is_accepted())))
 
 
-def replay_requests(docs: DataFrame, routed: DataFrame) -> DataFrame:
-    """The store after distinct routed requests, as if they were applied one by one in log order.
+def last_commands(commands: DataFrame) -> DataFrame:
+    """One row per targeted ``doc_id``, with its last ``create``, ``update`` and ``delete``.
 
-    Only a document's last command of each kind matters: if that comes before its create, all do.
+    Only these matter: if the last command of a kind comes before the create, all do. Each map task sends
+    on one row per document, however often that is written.
     """
     command = F.struct(F.struct(*REQUEST_ORDER).alias("place"), "name", "content")
-    commands = with_targets(routed.where(is_accepted())).where(F.col("doc_id").isNotNull())
-    last = commands.groupBy("doc_id").agg(*(F.max(F.when(F.col("action") == a, command)).alias(a) for a in ACTIONS))
+    targeted = with_targets(commands).where(F.col("doc_id").isNotNull())
+    return targeted.groupBy("doc_id").agg(*(F.max(F.when(F.col("action") == a, command)).alias(a) for a in ACTIONS))
+
+
+def merge_commands(docs: DataFrame, last: DataFrame) -> DataFrame:
+    """The documents after the :func:`last_commands` of a log or a pass, by one outer join."""
     is_stored = F.col("is_stored").isNotNull()
 
     def takes_effect(action: str) -> Column:
@@ -185,8 +184,3 @@ def publish_docs(docs: DataFrame, link_base: str) -> DataFrame:
     """What the public sees: id, link, title and text of every shared, untrashed document."""
     link = doc_link("doc_id", link_base).alias("doc_link")
     return docs.where(is_public()).select("doc_id", link, "title", "content")
-
-
-def _new_documents(docs: DataFrame, commands: DataFrame) -> DataFrame:
-    made = commands.where(F.col("action") == "create").withColumns(new_document()).select(DOCS.columns)
-    return made.join(docs, "doc_id", "left_anti")

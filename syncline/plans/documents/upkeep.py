@@ -112,7 +112,4 @@ def _trash(workspace: Workspace, verdicts: DataFrame) -> None:
     """Write one delete request per document judged ``trashed_now``, and apply them to ``docs``."""
     targets = verdicts.where(F.col("action") == "trashed_now").select("doc_id").distinct()
     deletes = workspace.write("delete_requests", targets.select(F.lit("delete").alias("action"), "doc_id"), "json")
-    if workspace.versions(DOCS.name):
-        workspace.upsert(DOCS, apply_deletes(workspace.matching(DOCS, deletes), deletes))
-    else:
-        workspace.replace(DOCS, apply_deletes(workspace.read(DOCS), deletes))
+    workspace.merge(DOCS, deletes, apply_deletes)

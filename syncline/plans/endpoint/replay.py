@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from syncline.functions.text import digest, fingerprint
 from syncline.functions.times import instant
 from syncline.operators.keyed import lookup
-from syncline.operators.store import effective_commands, is_accepted, rejected_requests, replay_requests, with_targets
+from syncline.operators.store import (
+    effective_commands,
+    is_accepted,
+    last_commands,
+    merge_commands,
+    rejected_requests,
+    replay_requests,
+)
 from syncline.operators.timeline import Timeline, along
 from syncline.plans.endpoint.routing import routed_log
 from syncline.settings import EXAMPLE_RESTORE_TIME
@@ -32,13 +39,12 @@ def request_log_replay(
     over its own result adds no document. If the store is in the output folder, only the buckets of the
     documents that the log names are read and written.
     """
-    workspace = Workspace(spark, input_dir, output_dir)
+    workspace = Workspace(spark, store_dir or input_dir, output_dir)
     routed = staged(routed_log(spark, input_dir, secret).distinct())
-    store_dir = store_dir or input_dir
-    if store_dir == workspace.output_dir and workspace.versions(DOCS.name):
-        merge = partial(workspace.upsert, DOCS, replay_requests(workspace.matching(DOCS, with_targets(routed)), routed))
+    if workspace.input_dir == workspace.output_dir or not workspace.versions(DOCS.name):
+        merge = partial(workspace.merge, DOCS, last_commands(routed.where(is_accepted())), merge_commands)
     else:
-        merge = partial(workspace.replace, DOCS, replay_requests(read_table(spark, store_dir, DOCS), routed))
+        merge = partial(workspace.replace, DOCS, replay_requests(read_table(spark, workspace.input_dir, DOCS), routed))
     workspace.together(merge, partial(workspace.write, "rejected_requests", rejected_requests(routed)))
     return workspace.stored(DOCS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from syncline.operators.accounts import resolve_urls, upsert_accounts
 from syncline.operators.changes import build_requests, plan_changes, settle_changes, was_written
-from syncline.operators.store import apply_writes, written_documents
+from syncline.operators.store import last_commands, merge_commands
 from syncline.plans.sync.latest import contents_for
 from syncline.sources.schemas import ACCOUNT, ACCOUNTS, DOCS, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace
@@ -60,10 +60,7 @@ class SyncPass:
         """
         if commands is None:
             commands = build_requests(self._workspace.stored(OUTCOMES).where(was_written()), F.col("cycle"))
-        if self._workspace.versions(DOCS.name):
-            self._step.upsert(DOCS, written_documents(self._step.matching(DOCS, commands), commands))
-        else:
-            self._step.replace(DOCS, apply_writes(self._step.read(DOCS), commands))
+        self._step.merge(DOCS, last_commands(commands), merge_commands)
 
     def finish(self) -> None:
         """Write what is left: the documents, and then the accounts that changed. Those outside the pass are kept."""

@@ -80,17 +80,22 @@ def read_buckets(
         return spark.table(name)
 
 
-def merge_changes(stored: DataFrame, changes: DataFrame, removed: Column, spec: TableSpec, n_buckets: int) -> DataFrame:
+def cluster(rows: DataFrame, spec: TableSpec, n_buckets: int) -> DataFrame:
+    """If the table is clustered, give each bucket a task, in which its rows are joined and written."""
+    return rows.repartition(n_buckets, *spec.keys) if spec.is_clustered else rows
+
+
+def merge_changes(stored: DataFrame, changes: DataFrame, removed: Column, spec: TableSpec) -> DataFrame:
     """``stored`` without the keys of ``changes``, and those of the changes that are not ``removed``.
 
-    For a clustered table this is one outer join, to which only the changes travel.
+    For a clustered table this is one outer join, which moves no row that is in its bucket's task.
     """
     keys = list(spec.keys)
     if not spec.is_clustered:
         return changes.where(~removed).select(spec.columns).unionByName(stored.join(changes, keys, "left_anti"))
     values, change = [name for name in spec.columns if name not in keys], F.col("change")
     arriving = changes.select(*keys, F.struct(*values, removed.alias("_goes")).alias("change"))
-    both = stored.join(arriving.repartition(n_buckets, *keys), keys, "full").where(~change["_goes"].eqNullSafe(True))
+    both = stored.join(arriving, keys, "full").where(~change["_goes"].eqNullSafe(True))
     newest = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in values}
     return both.withColumns(newest).select(spec.columns)
 
@@ -98,14 +103,13 @@ def merge_changes(stored: DataFrame, changes: DataFrame, removed: Column, spec:
 def write_buckets(rows: DataFrame, spec: TableSpec, version: Version, rewritten: Collection[int] | None) -> None:
     """Write and commit a version that holds all rows of the ``rewritten`` buckets, or else of the table.
 
-    Rewritten buckets come from :func:`merge_changes`. One that is left without rows gets an empty folder.
+    The rows should lie as :func:`cluster` leaves them. A rewritten bucket that has none gets an empty folder.
     """
     spark, placed = rows.sparkSession, rows.select(*spec.columns, bucket_of(spec, version.n_buckets))
     options = {MARK_COMMITS_OPTION: "false", "path": version.path}
     has_rows = rewritten is None or len(rewritten) > 0
     if has_rows and spec.is_clustered:
-        dealt = placed.repartition(version.n_buckets, *spec.keys) if rewritten is None else placed
-        writer = dealt.write.partitionBy(_BUCKET).bucketBy(version.n_buckets, *spec.keys).sortBy(*spec.keys)
+        writer = placed.write.partitionBy(_BUCKET).bucketBy(version.n_buckets, *spec.keys).sortBy(*spec.keys)
         with _catalog_entry(spark) as name:
             writer.options(**options).saveAsTable(name, "parquet")
     elif has_rows:

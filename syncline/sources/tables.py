@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from syncline.operators.keyed import distinct_keys
 from syncline.settings import require
 from syncline.sources.buckets import (
+    cluster,
     count_buckets,
     current_folders,
     merge_changes,
@@ -42,6 +43,9 @@ from syncline.sources.folders import (
 )
 from syncline.sources.schemas import TableSpec
 
+# Gives the rows of some buckets from their stored rows and the changes that belong in them.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 _log = logging.getLogger(__name__)
 
 _NO_STEP = "run"
@@ -170,7 +174,15 @@ class Workspace:
     def replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace a keyed table by ``rows``, dealt into buckets."""
         n_buckets = count_buckets(self.spark, spec, self.versions(spec.name))
-        self._add_version(spec.name, partial(write_buckets, rows, spec, rewritten=None), n_buckets=n_buckets)
+        self._write_buckets(spec, cluster(rows, spec, n_buckets), n_buckets)
+
+    def merge(self, spec: TableSpec, changes: DataFrame, combine: Combine) -> None:
+        """Replace the buckets in which ``changes`` belong by ``combine`` of their rows and the changes.
+
+        This suits changes that depend on the stored row: each such bucket is read once, and no other is read or
+        written. A table that is still in the input folder is taken from there, and shuffled once on its way.
+        """
+        self._merge(spec, changes, combine, self.read)
 
     def upsert(self, spec: TableSpec, rows: DataFrame, removed: Column | None = None) -> None:
         """Take the keys of ``rows`` out of a table, and put in the rows, one per key, that are not ``removed``.
@@ -178,20 +190,8 @@ class Workspace:
         Only the buckets of these rows are read and written. A table that has no buckets yet, or is set to
         have another number of them, is rewritten whole.
         """
-        versions = self.versions(spec.name)
-        if self._ends_with_step(versions):
-            return
-        n_buckets = count_buckets(self.spark, spec, versions)
         changes = rows.select(*spec.columns, (F.lit(False) if removed is None else removed).alias("_goes"))
-        merge = partial(merge_changes, changes=changes, removed=F.col("_goes"), spec=spec, n_buckets=n_buckets)
-        if not versions or versions[-1].n_buckets != n_buckets:
-            self.replace(spec, merge(self.stored(spec)))
-            return
-        with cached(changes):
-            touched = touched_buckets(changes, spec, n_buckets)
-            merged = merge(read_buckets(self.spark, spec, versions, touched))
-            save = partial(write_buckets, merged, spec, rewritten=touched)
-            self._add_version(spec.name, save, is_whole=len(touched) == n_buckets, n_buckets=n_buckets)
+        self._merge(spec, changes, partial(merge_changes, removed=F.col("_goes"), spec=spec), self.stored)
 
     def upsert_together(self, *changes: tuple) -> None:
         """:meth:`upsert` with each of these tuples of arguments at the same time."""
@@ -232,6 +232,26 @@ class Workspace:
         versions = self.versions(spec.name)
         return versions[:-1] if self._ends_with_step(versions) else versions
 
+    def _merge(
+        self, spec: TableSpec, changes: DataFrame, combine: Combine, read_whole: Callable[[TableSpec], DataFrame]
+    ) -> None:
+        versions = self.versions(spec.name)
+        if self._ends_with_step(versions):
+            return
+        n_buckets = count_buckets(self.spark, spec, versions)
+        clustered = partial(cluster, spec=spec, n_buckets=n_buckets)
+        if not versions or versions[-1].n_buckets != n_buckets:
+            self._write_buckets(spec, combine(clustered(read_whole(spec)), clustered(changes)), n_buckets)
+            return
+        with cached(changes):
+            touched = touched_buckets(changes, spec, n_buckets)
+            merged = combine(read_buckets(self.spark, spec, versions, touched), clustered(changes))
+            self._write_buckets(spec, merged, n_buckets, touched)
+
+    def _write_buckets(self, spec: TableSpec, rows: DataFrame, n_buckets: int, touched: set[int] | None = None) -> None:
+        is_whole = touched is None or len(touched) == n_buckets
+        self._add_version(spec.name, partial(write_buckets, rows, spec, rewritten=touched), is_whole, n_buckets)
+
     def _add_version(
         self, name: str, save: Callable[[Version], None], is_whole: bool = True, n_buckets: int = 0
     ) -> Version:

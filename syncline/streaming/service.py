@@ -23,7 +23,7 @@ from syncline.operators.changes import (
     was_written,
 )
 from syncline.operators.keyed import latest, mark_found
-from syncline.operators.store import store_stamp, written_documents
+from syncline.operators.store import last_commands, merge_commands, store_stamp
 from syncline.plans.sync.passes import open_state
 from syncline.settings import EXAMPLE_LINK_BASE, require
 from syncline.sources.fetches import read_contents
@@ -242,13 +242,16 @@ def _write_out(step: Workspace, outcomes: DataFrame) -> dict[str, int | None]:
     sizes = F.count("content").alias("n_documents_written"), F.sum(byte_length("content")).alias("bytes_written")
     won, totals = step.write_observed("batch_documents", won, *sizes)
 
-    rewritten = won.where(F.col("content").isNotNull())
-    documents = written_documents(step.matching(DOCS, rewritten), build_requests(rewritten, F.col("cycle")))
+    commands = last_commands(build_requests(won.where(F.col("content").isNotNull()), F.col("cycle")))
     changed = outcomes.withColumn("is_writer", F.col("is_writer") | was_written())
     changed = changed.where(~_state().eqNullSafe(F.col("before"))).withColumn("has_left", F.lit(False))
     # An account with a new URL also has to leave the bucket of its old one.
     moved = changed.where(F.col("before").isNotNull() & ~F.col("url").eqNullSafe(F.col("before.url")))
     subscribers = changed.union(moved.withColumns({"url": F.col("before.url"), "has_left": F.lit(True)}))
-    step.upsert_together((DOCS, documents), (SOURCES, won), (SUBSCRIBERS, subscribers, F.col("has_left")))
+    step.together(
+        partial(step.merge, DOCS, commands, merge_commands),
+        partial(step.upsert, SOURCES, won),
+        partial(step.upsert, SUBSCRIBERS, subscribers, F.col("has_left")),
+    )
     step.upsert(ACCOUNTS, changed)
     return totals

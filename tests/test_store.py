@@ -6,13 +6,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from syncline.operators.store import apply_creates, apply_deletes, apply_updates, apply_writes, replay_requests
+from syncline.operators.store import (
+    apply_creates,
+    apply_deletes,
+    apply_updates,
+    last_commands,
+    merge_commands,
+    replay_requests,
+)
 from syncline.plans.documents import publish
 from syncline.plans.documents.publish import publish_documents
 from syncline.plans.documents.served import served_text_history
 from syncline.plans.endpoint.replay import request_log_replay
 from syncline.plans.endpoint.routing import routed_log
-from syncline.sources.buckets import merge_changes
+from syncline.sources import tables
+from syncline.sources.buckets import BUCKETS_SETTING, cluster, merge_changes
 from syncline.sources.folders import staged
 from syncline.sources.schemas import DOCS, RAW_REQUESTS
 from syncline.sources.tables import Workspace, read_table
@@ -48,6 +56,10 @@ def shuffles_the_store(frame, capsys):
     return any(verdicts)
 
 
+def apply_writes(docs, commands):
+    return merge_commands(docs, last_commands(commands.where("action != 'delete'")))
+
+
 @pytest.mark.parametrize("merge", [apply_creates, apply_updates, apply_deletes, apply_writes, replay_requests])
 def test_merges_shuffle_only_the_commands(spark, odd_dir, store, commands, settings, capsys, merge):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -60,13 +72,47 @@ def test_merges_shuffle_only_the_commands(spark, odd_dir, store, commands, setti
 def test_an_upsert_shuffles_only_its_changes_and_leaves_one_sorted_file_per_bucket(store, commands, settings, capsys):
     settings("spark.sql.shuffle.partitions", 500)
     docs, n_buckets = store.stored(DOCS), store.versions(DOCS.name)[-1].n_buckets
-    changes = apply_creates(docs.limit(0), commands)
-    assert not shuffles_the_store(merge_changes(docs, changes, F.lit(False), DOCS, n_buckets), capsys)
+    changes = cluster(apply_creates(docs.limit(0), commands), DOCS, n_buckets)
+    assert not shuffles_the_store(merge_changes(docs, changes, F.lit(False), DOCS), capsys)
+    assert not shuffles_the_store(merge_commands(docs, cluster(last_commands(commands), DOCS, n_buckets)), capsys)
     files = rows_of(docs.groupBy(F.input_file_name()).agg(F.collect_list("doc_id")))
     assert len({Path(file).parent.name for file, _ in files}) == len(files)
     assert all(ids == sorted(ids) for _, ids in files)
 
 
+@pytest.mark.parametrize("n_tasks", [3, 5, 40])
+@pytest.mark.parametrize("combine", [merge_commands, apply_deletes])
+def test_a_merge_into_a_landed_store_leaves_one_file_per_bucket(spark, odd_dir, commands, settings, combine, n_tasks):
+    settings("spark.sql.shuffle.partitions", n_tasks)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(BUCKETS_SETTING, 5)
+    workspace, changes = Workspace(spark, odd_dir), last_commands(commands) if combine is merge_commands else commands
+    expected = rows_of(combine(workspace.read(DOCS), changes))
+    workspace.merge(DOCS, changes, combine)
+    docs = workspace.stored(DOCS)
+    assert rows_of(docs) == expected
+    assert len({Path(file).parent.name for file in docs.inputFiles()}) == len(docs.inputFiles())
+
+
+def test_a_merge_reads_its_buckets_once_and_changes_only_what_the_commands_name(spark, input_dir, monkeypatch):
+    def note_buckets(spark, spec, versions, buckets=None):
+        read.append(buckets)
+        return read_buckets(spark, spec, versions, buckets)
+
+    docs = [(f"D{number}", "title", "old", "private", True) for number in range(100)]
+    log = [(f"r{seq}", seq, at(), request("update", doc_id="D7", content=f"text {seq}")) for seq in range(50)]
+    log.append(("lost", 50, at(), request("update", doc_id="unknown", content="text")))
+    workspace = Workspace(spark, land_tables(input_dir, docs=docs, raw_requests=log))
+    workspace.adopt(DOCS)
+    read, read_buckets = [], tables.read_buckets
+    monkeypatch.setattr(tables, "read_buckets", note_buckets)
+    for _ in range(2):
+        workspace.at_step("one").merge(DOCS, last_commands(routed_log(spark, input_dir, SECRET)), merge_commands)
+    assert len(read) == 1 and len(read[0]) <= 2
+    docs[7] = "D7", "title", "text 49", "private", True
+    assert rows_of(workspace.stored(DOCS)) == sorted(docs, key=repr)
+
+
 def test_a_trashed_document_is_nowhere_under_the_export(spark, input_dir, output_dir):
     def ids_under(name):
         return rows_of(spark.read.option("recursiveFileLookup", True).parquet(f"{output_dir}/{name}"), "doc_id")

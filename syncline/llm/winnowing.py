@@ -18,6 +18,11 @@ from syncline.sources.folders import staged
 WORDS = r"[^\s\x{3040}-\x{9FFF}]++|\S"
 CHARACTERS = r"\S"
 
+# A long text is winnowed so many tokens at a time, and of each piece only the marks are kept.
+PIECE_TOKENS = 16_384
+
+# Cutting a text takes two more readings of it, which pays only if it is likely to have several pieces.
+_UNCUT_BYTES_PER_TOKEN = 16
 _HASH_BITS = 64
 # Appending to an array copies it, so the hash rolls this far and then starts afresh.
 _ROLL_LENGTH = 16
@@ -27,7 +32,8 @@ _ROLL_LENGTH = 16
 class Winnowing:
     """Runs of ``k`` matches of ``token`` are hashed, and one of every ``window`` hashes in a row is kept.
 
-    Case and white space do not matter. About 2 / (window + 1) of a text's hashes are kept.
+    Case and white space do not matter. About 2 / (window + 1) of a text's hashes are kept. The pattern must not
+    match the empty text, look beyond its match, or refer to groups by number.
     """
 
     k: int = 5
@@ -51,11 +57,18 @@ def fingerprint_texts(
 
     A null, empty or blank text has no marks. One with fewer than k tokens has a single mark for them all, and
     one too short for a window has that of its least hash. A very long text is read whole, in linear time, and
-    takes about 200 bytes of memory per token. Each row stands alone, so null ids, repeated rows and empty tables
-    need no care. Other columns are kept, except one named ``into``.
+    piece by piece, so that it takes about ten times its size in memory; its marks are those of the uncut text.
+    Each row stands alone, so null ids, repeated rows and empty tables need no care. Other columns are kept,
+    except one named ``into``.
     """
-    hashes = rolling_hashes(token_hashes(F.col(text), winnowing.token), winnowing.k)
-    return docs.withColumn(into, winnow(hashes, winnowing.window))
+
+    def new_marks(piece: Column, number: Column) -> Column:
+        hashes = rolling_hashes(token_hashes(piece, winnowing.token), winnowing.k)
+        marks = winnow(hashes, winnowing.window, number * PIECE_TOKENS)
+        # A piece begins with the last window of the one before, which has made that mark already.
+        return let(marks, lambda bound: F.slice(bound, F.when(number == 0, 1).otherwise(2), F.size(bound)))
+
+    return docs.withColumn(into, F.flatten(F.transform(_pieces(F.col(text), winnowing), new_marks)))
 
 
 def likeness(one: Column, other: Column) -> Column:
@@ -130,8 +143,11 @@ def rolling_hashes(tokens: Column, k: int) -> Column:
     return let(tokens, over)
 
 
-def winnow(hashes: Column, window: int) -> Column:
-    """The ``position`` and ``hash`` of each window's rightmost minimum, once. Too few hashes are one window."""
+def winnow(hashes: Column, window: int, first: Column | int = 0) -> Column:
+    """The ``position``, counted from ``first``, and the ``hash`` of each window's rightmost minimum, once.
+
+    Too few hashes are one window.
+    """
 
     def choose(bound: Column) -> Column:
         def better(left: Column, right: Column) -> Column:
@@ -150,11 +166,19 @@ def winnow(hashes: Column, window: int) -> Column:
             return let(minima(width - shift), pair_up)
 
         chosen = F.array_distinct(minima(window))
-        return F.transform(chosen, lambda at: F.struct(at.alias("position"), bound[at].alias("hash")))
+        return F.transform(chosen, lambda at: F.struct((first + at).alias("position"), bound[at].alias("hash")))
 
     return let(hashes, choose)
 
 
+def _pieces(text: Column, winnowing: Winnowing) -> Column:
+    """Parts of a text that begin every :data:`PIECE_TOKENS` tokens, and overlap by one window."""
+    next_token = f"(?:(?s:.*?)(?:{winnowing.token}))"
+    piece = rf"\G(?=({next_token}{{1,{PIECE_TOKENS + winnowing.guarantee}}}+)){next_token}{{1,{PIECE_TOKENS}}}+"
+    is_long = F.octet_length(text) > _UNCUT_BYTES_PER_TOKEN * PIECE_TOKENS
+    return F.when(is_long, F.regexp_extract_all(text, F.lit(piece), 1)).otherwise(F.array(text))
+
+
 def _traced(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """The ``key`` and ``position`` of each mark whose first place, its ``source``, is in another document."""
     printed = fingerprint_texts(docs.select(document_key().alias("key"), "text"), winnowing)

@@ -7,6 +7,7 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
+from syncline.llm import winnowing as module
 from syncline.llm.winnowing import (
     CHARACTERS,
     Winnowing,
@@ -38,9 +39,12 @@ def marks_of(spark, texts, winnowing=Winnowing()):
 
 
 @pytest.mark.parametrize("winnowing", [Winnowing(), Winnowing(1, 1), Winnowing(3, 7), Winnowing(40, 21, CHARACTERS)])
-def test_rolled_hashes_equal_those_made_afresh(spark, winnowing):
+@pytest.mark.parametrize("piece_tokens", [1, 5, 70, module.PIECE_TOKENS])
+def test_rolled_hashes_equal_those_made_afresh_however_texts_are_cut(spark, monkeypatch, winnowing, piece_tokens):
+    monkeypatch.setattr(module, "PIECE_TOKENS", piece_tokens)
     rng = random.Random(1)
     texts = [*ODD_TEXTS, "la " * 50, prose(rng, 150), *(" ".join(words(rng, n)) for n in range(1, 45))]
+    texts += [" \n" * 200_000, "two words" + " " * 300_000, "".join(rng.choices("ab 東京\n😀", k=2000))]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), (None, "x"), (3, "x")]), "fingerprint", "hash")
     printed = fingerprint_texts(docs, winnowing)
     rows = printed.select(token_hashes(F.col("text"), winnowing.token), "fingerprint").collect()

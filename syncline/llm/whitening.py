@@ -13,10 +13,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from syncline.llm.columns import let
 from syncline.llm.eigen import EPSILON, leading_eigenpairs
 from syncline.sources.folders import scratch_space
 
@@ -24,6 +25,8 @@ from syncline.sources.folders import scratch_space
 MAX_DIMENSIONS = 4096
 # Sums of products of entries up to this size cannot overflow.
 MAX_ENTRY = 1e100
+# A task sends on a whole matrix, so it is given at least this many vectors for each row of it.
+VECTORS_PER_MATRIX_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -101,13 +104,17 @@ def whiten(vectors: DataFrame, whitening: Whitening) -> DataFrame:
         points = _transformed(embeddings, *model.value)
         return pa.ListArray.from_arrays(np.arange(len(points) + 1, dtype=np.int32) * points.shape[1], points.ravel())
 
-    fitting = _usable(vectors).where(F.size("embedding") == len(whitening.centre.sums))
-    return fitting.withColumn("whitened", project("embedding"))
+    return _usable(vectors, len(whitening.centre.sums)).withColumn("whitened", project("embedding"))
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda entry: F.abs(entry.cast("double")) <= MAX_ENTRY)
-    return vectors.where((F.size("embedding") > 0) & is_finite)
+def _usable(vectors: DataFrame, length: int | None = None) -> DataFrame:
+    """One condition tests all, since Spark computes a derived ``embedding`` anew for each that names it."""
+
+    def is_usable(entries: Column) -> Column:
+        has_length = (F.size(entries) > 0) & (length is None or F.size(entries) == length)
+        return has_length & F.forall(entries, lambda entry: F.abs(entry.cast("double")) <= MAX_ENTRY)
+
+    return vectors.where(let(F.col("embedding"), is_usable))
 
 
 def _centre(vectors: DataFrame) -> Centre:
@@ -126,9 +133,11 @@ def _covariance(vectors: DataFrame, centre: Centre, projection: np.ndarray | Non
     """The covariance of the vectors, or of their images under ``projection``.
 
     Each task sums the products of its centred vectors. Those matrices are added up row by row in a shuffle.
+    Long vectors are few to a partition, so partitions are joined until the matrices are small beside them.
     """
     size = len(centre.sums) if projection is None else projection.shape[1]
-    model = vectors.sparkSession.sparkContext.broadcast((centre.parts(), projection))
+    context = vectors.sparkSession.sparkContext
+    model = context.broadcast((centre.parts(), projection))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((size, size))
@@ -145,7 +154,9 @@ def _covariance(vectors: DataFrame, centre: Centre, projection: np.ndarray | Non
         yield _matrix_rows(rows)
 
     schema = "number int, entries binary"
-    summed = vectors.mapInArrow(multiply, schema).repartition("number").mapInArrow(add_up, schema).collect()
+    n_tasks = max(centre.n // (VECTORS_PER_MATRIX_ROW * max(size, 1)), context.defaultParallelism)
+    partial_sums = vectors.coalesce(min(n_tasks, 2**31 - 1)).mapInArrow(multiply, schema)
+    summed = partial_sums.repartition("number").mapInArrow(add_up, schema).collect()
     model.destroy()
     return np.array([np.frombuffer(entries) for _, entries in sorted(summed)]).reshape(size, size) / centre.n
 

@@ -76,6 +76,22 @@ def test_whitening_ignores_offsets_copies_and_unusable_vectors(spark, offset):
     assert found * np.sign(found[0] * expected[0]) == pytest.approx(expected[[*range(700), *[0] * 400]], abs=1e-10)
 
 
+def test_partitions_with_few_vectors_share_one_matrix(spark):
+    context = spark.sparkContext
+    points = np.random.default_rng(2).standard_normal((400, 32))
+    vectors = embeddings(spark, points.tolist()).select("embedding").repartition(10 * context.defaultParallelism)
+    centre = module._centre(vectors)
+    context.setLocalProperty("spark.jobGroup.id", "covariance")
+    try:
+        assert module._covariance(vectors, centre) == pytest.approx(np.cov(points.T, bias=True), abs=1e-13)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup("covariance") for stage in tracker.getJobInfo(job).stageIds)
+    n_tasks = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert 0 < max(n_tasks) <= max(context.defaultParallelism, 8)
+
+
 def test_sums_of_integers_are_exact_beyond_a_long(spark):
     fitted = fit_whitening(embeddings(spark, [[2**62 + 1, n] for n in range(4)], pa.int64()))
     assert fitted.centre.sums == (2**64 + 4, 6)

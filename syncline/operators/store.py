@@ -129,6 +129,13 @@ def apply_deletes(docs: DataFrame, commands: DataFrame) -> DataFrame:
     return merged.withColumn("trashed", F.coalesce("deleted", "trashed")).select(docs.columns)
 
 
+def patch_documents(docs: DataFrame, patches: DataFrame) -> DataFrame:
+    """Set the columns that are not null in ``patches``, which has one row per document. Unknown ones are added."""
+    values = [name for name in DOCS.columns if name != "doc_id"]
+    merged = docs.join(patches.select("doc_id", F.struct(*values).alias("patch")), "doc_id", "full")
+    return merged.select("doc_id", *(F.coalesce(f"patch.{name}", name).alias(name) for name in values))
+
+
 def replay_requests(docs: DataFrame, routed: DataFrame) -> DataFrame:
     """The store after distinct routed requests, as if they were applied one by one in log order."""
     return merge_commands(docs, last_commands(routed.where(is_accepted())))

@@ -1,5 +1,6 @@
 """Exporting the documents that their links serve."""
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from syncline.functions.text import byte_length
 from syncline.operators.store import publish_docs
 from syncline.settings import EXAMPLE_LINK_BASE
-from syncline.sources.folders import complete_versions, find_paths, make_marker, move_folder
+from syncline.sources.buckets import BUCKET, bucket_of, current_folders, read_buckets
+from syncline.sources.folders import Version, complete_versions, find_paths, make_marker, move_folder, remove_own_folder
 from syncline.sources.schemas import DOCS
 from syncline.sources.tables import Workspace
 
@@ -15,7 +17,8 @@ from syncline.sources.tables import Workspace
 EXPORT_FORMATS = ("parquet", "json", "orc")
 EXPORT, DRAFTS, WITHDRAWN = "published", "export_drafts", "withdrawn_exports"
 
-_EXPORT_MARKER = "_SYNCLINE_EXPORT"
+# Empty files that name an export, its settings, and the version of the store that each of its buckets came from.
+_EXPORT_MARKER, _SETTINGS_MARKER, _SOURCE_MARKER = "_SYNCLINE_EXPORT", "_SETTINGS_", "_FROM_"
 
 _log = logging.getLogger(__name__)
 
@@ -30,8 +33,9 @@ def publish_documents(
 ) -> DataFrame:
     """Export every shared, untrashed document under its link to ``published``, and read it back.
 
-    That one folder is what gets served. Each export replaces it whole, so a document that was trashed or made
-    private is gone from it. The export before is kept under ``withdrawn_exports``, which must not be served.
+    That one folder is what gets served. Each export replaces it, so a document that was trashed or made private is
+    gone from it. Of a written store only the buckets that changed since are read and replaced. What was replaced is
+    kept under ``withdrawn_exports``, which must not be served.
     """
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"file_format must be one of {', '.join(EXPORT_FORMATS)}")
@@ -40,20 +44,65 @@ def publish_documents(
 
 
 def export_documents(workspace: Workspace, link_base: str, file_format: str = "parquet") -> DataFrame:
-    """Write a draft, put it in the export's place once Spark has committed it, and return it as read back.
+    """Write a draft, put it in the export's place once Spark has committed it, and return the export as read back.
 
-    If the write fails, the old export stands. A stop between the two renames leaves none until the next run.
+    If the write fails, the old export stands. A stop between two renames leaves that bucket, or else the
+    export, missing until the next run.
     """
     spark, export = workspace.spark, f"{workspace.output_dir}/{EXPORT}"
-    exists = bool(find_paths(spark, export))
-    if exists and not (find_paths(spark, f"{export}/{_EXPORT_MARKER}") or complete_versions(spark, export)):
+    is_own = find_paths(spark, f"{export}/{_EXPORT_MARKER}") or complete_versions(spark, export)
+    if find_paths(spark, export) and not is_own:
         raise FileExistsError(f"{export} is not an export of this job, and is left alone")
-    public, draft = publish_docs(workspace.read(DOCS), link_base), workspace.new_folder(DRAFTS)
-    public.write.save(draft, file_format)
-    make_marker(spark, f"{draft}/{_EXPORT_MARKER}")
-    if exists:
-        withdrawn = workspace.new_folder(WITHDRAWN)
-        move_folder(spark, export, withdrawn)
-        _log.info("kept the export before this one at %s", withdrawn)
-    move_folder(spark, draft, export)
-    return spark.read.schema(public.schema).load(export, file_format)
+    versions = workspace.versions(DOCS.name) or complete_versions(spark, f"{workspace.input_dir}/{DOCS.name}")
+    if versions and versions[-1].n_buckets:
+        public = _export_buckets(workspace, versions, link_base, file_format)
+    else:
+        public, draft = publish_docs(workspace.read(DOCS), link_base), workspace.new_folder(DRAFTS)
+        public.write.save(draft, file_format)
+        make_marker(spark, f"{draft}/{_EXPORT_MARKER}")
+        _swap(spark, draft, export, workspace.new_folder(WITHDRAWN))
+    return spark.read.schema(public.schema).option("recursiveFileLookup", "true").load(export, file_format)
+
+
+def _export_buckets(workspace: Workspace, versions: list[Version], link_base: str, file_format: str) -> DataFrame:
+    """Replace the buckets that came from other versions of the store, or all if the settings differ.
+
+    A bucket and its marker move in one rename, so the export itself says what is left to do after a stop.
+    """
+    spark, export, n_buckets = workspace.spark, f"{workspace.output_dir}/{EXPORT}", versions[-1].n_buckets
+    settings = _SETTINGS_MARKER + hashlib.sha256(f"{n_buckets} {file_format} {link_base}".encode()).hexdigest()
+    is_alike = bool(find_paths(spark, f"{export}/{settings}"))
+    sources = {bucket: folder.split("/")[-2] for bucket, folder in current_folders(spark, versions).items()}
+    exported = _exported_sources(spark, export) if is_alike else {}
+    stale = {bucket for bucket, _ in sources.items() ^ exported.items()}
+    public = publish_docs(read_buckets(spark, DOCS, versions, stale), link_base)
+    if is_alike and not stale:
+        return public
+
+    draft, withdrawn = workspace.new_folder(DRAFTS), workspace.new_folder(WITHDRAWN)
+    public.select("*", bucket_of(DOCS, n_buckets)).write.partitionBy(BUCKET).save(draft, file_format)
+    for bucket in stale & sources.keys():
+        make_marker(spark, f"{draft}/{BUCKET}={bucket}/{_SOURCE_MARKER}{sources[bucket]}")
+    if is_alike:
+        for bucket in stale:
+            _swap(spark, *(f"{folder}/{BUCKET}={bucket}" for folder in (draft, export, withdrawn)))
+        remove_own_folder(spark, draft)
+    else:
+        for marker in (_EXPORT_MARKER, settings):
+            make_marker(spark, f"{draft}/{marker}")
+        _swap(spark, draft, export, withdrawn)
+    return public
+
+
+def _exported_sources(spark: SparkSession, export: str) -> dict[int, str]:
+    markers = (path.split("/")[-2:] for path in find_paths(spark, f"{export}/{BUCKET}=*/{_SOURCE_MARKER}*"))
+    return {int(folder.rpartition("=")[2]): name.removeprefix(_SOURCE_MARKER) for folder, name in markers}
+
+
+def _swap(spark: SparkSession, draft: str, served: str, withdrawn: str) -> None:
+    """Move what is served aside and the draft into its place. Either may be missing."""
+    if find_paths(spark, served):
+        move_folder(spark, served, withdrawn)
+        _log.info("kept what was at %s at %s", served, withdrawn)
+    if find_paths(spark, draft):
+        move_folder(spark, draft, served)

@@ -25,8 +25,7 @@ from syncline.sources.folders import (
 from syncline.sources.schemas import TableSpec
 
 BUCKETS_SETTING = "spark.syncline.buckets"
-
-_BUCKET = "bucket"
+BUCKET = "bucket"
 
 
 def count_buckets(spark: SparkSession, spec: TableSpec, versions: list[Version]) -> int:
@@ -42,7 +41,7 @@ def count_buckets(spark: SparkSession, spec: TableSpec, versions: list[Version])
 def bucket_of(spec: TableSpec, n_buckets: int) -> Column:
     """A row's bucket. The hash is the one by which Spark shuffles, so a clustered table needs no shuffle."""
     spread = whole(F.unix_micros(spec.time), HOUR) if spec.time else F.hash(*spec.lookup_columns)
-    return F.pmod(F.coalesce(spread, F.lit(0)), F.lit(n_buckets)).alias(_BUCKET)
+    return F.pmod(F.coalesce(spread, F.lit(0)), F.lit(n_buckets)).alias(BUCKET)
 
 
 def touched_buckets(rows: DataFrame, spec: TableSpec, n_buckets: int) -> set[int]:
@@ -109,26 +108,26 @@ def write_buckets(rows: DataFrame, spec: TableSpec, version: Version, rewritten:
     options = {MARK_COMMITS_OPTION: "false", "path": version.path}
     has_rows = rewritten is None or len(rewritten) > 0
     if has_rows and spec.is_clustered:
-        writer = placed.write.partitionBy(_BUCKET).bucketBy(version.n_buckets, *spec.keys).sortBy(*spec.keys)
+        writer = placed.write.partitionBy(BUCKET).bucketBy(version.n_buckets, *spec.keys).sortBy(*spec.keys)
         with _catalog_entry(spark) as name:
             writer.options(**options).saveAsTable(name, "parquet")
     elif has_rows:
         # Rebalancing lets several tasks write a bucket that a hot key has made large.
-        dealt = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *spec.lookup_columns)
-        dealt.write.partitionBy(_BUCKET).options(**options).save(format="parquet")
+        dealt = placed.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *spec.lookup_columns)
+        dealt.write.partitionBy(BUCKET).options(**options).save(format="parquet")
     for bucket in set(rewritten or ()) - set(_list_buckets(spark, version.path)):
-        make_folder(spark, f"{version.path}/{_BUCKET}={bucket}")
+        make_folder(spark, f"{version.path}/{BUCKET}={bucket}")
     make_marker(spark, f"{version.path}/{COMMIT_MARKER}")
 
 
 @lru_cache(maxsize=2**16)
 def _folders_in(spark: SparkSession, version_path: str) -> dict[int, str]:
     """A committed version never gains a bucket, so it is listed once."""
-    return {bucket: f"{version_path}/{_BUCKET}={bucket}" for bucket in _list_buckets(spark, version_path)}
+    return {bucket: f"{version_path}/{BUCKET}={bucket}" for bucket in _list_buckets(spark, version_path)}
 
 
 def _list_buckets(spark: SparkSession, version_path: str) -> list[int]:
-    return [int(folder.rpartition("=")[2]) for folder in find_paths(spark, f"{version_path}/{_BUCKET}=*")]
+    return [int(folder.rpartition("=")[2]) for folder in find_paths(spark, f"{version_path}/{BUCKET}=*")]
 
 
 @contextmanager

@@ -1,11 +1,13 @@
 """The always-on endpoint: a stream of raw requests applied to the document table."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncline.functions.names import CREATED_ID_PATTERN
-from syncline.operators.keyed import lookup, mark_found
-from syncline.operators.store import new_document, rejected_requests, route_requests, with_targets
+from syncline.operators.keyed import mark_found, salted_lookup
+from syncline.operators.store import new_document, patch_documents, rejected_requests, route_requests, with_targets
 from syncline.sources.schemas import DOCS, RAW_REQUESTS, REQUEST_ORDER, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.sources.wire import read_requests
@@ -45,7 +47,7 @@ def request_endpoint_stream(
 
     An update or delete that overtakes its document's create is held in ``waiting_requests`` until
     that arrives. Rejects go to ``rejected_requests``. A batch reads and writes only the buckets of the
-    documents that it names.
+    documents that it names, and shuffles no stored text.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     workspace.adopt(DOCS)
@@ -58,18 +60,24 @@ def request_endpoint_stream(
 
 def _apply_batch(step: Workspace, batch: DataFrame) -> None:
     arrived = step.write(ARRIVED, batch)
-    stored = step.matching(DOCS, arrived)
+    stored = step.matching(DOCS, arrived).select("doc_id")
     made = _new_documents(arrived.where(F.col("action") == "create")).join(stored, "doc_id", "left_anti")
     named = stored.join(step.matching(PROGRESS, arrived), "doc_id", "left")
-    targets = step.write("batch_targets", named.unionByName(made))
+    targets = step.write("batch_targets", named.unionByName(made, allowMissingColumns=True))
 
     new_edits = arrived.where(F.col("action") != "create").select(*WAITING.columns, F.lit(False).alias("waited"))
     edits = new_edits.unionByName(step.matching(WAITING, targets).withColumn("waited", F.lit(True)))
     applied = _apply_edits(targets, edits)
-    step.upsert_together((DOCS, applied), (PROGRESS, applied), (QUARANTINE, rejected_requests(arrived)))
+    patches = applied.select(DOCS.columns).dropna(how="all", subset=["content", "trashed"])
+    step.together(
+        partial(step.merge, DOCS, patches, patch_documents),
+        partial(step.upsert, PROGRESS, applied),
+        partial(step.upsert, QUARANTINE, rejected_requests(arrived)),
+    )
 
     # Only an id of the kind that creates make is worth waiting for.
-    hopeful = mark_found(edits.where(F.col("doc_id").rlike(CREATED_ID_PATTERN)), targets, ["doc_id"], "exists")
+    hopeful = edits.where(F.col("doc_id").rlike(CREATED_ID_PATTERN))
+    hopeful = mark_found(hopeful, targets, ["doc_id"], "exists", probe=hopeful)
     step.upsert(WAITING, hopeful.where(F.col("waited") == F.col("exists")), removed=F.col("exists"))
 
 
@@ -80,12 +88,15 @@ def _new_documents(creates: DataFrame) -> DataFrame:
 
 
 def _apply_edits(docs: DataFrame, edits: DataFrame) -> DataFrame:
-    """Fold updates and deletes into ``docs``. The fold commutes, so arrival order does not matter."""
+    """Fold updates and deletes into ``docs``, in which null stands for the stored value.
+
+    The fold commutes, so arrival order does not matter.
+    """
     place = F.struct(*REQUEST_ORDER)
     places = docs.select("doc_id", _place_of("created"), _place_of("written"))
     supersedes = (F.col("action") == "update") & (place > F.col("written"))
     folded = (
-        lookup(edits, places, ["doc_id"], "inner")
+        salted_lookup(edits, places, ["doc_id"], "inner")
         .where(place > F.col("created"))
         .groupBy("doc_id")
         .agg(

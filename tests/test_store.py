@@ -12,6 +12,7 @@ from syncline.operators.store import (
     apply_updates,
     last_commands,
     merge_commands,
+    patch_documents,
     replay_requests,
 )
 from syncline.plans.documents import publish
@@ -24,7 +25,7 @@ from syncline.sources.buckets import BUCKETS_SETTING, cluster, merge_changes
 from syncline.sources.folders import staged
 from syncline.sources.schemas import DOCS, RAW_REQUESTS
 from syncline.sources.tables import Workspace, read_table
-from tests.support import SECRET, at, land, land_tables, link_to, made_by, request, rows_of
+from tests.support import SECRET, Stop, at, land, land_tables, link_to, made_by, request, rows_of
 
 TWO_DOCS = [(doc_id, "title", f"text of {doc_id}", "link_view", False) for doc_id in ("D1", "D2")]
 
@@ -74,6 +75,7 @@ def test_an_upsert_shuffles_only_its_changes_and_leaves_one_sorted_file_per_buck
     docs, n_buckets = store.stored(DOCS), store.versions(DOCS.name)[-1].n_buckets
     changes = cluster(apply_creates(docs.limit(0), commands), DOCS, n_buckets)
     assert not shuffles_the_store(merge_changes(docs, changes, F.lit(False), DOCS), capsys)
+    assert not shuffles_the_store(patch_documents(docs, changes), capsys)
     assert not shuffles_the_store(merge_commands(docs, cluster(last_commands(commands), DOCS, n_buckets)), capsys)
     files = rows_of(docs.groupBy(F.input_file_name()).agg(F.collect_list("doc_id")))
     assert len({Path(file).parent.name for file, _ in files}) == len(files)
@@ -113,10 +115,11 @@ def test_a_merge_reads_its_buckets_once_and_changes_only_what_the_commands_name(
     assert rows_of(workspace.stored(DOCS)) == sorted(docs, key=repr)
 
 
-def test_a_trashed_document_is_nowhere_under_the_export(spark, input_dir, output_dir):
+def test_a_trashed_document_is_nowhere_under_the_export(spark, input_dir, output_dir, settings):
     def ids_under(name):
         return rows_of(spark.read.option("recursiveFileLookup", True).parquet(f"{output_dir}/{name}"), "doc_id")
 
+    settings(BUCKETS_SETTING, 1)
     request_log_replay(spark, land_tables(input_dir, docs=TWO_DOCS), output_dir)
     publish_documents(spark, input_dir, output_dir)
     land(input_dir, RAW_REQUESTS, [("r", 1, at(), request("delete", doc_id="D1"))])
@@ -126,6 +129,74 @@ def test_a_trashed_document_is_nowhere_under_the_export(spark, input_dir, output
     assert ids_under(publish.WITHDRAWN) == [("D1",), ("D2",)]
 
 
+@pytest.fixture
+def exported(spark, input_dir, output_dir, settings):
+    """A written store of 200 public documents in six buckets, and its export."""
+    settings(BUCKETS_SETTING, 6)
+    docs = [(f"D{number}", "title", f"text {number}", "link_view", False) for number in range(200)]
+    workspace = Workspace(spark, land_tables(input_dir, docs=docs), output_dir)
+    workspace.adopt(DOCS)
+    publish_documents(spark, input_dir, output_dir)
+    return workspace
+
+
+def trash(workspace, *doc_ids):
+    deletes = [("delete", doc_id) for doc_id in doc_ids]
+    workspace.merge(DOCS, workspace.spark.createDataFrame(deletes, "action string, doc_id string"), apply_deletes)
+
+
+def export_files(workspace):
+    return set(Path(workspace.output_dir, publish.EXPORT).rglob("part-*"))
+
+
+def assert_exports_the_store(workspace, **options):
+    served = publish_documents(workspace.spark, workspace.input_dir, workspace.output_dir, **options)
+    expected = workspace.stored(DOCS).where("NOT trashed")
+    assert served.columns == ["doc_id", "doc_link", "title", "content", "n_bytes"]
+    assert rows_of(served, "doc_id", "content") == rows_of(expected, "doc_id", "content")
+    return served
+
+
+def test_an_export_replaces_only_the_buckets_that_changed(exported):
+    before = export_files(exported)
+    assert_exports_the_store(exported)
+    assert export_files(exported) == before and len(before) == 6
+    trash(exported, "D7")
+    assert assert_exports_the_store(exported).count() == 199
+    assert len(export_files(exported) - before) == len(before - export_files(exported)) == 1
+    assert not list(Path(exported.output_dir, publish.DRAFTS).iterdir())
+
+    exported.replace(DOCS, exported.stored(DOCS).where("doc_id = 'D8'"))
+    assert assert_exports_the_store(exported).count() == 1
+    trash(exported, "D8")
+    assert assert_exports_the_store(exported).isEmpty() and not export_files(exported)
+
+
+def test_other_settings_or_buckets_replace_the_whole_export(exported, settings):
+    moved = assert_exports_the_store(exported, link_base="https://new.example", file_format="json")
+    assert moved.where(~F.col("doc_link").startswith("https://new.example/")).isEmpty()
+    assert {file.suffix for file in export_files(exported)} == {".json"}
+    settings(BUCKETS_SETTING, 2)
+    trash(exported, "D1")
+    assert_exports_the_store(exported, link_base="https://new.example", file_format="json")
+    assert {file.parent.name for file in export_files(exported)} == {"bucket=0", "bucket=1"}
+
+
+@pytest.mark.parametrize("n_renames", [1, 4])
+def test_an_export_that_stops_among_its_renames_is_finished_by_the_next(exported, monkeypatch, n_renames):
+    def move_or_stop(*paths):
+        if next(remaining, None) is None:
+            raise Stop
+        move_folder(*paths)
+
+    trash(exported, *(f"D{number}" for number in range(50)))
+    remaining, move_folder = iter(range(n_renames)), publish.move_folder
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(publish, "move_folder", move_or_stop)
+        assert_exports_the_store(exported)
+    assert assert_exports_the_store(exported).count() == 150
+
+
 def test_a_failed_export_leaves_the_last_one_in_place(spark, input_dir, output_dir, monkeypatch):
     before = publish_documents(spark, land_tables(input_dir, docs=TWO_DOCS), output_dir)
     failing = F.raise_error("disk full").cast("string")

@@ -20,8 +20,9 @@ def log_batch(step: Workspace, totals: Mapping[str, int | None]) -> None:
     """Append the step's ``totals``, unless an earlier attempt at it has.
 
     A row is one file in a folder of its own, so it is either there or not, and a failed attempt leaves none.
+    Only this step's attempts are listed, however long the log has grown.
     """
-    attempts = f"{step.output_dir}/{SERVICE_LOG}/{step.step}-"
+    attempts = f"{step.output_dir}/{SERVICE_LOG}/{step.step}/"
     if not find_paths(step.spark, f"{attempts}*/*.parquet"):
         counts = (F.lit(totals[name] or 0).cast("long").alias(name) for name in TOTALS)
         row = F.lit(step.step).alias("batch"), F.current_timestamp().alias("logged_at"), *counts

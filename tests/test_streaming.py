@@ -175,7 +175,7 @@ def test_the_service_picks_up_accounts_and_keeps_one_current_document_each(spark
 def test_the_service_follows_an_account_file_that_is_rewritten_in_place(spark, input_dir, output_dir):
     def finish_batches(n_batches):
         deadline = time.monotonic() + 180
-        while len(list(Path(output_dir).glob("service_log/*/_SUCCESS"))) < n_batches:
+        while len(list(Path(output_dir).glob("service_log/*/*/_SUCCESS"))) < n_batches:
             assert service.isActive and time.monotonic() < deadline
             time.sleep(0.2)
 

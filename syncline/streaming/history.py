@@ -34,7 +34,8 @@ class History:
     def append(self, workspace: Workspace, rows: DataFrame) -> None:
         """Add ``rows`` to their days."""
         dated = rows.select(*self.columns, day_number(self.time).alias("day"))
-        dated.write.mode("append").partitionBy("day").parquet(f"{workspace.output_dir}/{self.name}")
+        writer = dated.write.mode("append").partitionBy("day")
+        writer.parquet(f"{workspace.output_dir}/{self.name}", compression="zstd")
 
     def during(self, workspace: Workspace, spans: DataFrame) -> DataFrame:
         """At least the rows in the ``spans``, from ``start`` to ``end`` in microseconds, both included.

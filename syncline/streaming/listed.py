@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from syncline.functions.calls import is_usable
 from syncline.functions.notes import doc_link, named_doc_id, noted_hash, synced_note
 from syncline.functions.text import byte_length, fingerprint
+from syncline.operators.bloom import may_be_among
 from syncline.operators.changes import OUTCOME_COUNTS
-from syncline.operators.keyed import distinct_keys, latest, lookup
+from syncline.operators.keyed import distinct_keys, lookup
 from syncline.operators.store import SHARED
 from syncline.plans.sync.passes import open_state
 from syncline.settings import EXAMPLE_LINK_BASE, require
@@ -29,6 +30,8 @@ from syncline.streaming.periods import HEADER_SCHEMA, HEADERS, LISTED_USER, SEEN
 from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
 
 _COUNTS = ", ".join(f"{name} bigint" for name in OUTCOME_COUNTS)
+# A listing with no more users than this is no burden to the task that read it.
+_USERS_PER_TASK = 10_000
 
 ARRIVED = "arrived_listings_and_fetches"
 REPORT = TableSpec("service_report", f"{HEADER_SCHEMA}, n_users bigint, {_COUNTS}", ("listing_id",), time="listed_at")
@@ -66,8 +69,7 @@ def follow_listings(workspace: Workspace, link_base: str, pace: Pace = Pace()) -
     require(link_base=link_base)
     workspace.together(partial(workspace.adopt, DOCS), partial(workspace.adopt, ACCOUNTS, missing_ok=True))
     fetches = read_stream(workspace, FETCHES, pace).dropna(subset=[*ACCOUNT, *FETCH_ORDER, "url"])
-    content = F.when(is_usable(), F.col("body"))
-    polls = fetches.withColumns({"content": content, "new_hash": fingerprint(content)}).select(SEEN_FETCHES.columns)
+    polls = fetches.select(*ACCOUNT, *FETCH_ORDER, "url", F.when(is_usable(), F.col("body")).alias("content"))
     listings = decode_listings(read_stream(workspace, LISTINGS, pace).dropna(subset=list(HEADER)))
     rows = listings.unionByName(polls, allowMissingColumns=True)
     return start_stream(workspace, rows, ARRIVED, partial(_sync_batch, link_base=link_base), pace)
@@ -114,12 +116,14 @@ def service_report_stream(
 
 
 def _sync_batch(step: Workspace, batch: DataFrame, link_base: str) -> None:
-    arrived = step.write(ARRIVED, batch)
+    # Texts are most of a batch, so they go from the landed files straight to the history, and nowhere else.
+    arrived = step.write(ARRIVED, batch.drop("url", "content"))
+    polls = batch.where("fetch_id IS NOT NULL").withColumn("new_hash", fingerprint("content"))
     listings, fetches = arrived.where("listing_id IS NOT NULL"), arrived.where("fetch_id IS NOT NULL")
     good = listings.where(F.col("listing_state") == "ok").select(*HEADER, "users")
     step.together(
-        partial(SEEN_USERS.append, step, latest(named_users(good), LISTED_USER, ["element_no"])),
-        partial(SEEN_FETCHES.append, step, fetches),
+        partial(SEEN_USERS.append, step, _users(good)),
+        partial(SEEN_FETCHES.append, step, polls),
         partial(step.upsert, HEADERS, good.select(*HEADER).distinct()),
         partial(step.upsert, QUARANTINE, rejected_listings(listings)),
     )
@@ -143,6 +147,12 @@ def _sync_batch(step: Workspace, batch: DataFrame, link_base: str) -> None:
     log_batch(step, outcomes | written)
 
 
+def _users(good: DataFrame) -> DataFrame:
+    """The named users of ``good`` listings. Only those of a large listing are shuffled to be parsed."""
+    is_large = F.array_size("users") > _USERS_PER_TASK
+    return named_users(good.where(~is_large), spread=False).unionByName(named_users(good.where(is_large)))
+
+
 def _gains(*counts: str) -> list[Column]:
     """Aggregates of by how much the replayed counts exceed the known ones."""
     return [F.sum(F.col(name) - F.coalesce(f"known.{name}", F.lit(0))).alias(name) for name in counts]
@@ -159,7 +169,8 @@ def _documents(step: Workspace, rewritten: DataFrame, stage: Stage) -> DataFrame
     touched = stage(distinct_keys(rewritten, ["doc_id"]).join(last, "doc_id", "left").select("*", "last.*"))
 
     moments = touched.select(*(F.unix_micros("fetched_at").alias(bound) for bound in ("start", "end")))
-    winners = SEEN_FETCHES.during(step, moments).join(distinct_keys(touched, ["fetch_id"]), "fetch_id", "left_semi")
+    candidates = SEEN_FETCHES.during(step, moments).where(may_be_among(touched, "fetch_id"))
+    winners = candidates.join(distinct_keys(touched, ["fetch_id"]), "fetch_id", "left_semi")
     known = lookup(touched, winners.select("fetch_id", F.col("content").alias("written")).distinct(), ["fetch_id"])
     for table in (DOCS, ORIGINALS):
         known = known.join(step.matching(table, touched), "doc_id", "left")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from syncline.functions.names import account_request_id, created_doc_id, document_title, qualified_name
 from syncline.operators.accounts import extract_state, resolve_urls
 from syncline.operators.as_of import match_as_of
-from syncline.operators.keyed import distinct_keys, lookup, mark_found, salted_lookup
+from syncline.operators.bloom import may_be_among
+from syncline.operators.keyed import distinct_keys, lookup, mark_found
 from syncline.operators.timeline import Timeline, along
 from syncline.sources.folders import Stage
 from syncline.sources.listings import HEADER
@@ -24,7 +25,7 @@ LISTED_USER = ("listing_id", "username")
 
 HEADERS = TableSpec("listing_headers", HEADER_SCHEMA, ("listing_id",), sought_by=("origin",))
 SEEN_USERS = History(
-    "seen_users", f"{HEADER_SCHEMA}, username string, subscription_url string, note string", "listed_at"
+    "seen_users", f"{HEADER_SCHEMA}, username string, subscription_url string, note string, element_no int", "listed_at"
 )
 SEEN_FETCHES = History(
     "seen_fetches",
@@ -34,6 +35,8 @@ SEEN_FETCHES = History(
 )
 
 _FOR_EVER = 2**62
+# A listed user has no fetch id, and so comes before the fetches of the same moment.
+_EVENT_ORDER = ("at", "fetch_id", "listing_id", "element_no", "url", "new_hash")
 
 
 def replay_periods(step: Workspace, headers: DataFrame, fetches: DataFrame, stage: Stage) -> DataFrame:
@@ -44,20 +47,21 @@ def replay_periods(step: Workspace, headers: DataFrame, fetches: DataFrame, stag
     The new users and fetches must be in their histories already.
     """
     periods = stage(_periods(step, headers, fetches))
-    polled = stage(distinct_keys(_placed(fetches.select(*ACCOUNT, "fetched_at"), periods), LISTED_USER))
+    polled = stage(_polled_users(fetches, periods))
     reopened = mark_found(periods, distinct_keys(polled, ["listing_id"]), ["listing_id"], "has_news")
     reopened = reopened.where("is_recut OR has_news")
 
     listed = SEEN_USERS.during(step, reopened.withColumn("end", F.col("start")))
-    users = lookup(listed, reopened.select("listing_id", "is_recut", "is_current"), ["listing_id"], "inner")
-    users = mark_found(users, polled, LISTED_USER, "was_polled").where("is_recut OR was_polled").distinct()
-    users = stage(extract_state(resolve_urls(users, step.read(ORIGINS))))
+    users = lookup(listed, reopened.select("listing_id", "end", "is_recut"), ["listing_id"], "inner")
+    users = mark_found(users, polled, LISTED_USER, "was_polled").where("is_recut OR was_polled")
+    users = users.drop("is_recut", "was_polled")
 
-    seen = SEEN_FETCHES.during(step, reopened).drop("content")
-    placed = stage(_placed(salted_lookup(seen, distinct_keys(users, ACCOUNT), ACCOUNT, "left_semi"), periods))
-    starts = users.select(*LISTED_USER, "url", F.when(F.col("doc_id").isNotNull(), F.col("old_hash")).alias("noted"))
-    polls = salted_lookup(placed, starts, [*LISTED_USER, "url"], "inner")
-    return _outcomes(step, stage(users.join(_summaries(polls, placed), list(LISTED_USER), "left")))
+    account = F.xxhash64(*ACCOUNT).alias("account")
+    seen = SEEN_FETCHES.during(step, reopened).select("*", account)
+    seen = seen.where(may_be_among(users.select(account), "account")).drop("account", "content")
+    events = _events(resolve_urls(users, step.read(ORIGINS)), seen)
+    summaries = along(events, ACCOUNT, _EVENT_ORDER, _summaries, probe=_events(listed, seen))
+    return _outcomes(step, extract_state(stage(summaries)))
 
 
 def _periods(step: Workspace, headers: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -73,41 +77,59 @@ def _periods(step: Workspace, headers: DataFrame, fetches: DataFrame) -> DataFra
         *HEADER,
         F.unix_micros("listed_at").alias("start"),
         F.coalesce(F.unix_micros("next_at"), F.lit(_FOR_EVER)).alias("end"),
-        F.col("next_at").isNull().alias("is_current"),
         (F.col("is_new") | F.col("next_is_new").eqNullSafe(True)).alias("is_recut"),
     )
 
 
-def _placed(fetches: DataFrame, periods: DataFrame) -> DataFrame:
-    """The distinct fetches with the ``listing_id`` of their period."""
-    return match_as_of(fetches, periods, ["origin"], "fetched_at", LISTING_ORDER).drop("listed_at")
+def _polled_users(fetches: DataFrame, periods: DataFrame) -> DataFrame:
+    """The users whom ``fetches`` reopen. Those of a recut period, which is replayed whole, may be left out."""
+    start, end = periods.where("NOT is_recut").agg(F.min("start"), F.max("end")).first()
+    moments = fetches.select(*ACCOUNT, "fetched_at").where(F.unix_micros("fetched_at").between(start, end))
+    return distinct_keys(match_as_of(moments, periods, ["origin"], "fetched_at", LISTING_ORDER), LISTED_USER)
 
 
-def _summaries(polls: DataFrame, probe: DataFrame) -> DataFrame:
-    """What each listed user's polls were like, measured both against the poll before and against the note."""
-    new_hash, is_usable = F.col("new_hash"), F.col("is_usable")
+def _events(users: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Listed users and fetches as one table, each with its time as ``at``."""
+    polls = fetches.withColumnRenamed("fetched_at", "at")
+    return users.withColumnRenamed("listed_at", "at").unionByName(polls, allowMissingColumns=True)
 
-    def look_back(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        marked = rows.withColumn("is_usable", new_hash.isNotNull())
-        return timeline.within("is_usable").neighbours(marked, previous={"previous_hash": new_hash})
 
+def _in_periods(events: DataFrame, timeline: Timeline) -> DataFrame:
+    """The listed users, and the distinct fetches of their URLs in their periods, with the hash that was ``noted``."""
+    is_listed, noted = F.col("fetch_id").isNull(), F.when(F.col("doc_id").isNotNull(), F.col("old_hash"))
+    opened = F.when(is_listed, F.struct("listing_id", "end", "url", noted.alias("noted")))
+    placed = timeline.running(extract_state(timeline.distinct(events)), fills={"period": opened})
+    counts = (F.unix_micros("at") < F.col("period.end")) & (F.col("url") == F.col("period.url"))
+    of_period = {name: F.col("period")[name] for name in ("listing_id", "noted")}
+    return placed.where(is_listed | counts).withColumns(of_period).drop("period")
+
+
+def _summaries(events: DataFrame, timeline: Timeline) -> DataFrame:
+    """What each listed user's polls were like, measured both against the poll before and against the note.
+
+    Every step stays within an account, so all share one shuffle. Of a repeated username the last element wins.
+    """
+    new_hash, is_usable, is_listed = F.col("new_hash"), F.col("is_usable"), F.col("fetch_id").isNull()
+    marked = _in_periods(events, timeline).withColumn("is_usable", new_hash.isNotNull())
+    polls = timeline.within("listing_id", "is_usable").neighbours(marked, previous={"previous_hash": new_hash})
+
+    is_current = (F.col("end") == _FOR_EVER).alias("is_current")
+    user = F.struct("element_no", F.col("at").alias("listed_at"), "subscription_url", "note", is_current)
     is_change = is_usable & ~new_hash.eqNullSafe(F.coalesce("previous_hash", "noted"))
-    return (
-        along(polls, LISTED_USER, FETCH_ORDER, look_back, probe)
-        .groupBy(*LISTED_USER)
-        .agg(
-            F.count_if(~is_usable).alias("n_skipped"),
-            F.count_if(is_usable).alias("n_usable"),
-            F.count_if(is_change).alias("n_changes"),
-            F.count_if(new_hash == F.col("noted")).alias("n_as_noted"),
-            F.max(F.when(is_change, F.struct(*FETCH_ORDER, new_hash))).alias("last_change"),
-        )
+    change = F.struct(F.col("at").alias("fetched_at"), "fetch_id", new_hash)
+    summaries = polls.groupBy(*ACCOUNT, "listing_id").agg(
+        F.max(F.when(is_listed, user)).alias("user"),
+        F.count_if(~is_listed & ~is_usable).alias("n_skipped"),
+        F.count_if(is_usable).alias("n_usable"),
+        F.count_if(is_change).alias("n_changes"),
+        F.count_if(new_hash == F.col("noted")).alias("n_as_noted"),
+        F.max(F.when(is_change, change)).alias("last_change"),
     )
+    return summaries.select("*", "user.*").drop("user", "element_no")
 
 
-def _outcomes(step: Workspace, summaries: DataFrame) -> DataFrame:
+def _outcomes(step: Workspace, users: DataFrame) -> DataFrame:
     """Every change is written, unless the note names an unknown document. Then the note's hash stays in force."""
-    users = summaries.fillna(0, ["n_skipped", "n_usable", "n_changes", "n_as_noted"])
     creates = F.col("doc_id").isNull() & (F.col("n_usable") > 0)
     new_id = created_doc_id(account_request_id(F.concat(F.lit("listing"), "listing_id")))
     existing = step.matching(DOCS, users).select("doc_id").union(users.where(creates).select(new_id))
@@ -115,7 +137,10 @@ def _outcomes(step: Workspace, summaries: DataFrame) -> DataFrame:
     writes = F.col("doc_id").isNull() | F.col("in_store")
     n_due = F.when(writes, F.col("n_changes")).otherwise(F.col("n_usable") - F.col("n_as_noted"))
     return mark_found(users, existing.distinct(), ["doc_id"], "in_store", probe=users).select(
-        *SEEN_USERS.columns,
+        *HEADER,
+        "username",
+        "subscription_url",
+        "note",
         "is_current",
         "n_skipped",
         creates.cast("long").alias("n_created"),

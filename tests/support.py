@@ -3,6 +3,7 @@
 import hashlib
 import json
 import uuid
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -116,6 +117,31 @@ def assert_as_stated(job, result, folder):
     return len(actual_rows)
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """A list that has, once the block ends, the metrics of each of its tasks, from an event log in ``folder``."""
+    context, jvm, name, tasks = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex, []
+    options = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), options
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield tasks
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / name).open() as events:
+        tasks += (event["Task Metrics"] for event in map(json.loads, events) if "Task Metrics" in event)
+
+
+def bytes_shuffled(tasks):
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
 class Stop(Exception):
     """Stands for the death of a job."""
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 import time
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from syncline.plans.documents.upkeep import orphan_document_cleanup
 from syncline.settings import EXAMPLE_LINK_BASE
 from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LISTINGS, LOG_LINES, ORIGINS, RAW_REQUESTS
 from syncline.sources.tables import Workspace, read_table
+from syncline.streaming import listed
 from syncline.streaming.alerts import fetch_failure_windows_stream, rejected_requests_stream
 from syncline.streaming.directory import account_directory_stream
 from syncline.streaming.endpoint import WAITING, request_endpoint_stream
@@ -31,6 +33,7 @@ from tests.support import (
     LANDED,
     assert_as_stated,
     at,
+    bytes_shuffled,
     land,
     land_tables,
     link_to,
@@ -40,6 +43,7 @@ from tests.support import (
     rows_of,
     short_hash,
     stop_before_writing,
+    task_metrics,
     write_file,
     written,
 )
@@ -254,3 +258,25 @@ def test_a_late_fetch_replays_one_user_in_one_period_and_corrects_the_report(spa
     assert report == [(10, 2, 1, 0, 0, 2, 0), (20, 2, 0, 0, 0, 0, 0), (30, 2, 0, 0, 0, 1, 0)]
     assert rows_of(written(spark, output_dir, "batch_tallies"), "listing_id", "username") == [(10, "u")]
     assert rows_of(read_table(spark, output_dir, DOCS), "content") == [("new",)]
+
+
+def test_polled_texts_are_written_once_and_replaced_ones_are_not_shuffled(spark, input_dir, output_dir, tmp_path):
+    chance = random.Random(0)
+    texts = [chance.randbytes(5000).hex() for _ in range(500)]
+    fetches = [poll(number, text, url="s") for number, text in enumerate(texts, 1)]
+    land_tables(input_dir, listings=[listing(0, u=("s", None))], fetches=fetches)
+    with task_metrics(spark, tmp_path) as tasks:
+        accounts = rows_of(sync_from_listings_stream(spark, input_dir, output_dir))
+    assert accounts == [("o", "u", True, 1, 499, short_hash(texts[-1]), texts[-1])]
+    text_bytes = sum(map(len, texts))
+    assert bytes_shuffled(tasks) < 0.1 * text_bytes
+    assert sum(task["Output Metrics"]["Bytes Written"] for task in tasks) < 1.2 * text_bytes
+
+
+def test_hot_accounts_and_large_listings_give_the_stated_results(
+    spark, odd_dir, output_dir, eager_slicing, settings, monkeypatch
+):
+    monkeypatch.setattr(listed, "_USERS_PER_TASK", 3)
+    settings("spark.sql.shuffle.partitions", "32")
+    for job in (sync_from_listings_stream, service_report_stream):
+        assert_as_stated(job, job(spark, odd_dir, output_dir), odd_dir)

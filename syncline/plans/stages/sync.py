@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from syncline.operators.accounts import extract_state, resolve_urls, screen_accounts
 from syncline.operators.changes import attach_contents, build_requests, classify_changes, plan_changes
+from syncline.operators.repeats import drop_repeats
 from syncline.operators.store import store_stamp
 from syncline.sources.fetches import fingerprint_contents, latest_contents, latest_fingerprints, read_contents
 from syncline.sources.listings import decode_listings, latest_listings, read_accounts
@@ -30,7 +31,8 @@ def resolved_urls(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def usable_contents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show every distinct fetch that brought a text."""
-    return read_contents(read_table(spark, input_dir, FETCHES)).select("fetch_id", "url", "content").distinct()
+    contents = read_contents(read_table(spark, input_dir, FETCHES))
+    return drop_repeats(contents.select("fetch_id", "url", "content"), "fetch_id")
 
 
 def content_fingerprints(spark: SparkSession, input_dir: str) -> DataFrame:

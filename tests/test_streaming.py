@@ -280,3 +280,12 @@ def test_hot_accounts_and_large_listings_give_the_stated_results(
     settings("spark.sql.shuffle.partitions", "32")
     for job in (sync_from_listings_stream, service_report_stream):
         assert_as_stated(job, job(spark, odd_dir, output_dir), odd_dir)
+
+
+def test_catching_up_on_the_report_shuffles_each_fetch_once(spark, input_dir, output_dir, tmp_path):
+    fetches = [poll(number, "AB"[number // 10 % 2], url="s") for number in range(2000)]
+    land_tables(input_dir, listings=[listing(n, u=("s", None)) for n in (0, 1000)], fetches=fetches)
+    with task_metrics(spark, tmp_path) as tasks:
+        report = rows_of(service_report_stream(spark, input_dir, output_dir), "listing_id", *OUTCOME_COUNTS)
+    assert report == [(0, 0, 1, 900, 99, 0), (1000, 0, 1, 900, 99, 0)]
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 1.5 * len(fetches)

@@ -175,23 +175,28 @@ def along(
     order: Sequence[str],
     analyse: Callable[[DataFrame, Timeline], DataFrame],
     probe: DataFrame | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Apply ``analyse``, which must treat each key on its own, to ordinary and to hot keys.
 
     Hot keys are sought right away, in ``probe`` if given: a table with the same key and order
-    columns that is cheaper to scan than ``rows``.
+    columns that is cheaper to scan than ``rows``. Ordinary keys are dealt into ``n_partitions`` if given.
     """
+
+    def analyse_ordinary(part: DataFrame) -> DataFrame:
+        return analyse(part.repartition(n_partitions, *keys) if n_partitions else part, Timeline(keys, order))
+
     keys, order = tuple(keys), tuple(order)
     probe = rows if probe is None else probe
-    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_TASKS)
+    tasks = max(n_partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_TASKS)
     hot = hot_keys(probe, keys, tasks, SAMPLE_FRACTION, MIN_HOT_ROWS)
     if not hot:
-        return analyse(rows, Timeline(keys, order))
+        return analyse_ordinary(rows)
     is_hot, n_hot_rows = F.xxhash64(*keys).isin(list(hot)), sum(hot.values())
     n_tasks = min(tasks, MIN_TASKS + int(n_hot_rows / MIN_ROWS_PER_TASK))
     n_slices = min(SLICES_PER_TASK * n_tasks, MAX_SLICES)
     cuts = _sample_cuts(probe.where(is_hot).select(*order), n_hot_rows, n_slices)
-    ordinary = analyse(rows.where(~is_hot), Timeline(keys, order))
+    ordinary = analyse_ordinary(rows.where(~is_hot))
     return ordinary.unionByName(analyse(rows.where(is_hot), SlicedTimeline(keys, order, cuts, n_tasks)))
 
 

@@ -27,7 +27,7 @@ from syncline.sources.tables import Workspace
 from syncline.streaming.directory import QUARANTINE
 from syncline.streaming.journal import log_batch
 from syncline.streaming.periods import HEADER_SCHEMA, HEADERS, LISTED_USER, SEEN_FETCHES, SEEN_USERS, replay_periods
-from syncline.streaming.runner import CATCH_UP, Pace, read_stream, start_stream
+from syncline.streaming.runner import CATCH_UP, Pace, batch_settings, read_stream, start_stream
 
 _COUNTS = ", ".join(f"{name} bigint" for name in OUTCOME_COUNTS)
 # A listing with no more users than this is no burden to the task that read it.
@@ -67,12 +67,13 @@ def follow_listings(workspace: Workspace, link_base: str, pace: Pace = Pace()) -
     notes and documents, and a blanked note gets a new document. Bad listings go to ``quarantined_listings``.
     """
     require(link_base=link_base)
-    workspace.together(partial(workspace.adopt, DOCS), partial(workspace.adopt, ACCOUNTS, missing_ok=True))
     fetches = read_stream(workspace, FETCHES, pace).dropna(subset=[*ACCOUNT, *FETCH_ORDER, "url"])
     polls = fetches.select(*ACCOUNT, *FETCH_ORDER, "url", F.when(is_usable(), F.col("body")).alias("content"))
     listings = decode_listings(read_stream(workspace, LISTINGS, pace).dropna(subset=list(HEADER)))
     rows = listings.unionByName(polls, allowMissingColumns=True)
-    return start_stream(workspace, rows, ARRIVED, partial(_sync_batch, link_base=link_base), pace)
+    with batch_settings(workspace.spark):
+        workspace.together(partial(workspace.adopt, DOCS), partial(workspace.adopt, ACCOUNTS, missing_ok=True))
+        return start_stream(workspace, rows, ARRIVED, partial(_sync_batch, link_base=link_base), pace)
 
 
 def sync_from_listings_stream(
@@ -116,9 +117,15 @@ def service_report_stream(
 
 
 def _sync_batch(step: Workspace, batch: DataFrame, link_base: str) -> None:
+    n_rows = F.sum(F.greatest(F.array_size("users"), F.lit(1))).alias("n_rows")
     # Texts are most of a batch, so they go from the landed files straight to the history, and nowhere else.
-    arrived = step.write(ARRIVED, batch.drop("url", "content"))
+    arrived, size = step.write_observed(ARRIVED, batch.drop("url", "content"), n_rows)
     polls = batch.where("fetch_id IS NOT NULL").withColumn("new_hash", fingerprint("content"))
+    with batch_settings(step.spark, size["n_rows"] or 0):
+        _sync_arrived(step, arrived, polls, link_base)
+
+
+def _sync_arrived(step: Workspace, arrived: DataFrame, polls: DataFrame, link_base: str) -> None:
     listings, fetches = arrived.where("listing_id IS NOT NULL"), arrived.where("fetch_id IS NOT NULL")
     good = listings.where(F.col("listing_state") == "ok").select(*HEADER, "users")
     step.together(
@@ -128,7 +135,7 @@ def _sync_batch(step: Workspace, batch: DataFrame, link_base: str) -> None:
         partial(step.upsert, QUARANTINE, rejected_listings(listings)),
     )
     with scratch_space(step.spark) as stage:
-        replayed = stage(replay_periods(step, good.select(*HEADER), fetches, stage))
+        replayed = replay_periods(step, good.select(*HEADER), fetches, stage)
         known = step.matching(TALLIES, replayed)
         known = known.select(*LISTED_USER, F.struct("fetch_id", *OUTCOME_COUNTS).alias("known"))
         compared = replayed.join(known, list(LISTED_USER), "left")

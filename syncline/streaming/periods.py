@@ -19,6 +19,7 @@ from syncline.sources.listings import HEADER
 from syncline.sources.schemas import ACCOUNT, DOCS, FETCH_ORDER, LISTING_ORDER, ORIGINS, TableSpec
 from syncline.sources.tables import Workspace
 from syncline.streaming.history import History
+from syncline.streaming.runner import tasks_for
 
 HEADER_SCHEMA = "listing_id bigint, origin string, listed_at timestamp"
 LISTED_USER = ("listing_id", "username")
@@ -59,9 +60,10 @@ def replay_periods(step: Workspace, headers: DataFrame, fetches: DataFrame, stag
     account = F.xxhash64(*ACCOUNT).alias("account")
     seen = SEEN_FETCHES.during(step, reopened).select("*", account)
     seen = seen.where(may_be_among(users.select(account), "account")).drop("account", "content")
-    events = _events(resolve_urls(users, step.read(ORIGINS)), seen)
-    summaries = along(events, ACCOUNT, _EVENT_ORDER, _summaries, probe=_events(listed, seen))
-    return _outcomes(step, extract_state(stage(summaries)))
+    events, probe = _events(resolve_urls(users, step.read(ORIGINS)), seen), _events(listed, seen)
+    # A few late listings can reopen many fetches, so the batch's own size says too little here.
+    summaries = along(events, ACCOUNT, _EVENT_ORDER, _summaries, probe, tasks_for(step.spark, probe.count()))
+    return _outcomes(step, extract_state(stage(summaries)), stage)
 
 
 def _periods(step: Workspace, headers: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -128,15 +130,19 @@ def _summaries(events: DataFrame, timeline: Timeline) -> DataFrame:
     return summaries.select("*", "user.*").drop("user", "element_no")
 
 
-def _outcomes(step: Workspace, users: DataFrame) -> DataFrame:
+def _outcomes(step: Workspace, users: DataFrame, stage: Stage) -> DataFrame:
     """Every change is written, unless the note names an unknown document. Then the note's hash stays in force."""
     creates = F.col("doc_id").isNull() & (F.col("n_usable") > 0)
     new_id = created_doc_id(account_request_id(F.concat(F.lit("listing"), "listing_id")))
     existing = step.matching(DOCS, users).select("doc_id").union(users.where(creates).select(new_id))
+    named = users.select("doc_id", F.lit(False).alias("in_store")).dropna()
+    ids = named.union(existing.withColumn("in_store", F.lit(True)))
+    # Where few documents are unknown, Spark sees that from their table's size and leaves the users in place.
+    unknown = stage(ids.groupBy("doc_id").agg(F.bool_or("in_store").alias("in_store")).where("NOT in_store"))
 
-    writes = F.col("doc_id").isNull() | F.col("in_store")
+    writes = ~F.col("is_unknown")
     n_due = F.when(writes, F.col("n_changes")).otherwise(F.col("n_usable") - F.col("n_as_noted"))
-    return mark_found(users, existing.distinct(), ["doc_id"], "in_store", probe=users).select(
+    return mark_found(users, unknown, ["doc_id"], "is_unknown", probe=users).select(
         *HEADER,
         "username",
         "subscription_url",

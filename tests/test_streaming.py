@@ -18,7 +18,7 @@ from syncline.plans.documents.upkeep import orphan_document_cleanup
 from syncline.settings import EXAMPLE_LINK_BASE
 from syncline.sources.schemas import ACCOUNTS, DOCS, FETCHES, LISTINGS, LOG_LINES, ORIGINS, RAW_REQUESTS
 from syncline.sources.tables import Workspace, read_table
-from syncline.streaming import listed
+from syncline.streaming import listed, runner
 from syncline.streaming.alerts import fetch_failure_windows_stream, rejected_requests_stream
 from syncline.streaming.directory import account_directory_stream
 from syncline.streaming.endpoint import WAITING, request_endpoint_stream
@@ -289,3 +289,30 @@ def test_catching_up_on_the_report_shuffles_each_fetch_once(spark, input_dir, ou
         report = rows_of(service_report_stream(spark, input_dir, output_dir), "listing_id", *OUTCOME_COUNTS)
     assert report == [(0, 0, 1, 900, 99, 0), (1000, 0, 1, 900, 99, 0)]
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 1.5 * len(fetches)
+
+
+@pytest.mark.parametrize("listing_is_late", [False, True])
+def test_a_large_replay_gets_more_tasks_rather_than_larger_ones(
+    spark, input_dir, output_dir, tmp_path, settings, monkeypatch, listing_is_late
+):
+    monkeypatch.setattr(runner, "ROWS_PER_TASK", 250, raising=False)
+    settings("spark.sql.shuffle.partitions", "2")
+    fetches = [(n, "o", f"u{n % 100}", "s", at(n), 200, 1, "AB"[n // 1000 % 2]) for n in range(4000)]
+    listings = [listing(0, **{f"u{n}": ("s", link_to("gone") if n < 10 else None) for n in range(100)})]
+    land_tables(input_dir, fetches=fetches)
+    if listing_is_late:
+        service_report_stream(spark, input_dir, output_dir)
+    land(input_dir, LISTINGS, listings)
+    with task_metrics(spark, tmp_path) as tasks:
+        report = rows_of(service_report_stream(spark, input_dir, output_dir), "n_users", *OUTCOME_COUNTS)
+    assert report == [(100, 0, 90, 3240, 270, 400)]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < len(fetches) / 4
+
+
+def test_batch_settings_grow_with_the_batch_and_yield_to_the_session(spark, settings):
+    settings("spark.sql.parquet.compression.codec", "gzip")
+    before = spark.conf.getAll
+    with runner.batch_settings(spark, 40 * runner.ROWS_PER_TASK):
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "40"
+        assert spark.conf.get("spark.sql.parquet.compression.codec") == "gzip"
+    assert spark.conf.getAll == before

@@ -8,6 +8,7 @@ from os.path import commonprefix
 import numpy as np
 import pytest
 
+from syncline.llm.queries import repeated_passage_report
 from syncline.llm.repeated_passages import remove_repeated_passages
 from syncline.llm.suffix_sort import HASH_BASES, sort_suffixes
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
@@ -37,6 +38,15 @@ def test_passages_of_exactly_the_least_length_go_and_shorter_ones_stay(spark):
     assert rows_of(remove_repeated_passages(docs)) == in_order(brute_force(rows, 400))
 
 
+def test_the_report_judges_a_shared_passage_by_its_bytes_and_not_its_words(spark, input_dir):
+    # Two passages of 60 words, made up for the test: one of 299 bytes and one of 479.
+    short, long = (" ".join(f"{stem}{number:02}" for number in range(60)) for stem in ("ab", "cdefg"))
+    texts = [f"<{short}>", f"[{short}]", f"<{long}>", f"[{long}]", f"<{long[::-1]}>"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{input_dir}/documents.parquet")
+    report = rows_of(repeated_passage_report(spark, input_dir), "doc_id", "n_bytes", "n_removed")
+    assert report == [(0, 301, 0), (1, 301, 0), (2, 481, 479), (3, 481, 479), (4, 481, 0)]
+
+
 @pytest.mark.parametrize(("width", "alphabet"), [(4, "abcdefgh"), (13, "ab"), (90, "abc")])
 def test_common_anchors_are_sorted_in_portions(spark, width, alphabet):
     rng = random.Random(width)
